@@ -1,0 +1,40 @@
+"""Intermediate results, kept in the cluster's shared checkpoint folder so that they outlive executors."""
+
+import tempfile
+import uuid
+from typing import Any
+
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
+
+
+def checkpoint_folder(spark: SparkSession) -> str:
+    """This application's folder under ``spark.checkpoint.dir``.
+
+    Only a session that runs on one machine may leave the setting out.
+    """
+    context = spark.sparkContext
+    if context.getCheckpointDir() is None:
+        shared = spark.conf.get("spark.checkpoint.dir", None)
+        if shared is None and context.master.partition("[")[0] != "local":
+            raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
+        context.setCheckpointDir(shared or tempfile.mkdtemp(prefix="playtally-"))
+    return context.getCheckpointDir()
+
+
+def scratch_folder(spark: SparkSession, purpose: str) -> str:
+    """A new location in the shared folder."""
+    return f"{checkpoint_folder(spark)}/{purpose}-{uuid.uuid4().hex}"
+
+
+def materialize(df: DataFrame) -> DataFrame:
+    """Compute a table once for several readers, and cut its lineage."""
+    checkpoint_folder(df.sparkSession)
+    return df.checkpoint()
+
+
+def materialize_measured(df: DataFrame, **aggregates: str) -> tuple[DataFrame, dict[str, Any]]:
+    """:func:`materialize`, with SQL aggregates over the table taken in the same pass."""
+    observation = Observation()
+    measures = [F.expr(f"{sql} AS {name}") for name, sql in aggregates.items()]
+    return materialize(df.observe(observation, *measures)), observation.get

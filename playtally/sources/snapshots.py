@@ -1,0 +1,28 @@
+"""JSON Lines output, and tables that are built once and reused."""
+
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
+
+from playtally.sources.files import is_finished, write_output
+
+
+def write_json_lines(df: DataFrame, folder: str) -> DataFrame:
+    """Write one object per row, with every key even when null, and return the rows as read back."""
+    write_output(df, folder, "json", ignoreNullFields=False)
+    return read_json_snapshot(df.sparkSession, folder, df.schema)
+
+
+def read_json_snapshot(spark: SparkSession, folder: str, schema: StructType) -> DataFrame:
+    """Read what :func:`write_json_lines` wrote. An unreadable line here is damage, so it fails the job."""
+    return spark.read.json(folder, schema=schema, mode="FAILFAST")
+
+
+def materialize_once(
+    spark: SparkSession, folder: str, schema: StructType, build: Callable[[], DataFrame], refresh: bool = False
+) -> DataFrame:
+    """The JSON Lines snapshot in ``folder``, built only if no finished one is there or on ``refresh``."""
+    if refresh or not is_finished(spark, folder):
+        return write_json_lines(build().to(schema), folder)
+    return read_json_snapshot(spark, folder, schema)
