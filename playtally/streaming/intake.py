@@ -14,15 +14,13 @@ from playtally.models.recommender import Recommender
 from playtally.operators.cleaning import clean_table, interactions, normalize_values
 from playtally.operators.ranking import latest_per_key
 from playtally.plans.scoring import request_outcomes
-from playtally.schema import FEED_SCHEMA, REQUIRED_COLUMNS, REVIEW_COLUMNS, REVIEW_SCHEMA
+from playtally.schema import FEED_SCHEMA, REQUIRED_COLUMNS, REVIEW_COLUMNS, REVIEW_DDL, REVIEW_SCHEMA
 from playtally.sources.decoding import literal_record
 from playtally.sources.files import exists, write_output
 from playtally.sources.records import parse_records
 from playtally.streaming.running import RunningTable, start_stream
 from playtally.streaming.sources import first_deliveries
 
-_DUMP_LINES_SCHEMA = StructType([*StructType.fromDDL("file_name string, line string, outcome string"), *REVIEW_SCHEMA])
-
 
 def _read_if_any(spark: SparkSession, folder: str, schema: StructType | str) -> DataFrame:
     return spark.read.schema(schema).parquet(*([folder] if exists(spark, folder) else []))
@@ -43,7 +41,7 @@ def start_dump_intake(lines: DataFrame, output: str, every: str | None = None) -
 
 
 def read_dump_intake(spark: SparkSession, output: str) -> DataFrame:
-    return _read_if_any(spark, f"{output}/lines", _DUMP_LINES_SCHEMA)
+    return _read_if_any(spark, f"{output}/lines", f"file_name string, line string, {REVIEW_DDL}, outcome string")
 
 
 def dump_totals(intake: DataFrame) -> DataFrame:
