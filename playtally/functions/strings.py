@@ -9,6 +9,9 @@ from pyspark.sql.types import DoubleType, FloatType, StringType, StructField
 # Unicode White_Space plus the separators U+001C to U+001F. Spark's own trim removes only U+0020.
 WHITE_SPACE = "".join(filter(str.isspace, map(chr, range(0x3001))))
 
+_SPACES = f"'{WHITE_SPACE}'"
+_LAST_BYTES = f"X'{bytes(sorted({space.encode()[-1] for space in WHITE_SPACE})).hex()}'"
+
 
 def quoted(name: str) -> str:
     """A column name as a SQL identifier."""
@@ -28,21 +31,27 @@ def is_floating(field: StructField) -> bool:
     return isinstance(field.dataType, (FloatType, DoubleType))
 
 
+def _starts_with_space_sql(column: str) -> str:
+    """Also true for the empty string."""
+    return f"contains({_SPACES}, left({column}, 1))"
+
+
 def stripped_sql(name: str) -> str:
     """The column without leading and trailing white space.
 
-    ``btrim`` with a character set walks the whole string, so it runs only where an end is padded.
+    ``btrim`` walks the whole string, and so does finding the last character. It therefore runs only
+    if the first character is white space or the last byte could end some.
     """
-    column, spaces = quoted(name), f"'{WHITE_SPACE}'"
-    padded = f"contains({spaces}, left({column}, 1)) OR contains({spaces}, right({column}, 1))"
-    return f"if({padded}, btrim({column}, {spaces}), {column})"
+    column = quoted(name)
+    padded = f"{_starts_with_space_sql(column)} OR contains({_LAST_BYTES}, substr(binary({column}), -1))"
+    return f"if({padded}, btrim({column}, {_SPACES}), {column})"
 
 
 def missing_sql(field: StructField) -> str:
     """True where the raw value is null, NaN or blank."""
     column = quoted(field.name)
     if is_text(field):
-        return f"({column} IS NULL OR {stripped_sql(field.name)} = '')"
+        return f"({column} IS NULL OR {_starts_with_space_sql(column)} AND btrim({column}, {_SPACES}) = '')"
     if is_floating(field):
         return f"({column} IS NULL OR isnan({column}))"
     return f"({column} IS NULL)"

@@ -13,12 +13,14 @@ def is_valid_vector(column: str, length: int) -> Column:
     return F.expr(f"coalesce(size({column}) = {length} AND {all_finite}, false)")
 
 
-def dot_product(left: str, right: str, length: int) -> Column:
-    """The dot product in double precision; null if either vector is null.
+def dot_product(left: str, right: str) -> Column:
+    """The dot product in double precision; null if either vector is null."""
+    return F.expr(f"aggregate(zip_with({left}, {right}, (x, y) -> double(x) * y), 0D, (total, xy) -> total + xy)")
 
-    The sum is spelled out because ``aggregate`` and ``zip_with`` are interpreted, not compiled.
-    """
-    return F.expr(" + ".join(f"double({left}[{i}]) * double({right}[{i}])" for i in range(length)))
+
+def vector_norm(column: str) -> Column:
+    """The Euclidean length."""
+    return F.sqrt(dot_product(column, column))
 
 
 def to_matrix(vectors: pa.Array | pa.ChunkedArray) -> np.ndarray:

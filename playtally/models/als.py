@@ -1,26 +1,24 @@
 """Alternating least squares: user and product vectors whose dot products approximate the ratings.
 
-An id with n ratings gets the vector x that minimises ``reg * n * |x|^2`` plus its squared errors.
-
 MLlib's ``ALS`` solves the same problem, but it cannot start from given vectors, takes only 32-bit
 ids, and sends all ratings of an id to one task. Here the ratings are dealt into blocks of bounded
-size, once by user and once by product, and half a sweep is one cogroup of a block's ratings with
-the vectors they refer to. An id too hot for one block is cut into pieces, whose normal equations
-are summed before it is solved.
+size, once by user and once by product, and half a sweep is one cogroup of each block with the
+vectors that its ratings refer to. An id too hot for one block is cut into pieces, whose normal
+equations are summed before it is solved.
 """
 
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from functools import partial
 
-import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from playtally.functions.vectors import from_matrix, to_matrix
-from playtally.operators.joins import Lookup, cogroup_blocks, hot_keys, with_pieces
+from playtally.models.als_blocks import PARCEL_COLUMNS, Block, address_to_readers, pack_by_block, solve_sums
+from playtally.operators.joins import HotKeys, cogroup_blocks
 from playtally.session import in_parallel, rows_per_task, task_slots
 from playtally.sources.scratch import materialize, materialize_measured
 
@@ -31,57 +29,30 @@ SWEEPS = 5
 CHECKPOINT_INTERVAL = 5
 
 
-def _solve_sums(sums: np.ndarray, penalties: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Vectors and squared errors from each id's summed outer products of (partner vector, rating)."""
-    gram, moments, squares = sums[:, :-1, :-1], sums[:, :-1, -1], sums[:, -1, -1]
-    ridge = penalties[:, None, None] * np.eye(gram.shape[-1])
-    vectors = np.linalg.solve(gram + ridge, moments[..., None])[..., 0]
-    errors = squares - (vectors * (moments + penalties[:, None] * vectors)).sum(axis=1)
-    return vectors, np.maximum(errors, 0)
+def _as_parcels(rows: DataFrame, pack: Callable[[pa.Table], Iterator[pa.RecordBatch]]) -> DataFrame:
+    def pack_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield from pack(pa.table(batch))
 
+    return rows.mapInArrow(pack_batches, PARCEL_COLUMNS)
 
-def _solve_rows(rows: np.ndarray, penalty: float) -> tuple[np.ndarray, np.ndarray]:
-    """The same for ids with equally many (partner vector, rating) rows.
 
-    Most ids have fewer ratings than the rank. For them the dual problem, with one unknown per
-    rating, is the smaller one.
-    """
-    n_ids, n_ratings, width = rows.shape
-    if n_ratings >= width:
-        return _solve_sums(rows.mT @ rows, np.full(n_ids, penalty))
-    partners, ratings = rows[..., :-1], rows[..., -1:]
-    duals = np.linalg.solve(partners @ partners.mT + penalty * np.eye(n_ratings), ratings)
-    return (duals.mT @ partners)[:, 0], penalty**2 * np.square(duals).sum(axis=(1, 2))
-
-
-class _Block:
-    """The ratings of one block, grouped by id and matched with their partners' vectors."""
-
-    def __init__(self, ratings: pa.Table, vectors: pa.Table):
-        encoded = ratings["id"].combine_chunks().dictionary_encode()
-        self.ids = encoded.dictionary
-        self._codes = encoded.indices.to_numpy().astype(np.int64)
-        self.counts = np.bincount(self._codes)
-        self._starts = np.cumsum(self.counts) - self.counts
-        order = np.argsort(self._codes, kind="stable")
-        self._partners = pc.index_in(ratings["partner"], vectors["id"]).to_numpy()[order]
-        self._ratings = ratings["rating"].to_numpy()[order]
-        self._vectors = np.pad(to_matrix(vectors["features"]), ((0, 0), (0, 1)))
-        self._readers = ratings["partner_block"].to_numpy()
-
-    def rows(self, members: np.ndarray, n_ratings: int) -> np.ndarray:
-        """The (partner vector, rating) rows of ids that have this many ratings each."""
-        positions = self._starts[members, None] + np.arange(n_ratings)
-        rows = self._vectors[self._partners[positions]]
-        rows[..., -1] = self._ratings[positions]
-        return rows
-
-    def readers(self) -> pa.Array:
-        """For each id, the blocks of the other side that need its vector."""
-        pairs = np.sort(self._codes << 32 | self._readers)
-        pairs = pairs[np.diff(pairs, prepend=-1) > 0]
-        offsets = np.searchsorted(pairs >> 32, np.arange(len(self.ids) + 1))
-        return pa.ListArray.from_arrays(offsets.astype(np.int32), pairs.astype(np.int32))
+def _readers(ratings: DataFrame) -> DataFrame:
+    """Each id with the blocks that need its vector. That is at most one entry per block."""
+    return ratings.groupBy("model", "id").agg(F.collect_set("partner_block").alias("readers"))
+
+
+@dataclass(frozen=True)
+class Inbox:
+    """One side's vectors, packed into parcels for the blocks of the other side."""
+
+    parcels: DataFrame
+    vector_type: str
+
+    @classmethod
+    def of(cls, vectors: DataFrame) -> "Inbox":
+        vectors = vectors.select("model", "id", "features", "readers")
+        return cls(_as_parcels(vectors, address_to_readers), dict(vectors.dtypes)["features"])
 
 
 @dataclass(frozen=True)
@@ -93,82 +64,79 @@ class Side:
     """
 
     ratings: DataFrame
+    blocks: DataFrame
     n_blocks: int
     reg: float
-    hot_readers: DataFrame | None
+    hot_blocks: DataFrame | None = None
+    hot_readers: DataFrame | None = None
+
+    @classmethod
+    def of(cls, ratings: DataFrame, n_blocks: int, reg: float, has_hot_ids: bool) -> "Side":
+        def packed(rows: DataFrame) -> DataFrame:
+            return materialize(_as_parcels(rows.drop("is_hot").repartitionById(n_blocks, "block"), pack_by_block))
 
-    @staticmethod
-    def readers_of(ratings: DataFrame) -> DataFrame:
-        """Each id with the blocks that need its vector. That is at most one entry per block."""
-        return ratings.groupBy("model", "id").agg(F.collect_set("partner_block").alias("readers"))
+        hot = ratings.where("is_hot")
+        hot_parts = (packed(hot), materialize(_readers(hot))) if has_hot_ids else ()
+        return cls(ratings, packed(ratings.where("NOT is_hot")), n_blocks, reg, *hot_parts)
 
     def random_vectors(self, rank: int, seed: int) -> DataFrame:
         """A start that depends only on id and seed. It is positive, as log hours are, and of about unit length."""
         uniform = f"shiftrightunsigned(xxhash64({seed:d}, id, i), 11) / {2.0**53!r}D"
         features = f"transform(sequence(1, {rank:d}), i -> float({uniform} * {math.sqrt(3 / rank)}D))"
-        return self.readers_of(self.ratings).withColumn("features", F.expr(features))
+        return _readers(self.ratings).withColumn("features", F.expr(features))
 
     def given_vectors(self, vectors: DataFrame) -> DataFrame:
         """A start from an (``id``, ``features``) table that covers every id of this side."""
-        return self.readers_of(self.ratings).join(vectors, "id")
-
-    def _cogroup(self, ratings: DataFrame, partner_vectors: DataFrame, function, columns: str) -> DataFrame:
-        delivered = partner_vectors.selectExpr("model", "explode(readers) AS block", "id", "features")
-        blocks = cogroup_blocks(ratings, delivered, self.n_blocks, "block", "model")
-        id_type = ratings.schema["id"].dataType.simpleString()
-        return blocks.applyInArrow(function, f"model int, id {id_type}, n_ratings long, {columns}")
+        return _readers(self.ratings).join(vectors, "id")
 
-    def solve(self, partner_vectors: DataFrame) -> DataFrame:
+    def solve(self, inbox: Inbox) -> DataFrame:
         """The best vector of every id, given the other side's vectors, and in their precision."""
-        vector_type = partner_vectors.schema["features"].dataType.simpleString()
-        reg, dtype = self.reg, np.float32 if vector_type == "array<float>" else np.float64
-
-        def solve_block(key: tuple, ratings: pa.Table, vectors: pa.Table) -> pa.Table:
-            if not ratings.num_rows:
-                return pa.table({})
-            block = _Block(ratings, vectors)
-            solved = np.empty((len(block.ids), len(vectors["features"][0])), dtype)
-            errors = np.empty(len(block.ids))
-            for n_ratings in np.unique(block.counts):
-                members = np.flatnonzero(block.counts == n_ratings)
-                solved[members], errors[members] = _solve_rows(block.rows(members, n_ratings), reg * n_ratings)
-            columns = {"features": from_matrix(solved), "squared_error": errors, "readers": block.readers()}
-            return pa.table({"model": pa.repeat(key[1], len(errors)), "id": block.ids, "n_ratings": block.counts, **columns})
-
-        columns = f"features {vector_type}, squared_error double, readers array<int>"
-        if self.hot_readers is None:
-            return self._cogroup(self.ratings, partner_vectors, solve_block, columns)
-        partner_vectors = materialize(partner_vectors)
-        ordinary = self._cogroup(self.ratings.where("NOT is_hot"), partner_vectors, solve_block, columns)
-        return ordinary.unionByName(self._solve_hot(partner_vectors, vector_type))
-
-    def _solve_hot(self, partner_vectors: DataFrame, vector_type: str) -> DataFrame:
         reg = self.reg
+        columns = f"{self._id_columns}, features {inbox.vector_type}, squared_error double, readers array<int>"
+        solved = self._per_block(self.blocks, inbox, lambda block: block.solved(reg), columns)
+        return solved if self.hot_blocks is None else solved.unionByName(self._solve_hot(inbox))
 
-        def sum_pieces(key: tuple, ratings: pa.Table, vectors: pa.Table) -> pa.Table:
-            if not ratings.num_rows:
-                return pa.table({})
-            block = _Block(ratings, vectors)
-            pieces = (block.rows(np.array([i]), n_ratings)[0] for i, n_ratings in enumerate(block.counts))
-            sums = from_matrix(np.stack([(rows.T @ rows).ravel() for rows in pieces]))
-            return pa.table({"model": pa.repeat(key[1], len(sums)), "id": block.ids, "n_ratings": block.counts, "sums": sums})
+    def solve_and_send(self, inbox: Inbox) -> Inbox:
+        """``Inbox.of(self.solve(inbox))`` without turning the vectors into rows on the way."""
+        reg = self.reg
+
+        def parcels_of(block: Block) -> pa.Table:
+            return pa.Table.from_batches(address_to_readers(block.solved(reg)))
+
+        sent = self._per_block(self.blocks, inbox, parcels_of, PARCEL_COLUMNS)
+        if self.hot_blocks is not None:
+            sent = sent.union(Inbox.of(self._solve_hot(inbox)).parcels)
+        return Inbox(sent, inbox.vector_type)
+
+    @property
+    def _id_columns(self) -> str:
+        return f"model int, id {dict(self.ratings.dtypes)['id']}, n_ratings long"
+
+    def _per_block(self, blocks: DataFrame, inbox: Inbox, work: Callable[[Block], pa.Table], columns: str) -> DataFrame:
+        def run(ratings: pa.Table, vectors: pa.Table) -> pa.Table:
+            return work(Block(ratings, vectors)) if ratings.num_rows else pa.table({})
+
+        return cogroup_blocks(blocks, inbox.parcels, self.n_blocks, "block", "model").applyInArrow(run, columns)
+
+    def _solve_hot(self, inbox: Inbox) -> DataFrame:
+        reg = self.reg
 
         @F.arrow_udf("struct<features: array<double>, squared_error: double>")
-        def solve_sums(sums: pa.Array, n_ratings: pa.Array) -> pa.Array:
+        def solution(sums: pa.Array, n_ratings: pa.Array) -> pa.Array:
             width = math.isqrt(len(sums[0]))
-            vectors, errors = _solve_sums(to_matrix(sums).reshape(-1, width, width), reg * n_ratings.to_numpy())
+            vectors, errors = solve_sums(to_matrix(sums).reshape(-1, width, width), reg * n_ratings.to_numpy())
             return pa.StructArray.from_arrays([from_matrix(vectors), pa.array(errors)], ["features", "squared_error"])
 
-        pieces = self._cogroup(self.ratings.where("is_hot"), partner_vectors, sum_pieces, "sums array<double>")
-        entries = pieces.selectExpr("model", "id", "n_ratings", "posexplode(sums) AS (place, entry)")
+        pieces = self._per_block(self.hot_blocks, inbox, Block.summed, f"{self._id_columns}, sums array<double>")
         totals = (
-            entries.groupBy("model", "id", "place")
+            pieces.selectExpr("model", "id", "n_ratings", "posexplode(sums) AS (place, entry)")
+            .groupBy("model", "id", "place")
             .agg(F.expr("sum(n_ratings) AS n_ratings"), F.expr("sum(entry) AS entry"))
             .groupBy("model", "id", "n_ratings")
             .agg(F.expr("sort_array(collect_list(struct(place, entry))).entry AS sums"))
         )
-        solved = totals.withColumn("solved", solve_sums("sums", "n_ratings")).selectExpr(
-            "model", "id", "n_ratings", f"solved.features::{vector_type} AS features", "solved.squared_error"
+        solved = totals.withColumn("solved", solution("sums", "n_ratings")).selectExpr(
+            "model", "id", "n_ratings", f"solved.features::{inbox.vector_type} AS features", "solved.squared_error"
         )
         return solved.join(self.hot_readers, ["model", "id"])
 
@@ -197,19 +165,17 @@ class RatingBlocks:
             raise ValueError("the regularisation must be positive")
         spark, sides = ratings.sparkSession, ("user", "product")
         model = "int(model)" if "model" in ratings.columns else "0"
-        ratings = ratings.selectExpr(f"{model} AS model", *sides, "double(rating)", "monotonically_increasing_id() AS row")
-        ratings, measured = materialize_measured(ratings, n_ratings="count(*)")
-        n_blocks = max(task_slots(spark), math.ceil(measured["n_ratings"] / rows_per_task(spark)))
-
-        def find_hot(side: str) -> Lookup:
-            return Lookup.of(hot_keys(ratings, [side], rows_per_task(spark), n_blocks), "_key_hash")
+        ratings, measured = materialize_measured(
+            ratings.selectExpr(f"{model} AS model", *sides, "double(rating)", "monotonically_increasing_id() AS row"),
+            n_ratings="count(*)",
+        )
+        n_waves = math.ceil(measured["n_ratings"] / rows_per_task(spark) / task_slots(spark))
+        n_blocks = max(n_waves, 1) * task_slots(spark)
 
-        hot = dict(zip(sides, in_parallel(spark, lambda: find_hot("user"), lambda: find_hot("product"))))
+        hot = dict(zip(sides, in_parallel(spark, *(partial(HotKeys.of, ratings, [side], n_blocks) for side in sides))))
         for side in sides:
-            pieces = f"{side}_pieces"
-            ratings = with_pieces(ratings, [side], hot[side].table, pieces) if hot[side].n_rows else ratings.withColumn(pieces, F.lit(1))
-            block = f"int(pmod(hash({side}) + pmod(xxhash64(row), {pieces}), {n_blocks}))"
-            ratings = ratings.withColumn(f"{side}_block", F.expr(block))
+            block = f"int(pmod(hash({side}) + pmod(xxhash64(row), {side}_pieces), {n_blocks}))"
+            ratings = hot[side].mark(ratings, f"{side}_pieces").withColumn(f"{side}_block", F.expr(block))
 
         def seen_by(side: str, other: str) -> Side:
             view = ratings.selectExpr(
@@ -221,24 +187,31 @@ class RatingBlocks:
                 "rating",
                 f"{side}_pieces > 1 AS is_hot",
             )
-            hot_readers = materialize(Side.readers_of(view.where("is_hot"))) if hot[side].n_rows else None
-            return Side(view, n_blocks, reg, hot_readers)
+            return Side.of(view, n_blocks, reg, has_hot_ids=hot[side].n_keys > 0)
 
-        return cls(seen_by("user", "product"), seen_by("product", "user"), measured["n_ratings"])
+        users, products = in_parallel(spark, lambda: seen_by("user", "product"), lambda: seen_by("product", "user"))
+        return cls(users, products, measured["n_ratings"])
 
     def sweep(self, products: DataFrame, n_sweeps: int = 1) -> Factors:
         """From these product vectors, solve all users and then all products, this many times."""
         if n_sweeps < 1:
             raise ValueError("there must be at least one sweep")
+        # Hot ids read an inbox a second time, so with them the plan would double at every step.
+        interval = CHECKPOINT_INTERVAL if self.users.hot_blocks is self.products.hot_blocks is None else 1
+        inbox = Inbox.of(products)
         for done in range(1, n_sweeps):
-            products = self.products.solve(self.users.solve(products))
-            if done % CHECKPOINT_INTERVAL == 0:
-                products = materialize(products)
-        users = materialize(self.users.solve(products))
-        return Factors(users, materialize(self.products.solve(users)))
-
-
-def fit_als(ratings: DataFrame, rank: int = RANK, reg: float = REGULARIZATION, sweeps: int = SWEEPS, seed: int = 0) -> Factors:
+            inbox = self.users.solve_and_send(inbox)
+            if done % interval:
+                inbox = self.products.solve_and_send(inbox)
+            else:
+                inbox = Inbox.of(materialize(self.products.solve(inbox)))
+        users = materialize(self.users.solve(inbox))
+        return Factors(users, materialize(self.products.solve(Inbox.of(users))))
+
+
+def fit_als(
+    ratings: DataFrame, rank: int = RANK, reg: float = REGULARIZATION, sweeps: int = SWEEPS, seed: int = 0
+) -> Factors:
     """Factorise (``user``, ``product``, ``rating``) rows from a random start."""
     blocks = RatingBlocks.of(ratings, reg)
     return blocks.sweep(blocks.products.random_vectors(rank, seed), sweeps)

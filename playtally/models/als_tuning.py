@@ -31,7 +31,7 @@ class CrossValidation:
     best_factors: Factors
 
 
-def score_pairs(pairs: DataFrame, factors: Factors, rank: int = RANK) -> DataFrame:
+def score_pairs(pairs: DataFrame, factors: Factors) -> DataFrame:
     """Add the dot product of each row's ``user`` and ``product``; null if either has no vector.
 
     A ``model`` column chooses among several models.
@@ -44,7 +44,7 @@ def score_pairs(pairs: DataFrame, factors: Factors, rank: int = RANK) -> DataFra
     users, products = in_parallel(
         pairs.sparkSession, partial(vectors, "user", factors.users), partial(vectors, "product", factors.products)
     )
-    score = dot_product("_user_vector", "_product_vector", rank)
+    score = dot_product("_user_vector", "_product_vector")
     return products.join(users.join(pairs)).select(*pairs.columns, score.alias("score"))
 
 
@@ -75,7 +75,7 @@ def cross_validate(
         return Factors(kept[sweeps].users.where(condition), kept[sweeps].products.where(condition))
 
     def held_out_scores(sweeps: int) -> DataFrame:
-        scored = score_pairs(ratings.withColumn("model", F.col("fold")), models(sweeps, f"model < {n_folds}"), rank)
+        scored = score_pairs(ratings.withColumn("model", F.col("fold")), models(sweeps, f"model < {n_folds}"))
         return materialize(scored.drop("model").withColumn("sweeps", F.lit(sweeps)))
 
     scores = reduce(DataFrame.union, in_parallel(ratings.sparkSession, *(partial(held_out_scores, n) for n in grid)))

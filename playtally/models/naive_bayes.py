@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from playtally.errors import NoTrainingRowsError
 from playtally.operators.joins import Lookup
 from playtally.operators.terms import fit_vocabulary, tfidf
+from playtally.session import in_parallel
 from playtally.sources.publication import Publication
 
 # Scores this close are tied; they differ only by the order in which floating-point sums were taken.
@@ -126,20 +127,22 @@ def fit_naive_bayes(
     """
     if smoothing <= 0:
         raise ValueError("smoothing must be positive")
-    sums = [F.expr(f"sum({name})") for name in branches]
-    counted = sorted(documents.groupBy("label").agg(F.expr("count(*)"), *sums).collect())
+    by_label = documents.groupBy("label").agg(F.expr("count(*)"), *(F.expr(f"sum({name})") for name in branches))
+    counted, vocabulary = in_parallel(
+        documents.sparkSession, lambda: sorted(by_label.collect()), lambda: fit_vocabulary(documents)
+    )
     if not counted:
         raise NoTrainingRowsError("naive Bayes needs at least one document")
 
-    vocabulary = fit_vocabulary(documents, n_documents=sum(n_rows for _, n_rows, *_ in counted))
     weights = tfidf(documents.select(key, "label", "terms"), vocabulary, key)
     mass = ", ".join(f"sum(if(label = {row.label}, weight, 0))" for row in counted)
-    terms = weights.groupBy("term", "idf").agg(F.expr("count(*) AS doc_freq"), F.expr(f"array({mass}) AS mass"))
-    terms = Lookup.of(terms, "term")
-
-    term_masses = terms.table.selectExpr(*(f"coalesce(sum(mass[{i}]), 0)" for i in range(len(counted)))).first()
+    terms = Lookup.of(
+        weights.groupBy("term", "idf").agg(F.expr("count(*) AS doc_freq"), F.expr(f"array({mass}) AS mass")),
+        "term",
+        **{f"mass_{i}": f"coalesce(sum(mass[{i}]), 0)" for i in range(len(counted))},
+    )
     classes = [
-        ClassTotals(label, n_rows, term_mass, dict(zip(branches, branch_masses)))
-        for (label, n_rows, *branch_masses), term_mass in zip(counted, term_masses)
+        ClassTotals(label, n_rows, terms.totals[f"mass_{i}"], dict(zip(branches, branch_masses)))
+        for i, (label, n_rows, *branch_masses) in enumerate(counted)
     ]
     return NaiveBayesModel(terms, classes, Variant(smoothing, tuple(branches)))

@@ -2,11 +2,11 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from playtally.errors import MissingColumnsError
-from playtally.functions.strings import is_floating, is_text, quoted, stripped_sql
+from playtally.functions.strings import is_floating, is_text, missing_sql, quoted, stripped_sql
 from playtally.operators.splits import head_rows
 from playtally.schema import REQUIRED_COLUMNS
 
@@ -48,21 +48,25 @@ def require_columns(df: DataFrame, required: Sequence[str] = REQUIRED_COLUMNS) -
     return df
 
 
+def is_complete(df: DataFrame, required: Sequence[str] = REQUIRED_COLUMNS) -> Column:
+    """True for the rows in which no required value is null, NaN or blank."""
+    schema = require_columns(df, required).schema
+    return F.expr(" AND ".join(["true", *(f"NOT {missing_sql(schema[name])}" for name in required)]))
+
+
 def drop_incomplete(df: DataFrame, required: Sequence[str] = REQUIRED_COLUMNS) -> DataFrame:
-    """Drop the rows with a null in a required column. Other nulls and repeated rows stay."""
-    complete = " AND ".join(["true", *(f"{quoted(name)} IS NOT NULL" for name in required)])
-    return require_columns(df, required).where(complete)
+    """Drop the rows that lack a required value. Other missing values and repeated rows stay."""
+    return df.where(is_complete(df, required))
 
 
 def clean_table(
     df: DataFrame, required: Sequence[str] = REQUIRED_COLUMNS, limit: int = -1, order_by: str = "row_id"
 ) -> DataFrame:
-    """Normalise the values and drop incomplete rows; with ``limit``, of the first raw rows only.
+    """Drop incomplete rows and normalise the values; with ``limit``, of the first raw rows only.
 
-    Raw nulls are dropped before normalising as well, because that filter reaches the file scan.
+    The filter comes first, so that it reaches the file scan and a text is stripped only if it is used.
     """
-    present = drop_incomplete(head_rows(df, limit, order_by), required)
-    return drop_incomplete(normalize_values(present), required)
+    return normalize_values(drop_incomplete(head_rows(df, limit, order_by), required))
 
 
 def usable_reviews(raw: DataFrame) -> DataFrame:

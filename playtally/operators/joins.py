@@ -1,6 +1,6 @@
 """Joins that hold up however large a table or hot a key is."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, PandasCogroupedOps
@@ -31,17 +31,29 @@ def _row_size_sql(schema: StructType) -> str:
     return " + ".join(["16L", *(_size_sql(quoted(field.name), field.dataType) for field in schema)])
 
 
-def hot_keys(rows: DataFrame, keys: Sequence[str], piece_rows: int, max_pieces: int) -> DataFrame:
-    """Hashes of the keys with more than ``piece_rows`` rows, and how many pieces to cut each into."""
-    counts = rows.groupBy(F.xxhash64(*keys).alias("_key_hash")).count().where(f"count > {piece_rows}")
-    hottest = counts.orderBy(F.desc("count"), "_key_hash").limit(MAX_HOT_KEYS)
-    return hottest.selectExpr("_key_hash", f"int(least(ceil(count / {piece_rows}), {max_pieces})) AS _pieces")
+@dataclass(frozen=True)
+class HotKeys:
+    """The keys with too many rows for one task, as hashes, and the number of pieces to cut each into."""
 
+    table: DataFrame
+    keys: Sequence[str]
+    n_keys: int
 
-def with_pieces(df: DataFrame, keys: Sequence[str], hot: DataFrame, name: str) -> DataFrame:
-    """Add the number of pieces that :func:`hot_keys` gave each row's key; 1 for ordinary keys."""
-    marked = df.withColumn("_key_hash", F.xxhash64(*keys)).join(F.broadcast(hot), "_key_hash", "left")
-    return marked.selectExpr("* EXCEPT (_key_hash, _pieces)", f"coalesce(_pieces, 1) AS {name}")
+    @classmethod
+    def of(cls, rows: DataFrame, keys: Sequence[str], max_pieces: int) -> "HotKeys":
+        limit = rows_per_task(rows.sparkSession)
+        counts = rows.groupBy(F.xxhash64(*keys).alias("_key_hash")).count().where(f"count > {limit}")
+        hottest = counts.orderBy(F.desc("count"), "_key_hash").limit(MAX_HOT_KEYS)
+        pieces = hottest.selectExpr("_key_hash", f"int(least(ceil(count / {limit}), {max_pieces})) AS _pieces")
+        table, measured = materialize_measured(pieces, n_keys="count(*)")
+        return cls(table, keys, measured["n_keys"])
+
+    def mark(self, df: DataFrame, name: str) -> DataFrame:
+        """Add the number of pieces of each row's key; 1 for ordinary keys."""
+        if not self.n_keys:
+            return df.withColumn(name, F.lit(1))
+        marked = df.withColumn("_key_hash", F.xxhash64(*self.keys)).join(F.broadcast(self.table), "_key_hash", "left")
+        return marked.selectExpr("* EXCEPT (_key_hash, _pieces)", f"coalesce(_pieces, 1) AS {name}")
 
 
 def cogroup_blocks(left: DataFrame, right: DataFrame, n_tasks: int, *keys: str) -> PandasCogroupedOps:
@@ -66,12 +78,14 @@ class Lookup:
     keys: tuple[str, ...]
     n_rows: int
     n_bytes: int
+    totals: Mapping[str, float]
 
     @classmethod
-    def of(cls, table: DataFrame, *keys: str) -> "Lookup":
+    def of(cls, table: DataFrame, *keys: str, **totals: str) -> "Lookup":
+        """Materialise and measure the table. ``totals`` are further SQL aggregates to take on the way."""
         size = f"coalesce(sum({_row_size_sql(table.schema)}), 0)"
-        table, measured = materialize_measured(table, n_rows="count(*)", n_bytes=size)
-        return cls(table, keys, **measured)
+        table, measured = materialize_measured(table, n_rows="count(*)", n_bytes=size, **totals)
+        return cls(table, keys, measured.pop("n_rows"), measured.pop("n_bytes"), measured)
 
     def with_table(self, table: DataFrame) -> "Lookup":
         """A lookup of another table with the same keys and rows no wider, without measuring again."""
@@ -91,15 +105,17 @@ class Lookup:
         if self.is_small:
             return lambda table: rows.join(F.broadcast(table), keys, how)
 
-        spark = self.table.sparkSession
-        hot = materialize(hot_keys(rows, keys, rows_per_task(spark), 4 * shuffle_width(spark)))
+        hot = HotKeys.of(rows, keys, max_pieces=4 * shuffle_width(rows.sparkSession))
+        if not hot.n_keys:
+            return lambda table: rows.join(table.hint("merge"), keys, how)
+
         # The partition number spreads rows that are copies of each other, and is the same on a retry.
         scalars = ", ".join(quoted(field.name) for field in rows.schema if isinstance(field.dataType, AtomicType))
         salt = F.expr(f"pmod(hash(spark_partition_id(), struct({scalars})), _salt)")
-        salted = with_pieces(rows, keys, hot, "_salt").withColumn("_salt", salt)
+        salted = hot.mark(rows, "_salt").withColumn("_salt", salt)
 
         def join(table: DataFrame) -> DataFrame:
-            copies = with_pieces(table, keys, hot, "_salt").withColumn("_salt", F.expr("explode(sequence(0, _salt - 1))"))
+            copies = hot.mark(table, "_salt").withColumn("_salt", F.expr("explode(sequence(0, _salt - 1))"))
             return salted.join(copies.hint("merge"), [*keys, "_salt"], how).drop("_salt")
 
         return join

@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from playtally.functions.strings import quoted
+from playtally.operators.joins import HotKeys, Lookup
 from playtally.session import shuffle_width
 from playtally.sources.scratch import materialize
 
@@ -48,24 +49,42 @@ def running_totals(
 ) -> DataFrame:
     """Add the running sum of ``weight`` per group, along a numeric column that is unique in the group.
 
-    Each group is cut into bands of that column. The window runs within a band, and a second window
-    over the bands' totals supplies what came before. ``overall`` adds columns for the whole group,
-    each given as (``sum``, ``min`` or ``max``; SQL argument). Null is a key like any other.
+    A group too large for one task is cut into bands of that column. The window runs within a band,
+    and a second window over the bands' totals supplies what came before. ``overall`` adds columns
+    for the whole group, each given as (``sum``, ``min`` or ``max``; SQL argument). Null is a key
+    like any other.
     """
     overall = overall or {}
     group = ", ".join(map(quoted, keys))
-    rows = _with_bands(df, order_by).selectExpr("* EXCEPT (_band)", f"struct(struct({group}) AS key, _band) AS _piece")
-    totals = rows.groupBy("_piece").agg(
+
+    def windows(partition: str) -> dict[str, str]:
+        running = f"sum({weight}) OVER (PARTITION BY {partition} ORDER BY {quoted(order_by)} ROWS UNBOUNDED PRECEDING)"
+        whole = {column: f"{fold}({value}) OVER (PARTITION BY {partition})" for column, (fold, value) in overall.items()}
+        return {name: running, **whole}
+
+    hot = HotKeys.of(df, keys, max_pieces=2)
+    if not hot.n_keys:
+        return df.selectExpr("*", *(f"{sql} AS {column}" for column, sql in windows(group).items()))
+
+    banded = _with_bands(hot.mark(df, "_hot"), order_by).selectExpr(
+        "* EXCEPT (_hot, _band)", "if(_hot > 1, _band, NULL) AS _band", f"struct({group}) AS _group"
+    )
+    totals = banded.where("_band IS NOT NULL").groupBy("_group", "_band").agg(
         F.expr(f"sum({weight}) AS _weight"),
-        *(F.expr(f"{function}({argument}) AS {column}") for column, (function, argument) in overall.items()),
+        *(F.expr(f"{fold}({value}) AS {column}") for column, (fold, value) in overall.items()),
     )
     context = totals.selectExpr(
-        "_piece",
-        "sum(_weight) OVER (PARTITION BY _piece.key ORDER BY _piece._band) - _weight AS _before",
-        *(f"{function}({column}) OVER (PARTITION BY _piece.key) AS {column}" for column, (function, _) in overall.items()),
+        "_group",
+        "_band",
+        "sum(_weight) OVER (PARTITION BY _group ORDER BY _band) - _weight AS _before",
+        *(f"{fold}({column}) OVER (PARTITION BY _group) AS _{column}" for column, (fold, _) in overall.items()),
+    )
+    in_band = windows(f"{group}, _band")
+    return Lookup.of(context, "_group", "_band").join(banded).selectExpr(
+        *map(quoted, df.columns),
+        f"coalesce(_before, 0) + {in_band[name]} AS {name}",
+        *(f"coalesce(_{column}, {in_band[column]}) AS {column}" for column in overall),
     )
-    within = f"sum({weight}) OVER (PARTITION BY _piece ORDER BY {quoted(order_by)} ROWS UNBOUNDED PRECEDING)"
-    return rows.join(context, "_piece").selectExpr("* EXCEPT (_piece, _before)", f"_before + {within} AS {name}")
 
 
 def latest_per_key(df: DataFrame, keys: Sequence[str], order_by: Sequence[str]) -> DataFrame:

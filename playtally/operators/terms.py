@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from playtally.operators.joins import Lookup
+from playtally.session import in_parallel
 from playtally.sources.scratch import materialize_measured
 
 
@@ -21,7 +22,8 @@ def inverse_document_frequency(n_documents: int) -> Column:
 
 def document_frequencies(documents: DataFrame) -> DataFrame:
     """For each term, the documents that hold it and its occurrences in them."""
-    by_term = documents.selectExpr("inline(terms)").groupBy("term")
+    # A plain inline would make Spark test for empty arrays first, and tokenise each text twice.
+    by_term = documents.selectExpr("inline_outer(terms)").where("term IS NOT NULL").groupBy("term")
     return by_term.agg(F.expr("count(*) AS doc_freq"), F.expr("sum(occurrences) AS n_occurrences"))
 
 
@@ -31,9 +33,14 @@ def term_statistics(documents: DataFrame, n_documents: int | None = None) -> Dat
     return document_frequencies(documents).select("*", inverse_document_frequency(n_documents))
 
 
-def fit_vocabulary(documents: DataFrame, n_documents: int | None = None) -> Lookup:
+def fit_vocabulary(documents: DataFrame) -> Lookup:
     """Every term of the documents, however rare, with its ``idf``."""
-    return Lookup.of(term_statistics(documents, n_documents).select("term", "idf"), "term")
+    frequencies, n_documents = in_parallel(
+        documents.sparkSession,
+        lambda: Lookup.of(document_frequencies(documents).drop("n_occurrences"), "term"),
+        documents.count,
+    )
+    return frequencies.with_table(frequencies.table.select("term", inverse_document_frequency(n_documents)))
 
 
 def tfidf(documents: DataFrame, vocabulary: Lookup, key: str = "row_id") -> DataFrame:
@@ -41,6 +48,9 @@ def tfidf(documents: DataFrame, vocabulary: Lookup, key: str = "row_id") -> Data
 
     The other columns of the document and of the vocabulary entry come along.
     """
+    if vocabulary.is_small:
+        # The join will move no rows, so the window's shuffle can carry whole documents, not single terms.
+        documents = documents.repartition(key)
     entries = vocabulary.join(documents.selectExpr("* EXCEPT (terms)", "inline(terms)"), "inner")
     weighted = entries.selectExpr("* EXCEPT (occurrences)", "occurrences * idf AS weight")
     return weighted.withColumn("weight", F.expr(f"weight / sqrt(sum(weight * weight) OVER (PARTITION BY {key}))"))

@@ -6,13 +6,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from playtally.functions.text import term_counts
-from playtally.operators.cleaning import IS_INTERACTION, USABLE_HOURS, normalize_values, require_columns, usable_reviews
+from playtally.operators.cleaning import IS_INTERACTION, USABLE_HOURS, is_complete, normalize_values, usable_reviews
 from playtally.operators.joins import Lookup
 from playtally.operators.profiling import row_counts
 from playtally.operators.quantiles import Distribution, describe_groups, sketched_quantiles
 from playtally.operators.splits import OrderedCut, year_split
 from playtally.plans.holdout import CLASSIFIER_TRIM, REGRESSION_TRIM, Holdout
-from playtally.schema import ID_COLUMNS, REQUIRED_COLUMNS
+from playtally.schema import ID_COLUMNS
 from playtally.session import in_parallel
 from playtally.sources.scratch import materialize
 
@@ -22,9 +22,8 @@ SKETCH_BITS = 14
 
 def stage_row_counts(raw: DataFrame) -> DataFrame:
     """The rows at each stage from raw input to training, from one scan of the raw table."""
-    is_clean = " AND ".join(f"{name} IS NOT NULL" for name in REQUIRED_COLUMNS)
-    rows = year_split(normalize_values(require_columns(raw))).selectExpr("row_id", "hours", "period", f"{is_clean} AS is_clean")
-    rows = materialize(rows)
+    rows = year_split(normalize_values(raw.withColumn("is_clean", is_complete(raw))))
+    rows = materialize(rows.select("row_id", "hours", "period", "is_clean"))
     is_usable = F.expr(f"is_clean AND {USABLE_HOURS}")
     cut = OrderedCut.find(rows.where(is_usable))
     holdout = Holdout(cut.apply(rows.where(is_usable)), cut)

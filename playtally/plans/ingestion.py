@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from playtally.functions.strings import missing_sql
-from playtally.operators.cleaning import clean_table, missing_columns, require_columns
+from playtally.operators.cleaning import clean_table, is_complete, missing_columns, require_columns
 from playtally.operators.joins import Lookup
 from playtally.operators.profiling import quality_report, render_quality_report
 from playtally.operators.ranking import number_rows
@@ -76,9 +76,7 @@ def write_quality_report(raw: DataFrame, output: str, required: Sequence[str] =
 
 def clean_and_count(raw: DataFrame, required: Sequence[str] = REQUIRED_COLUMNS) -> DataFrame:
     """The clean table, after logging how many rows there are before and after cleaning."""
-    require_columns(raw, required)
-    incomplete = " OR ".join(["false", *(missing_sql(raw.schema[name]) for name in required)])
-    before, after = raw.selectExpr("count(*)", f"count_if(NOT ({incomplete})) AS after").first()
+    before, after = raw.agg(F.count("*"), F.count_if(is_complete(raw, required)).alias("after")).first()
     _log.info("%d rows before cleaning, %d after", before, after)
     return clean_table(raw, required)
 

@@ -20,7 +20,7 @@ from playtally.operators.metrics import regression_metrics
 from playtally.operators.quantiles import approx_quantile
 from playtally.operators.splits import SEED, random_fold, random_split, sample_rows
 from playtally.plans.estimation import TextStage, hours_errors
-from playtally.plans.holdout import IS_TRAIN, REGRESSION_TRIM
+from playtally.plans.holdout import IS_DEV, IS_TRAIN, REGRESSION_TRIM
 from playtally.plans.ingestion import ReviewSource, build_clean_snapshot, in_source_order
 from playtally.schema import ID_COLUMNS
 from playtally.session import in_parallel
@@ -60,7 +60,7 @@ class TrainedRecommender:
     model: Recommender
     sweeps: int
     predictions: DataFrame
-    dev_metrics: Mapping[str, float | None]
+    dev_metrics: DataFrame
 
 
 def train_recommender(
@@ -104,9 +104,9 @@ def train_recommender(
 
     model = load_recommender(spark, f"{output}/recommender")
     predictions = materialize(model.transform(rows).drop("user_known", "product_known"))
-    dev = regression_metrics(predictions.where("subset = 'dev'")).selectExpr("*", "try_divide(n_scored, n_rows) AS coverage")
-    dev_metrics = dev.first().asDict()
-    report = {"sweeps": tuned.best_sweeps, "cross_validation_rmse": tuned.mean_rmse, **dev_metrics}
+    coverage = F.expr("try_divide(n_scored, n_rows)")
+    dev_metrics = regression_metrics(predictions.where(IS_DEV)).withColumn("coverage", coverage)
+    report = {"sweeps": tuned.best_sweeps, "cross_validation_rmse": tuned.mean_rmse, **dev_metrics.first().asDict()}
     write_text(spark, f"{output}/dev_metrics.json", json.dumps(report, indent=2))
     _log.info("recommender on the dev rows, in hours: %s", report)
     return TrainedRecommender(model, tuned.best_sweeps, predictions, dev_metrics)

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from playtally.functions.vectors import dot_product
-from playtally.models.als import RANK, REGULARIZATION, SWEEPS, Factors, RatingBlocks
+from playtally.models.als import REGULARIZATION, SWEEPS, Factors, Inbox, RatingBlocks
 from playtally.models.recommender import Recommender
 from playtally.operators.cleaning import clean_table, usable_reviews
 from playtally.operators.dictionaries import extend_dictionary
@@ -29,9 +29,9 @@ def _ids_with_vectors(vectors: DataFrame, side: str) -> Lookup:
     return Lookup.of(vectors.selectExpr(f"id AS {side}"), side)
 
 
-def _measure_fit(factors: Factors, rank: int, reg: float) -> tuple[int, float, float]:
+def _measure_fit(factors: Factors, reg: float) -> tuple[int, float, float]:
     """Ratings, RMSE and objective. The products were solved last, so their errors are the model's."""
-    penalty = (F.col("n_ratings") * reg * dot_product("features", "features", rank)).alias("penalty")
+    penalty = (F.col("n_ratings") * reg * dot_product("features", "features")).alias("penalty")
     terms = factors.products.select("n_ratings", "squared_error", penalty)
     terms = terms.unionByName(factors.users.select(penalty), allowMissingColumns=True)
     figures = ("sum(n_ratings)", "sqrt(sum(squared_error) / sum(n_ratings))", "sum(squared_error) + sum(penalty)")
@@ -39,12 +39,7 @@ def _measure_fit(factors: Factors, rank: int, reg: float) -> tuple[int, float, f
 
 
 def warm_start(
-    raw: DataFrame,
-    product_vectors: DataFrame,
-    output: str,
-    sweeps: int = SWEEPS,
-    rank: int = RANK,
-    reg: float = REGULARIZATION,
+    raw: DataFrame, product_vectors: DataFrame, output: str, sweeps: int = SWEEPS, reg: float = REGULARIZATION
 ) -> DataFrame:
     """Retrain from saved (``id``, ``features``) product vectors, and return the fit after each sweep.
 
@@ -64,7 +59,7 @@ def warm_start(
         while blocks.n_ratings and len(history) < sweeps:
             factors = blocks.sweep(products)
             products = factors.products
-            history.append((len(history) + 1, *_measure_fit(factors, rank, reg)))
+            history.append((len(history) + 1, *_measure_fit(factors, reg)))
             tables = {"user_factors": factors.users, "product_factors": products}
             tables = {name: table.select("id", "features") for name, table in tables.items()}
             publish(spark, output, Publication(tables, {"history": history}))
@@ -79,7 +74,8 @@ def fold_in_users(raw: DataFrame, model: Recommender, output: str, reg: float =
     ratings = log_ratings(usable_reviews(raw), "hours")
     ratings = ratings if model.log_scale else ratings.withColumn("rating", F.col("hours"))
     blocks = RatingBlocks.of(users.join(products.join(ratings, "semi"), "anti"), reg)
-    solved = blocks.users.solve(blocks.products.given_vectors(_in_double_precision(model.vectors("product"))))
+    fixed = blocks.products.given_vectors(_in_double_precision(model.vectors("product")))
+    solved = blocks.users.solve(Inbox.of(fixed))
     vectors = solved.selectExpr("id AS username", "features", "n_ratings", "sqrt(squared_error / n_ratings) AS fit_rmse")
     return store(vectors, output)
 

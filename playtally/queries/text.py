@@ -48,7 +48,7 @@ def approx_frequent_terms(spark: SparkSession, sf_dir: str) -> DataFrame:
 def tfidf_vectors(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Every usable review as a unit-length vector over the training vocabulary."""
     corpus = Corpus.of(catalog.reviews_to_tokenize(spark, sf_dir), _words_only(spark, sf_dir))
-    return terms.tfidf(corpus.documents, terms.fit_vocabulary(corpus.train, corpus.holdout.cut.n_train))
+    return terms.tfidf(corpus.documents, terms.fit_vocabulary(corpus.train))
 
 
 @returns("min_doc_freq int, n_terms bigint, n_tokens bigint, n_covered bigint, n_empty_reviews bigint")

@@ -108,12 +108,20 @@ def profile_keys(lines: DataFrame, decode: decoding.Decoder) -> DataFrame:
 
 
 def infer_schema(lines: DataFrame, decode: decoding.Decoder) -> StructType:
-    """A column for every key that is not nested, of the type that fits most of its values."""
+    """A column for every key, of the type that fits most of its values.
+
+    Nested keys get none. Nor do keys whose name, ignoring case as Spark does, is taken by a more
+    common key or by the reader. They all end up in ``unknown_keys``.
+    """
     keys = profile_keys(lines, decode).where("inferred_type != 'nested'").take(MAX_INFERRED_COLUMNS + 1)
     if len(keys) > MAX_INFERRED_COLUMNS:
         raise ValueError(f"the records have more than {MAX_INFERRED_COLUMNS} distinct keys; declare a schema")
     schema = StructType()
-    for key in sorted(keys):
+    taken = {"", "good", "line_no", *lines.columns, *(field.name for field in _KEY_DETAILS)}
+    for key in sorted(keys, key=lambda key: (key.n_absent, key.field)):
+        if key.field.lower() in taken:
+            continue
+        taken.add(key.field.lower())
         fitting = {
             "long": key.n_integer,
             "double": key.n_integer + key.n_float,

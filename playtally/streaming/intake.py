@@ -11,10 +11,10 @@ from pyspark.sql.types import StructType
 
 from playtally.functions.numbers import log_target
 from playtally.models.recommender import Recommender
-from playtally.operators.cleaning import clean_table, interactions, normalize_values
+from playtally.operators.cleaning import clean_table, interactions, is_complete, normalize_values
 from playtally.operators.ranking import latest_per_key
 from playtally.plans.scoring import request_outcomes
-from playtally.schema import FEED_SCHEMA, REQUIRED_COLUMNS, REVIEW_COLUMNS, REVIEW_DDL, REVIEW_SCHEMA
+from playtally.schema import FEED_SCHEMA, REVIEW_COLUMNS, REVIEW_DDL, REVIEW_SCHEMA
 from playtally.sources.decoding import literal_record
 from playtally.sources.files import exists, write_output
 from playtally.sources.records import parse_records
@@ -34,9 +34,8 @@ def start_dump_intake(lines: DataFrame, output: str, every: str | None = None) -
     """
     records = parse_records(lines, literal_record, REVIEW_SCHEMA)
     normalized = normalize_values(records.selectExpr("struct(file_name, line) AS source", "good", *REVIEW_COLUMNS))
-    complete = " AND ".join(f"{name} IS NOT NULL" for name in REQUIRED_COLUMNS)
-    outcome = f"CASE WHEN NOT good THEN 'bad' WHEN {complete} THEN 'clean' ELSE 'dropped' END AS outcome"
-    writer = normalized.selectExpr("source.*", *REVIEW_COLUMNS, outcome).writeStream.partitionBy("outcome")
+    outcome = F.when(~F.col("good"), "bad").when(is_complete(normalized), "clean").otherwise("dropped")
+    writer = normalized.select("source.*", *REVIEW_COLUMNS, outcome.alias("outcome")).writeStream.partitionBy("outcome")
     return start_stream(writer.format("parquet").option("path", f"{output}/lines"), output, every)
 
 
