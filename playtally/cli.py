@@ -62,7 +62,7 @@ def _recommend(spark: SparkSession, args: Namespace) -> DataFrame:
 
 def _ingest(spark: SparkSession, args: Namespace) -> DataFrame:
     """load dump files into a review table and a quarantine"""
-    return ingestion.ingest_dumps(spark, args.input, args.output)[0]
+    return ingestion.ingest_dumps(spark, args.input, args.output)["reviews"]
 
 
 def _studies(spark: SparkSession, args: Namespace) -> DataFrame:

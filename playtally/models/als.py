@@ -8,19 +8,19 @@ equations are summed before it is solved.
 """
 
 import math
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
-from functools import partial
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from playtally.functions.vectors import from_matrix, to_matrix
-from playtally.models.als_blocks import PARCEL_COLUMNS, Block, address_to_readers, pack_by_block, solve_sums
+from playtally.models.als_blocks import Block, parcels_for_readers, solve_sums
 from playtally.operators.joins import HotKeys, cogroup_blocks
-from playtally.session import in_parallel, rows_per_task, task_slots
-from playtally.sources.scratch import materialize, materialize_measured
+from playtally.scratch import materialize, materialize_measured
+from playtally.session import for_each, in_parallel, rows_per_task, task_slots
 
 RANK = 50
 REGULARIZATION = 0.1
@@ -28,13 +28,7 @@ SWEEPS = 5
 # Sweeps between two checkpoints. This bounds the plan's depth and the work that a lost executor costs.
 CHECKPOINT_INTERVAL = 5
 
-
-def _as_parcels(rows: DataFrame, pack: Callable[[pa.Table], Iterator[pa.RecordBatch]]) -> DataFrame:
-    def pack_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            yield from pack(pa.table(batch))
-
-    return rows.mapInArrow(pack_batches, PARCEL_COLUMNS)
+BlockWork = Callable[[Block], Iterable[pa.RecordBatch]]
 
 
 def _readers(ratings: DataFrame) -> DataFrame:
@@ -42,6 +36,10 @@ def _readers(ratings: DataFrame) -> DataFrame:
     return ratings.groupBy("model", "id").agg(F.collect_set("partner_block").alias("readers"))
 
 
+def _parcel_columns(senders: DataFrame) -> str:
+    return f"block int, model int, ids array<{dict(senders.dtypes)['id']}>, vectors array<binary>"
+
+
 @dataclass(frozen=True)
 class Inbox:
     """One side's vectors, packed into parcels for the blocks of the other side."""
@@ -51,14 +49,21 @@ class Inbox:
 
     @classmethod
     def of(cls, vectors: DataFrame) -> "Inbox":
-        vectors = vectors.select("model", "id", "features", "readers")
-        return cls(_as_parcels(vectors, address_to_readers), dict(vectors.dtypes)["features"])
+        def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                yield from parcels_for_readers(batch)
+
+        parcels = vectors.select("model", "id", "features", "readers").mapInArrow(pack, _parcel_columns(vectors))
+        return cls(parcels, dict(vectors.dtypes)["features"])
 
 
 @dataclass(frozen=True)
 class Side:
     """The ratings as the users see them, or as the products do.
 
+    ``blocks`` has one row per block and model. Its size is bounded, because the number of blocks
+    grows with the ratings and no id has more than one task's worth of them in a block.
+
     Vector tables have the columns ``model``, ``id``, ``features`` and ``readers``; solved ones
     also have ``n_ratings`` and ``squared_error``.
     """
@@ -73,7 +78,8 @@ class Side:
     @classmethod
     def of(cls, ratings: DataFrame, n_blocks: int, reg: float, has_hot_ids: bool) -> "Side":
         def packed(rows: DataFrame) -> DataFrame:
-            return materialize(_as_parcels(rows.drop("is_hot").repartitionById(n_blocks, "block"), pack_by_block))
+            gathered = F.expr("collect_list(struct(id, partner, partner_block, rating)) AS ratings")
+            return materialize(rows.repartitionById(n_blocks, "block").groupBy("block", "model").agg(gathered))
 
         hot = ratings.where("is_hot")
         hot_parts = (packed(hot), materialize(_readers(hot))) if has_hot_ids else ()
@@ -93,17 +99,14 @@ class Side:
         """The best vector of every id, given the other side's vectors, and in their precision."""
         reg = self.reg
         columns = f"{self._id_columns}, features {inbox.vector_type}, squared_error double, readers array<int>"
-        solved = self._per_block(self.blocks, inbox, lambda block: block.solved(reg), columns)
+        solved = self._per_block(self.blocks, inbox, lambda block: [block.solved(reg)], columns)
         return solved if self.hot_blocks is None else solved.unionByName(self._solve_hot(inbox))
 
     def solve_and_send(self, inbox: Inbox) -> Inbox:
         """``Inbox.of(self.solve(inbox))`` without turning the vectors into rows on the way."""
         reg = self.reg
-
-        def parcels_of(block: Block) -> pa.Table:
-            return pa.Table.from_batches(address_to_readers(block.solved(reg)))
-
-        sent = self._per_block(self.blocks, inbox, parcels_of, PARCEL_COLUMNS)
+        columns = _parcel_columns(self.ratings)
+        sent = self._per_block(self.blocks, inbox, lambda block: parcels_for_readers(block.solved(reg)), columns)
         if self.hot_blocks is not None:
             sent = sent.union(Inbox.of(self._solve_hot(inbox)).parcels)
         return Inbox(sent, inbox.vector_type)
@@ -112,9 +115,11 @@ class Side:
     def _id_columns(self) -> str:
         return f"model int, id {dict(self.ratings.dtypes)['id']}, n_ratings long"
 
-    def _per_block(self, blocks: DataFrame, inbox: Inbox, work: Callable[[Block], pa.Table], columns: str) -> DataFrame:
-        def run(ratings: pa.Table, vectors: pa.Table) -> pa.Table:
-            return work(Block(ratings, vectors)) if ratings.num_rows else pa.table({})
+    def _per_block(self, blocks: DataFrame, inbox: Inbox, work: BlockWork, columns: str) -> DataFrame:
+        precision = np.float32 if inbox.vector_type == "array<float>" else np.float64
+
+        def run(block: pa.Table, parcels: pa.Table) -> pa.Table:
+            return pa.Table.from_batches(work(Block(block, parcels, precision))) if block.num_rows else pa.table({})
 
         return cogroup_blocks(blocks, inbox.parcels, self.n_blocks, "block", "model").applyInArrow(run, columns)
 
@@ -127,7 +132,8 @@ class Side:
             vectors, errors = solve_sums(to_matrix(sums).reshape(-1, width, width), reg * n_ratings.to_numpy())
             return pa.StructArray.from_arrays([from_matrix(vectors), pa.array(errors)], ["features", "squared_error"])
 
-        pieces = self._per_block(self.hot_blocks, inbox, Block.summed, f"{self._id_columns}, sums array<double>")
+        columns = f"{self._id_columns}, sums array<double>"
+        pieces = self._per_block(self.hot_blocks, inbox, lambda block: [block.summed()], columns)
         totals = (
             pieces.selectExpr("model", "id", "n_ratings", "posexplode(sums) AS (place, entry)")
             .groupBy("model", "id", "place")
@@ -172,9 +178,11 @@ class RatingBlocks:
         n_waves = math.ceil(measured["n_ratings"] / rows_per_task(spark) / task_slots(spark))
         n_blocks = max(n_waves, 1) * task_slots(spark)
 
-        hot = dict(zip(sides, in_parallel(spark, *(partial(HotKeys.of, ratings, [side], n_blocks) for side in sides))))
-        for side in sides:
-            block = f"int(pmod(hash({side}) + pmod(xxhash64(row), {side}_pieces), {n_blocks}))"
+        hot = for_each(spark, sides, lambda side: HotKeys.of(ratings, [side], max_pieces=n_blocks))
+        # A hot user's ratings are dealt out at random. A hot product's follow the user's block, so
+        # that this block has only one piece of the product to send vectors to.
+        for side, dealt_by in (("user", "xxhash64(row)"), ("product", "bigint(user_block)")):
+            block = f"int(pmod(hash({side}) + pmod({dealt_by}, {side}_pieces), {n_blocks}))"
             ratings = hot[side].mark(ratings, f"{side}_pieces").withColumn(f"{side}_block", F.expr(block))
 
         def seen_by(side: str, other: str) -> Side:

@@ -1,7 +1,8 @@
 """What a task does with one block of ratings: small ridge regressions, in batches.
 
 An id with n ratings gets the vector x that minimises ``reg * n * |x|^2`` plus its squared errors.
-Blocks and vectors cross shuffles as packed Arrow tables, which is several times cheaper than as rows.
+All vectors that one task sends to one block travel as a single row, a *parcel*, with each vector
+as raw bytes. That is several times cheaper than a row and an array for each.
 """
 
 from collections.abc import Iterator
@@ -12,38 +13,30 @@ import pyarrow.compute as pc
 
 from playtally.functions.vectors import from_matrix
 
-PARCEL_COLUMNS = "block int, model int, packed binary"
 # A popular product has a reader in every block, so its copies are made a bounded number at a time.
 COPIES_PER_STEP = 200_000
 
 
-def pack_by_block(table: pa.Table) -> Iterator[pa.RecordBatch]:
-    """One parcel for each ``block`` and ``model``, holding the other columns."""
-    table = table.sort_by([("block", "ascending"), ("model", "ascending")])
-    addresses, contents = table.select(["block", "model"]), table.drop_columns(["block", "model"])
-    starts = np.flatnonzero(np.diff([column.to_numpy() for column in addresses.columns], prepend=-1).any(axis=0))
-    packed = []
-    for start, end in zip(starts, [*starts[1:], len(table)]):
-        sink = pa.BufferOutputStream()
-        with pa.ipc.new_stream(sink, contents.schema) as writer:
-            writer.write_table(contents[start:end])
-        packed.append(sink.getvalue().to_pybytes())
-    yield from addresses.take(starts).append_column("packed", pa.array(packed, pa.binary())).to_batches()
-
-
-def unpack(parcels: pa.Table) -> pa.Table:
-    """The contents of parcels, whose senders may differ in which columns they declare nullable."""
-    contents = [pa.ipc.open_stream(packed.as_buffer()).read_all() for packed in parcels["packed"]]
-    return pa.concat_tables(contents, promote_options="permissive")
-
-
-def address_to_readers(vectors: pa.Table) -> Iterator[pa.RecordBatch]:
+def parcels_for_readers(vectors: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
     """Parcels that bring each vector to the blocks listed in its ``readers``."""
-    senders, readers = pc.list_parent_indices(vectors["readers"]), pc.list_flatten(vectors["readers"])
-    for start in range(0, len(readers), COPIES_PER_STEP):
-        step = slice(start, start + COPIES_PER_STEP)
-        copies = vectors.select(["model", "id", "features"]).take(senders[step])
-        yield from pack_by_block(copies.append_column("block", readers[step]))
+    matrix = vectors["features"].flatten().to_numpy().reshape(len(vectors), -1)
+    as_bytes = pa.array(matrix.view(f"V{matrix[0].nbytes}").ravel().tolist(), pa.binary())
+    senders = pc.list_parent_indices(vectors["readers"]).to_numpy()
+    addresses = np.stack([vectors["readers"].flatten().to_numpy(), vectors["model"].to_numpy()[senders]])
+    by_address = np.lexsort(addresses)
+    for first in range(0, len(senders), COPIES_PER_STEP):
+        copies = by_address[first : first + COPIES_PER_STEP]
+        starts = np.flatnonzero(np.diff(addresses[:, copies], prepend=-1).any(axis=0))
+        offsets = np.append(starts, len(copies)).astype(np.int32)
+        blocks, models = addresses[:, copies[starts]]
+        yield pa.record_batch(
+            {
+                "block": blocks,
+                "model": models,
+                "ids": pa.ListArray.from_arrays(offsets, vectors["id"].take(senders[copies])),
+                "vectors": pa.ListArray.from_arrays(offsets, as_bytes.take(senders[copies])),
+            }
+        )
 
 
 def solve_sums(sums: np.ndarray, penalties: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -72,19 +65,22 @@ def _solve_rows(rows: np.ndarray, penalty: float) -> tuple[np.ndarray, np.ndarra
 class Block:
     """The ratings of one block and model, grouped by id and matched with their partners' vectors."""
 
-    def __init__(self, rating_parcels: pa.Table, vector_parcels: pa.Table):
-        ratings, vectors = unpack(rating_parcels), unpack(vector_parcels)
-        ids = ratings["id"].combine_chunks().dictionary_encode()
+    def __init__(self, block: pa.Table, parcels: pa.Table, precision: type[np.floating]):
+        ratings = pa.RecordBatch.from_struct_array(block["ratings"].combine_chunks().flatten())
+        ids = ratings["id"].dictionary_encode()
         self._codes = ids.indices.to_numpy().astype(np.int64)
         self._counts = np.bincount(self._codes)
         self._starts = np.cumsum(self._counts) - self._counts
-        model = pa.repeat(rating_parcels["model"][0], len(self._counts))
+        model = pa.repeat(block["model"][0], len(self._counts))
         self._identity = {"model": model, "id": ids.dictionary, "n_ratings": self._counts}
 
-        order = np.argsort(self._codes)
-        self._partners = pc.index_in(ratings["partner"], vectors["id"]).to_numpy()[order]
-        self._ratings = ratings["rating"].to_numpy()[order]
-        self._vectors = pc.list_flatten(vectors["features"]).to_numpy().reshape(len(vectors), -1)
+        partner_ids = pc.list_flatten(parcels["ids"])
+        vector_bytes = b"".join(pc.list_flatten(parcels["vectors"]).to_numpy())
+        self._vectors = np.frombuffer(vector_bytes, precision).reshape(len(partner_ids), -1)
+
+        by_id = np.argsort(self._codes)
+        self._partners = pc.index_in(ratings["partner"], partner_ids).to_numpy()[by_id]
+        self._ratings = ratings["rating"].to_numpy()[by_id]
         self._partner_blocks = ratings["partner_block"].to_numpy()
 
     def _rows(self, members: np.ndarray, n_ratings: int) -> np.ndarray:
@@ -99,7 +95,7 @@ class Block:
         offsets = np.searchsorted(pairs >> 32, np.arange(len(self._counts) + 1))
         return pa.ListArray.from_arrays(offsets.astype(np.int32), pairs.astype(np.int32))
 
-    def solved(self, reg: float) -> pa.Table:
+    def solved(self, reg: float) -> pa.RecordBatch:
         """Each id's vector, in the precision of its partners' vectors."""
         vectors = np.empty((len(self._counts), self._vectors.shape[1]), self._vectors.dtype)
         errors = np.empty(len(self._counts))
@@ -107,9 +103,10 @@ class Block:
             members = np.flatnonzero(self._counts == n_ratings)
             vectors[members], errors[members] = _solve_rows(self._rows(members, n_ratings), reg * n_ratings)
         solution = {"features": from_matrix(vectors), "squared_error": errors, "readers": self._readers()}
-        return pa.table(self._identity | solution)
+        return pa.record_batch(self._identity | solution)
 
-    def summed(self) -> pa.Table:
+    def summed(self) -> pa.RecordBatch:
         """Each id's share of the input of :func:`solve_sums`, for ids that other blocks hold as well."""
         pieces = (self._rows(np.array([i]), n_ratings)[0] for i, n_ratings in enumerate(self._counts))
-        return pa.table(self._identity | {"sums": from_matrix(np.stack([(rows.T @ rows).ravel() for rows in pieces]))})
+        sums = np.stack([(rows.T @ rows).ravel() for rows in pieces])
+        return pa.record_batch(self._identity | {"sums": from_matrix(sums)})

@@ -3,9 +3,7 @@
 import math
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
-from functools import partial, reduce
 from itertools import pairwise
-from statistics import fmean
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -15,8 +13,9 @@ from playtally.models.als import RANK, REGULARIZATION, Factors, RatingBlocks
 from playtally.operators.joins import Lookup
 from playtally.operators.metrics import regression_error
 from playtally.operators.splits import N_FOLDS
-from playtally.session import in_parallel
-from playtally.sources.scratch import materialize
+from playtally.operators.tables import stacked_by
+from playtally.scratch import materialize
+from playtally.session import for_each
 
 SWEEP_GRID = (5, 10, 15)
 
@@ -38,14 +37,13 @@ def score_pairs(pairs: DataFrame, factors: Factors) -> DataFrame:
     """
     model = ["model"] if "model" in pairs.columns else []
 
-    def vectors(side: str, table: DataFrame) -> Lookup:
+    def vectors(side: str) -> Lookup:
+        table = factors.users if side == "user" else factors.products
         return Lookup.of(table.selectExpr(*model, f"id AS {side}", f"features AS _{side}_vector"), *model, side)
 
-    users, products = in_parallel(
-        pairs.sparkSession, partial(vectors, "user", factors.users), partial(vectors, "product", factors.products)
-    )
-    score = dot_product("_user_vector", "_product_vector")
-    return products.join(users.join(pairs)).select(*pairs.columns, score.alias("score"))
+    lookups = for_each(pairs.sparkSession, ("user", "product"), vectors)
+    joined = lookups["product"].join(lookups["user"].join(pairs))
+    return joined.select(*pairs.columns, dot_product("_user_vector", "_product_vector").alias("score"))
 
 
 def cross_validate(
@@ -76,11 +74,10 @@ def cross_validate(
 
     def held_out_scores(sweeps: int) -> DataFrame:
         scored = score_pairs(ratings.withColumn("model", F.col("fold")), models(sweeps, f"model < {n_folds}"))
-        return materialize(scored.drop("model").withColumn("sweeps", F.lit(sweeps)))
+        return materialize(scored.drop("model"))
 
-    scores = reduce(DataFrame.union, in_parallel(ratings.sparkSession, *(partial(held_out_scores, n) for n in grid)))
-    folds = scores.where("score IS NOT NULL").groupBy("sweeps", "fold").agg(*regression_error("rating", "score")).collect()
-    errors = {sweeps: sorted(fold.rmse for fold in folds if fold.sweeps == sweeps) for sweeps in grid}
-    mean_rmse = {sweeps: fmean(rmses) if rmses else None for sweeps, rmses in errors.items()}
+    scores = stacked_by("sweeps", for_each(ratings.sparkSession, grid, held_out_scores))
+    folds = scores.groupBy("sweeps", "fold").agg(*regression_error("rating", "score"))
+    mean_rmse = dict.fromkeys(grid) | dict(folds.groupBy("sweeps").avg("rmse").collect())
     best = min(grid, key=lambda sweeps: math.inf if mean_rmse[sweeps] is None else mean_rmse[sweeps])
     return CrossValidation(scores, mean_rmse, best, models(best, f"model = {n_folds}"))

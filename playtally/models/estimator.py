@@ -9,8 +9,8 @@ from playtally.functions.numbers import log_target, unlog_target
 from playtally.models.features import FeatureRecipe
 from playtally.models.naive_bayes import NaiveBayesModel
 from playtally.models.regression import LinearModel, linear_regression
+from playtally.scratch import materialize
 from playtally.sources.publication import Publication, load_published, publish
-from playtally.sources.scratch import materialize
 
 REGRESSION_FEATURES = ("text_length", "nb_pred", "early_access")
 

@@ -46,7 +46,9 @@ class FeatureRecipe:
         return {"stop_words": list(self.stop_words), "branches": branches, "text": self.text}
 
     @classmethod
-    def from_settings(cls, settings: Mapping[str, Any], functions: Mapping[str, Branch] | None = None) -> "FeatureRecipe":
+    def from_settings(
+        cls, settings: Mapping[str, Any], functions: Mapping[str, Branch] | None = None
+    ) -> "FeatureRecipe":
         branches = {name: sql or (functions or {}).get(name) for name, sql in settings["branches"].items()}
         if lacking := [name for name, branch in branches.items() if branch is None]:
             raise ValueError(f"these branches are functions and must be passed in: {', '.join(lacking)}")

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from playtally.errors import NoTrainingRowsError
 from playtally.models.als import REGULARIZATION
 from playtally.operators.joins import Lookup
-from playtally.sources.scratch import materialize, materialize_measured
+from playtally.scratch import materialize, materialize_measured
 
 # Sweeps between two checkpoints.
 CHECKPOINT_INTERVAL = 3

@@ -1,0 +1,141 @@
+"""Approximate top products: each user is scored only against the favourites of similar users.
+
+Half of a bounded sample of users is clustered into *tastes*, and each taste gets a shortlist of its
+best products. The other half is searched exactly, which shows how long the shortlists must be.
+Whoever a shortlist cannot serve is searched exactly as well.
+"""
+
+import math
+from dataclasses import dataclass, replace
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from playtally.functions.numbers import uniform_draw
+from playtally.functions.vectors import from_matrix, to_matrix
+from playtally.models.recommender import Recommender
+from playtally.models.top_products import ProductSearch, search_tiles, with_reviewed
+from playtally.operators.joins import Lookup
+from playtally.scratch import materialize, materialize_measured
+from playtally.session import in_parallel, shuffle_width
+
+SAMPLED_USERS = 4096
+MAX_TASTES = 256
+# If shortlists this long miss too much, the users have no common tastes and the whole search is exact.
+MAX_SHORTLIST = 1024
+
+
+def _unit_length(vectors: np.ndarray) -> np.ndarray:
+    return vectors / np.maximum(np.linalg.norm(vectors, axis=1, keepdims=True), 1e-30)
+
+
+@dataclass(frozen=True)
+class Tastes:
+    """Typical directions of user vectors, and the share of the users nearest to each."""
+
+    centres: np.ndarray
+    shares: np.ndarray
+
+    @classmethod
+    def fit(cls, shuffled_sample: np.ndarray, n_tastes: int, n_steps: int = 10) -> "Tastes":
+        """Spherical k-means. Only a vector's direction decides how it ranks the products."""
+        directions = _unit_length(shuffled_sample)
+        centres = directions[:n_tastes]
+        for _ in range(n_steps):
+            membership = np.eye(n_tastes)[(directions @ centres.T).argmax(axis=1)]
+            centres = _unit_length(membership.T @ directions + 1e-6 * centres)
+        return cls(centres, membership.mean(axis=0))
+
+    def assign(self, users: DataFrame) -> DataFrame:
+        """Add the number of each user's nearest ``taste``."""
+        centres = self.centres
+
+        @F.arrow_udf("int")
+        def nearest(vectors: pa.Array) -> pa.Array:
+            return pa.array((to_matrix(vectors) @ centres.T).argmax(axis=1), pa.int32())
+
+        return users.withColumn("taste", nearest("features"))
+
+
+def _favourites(search: ProductSearch, tastes: Tastes) -> DataFrame:
+    """The best products of each taste, with their ``depth`` in its ranking."""
+    n_tastes = len(tastes.centres)
+    typical = pa.table({"username": np.arange(n_tastes).astype(str), "features": from_matrix(tastes.centres)})
+    users = search.users.sparkSession.createDataFrame(typical)
+    ranked = replace(search, users=users, n_users=n_tastes, reviewed=search.reviewed.limit(0)).scores(MAX_SHORTLIST)
+    return materialize(ranked.selectExpr("int(username) AS taste", "product_index", "place AS depth"))
+
+
+def _true_tops(search: ProductSearch, tastes: Tastes, probes: pa.Table, k: int) -> DataFrame:
+    """The exact top products of the probe users, with each user's taste."""
+    users = Lookup.of(tastes.assign(search.users.sparkSession.createDataFrame(probes)), "username")
+    probing = replace(search, users=users.table, n_users=users.n_rows, reviewed=users.join(search.reviewed, "semi"))
+    return materialize(users.join(probing.scores(k)).select("taste", "product_index"))
+
+
+def _shortlists(search: ProductSearch, tastes: Tastes, probes: pa.Table, k: int, recall: float) -> DataFrame | None:
+    """(``taste``, ``product_index``) pairs that hold this share of the probes' top products, if any do."""
+    favourites, truth = in_parallel(
+        search.users.sparkSession, lambda: _favourites(search, tastes), lambda: _true_tops(search, tastes, probes, k)
+    )
+    depths = truth.join(favourites, ["taste", "product_index"], "left").fillna(MAX_SHORTLIST + 1, "depth")
+    (needed,) = depths.selectExpr(f"percentile_disc({recall}) WITHIN GROUP (ORDER BY depth)").first()
+    if needed is None or needed > MAX_SHORTLIST:
+        return None
+    return favourites.where(f"depth <= {needed + k}").drop("depth")
+
+
+def _search_shortlists(search: ProductSearch, tastes: Tastes, shortlists: DataFrame, k: int) -> DataFrame:
+    """Meet each user with one shortlist. A popular taste gets tiles in proportion to its share."""
+    tile_counts = np.maximum(np.ceil(tastes.shares * search.n_user_blocks), 1).astype(int)
+    n_tiles = F.lit(tile_counts.tolist())[F.col("taste")]
+    first_tile = F.lit((tile_counts.cumsum() - tile_counts).tolist())[F.col("taste")]
+
+    tastes_of = shortlists.groupBy("product_index").agg(F.collect_list("taste").alias("tastes"))
+    listed = Lookup.of(tastes_of, "product_index")
+    users = with_reviewed(tastes.assign(search.users), listed.join(search.reviewed, "semi"), ["username"])
+    products = (
+        listed.join(search.products.table, "inner")
+        .selectExpr("* EXCEPT (tastes)", "explode(tastes) AS taste")
+        .repartition(shuffle_width(users.sparkSession), "taste", "product_index")
+    )
+    return search_tiles(
+        users.withColumn("tile", first_tile + F.pmod(F.hash("username"), n_tiles)),
+        products.withColumn("tile", F.explode(F.sequence(first_tile, first_tile + n_tiles - 1))),
+        int(tile_counts.sum()),
+        k,
+    )
+
+
+def _completed(search: ProductSearch, found: DataFrame, k: int) -> DataFrame:
+    """Search the whole catalogue for the users who have reviewed too much of their shortlist."""
+    found, measured = materialize_measured(found, n_served=f"count_if(place = {k})")
+    n_unserved = search.n_users - measured["n_served"]
+    if not n_unserved:
+        return found
+    served = found.where(f"place = {k}").select("username")
+    rest = replace(search, users=search.users.join(served, "username", "anti"), n_users=n_unserved)
+    return found.join(served, "username", "semi").unionByName(rest.scores(k))
+
+
+def approx_top_products(
+    model: Recommender, reviews: DataFrame, k: int = 10, recall: float = 0.97, seed: int = 0
+) -> DataFrame:
+    """Like :func:`playtally.models.top_products.top_products`, with about this share of the true top products."""
+    search = ProductSearch.of(model, reviews)
+    if search.n_users < 2:
+        return search.in_hours(search.scores(k))
+    draw = uniform_draw("tastes", seed, "username")
+    drawn = search.users.where(draw < 2 * SAMPLED_USERS / search.n_users).orderBy(draw).limit(SAMPLED_USERS)
+    sample, reviewed = in_parallel(reviews.sparkSession, drawn.toArrow, lambda: materialize(search.reviewed))
+    search = replace(search, reviewed=reviewed)
+
+    learners, probes = sample[: len(sample) // 2], sample[len(sample) // 2 :]
+    n_tastes = min(MAX_TASTES, 2 * math.isqrt(search.products.n_rows) + 1, math.ceil(len(learners) / 4))
+    tastes = Tastes.fit(to_matrix(learners["features"]), n_tastes)
+    shortlists = _shortlists(search, tastes, probes, k, recall)
+    if shortlists is None:
+        return search.in_hours(search.scores(k))
+    return search.in_hours(_completed(search, _search_shortlists(search, tastes, shortlists, k), k))

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from playtally.operators.joins import Lookup
 from playtally.operators.ranking import number_rows
-from playtally.sources.scratch import materialize_measured
+from playtally.scratch import materialize_measured
 
 
 def _frequencies(df: DataFrame, column: str) -> DataFrame:

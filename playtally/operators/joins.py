@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, AtomicType, BinaryType, DataType, NumericType, StringType, StructType
 
 from playtally.functions.strings import quoted
+from playtally.scratch import materialize_measured
 from playtally.session import broadcast_bytes, rows_per_task, shuffle_width
-from playtally.sources.scratch import materialize, materialize_measured
 
 # Bounds the broadcast list of hot keys at a few megabytes. A key that misses the list is joined as
 # usual, and holds less than one row in this many.

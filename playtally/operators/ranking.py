@@ -10,8 +10,8 @@ from pyspark.sql import functions as F
 
 from playtally.functions.strings import quoted
 from playtally.operators.joins import HotKeys, Lookup
+from playtally.scratch import materialize
 from playtally.session import shuffle_width
-from playtally.sources.scratch import materialize
 
 # monotonically_increasing_id keeps the row's place in its partition in this many low bits.
 _PLACE_BITS = 33
@@ -59,8 +59,8 @@ def running_totals(
 
     def windows(partition: str) -> dict[str, str]:
         running = f"sum({weight}) OVER (PARTITION BY {partition} ORDER BY {quoted(order_by)} ROWS UNBOUNDED PRECEDING)"
-        whole = {column: f"{fold}({value}) OVER (PARTITION BY {partition})" for column, (fold, value) in overall.items()}
-        return {name: running, **whole}
+        over_all = f"OVER (PARTITION BY {partition})"
+        return {name: running} | {column: f"{fold}({value}) {over_all}" for column, (fold, value) in overall.items()}
 
     hot = HotKeys.of(df, keys, max_pieces=2)
     if not hot.n_keys:

@@ -11,8 +11,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from playtally.operators.joins import Lookup
+from playtally.scratch import materialize_measured
 from playtally.session import in_parallel
-from playtally.sources.scratch import materialize_measured
 
 
 def inverse_document_frequency(n_documents: int) -> Column:

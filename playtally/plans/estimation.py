@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 from dataclasses import dataclass
-from functools import cached_property, partial, reduce
+from functools import cached_property, reduce
 from itertools import product
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -18,10 +18,11 @@ from playtally.operators.metrics import accuracy, prediction_bias, regression_er
 from playtally.operators.quantiles import Bins, quantile_bins
 from playtally.operators.ranking import number_rows
 from playtally.operators.splits import N_FOLDS
+from playtally.operators.tables import stacked_by
 from playtally.plans.holdout import IS_DEV, IS_TRAIN, REGRESSION_TRIM, Corpus
 from playtally.plans.ingestion import ReviewSource, load_reviews, write_quality_report
-from playtally.session import in_parallel
-from playtally.sources.scratch import materialize
+from playtally.scratch import materialize
+from playtally.session import for_each, in_parallel
 
 
 @dataclass(frozen=True)
@@ -95,7 +96,9 @@ def estimate_hours(
     """From raw reviews to dev metrics. The quality report and the ``estimator`` are saved under ``output``."""
     raw = load_reviews(spark, source, output)
     trim = REGRESSION_TRIM if remove_outliers else 1
-    _, stage = in_parallel(spark, lambda: write_quality_report(raw, output), lambda: TextStage.fit(raw, stop_words, n_bins))
+    _, stage = in_parallel(
+        spark, lambda: write_quality_report(raw, output), lambda: TextStage.fit(raw, stop_words, n_bins)
+    )
     regression = stage.fit_regression(trim, log_scale)
     save_estimator(spark, stage.estimator(regression), f"{output}/estimator")
     return measure_estimator(stage, regression, trim)
@@ -118,7 +121,8 @@ def compare_switches(stage: TextStage) -> DataFrame:
     """Dev errors, always in hours, with and without outlier trimming and with and without the log target."""
     dev = stage.stacked.where(IS_DEV)
 
-    def measure(remove_outliers: bool, log_scale: bool) -> DataFrame:
+    def measure(switches: tuple[bool, bool]) -> DataFrame:
+        remove_outliers, log_scale = switches
         regression = stage.fit_regression(REGRESSION_TRIM if remove_outliers else 1, log_scale)
         return regression.transform(dev).agg(
             F.expr(f"{remove_outliers} AS remove_outliers"),
@@ -128,8 +132,7 @@ def compare_switches(stage: TextStage) -> DataFrame:
             *prediction_bias("hours", "estimate"),
         )
 
-    runs = (partial(measure, *switches) for switches in product((True, False), repeat=2))
-    return reduce(DataFrame.union, in_parallel(dev.sparkSession, *runs))
+    return reduce(DataFrame.union, for_each(dev.sparkSession, product((True, False), repeat=2), measure).values())
 
 
 def errors_by_product(stage: TextStage) -> DataFrame:
@@ -155,24 +158,23 @@ def stack_out_of_fold(stage: TextStage, n_folds: int = N_FOLDS) -> DataFrame:
         except NoTrainingRowsError:
             return held_out.drop("terms").withColumn("nb_pred", F.lit(0))
 
-    folds = in_parallel(train.sparkSession, *(partial(predict_fold, fold) for fold in range(n_folds)))
-    return materialize(reduce(DataFrame.unionByName, folds))
+    return materialize(stacked_by("fold", for_each(train.sparkSession, range(n_folds), predict_fold)))
 
 
 def measure_stacking_leakage(stage: TextStage) -> DataFrame:
     """The estimator trained on in-sample text predictions next to one trained on out-of-fold predictions."""
     spark = stage.corpus.documents.sparkSession
     is_fit = stage.corpus.holdout.is_fit(REGRESSION_TRIM)
-    trains = in_parallel(spark, lambda: stage.stacked.where(IS_TRAIN), lambda: stack_out_of_fold(stage))
+    in_sample, out_of_fold = in_parallel(spark, lambda: stage.stacked.where(IS_TRAIN), lambda: stack_out_of_fold(stage))
+    variants = {"in_sample": in_sample, "out_of_fold": out_of_fold}
 
-    def measure(variant: str, train: DataFrame) -> DataFrame:
+    def measure(variant: str) -> DataFrame:
+        train = variants[variant]
         regression = HoursRegression.fit(train.where(is_fit))
         return stage.dev_estimates(regression).agg(
-            F.lit(variant).alias("variant"),
             F.lit(train.agg(accuracy("label", "nb_pred")).first().accuracy).alias("nb_train_accuracy"),
             F.lit(regression.linear.weights["nb_pred"]).alias("nb_weight"),
             *hours_errors(),
         )
 
-    runs = (partial(measure, variant, train) for variant, train in zip(("in_sample", "out_of_fold"), trains))
-    return DataFrame.union(*in_parallel(spark, *runs))
+    return stacked_by("variant", for_each(spark, variants, measure))

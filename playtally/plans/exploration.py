@@ -13,8 +13,8 @@ from playtally.operators.quantiles import Distribution, describe_groups, sketche
 from playtally.operators.splits import OrderedCut, year_split
 from playtally.plans.holdout import CLASSIFIER_TRIM, REGRESSION_TRIM, Holdout
 from playtally.schema import ID_COLUMNS
-from playtally.session import in_parallel
-from playtally.sources.scratch import materialize
+from playtally.scratch import materialize
+from playtally.session import for_each, in_parallel
 
 # A distinct-count sketch has 2 to this power registers, for a standard error under 1%.
 SKETCH_BITS = 14
@@ -59,8 +59,8 @@ def approx_product_thresholds(raw: DataFrame, trim: float = REGRESSION_TRIM) ->
     """Each product's own median (``edge``) and outlier cut from mergeable sketches, and the rows the cut keeps."""
     rows = materialize(usable_reviews(raw).select("product_id", "hours").dropna())
     sketched = rows.groupBy("product_id").agg(sketched_quantiles("hours", [0.5, trim]).alias("quantiles"))
-    cuts = Lookup.of(sketched.selectExpr("product_id", "quantiles[0] AS edge", "quantiles[1] AS threshold"), "product_id")
-    by_product = cuts.join(rows, "inner").groupBy("product_id", "edge", "threshold")
+    cuts = sketched.selectExpr("product_id", "quantiles[0] AS edge", "quantiles[1] AS threshold")
+    by_product = Lookup.of(cuts, "product_id").join(rows, "inner").groupBy("product_id", "edge", "threshold")
     return by_product.agg(F.expr("count(*) AS n_rows"), F.expr("count_if(hours <= threshold) AS n_kept"))
 
 
@@ -77,14 +77,15 @@ def cold_start_coverage(raw: DataFrame, trim: float = REGRESSION_TRIM) -> DataFr
         status = F.when(learned, "known").otherwise("dropped").alias(f"{kind}_status")
         return Lookup.of(holdout.train.groupBy(ID_COLUMNS[kind]).agg(status), ID_COLUMNS[kind])
 
-    users, products = in_parallel(raw.sparkSession, lambda: statuses("user"), lambda: statuses("product"))
+    users, products = for_each(raw.sparkSession, ID_COLUMNS, statuses).values()
     dev = products.join(users.join(holdout.dev)).selectExpr(
         *(
             f"if({column} IS NULL, 'missing', coalesce({kind}_status, 'unseen')) AS {kind}_status"
             for kind, column in ID_COLUMNS.items()
         )
     )
-    return dev.groupBy(*dev.columns).agg(F.expr("count(*) AS n_rows"), F.expr(f"count(*) / {holdout.cut.n_dev} AS share"))
+    counts = dev.groupBy("user_status", "product_status").agg(F.expr("count(*) AS n_rows"))
+    return counts.withColumn("share", F.col("n_rows") / holdout.cut.n_dev)
 
 
 def approx_distinct_profile(raw: DataFrame, stop_words: Sequence[str]) -> DataFrame:
@@ -92,10 +93,11 @@ def approx_distinct_profile(raw: DataFrame, stop_words: Sequence[str]) -> DataFr
     documents = year_split(usable_reviews(raw)).withColumn("terms", term_counts("text", stop_words))
     entries = documents.selectExpr("period", "username", "product_id", "posexplode_outer(terms.term) AS (place, term)")
     once_per_review = "FILTER (WHERE coalesce(place, 0) = 0)"
+    pair = f"if({IS_INTERACTION}, xxhash64(username, product_id), NULL)"
     sketches = {
         "n_users": f"hll_sketch_agg(username, {SKETCH_BITS}) {once_per_review}",
         "n_products": f"hll_sketch_agg(product_id, {SKETCH_BITS}) {once_per_review}",
-        "n_pairs": f"hll_sketch_agg(if({IS_INTERACTION}, xxhash64(username, product_id), NULL), {SKETCH_BITS}) {once_per_review}",
+        "n_pairs": f"hll_sketch_agg({pair}, {SKETCH_BITS}) {once_per_review}",
         "n_terms": f"hll_sketch_agg(binary(term), {SKETCH_BITS})",
     }
     periods = entries.groupBy("period").agg(

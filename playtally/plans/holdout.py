@@ -10,8 +10,8 @@ from playtally.models.features import FeatureRecipe
 from playtally.operators.cleaning import usable_reviews
 from playtally.operators.quantiles import Distribution
 from playtally.operators.splits import OrderedCut
+from playtally.scratch import materialize
 from playtally.session import in_parallel
-from playtally.sources.scratch import materialize
 
 # The percentiles of the training hours above which each kind of model ignores a row.
 REGRESSION_TRIM = 0.9

@@ -1,7 +1,7 @@
 """Getting reviews in: dump files to tables, quality reports, clean snapshots and gzip archives."""
 
 import logging
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,53 +12,51 @@ from playtally.operators.joins import Lookup
 from playtally.operators.profiling import quality_report, render_quality_report
 from playtally.operators.ranking import number_rows
 from playtally.operators.splits import head_rows
-from playtally.schema import DUMPED_SCHEMA, REQUIRED_COLUMNS, REVIEW_COLUMNS, REVIEW_SCHEMA, review_fields
-from playtally.session import in_parallel
+from playtally.schema import REQUIRED_COLUMNS, REVIEW_COLUMNS, REVIEW_SCHEMA, review_fields
+from playtally.scratch import materialize
 from playtally.sources.decoding import literal_record
-from playtally.sources.files import store, write_output, write_text
+from playtally.sources.files import write_text
 from playtally.sources.lines import number_lines, read_lines, write_line_files
+from playtally.sources.publication import Publication, load_published, materialize_once, publish, publish_table
 from playtally.sources.records import is_json_line, parse_records, read_literal_records
-from playtally.sources.scratch import materialize
-from playtally.sources.snapshots import materialize_once
 
 _log = logging.getLogger(__name__)
 
 # Raw reviews: a table with a unique, ordered ``row_id``, or the location of dump files.
 ReviewSource = DataFrame | str
 
+SOURCE_POSITION = ("file_name", "line_no")
 # A row id made from a dump keeps the line number in its low bits and the file's rank above them.
 _LINE_BITS = 40
 
 
 def _quarantined(records: DataFrame) -> DataFrame:
-    return records.where("NOT good").select("file_name", "line_no", "line")
+    return records.where("NOT good").select(*SOURCE_POSITION, "line")
 
 
-def ingest_dumps(spark: SparkSession, dumps: str, output: str) -> tuple[DataFrame, DataFrame]:
-    """Load dump files into the tables ``output/reviews`` and ``output/quarantine``, and return both.
+def ingest_dumps(spark: SparkSession, dumps: str, output: str) -> Mapping[str, DataFrame]:
+    """Publish dump files under ``output`` as the tables ``reviews`` and ``quarantine``, and return both.
 
     Every line lands in exactly one of them, with the file name and line number that give its
     source order. A review keeps the keys that the schema does not know in ``unknown_keys``.
     """
     records = read_literal_records(spark, dumps, REVIEW_SCHEMA)
-    reviews, quarantine = in_parallel(
-        spark,
-        lambda: store(records.where("good").select(*DUMPED_SCHEMA.names, "unknown_keys"), f"{output}/reviews"),
-        lambda: store(_quarantined(records), f"{output}/quarantine"),
-    )
-    return reviews, quarantine
+    reviews = records.where("good").selectExpr(*SOURCE_POSITION, *REVIEW_COLUMNS, "unknown_keys")
+    publish(spark, output, Publication({"reviews": reviews, "quarantine": _quarantined(records)}))
+    return load_published(spark, output).tables
 
 
 def _load_dumps(spark: SparkSession, dumps: str, output: str) -> DataFrame:
     records = number_lines(parse_records(read_lines(spark, dumps), literal_record, REVIEW_SCHEMA))
-    write_output(_quarantined(records), f"{output}/quarantine")
-    return records.where("good").selectExpr(*DUMPED_SCHEMA.names)
+    publish_table(_quarantined(records), f"{output}/quarantine")
+    return records.where("good").selectExpr(*SOURCE_POSITION, *REVIEW_COLUMNS)
 
 
 def in_source_order(dumped: DataFrame) -> DataFrame:
     """Replace ``file_name`` and ``line_no`` by a ``row_id`` that sorts the same way."""
-    files = Lookup.of(number_rows(dumped.select("file_name").distinct(), ["file_name"], "file_no", start=0), "file_name")
-    return files.join(dumped, "inner").selectExpr(f"file_no * {2**_LINE_BITS} + line_no AS row_id", *REVIEW_COLUMNS)
+    files = number_rows(dumped.select("file_name").distinct(), ["file_name"], "file_no", start=0)
+    numbered = Lookup.of(files, "file_name").join(dumped, "inner")
+    return numbered.selectExpr(f"file_no * {2**_LINE_BITS} + line_no AS row_id", *REVIEW_COLUMNS)
 
 
 def load_reviews(spark: SparkSession, source: ReviewSource, output: str) -> DataFrame:
@@ -69,7 +67,7 @@ def load_reviews(spark: SparkSession, source: ReviewSource, output: str) -> Data
 def write_quality_report(raw: DataFrame, output: str, required: Sequence[str] = REQUIRED_COLUMNS) -> DataFrame:
     """Write ``output/quality_report.txt`` in place of an older one, and return the report's rows."""
     report = materialize(quality_report(raw, required))
-    text = render_quality_report(report, missing_columns(raw, required))
+    text = render_quality_report(report, dict(raw.dtypes), missing_columns(raw, required))
     write_text(raw.sparkSession, f"{output}/quality_report.txt", text)
     return report
 
@@ -96,11 +94,10 @@ def build_clean_snapshot(spark: SparkSession, source: ReviewSource, output: str,
 
     def build() -> DataFrame:
         raw = _load_dumps(spark, source, output) if from_dumps else source
-        write_quality_report(raw.drop("file_name", "line_no") if from_dumps else raw, output)
+        write_quality_report(raw.drop(*SOURCE_POSITION) if from_dumps else raw, output)
         return clean_table(raw)
 
-    schema = DUMPED_SCHEMA if from_dumps else source.schema.toNullable()
-    return materialize_once(spark, f"{output}/snapshot", schema, build, refresh)
+    return materialize_once(spark, f"{output}/snapshot", build, "json", refresh)
 
 
 def check_required_columns(lines: DataFrame, required: Sequence[str] = REQUIRED_COLUMNS) -> DataFrame:
@@ -116,13 +113,16 @@ def check_required_columns(lines: DataFrame, required: Sequence[str] = REQUIRED_
                    count_if(NOT {missing_sql(field)}) AS n_present)"""
         for field in schema
     )
-    files = records.groupBy("file_name").agg(F.expr("count_if(good) AS n_records"), F.expr(f"array({checks}) AS checks"))
-    columns = files.selectExpr("file_name", "n_records", "inline(checks)", "array_min(checks.n_with_key) > 0 AS file_accepted")
+    files = records.groupBy("file_name").agg(
+        F.expr("count_if(good) AS n_records"), F.expr(f"array({checks}) AS checks")
+    )
+    accepted = "array_min(checks.n_with_key) > 0 AS file_accepted"
+    columns = files.selectExpr("file_name", "n_records", "inline(checks)", accepted)
     return columns.withColumn("absent", F.expr("n_with_key = 0"))
 
 
 def compress_json_lines(spark: SparkSession, source: str, archive: str) -> DataFrame:
-    """Archive as gzip each file whose lines are all valid JSON, and account for every input file.
+    """Archive as gzip, in a new folder, each file whose lines are all valid JSON; account for every input file.
 
     All lines are checked before anything is written, so a refused file leaves nothing behind.
     ``n_written`` is counted by reading the archive back.

@@ -4,41 +4,38 @@ Each row has an ``origin``: 'kept' rows come from the first load, with their row
 ``source_id``; 'updated' and 'inserted' rows come from the delivery with that id.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 
 from playtally.operators.cleaning import IS_INTERACTION, clean_table
 from playtally.operators.joins import Lookup
 from playtally.operators.ranking import latest_per_key
 from playtally.schema import REVIEW_COLUMNS
-from playtally.sources.publication import Publication, load_published, publish
+from playtally.sources.publication import load_table, publish_table
 
 PAIR = ["username", "product_id"]
 
 
-def create_snapshot(raw: DataFrame, root: str) -> None:
-    """Publish the clean rows of the raw reviews as the snapshot."""
-    rows = clean_table(raw).selectExpr("'kept' AS origin", "row_id AS source_id", "NULL::timestamp AS fetched_at", *REVIEW_COLUMNS)
-    publish(raw.sparkSession, root, Publication({"reviews": rows}, {}))
+def create_snapshot(raw: DataFrame, root: str) -> DataFrame:
+    """Publish the clean rows of the raw reviews as the snapshot, and return it."""
+    provenance = ["'kept' AS origin", "row_id AS source_id", "NULL::timestamp AS fetched_at"]
+    return publish_table(clean_table(raw).selectExpr(*provenance, *REVIEW_COLUMNS), root)
 
 
-def read_snapshot(spark: SparkSession, root: str) -> DataFrame:
-    return load_published(spark, root).tables["reviews"]
-
-
-def upsert_deliveries(feed: DataFrame, root: str) -> None:
+def upsert_deliveries(feed: DataFrame, root: str) -> DataFrame:
     """Let the latest clean delivery of each user and product replace that pair's rows, or add it.
 
     Deliveries merged earlier compete with the new ones, so feeds may be merged twice or out of
-    order. The result is published as a new version: a stop leaves the old snapshot or the new one.
+    order. The result is published as a new version, so a stop leaves the old snapshot or the new
+    one, and is returned as read back.
     """
-    snapshot = read_snapshot(feed.sparkSession, root)
-    original = snapshot.where("origin = 'kept'")
-    arrived = clean_table(feed).where(IS_INTERACTION).selectExpr("delivery_id AS source_id", "fetched_at", *REVIEW_COLUMNS)
-    deliveries = arrived.unionByName(snapshot.where("origin != 'kept'").drop("origin"))
+    snapshot = load_table(feed.sparkSession, root)
+    arrived = clean_table(feed).where(IS_INTERACTION).withColumnRenamed("delivery_id", "source_id")
+    earlier = snapshot.where("origin != 'kept'").drop("origin")
+    deliveries = earlier.union(arrived.select(earlier.columns))
     winners = Lookup.of(latest_per_key(deliveries, PAIR, ["fetched_at", "source_id"]), *PAIR)
     winning_pairs = winners.with_table(winners.table.select(PAIR))
 
+    kept = winning_pairs.join(snapshot.where("origin = 'kept'"), "anti")
     replaced = winning_pairs.join(snapshot.where("origin != 'inserted'").select(PAIR), "semi").distinct()
-    merged = winners.table.join(replaced.selectExpr("*", "'updated' AS origin"), PAIR, "left").fillna("inserted", "origin")
-    rows = winning_pairs.join(original, "anti").unionByName(merged).selectExpr(*snapshot.columns)
-    publish(feed.sparkSession, root, Publication({"reviews": rows}, {}))
+    merged = winners.table.join(replaced.selectExpr("*", "'updated' AS origin"), PAIR, "left")
+    return publish_table(kept.unionByName(merged.fillna("inserted", "origin")).select(snapshot.columns), root)

@@ -3,7 +3,6 @@
 import logging
 from collections.abc import Sequence
 from dataclasses import dataclass
-from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,10 +13,10 @@ from playtally.operators.cleaning import usable_reviews
 from playtally.operators.metrics import classification_metrics
 from playtally.operators.quantiles import Distribution, quantile_bins
 from playtally.operators.splits import LAST_EARLY_YEAR, year_split
+from playtally.operators.tables import figures_table
 from playtally.plans.ingestion import ReviewSource, load_reviews, write_quality_report
-from playtally.session import in_parallel
-from playtally.sources.scratch import materialize_measured
-from playtally.sources.tables import figures_table
+from playtally.scratch import materialize_measured
+from playtally.session import for_each, in_parallel
 
 _log = logging.getLogger(__name__)
 
@@ -43,13 +42,14 @@ class DatedCorpus:
     def of(cls, raw: DataFrame, recipe: FeatureRecipe, last_early_year: int = LAST_EARLY_YEAR) -> "DatedCorpus":
         dated = year_split(usable_reviews(raw), last_early_year=last_early_year)
         sizes = {f"n_{period}": f"count_if(period = '{period}')" for period in ("early", "late", "undated")}
-        documents, sizes = materialize_measured(recipe.extract(dated, "row_id", "hours", "review_year", "period"), **sizes)
+        documents = recipe.extract(dated, "row_id", "hours", "review_year", "period")
+        documents, sizes = materialize_measured(documents, **sizes)
         return cls(documents, list(recipe.branches), last_early_year, **sizes)
 
     def _trial(self, hours: Distribution, n_bins: int, is_train: str, is_test: str) -> tuple:
         """Label by the bins of ``hours``, fit everything else on the training rows alone, and test."""
-        labelled = self.documents.withColumn("label", quantile_bins(hours, n_bins).label())
-        train, test = (labelled.where(rows).select("row_id", "label", "terms", *self.branches) for rows in (is_train, is_test))
+        columns = ["row_id", quantile_bins(hours, n_bins).label().alias("label"), "terms", *self.branches]
+        train, test = self.documents.where(is_train).select(columns), self.documents.where(is_test).select(columns)
         model = fit_naive_bayes(train, self.branches)
         n_train = sum(totals.n_rows for totals in model.classes)
         return hours.percentile(0.5), n_train, *classification_metrics(model.transform(test)).first()
@@ -65,8 +65,8 @@ class DatedCorpus:
         rows = []
         if self.n_early and self.n_late:
             hours = Distribution.of(self.documents.where(_IS_EARLY), "hours")
-            trials = in_parallel(spark, *(partial(self._trial, hours, n_bins, *sides) for sides in directions.values()))
-            rows = [(direction, *trial, self.n_undated) for direction, trial in zip(directions, trials)]
+            trials = for_each(spark, directions, lambda direction: self._trial(hours, n_bins, *directions[direction]))
+            rows = [(direction, *trial, self.n_undated) for direction, trial in trials.items()]
         return figures_table(spark, rows, f"direction string, {_TRIAL_COLUMNS}, n_undated long")
 
     def rolling_backtest(self, n_bins: int = 2) -> DataFrame:
@@ -79,8 +79,8 @@ class DatedCorpus:
             hours = Distribution.of(self.documents.where(earlier), "hours")
             return year, *self._trial(hours, n_bins, earlier, f"review_year = {year}")
 
-        rows = in_parallel(spark, *(partial(backtest, year) for year in years[1:] if year > self.last_early_year))
-        return figures_table(spark, rows, f"test_year int, {_TRIAL_COLUMNS}")
+        rows = for_each(spark, [year for year in years[1:] if year > self.last_early_year], backtest)
+        return figures_table(spark, rows.values(), f"test_year int, {_TRIAL_COLUMNS}")
 
     def term_drift(self) -> DataFrame:
         """For each term, the smoothed ratio of its late share of reviews to its early share."""

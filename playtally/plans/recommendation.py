@@ -4,7 +4,6 @@ import json
 import logging
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
-from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -23,9 +22,9 @@ from playtally.plans.estimation import TextStage, hours_errors
 from playtally.plans.holdout import IS_DEV, IS_TRAIN, REGRESSION_TRIM
 from playtally.plans.ingestion import ReviewSource, build_clean_snapshot, in_source_order
 from playtally.schema import ID_COLUMNS
-from playtally.session import in_parallel
+from playtally.scratch import materialize
+from playtally.session import for_each, in_parallel
 from playtally.sources.files import write_text
-from playtally.sources.scratch import materialize
 
 _log = logging.getLogger(__name__)
 
@@ -38,21 +37,36 @@ def log_ratings(reviews: DataFrame, *keep: str) -> DataFrame:
 
 def fit_dictionaries(train: DataFrame) -> dict[str, DataFrame]:
     """The 'user' and the 'product' dictionary, each with ``id``, ``n_rows`` and ``id_index``."""
-    fits = (partial(index_ids, train.selectExpr(f"{column} AS id"), "id", "id_index") for column in ID_COLUMNS.values())
-    return dict(zip(ID_COLUMNS, in_parallel(train.sparkSession, *fits)))
+
+    def fit(kind: str) -> DataFrame:
+        return index_ids(train.selectExpr(f"{ID_COLUMNS[kind]} AS id"), "id", "id_index")
+
+    return for_each(train.sparkSession, ID_COLUMNS, fit)
 
 
 def encode_interactions(reviews: DataFrame, dictionaries: Mapping[str, DataFrame]) -> DataFrame:
     """Add ``user_index`` and ``product_index``, and ``known`` if neither is the reserved index."""
 
-    def lookup(kind: str, column: str) -> Lookup:
+    def lookup(kind: str) -> Lookup:
+        column = ID_COLUMNS[kind]
         return Lookup.of(dictionaries[kind].selectExpr(f"id AS {column}", f"id_index AS {kind}_index"), column)
 
-    users, products = in_parallel(reviews.sparkSession, *(partial(lookup, *side) for side in ID_COLUMNS.items()))
+    users, products = for_each(reviews.sparkSession, ID_COLUMNS, lookup).values()
     encoded = encode_ids(encode_ids(reviews, products, "product_index"), users, "user_index")
     return encoded.withColumn("known", F.expr(f"user_index < {users.n_rows} AND product_index < {products.n_rows}"))
 
 
+def _with_outliers_trimmed(rows: DataFrame) -> DataFrame:
+    """Move the training rows above a sketched percentile to the subset 'trimmed'."""
+    (threshold,) = approx_quantile(rows.where(IS_TRAIN), "hours", [REGRESSION_TRIM])
+    is_outlier = F.expr(IS_TRAIN) & (F.col("hours") > F.lit(threshold))
+    return rows.withColumn("subset", F.when(is_outlier, "trimmed").otherwise(F.col("subset")))
+
+
+def _embedding(dictionary: DataFrame, vectors: DataFrame) -> Embedding:
+    return Embedding(dictionary.select("id", "id_index"), vectors.selectExpr("id AS id_index", "features"))
+
+
 @dataclass(frozen=True)
 class TrainedRecommender:
     """``predictions`` has every interaction with its ``subset``: 'train', 'trimmed' or 'dev'."""
@@ -87,9 +101,7 @@ def train_recommender(
 
     dictionaries = fit_dictionaries(rows.where(IS_TRAIN))
     if remove_outliers:
-        (threshold,) = approx_quantile(rows.where(IS_TRAIN), "hours", [REGRESSION_TRIM])
-        is_outlier = F.expr(IS_TRAIN) & (F.col("hours") > F.lit(threshold))
-        rows = rows.withColumn("subset", F.when(is_outlier, "trimmed").otherwise(F.col("subset")))
+        rows = _with_outliers_trimmed(rows)
 
     ratings = encode_interactions(rows.where(IS_TRAIN), dictionaries).select(
         F.col("user_index").alias("user"),
@@ -98,9 +110,9 @@ def train_recommender(
         random_fold(seed=seed).alias("fold"),
     )
     tuned = cross_validate(materialize(ratings), grid, rank=rank, reg=reg)
-    factors = {"user": tuned.best_factors.users, "product": tuned.best_factors.products}
-    sides = (Embedding(dictionaries[kind].drop("n_rows"), factors[kind].selectExpr("id AS id_index", "features")) for kind in ID_COLUMNS)
-    save_recommender(spark, Recommender(*sides, rank, log_scale), f"{output}/recommender")
+    users = _embedding(dictionaries["user"], tuned.best_factors.users)
+    products = _embedding(dictionaries["product"], tuned.best_factors.products)
+    save_recommender(spark, Recommender(users, products, rank, log_scale), f"{output}/recommender")
 
     model = load_recommender(spark, f"{output}/recommender")
     predictions = materialize(model.transform(rows).drop("user_known", "product_known"))
@@ -116,12 +128,21 @@ def compare_hours_predictors(raw: DataFrame, stop_words: Sequence[str]) -> DataF
     """A constant, the text estimator and a factorisation, on the dev rows that all three can score."""
     stage = TextStage.fit(raw, stop_words, keep=list(ID_COLUMNS.values()))
     fit = stage.documents.where(stage.corpus.holdout.is_fit(REGRESSION_TRIM))
-    (constant,), regression, factors = in_parallel(
-        raw.sparkSession, fit.agg(F.avg(log_target("hours"))).first, stage.fit_regression, lambda: fit_als(log_ratings(fit))
+    constant, regression, factors = in_parallel(
+        raw.sparkSession,
+        lambda: fit.agg(F.avg(log_target("hours"))).first()[0],
+        stage.fit_regression,
+        lambda: fit_als(log_ratings(fit)),
     )
     dev = stage.dev_estimates(regression).selectExpr(
         "hours", "username AS user", "product_id AS product", f"{constant!r}D AS constant", "score AS regression"
     )
-    scores = score_pairs(dev, factors).where("score IS NOT NULL").withColumnRenamed("score", "factorisation")
-    by_model = scores.unpivot("hours", ["constant", "regression", "factorisation"], "model", "score")
-    return by_model.withColumn("estimate", unlog_target("score")).groupBy("model").agg(F.expr("count(*) AS n_rows"), *hours_errors())
+    return (
+        score_pairs(dev, factors)
+        .where("score IS NOT NULL")
+        .withColumnRenamed("score", "factorisation")
+        .unpivot("hours", ["constant", "regression", "factorisation"], "model", "score")
+        .withColumn("estimate", unlog_target("score"))
+        .groupBy("model")
+        .agg(F.expr("count(*) AS n_rows"), *hours_errors())
+    )

@@ -1,7 +1,6 @@
 """Keeping a saved recommender useful without training a new one. The saved model is never changed."""
 
 from collections.abc import Mapping
-from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -12,13 +11,12 @@ from playtally.models.recommender import Recommender
 from playtally.operators.cleaning import clean_table, usable_reviews
 from playtally.operators.dictionaries import extend_dictionary
 from playtally.operators.joins import Lookup
+from playtally.operators.tables import figures_table
 from playtally.plans.recommendation import log_ratings
 from playtally.schema import ID_COLUMNS
-from playtally.session import in_parallel
-from playtally.sources.files import store
-from playtally.sources.publication import Publication, current_version, load_published, publish
-from playtally.sources.scratch import materialize
-from playtally.sources.tables import figures_table
+from playtally.scratch import materialize
+from playtally.session import for_each
+from playtally.sources.publication import Publication, current_version, load_published, publish, publish_table
 
 
 def _in_double_precision(vectors: DataFrame) -> DataFrame:
@@ -68,16 +66,15 @@ def warm_start(
 
 def fold_in_users(raw: DataFrame, model: Recommender, output: str, reg: float = REGULARIZATION) -> DataFrame:
     """Solve a vector for each user who lacks one, from the product vectors as they are, and store it."""
-    users, products = in_parallel(
-        raw.sparkSession, *(partial(_ids_with_vectors, model.vectors(side), side) for side in ID_COLUMNS)
-    )
+    known = for_each(raw.sparkSession, ID_COLUMNS, lambda side: _ids_with_vectors(model.vectors(side), side))
     ratings = log_ratings(usable_reviews(raw), "hours")
     ratings = ratings if model.log_scale else ratings.withColumn("rating", F.col("hours"))
-    blocks = RatingBlocks.of(users.join(products.join(ratings, "semi"), "anti"), reg)
+    blocks = RatingBlocks.of(known["user"].join(known["product"].join(ratings, "semi"), "anti"), reg)
     fixed = blocks.products.given_vectors(_in_double_precision(model.vectors("product")))
-    solved = blocks.users.solve(Inbox.of(fixed))
-    vectors = solved.selectExpr("id AS username", "features", "n_ratings", "sqrt(squared_error / n_ratings) AS fit_rmse")
-    return store(vectors, output)
+    vectors = blocks.users.solve(Inbox.of(fixed)).selectExpr(
+        "id AS username", "features", "n_ratings", "sqrt(squared_error / n_ratings) AS fit_rmse"
+    )
+    return publish_table(vectors, output)
 
 
 def extend_dictionaries(feed: DataFrame, dictionaries: Mapping[str, DataFrame], output: str) -> Mapping[str, DataFrame]:
@@ -86,8 +83,8 @@ def extend_dictionaries(feed: DataFrame, dictionaries: Mapping[str, DataFrame],
     deliveries = materialize(clean_table(feed).select("delivery_id", *ID_COLUMNS.values()).distinct())
 
     def extend(kind: str) -> DataFrame:
-        return extend_dictionary(dictionaries[kind], deliveries.selectExpr(f"{ID_COLUMNS[kind]} AS id"), "id", "id_index")
+        seen = deliveries.selectExpr(f"{ID_COLUMNS[kind]} AS id")
+        return extend_dictionary(dictionaries[kind], seen, "id", "id_index")
 
-    extended = in_parallel(spark, *(partial(extend, kind) for kind in dictionaries))
-    publish(spark, output, Publication(dict(zip(dictionaries, extended)), {}))
+    publish(spark, output, Publication(for_each(spark, dictionaries, extend)))
     return load_published(spark, output).tables

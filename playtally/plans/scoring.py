@@ -11,11 +11,10 @@ from playtally.models.recommender import Recommender, load_recommender
 from playtally.operators.cleaning import clean_table
 from playtally.operators.splits import sample_rows
 from playtally.schema import review_fields
+from playtally.scratch import materialize
 from playtally.sources.decoding import json_record
 from playtally.sources.lines import read_lines
-from playtally.sources.records import parse_records
-from playtally.sources.scratch import materialize
-from playtally.sources.snapshots import write_json_lines
+from playtally.sources.records import parse_records, write_json_lines
 
 # What the text models need of a review. Hours are not among it.
 TEXT_INPUTS = ("early_access", "text")
@@ -29,7 +28,7 @@ def parse_requests(lines: DataFrame, *more_fields: str) -> DataFrame:
 
 def write_predictions(scored: DataFrame, output: str) -> DataFrame:
     """Write predicted hours as JSON Lines in place of older ones, and return them as read back."""
-    return write_json_lines(scored.select("username", "product_id", "prediction"), output)
+    return write_json_lines(scored.select("username", "product_id", "prediction"), output, overwrite=True)
 
 
 def score_batch(spark: SparkSession, source: str, model_root: str, output: str, fraction: float = 1.0) -> DataFrame:
@@ -58,8 +57,9 @@ def estimate_deliveries(feed: DataFrame, model_root: str) -> DataFrame:
 def classify_lines(lines: DataFrame, keys: Sequence[str], model_root: str, name: str, output: str) -> DataFrame:
     """Classify the JSON lines that hold a text and an early-access flag, and write the predictions."""
     reviews = parse_records(lines.select(*keys, "line"), json_record, review_fields(*TEXT_INPUTS))
-    classified = load_classifier(lines.sparkSession, model_root, name).classify(clean_table(reviews, TEXT_INPUTS), *keys)
-    return write_json_lines(classified.select(*keys, "prediction"), output)
+    classifier = load_classifier(lines.sparkSession, model_root, name)
+    classified = classifier.classify(clean_table(reviews, TEXT_INPUTS), *keys)
+    return write_json_lines(classified.select(*keys, "prediction"), output, overwrite=True)
 
 
 def predict_with_fallback(

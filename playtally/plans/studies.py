@@ -1,20 +1,19 @@
 """The estimation and cross-period studies as one job over dump files, which can stop and start again."""
 
-from collections.abc import Callable, Sequence
-from functools import partial
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
 from playtally.errors import NoTrainingRowsError
 from playtally.models.features import FeatureRecipe
+from playtally.operators.tables import figures_table
 from playtally.plans.estimation import TextStage, measure_estimator
 from playtally.plans.ingestion import build_clean_snapshot, in_source_order
 from playtally.plans.periods import DatedCorpus
 from playtally.schema import REQUIRED_COLUMNS
-from playtally.session import in_parallel
-from playtally.sources.files import is_finished, write_output
-from playtally.sources.scratch import materialize
-from playtally.sources.tables import figures_table
+from playtally.scratch import materialize
+from playtally.session import for_each
+from playtally.sources.publication import current_version, load_table, materialize_once, publish_table
 
 METRIC_COLUMNS = "study string, metric string, value double"
 ESTIMATION_METRICS = ("n_train", "n_fit", "n_dev", "nb_accuracy", "rmse_hours", "n_under", "n_over")
@@ -45,17 +44,13 @@ def run_studies(spark: SparkSession, dumps: str, stop_words: Sequence[str], outp
     skips the stages that are finished and redoes the others from their beginning.
     """
     studies = {f"{output}/estimation": _estimation_study, f"{output}/cross_period": _period_study}
-    pending = {folder: study for folder, study in studies.items() if not is_finished(spark, folder)}
+    pending = [root for root in studies if not current_version(spark, root)]
     if pending:
         snapshot = build_clean_snapshot(spark, dumps, output)
         reviews = materialize(in_source_order(snapshot).select("row_id", "date", *REQUIRED_COLUMNS))
+        for_each(spark, pending, lambda root: publish_table(studies[root](reviews, stop_words), root))
 
-        def run(folder: str, study: Callable[[DataFrame, Sequence[str]], DataFrame]) -> None:
-            write_output(study(reviews, stop_words), folder)
+    def all_metrics() -> DataFrame:
+        return DataFrame.union(*(load_table(spark, root) for root in studies))
 
-        in_parallel(spark, *(partial(run, folder, study) for folder, study in pending.items()))
-
-    metrics = f"{output}/metrics"
-    if pending or not is_finished(spark, metrics):
-        write_output(spark.read.schema(METRIC_COLUMNS).parquet(*studies), metrics)
-    return spark.read.schema(METRIC_COLUMNS).parquet(metrics)
+    return materialize_once(spark, f"{output}/metrics", all_metrics, refresh=bool(pending))

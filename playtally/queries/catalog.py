@@ -1,20 +1,20 @@
 """The tables that the queries read, and how a query declares its result."""
 
-from collections.abc import Callable, Mapping
-from functools import reduce, wraps
+from collections.abc import Callable
+from functools import wraps
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from playtally.errors import NoTrainingRowsError
 from playtally.models.features import FeatureRecipe
 from playtally.models.recommender import Embedding, Recommender
+from playtally.operators.tables import figures_table
 from playtally.schema import ID_COLUMNS
-from playtally.session import in_parallel
+from playtally.scratch import scratch_folder
+from playtally.session import for_each
 from playtally.sources.lines import write_line_files
-from playtally.sources.scratch import scratch_folder
-from playtally.sources.tables import collect_stop_words, figures_table, read_table
+from playtally.sources.tables import collect_stop_words, read_table
 
 Query = Callable[[SparkSession, str], DataFrame]
 
@@ -29,19 +29,14 @@ def returns(columns: str) -> Callable[[Query], Query]:
                 result = query(spark, sf_dir)
             except NoTrainingRowsError:
                 return figures_table(spark, [], columns)
-            fields = StructType.fromDDL(columns)
-            return result.selectExpr(*(f"{field.name}::{field.dataType.simpleString()} AS {field.name}" for field in fields))
+            types = {field.name: field.dataType.simpleString() for field in StructType.fromDDL(columns)}
+            return result.selectExpr(*(f"cast({name} AS {data_type}) AS {name}" for name, data_type in types.items()))
 
         return run
 
     return declare
 
 
-def stacked_by(column: str, tables: Mapping[str, DataFrame]) -> DataFrame:
-    """Tables of one shape on top of each other, with their names in ``column``."""
-    return reduce(DataFrame.unionByName, (table.withColumn(column, F.lit(name)) for name, table in tables.items()))
-
-
 def reviews(spark: SparkSession, folder: str) -> DataFrame:
     return read_table(spark, folder, "reviews")
 
@@ -87,7 +82,8 @@ def scoring_files(spark: SparkSession, folder: str) -> str:
 
 
 def saved_dictionary(spark: SparkSession, folder: str, kind: str) -> DataFrame:
-    return read_table(spark, folder, f"saved_{kind}s").selectExpr(f"{ID_COLUMNS[kind]} AS id", f"{kind}_index AS id_index")
+    entries = read_table(spark, folder, f"saved_{kind}s")
+    return entries.selectExpr(f"{ID_COLUMNS[kind]} AS id", f"{kind}_index AS id_index")
 
 
 def saved_embedding(spark: SparkSession, folder: str, kind: str) -> Embedding:
@@ -96,7 +92,5 @@ def saved_embedding(spark: SparkSession, folder: str, kind: str) -> Embedding:
 
 
 def saved_recommender(spark: SparkSession, folder: str) -> Recommender:
-    users, products = in_parallel(
-        spark, lambda: saved_embedding(spark, folder, "user"), lambda: saved_embedding(spark, folder, "product")
-    )
-    return Recommender(users, products)
+    sides = for_each(spark, ID_COLUMNS, lambda kind: saved_embedding(spark, folder, kind))
+    return Recommender(sides["user"], sides["product"])

@@ -77,8 +77,8 @@ DELIVERIES = f"deliveries AS ({normalized('(SELECT DISTINCT ON (delivery_id) * F
 
 def _ascii_folds() -> str:
     """DuckDB has no NFKD, so the ASCII remainder of each character is listed from Python's Unicode tables."""
-    folds = ((code, unicodedata.normalize("NFKD", chr(code).lower()).encode("ascii", "ignore")) for code in range(0x20000))
-    return " ".join(f"{code}:{fold.hex()}" for code, fold in folds if fold)
+    folds = (unicodedata.normalize("NFKD", chr(code).lower()).encode("ascii", "ignore") for code in range(0x20000))
+    return " ".join(f"{code}:{fold.hex()}" for code, fold in enumerate(folds) if fold)
 
 
 _FOLDS = f"""folds AS (
@@ -164,7 +164,8 @@ objects AS (SELECT line_id, if(valid AND regexp_matches(line, '^\\s*\\{{'), line
 members AS (
     SELECT line_id, {", ".join(_json_field(name, *rule) for names, rule in _JSON_TYPES.items() for name in names)}
     FROM objects, json_each(object) GROUP BY line_id),
-requests AS (SELECT line_id, object IS NOT NULL AS good, {REVIEW_VALUES} FROM objects LEFT JOIN members USING (line_id))"""
+requests AS (
+    SELECT line_id, object IS NOT NULL AS good, {REVIEW_VALUES} FROM objects LEFT JOIN members USING (line_id))"""
 
 
 def _saved_vectors(kind: str) -> str:

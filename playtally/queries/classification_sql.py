@@ -73,15 +73,16 @@ CROSS_PERIOD_EVALUATION = statement(
         is_train="starts_with(model, period)",
         is_test="ends_with(model, period)",
     ),
-    """SELECT model AS direction, * EXCLUDE (model), 100 * n_under / n_test AS under_pct, 100 * n_over / n_test AS over_pct
+    """SELECT model AS direction, * EXCLUDE (model),
+              100 * n_under / n_test AS under_pct, 100 * n_over / n_test AS over_pct
        FROM trials""",
 )
 
 ROLLING_YEAR_BACKTEST = statement(
     _trials(
         f"""SELECT model, {bin_edges(2)} AS edges, {percentile(50)} AS median
-            FROM usable JOIN (SELECT DISTINCT review_year AS model FROM usable WHERE period = 'late') ON review_year < model
-            GROUP BY model""",
+            FROM usable JOIN (SELECT DISTINCT review_year AS model FROM usable WHERE period = 'late')
+            ON review_year < model GROUP BY model""",
         is_train="review_year < model",
         is_test="review_year = model",
     ),

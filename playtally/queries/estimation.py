@@ -4,13 +4,13 @@ from pyspark.sql import DataFrame, SparkSession
 
 from playtally.models.estimator import save_estimator
 from playtally.operators.metrics import confusion_matrix
+from playtally.operators.tables import figures_table
 from playtally.plans import estimation, scoring
 from playtally.plans.estimation import TextStage
 from playtally.plans.holdout import IS_DEV
 from playtally.queries import catalog
 from playtally.queries.catalog import returns
-from playtally.sources.scratch import scratch_folder
-from playtally.sources.tables import figures_table
+from playtally.scratch import scratch_folder
 
 _COEFFICIENT_COLUMNS = "feature string, coefficient double, center double, scale double, n_fit bigint"
 
@@ -71,7 +71,9 @@ def regression_coefficients(spark: SparkSession, sf_dir: str) -> DataFrame:
     return figures_table(spark, [(*row, linear.n_rows) for row in rows], _COEFFICIENT_COLUMNS)
 
 
-@returns("remove_outliers boolean, log_target boolean, n_fit bigint, mse double, rmse double, n_under bigint, n_over bigint")
+@returns(
+    "remove_outliers boolean, log_target boolean, n_fit bigint, mse double, rmse double, n_under bigint, n_over bigint"
+)
 def estimation_switch_grid(spark: SparkSession, sf_dir: str) -> DataFrame:
     """What outlier trimming and the log target each do for the estimate."""
     return estimation.compare_switches(text_stage(spark, sf_dir))

@@ -1,5 +1,7 @@
 """The results of :mod:`playtally.queries.estimation` in DuckDB SQL."""
 
+from itertools import combinations_with_replacement
+
 from playtally.queries.catalog_sql import DELIVERIES, LABEL, NAIVE_BAYES, USABLE, bias, bin_edges, hours_of, statement
 
 
@@ -17,7 +19,7 @@ stacked AS (SELECT *, prediction AS nb_pred FROM labelled JOIN verdicts USING (i
 
 def regression(inputs: str = "SELECT *, 0 AS variant, hours <= cut_90 AS kept, log_hours AS y FROM stacked") -> str:
     """``fits`` and dev ``estimates`` per variant, by eliminating length (a), nb_pred (b) and flag (c) in turn."""
-    covariances = ", ".join(f"covar_pop({pair[0]}, {pair[1]}) AS s_{pair}" for pair in "aa ab ac ay bb bc by cc cy".split())
+    covariances = ", ".join(f"covar_pop({x}, {y}) AS s_{x}{y}" for x, y in combinations_with_replacement("abcy", 2))
     return f"""inputs AS (SELECT *, length(text) AS a, nb_pred AS b, early_access::INTEGER AS c FROM ({inputs})),
 moments AS (
     SELECT variant, count(*) AS n_fit, avg(a) AS m_a, avg(b) AS m_b, avg(c) AS m_c, avg(y) AS m_y, {covariances}
@@ -28,7 +30,8 @@ given_a AS (
            s_cc - s_ac * s_ac * i_a AS r_cc, s_cy - s_ac * s_ay * i_a AS r_cy
     FROM moments),
 given_b AS (
-    SELECT *, if(r_bb > 1e-10 * s_bb, 1 / r_bb, 0) AS i_b, r_cc - r_bc * r_bc * i_b AS q_cc, r_cy - r_bc * r_by * i_b AS q_cy
+    SELECT *, if(r_bb > 1e-10 * s_bb, 1 / r_bb, 0) AS i_b,
+           r_cc - r_bc * r_bc * i_b AS q_cc, r_cy - r_bc * r_by * i_b AS q_cy
     FROM given_a),
 fits AS (
     SELECT variant, n_fit, m_a AS center, if(s_aa > 0, sqrt(s_aa), 1) AS scale,
@@ -98,7 +101,8 @@ ESTIMATION_SWITCH_GRID = statement(
     ),
     f"""SELECT remove_outliers, log_target, n_fit, avg(pow(guess - hours, 2)) AS mse, sqrt(mse) AS rmse,
                {bias("guess", "hours")}
-        FROM (SELECT *, if(log_target, estimate, z) AS guess FROM estimates) GROUP BY remove_outliers, log_target, n_fit""",
+        FROM (SELECT *, if(log_target, estimate, z) AS guess FROM estimates)
+        GROUP BY remove_outliers, log_target, n_fit""",
 )
 
 OUT_OF_FOLD_STACKING = statement(
@@ -114,7 +118,8 @@ OUT_OF_FOLD_STACKING = statement(
                 unnest(['in_sample', 'out_of_fold']) variants(variant)"""
     ),
     """accuracies AS (
-        SELECT variant, avg((nb_pred = label)::INTEGER) AS nb_train_accuracy FROM inputs WHERE subset = 'train' GROUP BY ALL)""",
+        SELECT variant, avg((nb_pred = label)::INTEGER) AS nb_train_accuracy
+        FROM inputs WHERE subset = 'train' GROUP BY ALL)""",
     f"""SELECT variant, nb_train_accuracy, w_b AS nb_weight, {_RMSE_LOG}, {_RMSE_HOURS}
         FROM estimates JOIN accuracies USING (variant) GROUP BY ALL""",
 )
@@ -130,8 +135,10 @@ ESTIMATE_ERROR_BY_PRODUCT = statement(
 ESTIMATE_FEED_HOURS = statement(
     DELIVERIES,
     """arrivals AS (
-        SELECT *, 'delivery ' || delivery_id AS id FROM deliveries WHERE text IS NOT NULL AND early_access IS NOT NULL)""",
+        SELECT *, 'delivery ' || delivery_id AS id
+        FROM deliveries WHERE text IS NOT NULL AND early_access IS NOT NULL)""",
     text_model("UNION ALL SELECT 0, id, false, NULL, text, early_access FROM arrivals"),
     regression(),
-    f"SELECT delivery_id, prediction AS nb_pred, {NEW_ESTIMATE} AS estimate FROM arrivals JOIN verdicts USING (id), fits",
+    f"""SELECT delivery_id, prediction AS nb_pred, {NEW_ESTIMATE} AS estimate
+        FROM arrivals JOIN verdicts USING (id), fits""",
 )

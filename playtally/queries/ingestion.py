@@ -2,25 +2,33 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from playtally.operators.tables import stacked_by
 from playtally.plans import ingestion, merging
 from playtally.plans.studies import METRIC_COLUMNS, run_studies
 from playtally.queries import catalog
-from playtally.queries.catalog import returns, stacked_by
+from playtally.queries.catalog import returns
 from playtally.schema import REVIEW_DDL, REVIEW_SCHEMA
+from playtally.scratch import scratch_folder
 from playtally.session import in_parallel
 from playtally.sources.decoding import json_record, literal_record
 from playtally.sources.records import parse_records, profile_keys
-from playtally.sources.scratch import scratch_folder
 
 
 @returns(f"file_name string, line_no bigint, good boolean, {REVIEW_DDL}")
 def ingest_review_dumps(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Every dump line, as a typed review or as an entry of the quarantine."""
-    reviews, quarantine = ingestion.ingest_dumps(spark, catalog.dump_files(spark, sf_dir), scratch_folder(spark, "ingest"))
-    good, bad = reviews.selectExpr("*", "true AS good"), quarantine.selectExpr("*", "false AS good")
+    tables = ingestion.ingest_dumps(spark, catalog.dump_files(spark, sf_dir), scratch_folder(spark, "ingest"))
+    good, bad = tables["reviews"].selectExpr("*", "true AS good"), tables["quarantine"].selectExpr("*", "false AS good")
     return good.unionByName(bad, allowMissingColumns=True)
 
 
+@returns("file_name string, line_no bigint, line string")
+def quarantined_dump_lines(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The dump lines that ingestion sets aside, as written, so that they can be repaired or fetched again."""
+    tables = ingestion.ingest_dumps(spark, catalog.dump_files(spark, sf_dir), scratch_folder(spark, "ingest"))
+    return tables["quarantine"]
+
+
 @returns(f"file_name string, line_no bigint, {REVIEW_DDL}")
 def build_clean_snapshot(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The clean records of the dumps, as read back from their JSON Lines snapshot."""
@@ -67,8 +75,7 @@ def snapshot_upsert_feed(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The stored clean reviews after the feed's latest deliveries have been merged in."""
     root = scratch_folder(spark, "merged-snapshot")
     merging.create_snapshot(catalog.reviews(spark, sf_dir), root)
-    merging.upsert_deliveries(catalog.feed(spark, sf_dir), root)
-    return merging.read_snapshot(spark, root)
+    return merging.upsert_deliveries(catalog.feed(spark, sf_dir), root)
 
 
 @returns(METRIC_COLUMNS)

@@ -6,12 +6,12 @@ from playtally.operators import profiling
 from playtally.operators.cleaning import clean_table, usable_reviews
 from playtally.operators.duplicates import duplicate_rows, repeated_keys
 from playtally.operators.quantiles import Distribution
+from playtally.operators.tables import figures_table
 from playtally.plans import exploration, ingestion
 from playtally.queries import catalog
 from playtally.queries.catalog import returns
 from playtally.schema import REVIEW_DDL
-from playtally.sources.scratch import materialize, scratch_folder
-from playtally.sources.tables import figures_table
+from playtally.scratch import materialize, scratch_folder
 
 TRIAL_ROWS = 1000
 
@@ -34,6 +34,12 @@ def quality_report(spark: SparkSession, sf_dir: str) -> DataFrame:
     return ingestion.write_quality_report(catalog.reviews(spark, sf_dir), scratch_folder(spark, "quality"))
 
 
+@returns("row_id bigint, missing_columns string, dropped boolean")
+def incomplete_reviews(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every raw review with a missing value: which columns it lacks, and whether cleaning drops it."""
+    return profiling.incomplete_rows(catalog.reviews(spark, sf_dir))
+
+
 @returns("row_id bigint, first_row_id bigint, n_copies bigint")
 def duplicate_reviews(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Every raw review that has an identical copy, with its group."""
@@ -103,4 +109,5 @@ def approx_product_thresholds(spark: SparkSession, sf_dir: str) -> DataFrame:
 @returns("period string, n_rows bigint, n_users bigint, n_products bigint, n_pairs bigint, n_terms bigint")
 def approx_distinct_profile(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Estimated numbers of users, products, pairs and terms, for sizing models before training."""
-    return exploration.approx_distinct_profile(catalog.reviews_to_tokenize(spark, sf_dir), catalog.stop_words(spark, sf_dir))
+    raw, stop_words = catalog.reviews_to_tokenize(spark, sf_dir), catalog.stop_words(spark, sf_dir)
+    return exploration.approx_distinct_profile(raw, stop_words)

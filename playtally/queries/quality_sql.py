@@ -7,10 +7,12 @@ _NUMERIC = "hours, products, page, page_order, found_funny"
 _NUMBERS = f"""numbers AS (
     FROM (SELECT 'before' AS stage, {_NUMERIC} FROM normalized UNION ALL SELECT 'after', {_NUMERIC} FROM clean)
     UNPIVOT (value FOR column_name IN ({_NUMERIC}))),
-series AS (SELECT stage, unnest(string_split('{_NUMERIC}', ', ')) AS column_name FROM unnest(['before', 'after']) s(stage))"""
+series AS (
+    SELECT stage, unnest(string_split('{_NUMERIC}', ', ')) AS column_name FROM unnest(['before', 'after']) s(stage))"""
 
 _CELLS = f"""cells AS (
-    FROM (FROM (SELECT COLUMNS(*)::VARCHAR FROM reviews) UNPIVOT INCLUDE NULLS (raw FOR column_name IN ({REVIEW_VALUES})))
+    FROM (FROM (SELECT COLUMNS(*)::VARCHAR FROM reviews)
+          UNPIVOT INCLUDE NULLS (raw FOR column_name IN ({REVIEW_VALUES})))
     JOIN (FROM (SELECT COLUMNS(*)::VARCHAR FROM normalized)
           UNPIVOT INCLUDE NULLS (tidy FOR column_name IN ({REVIEW_VALUES})))
     USING (row_id, column_name))"""
@@ -29,7 +31,17 @@ CLEAN_REVIEWS = statement(CLEAN, f"SELECT row_id, {REVIEW_VALUES} FROM clean")
 CLEAN_HEAD_SLICE = statement(
     CLEAN,
     "positions AS (SELECT row_id, row_number() OVER (ORDER BY row_id) AS slice_position FROM reviews)",
-    f"SELECT row_id, slice_position, {REVIEW_VALUES} FROM clean JOIN positions USING (row_id) WHERE slice_position <= 1000",
+    f"""SELECT row_id, slice_position, {REVIEW_VALUES}
+        FROM clean JOIN positions USING (row_id) WHERE slice_position <= 1000""",
+)
+
+INCOMPLETE_REVIEWS = statement(
+    CLEAN,
+    _CELLS,
+    f"places AS (SELECT *, list_position(string_split('{REVIEW_VALUES}', ', '), column_name) AS place FROM cells)",
+    """SELECT row_id::BIGINT AS row_id, string_agg(column_name, ',' ORDER BY place) AS missing_columns,
+              bool_or(column_name IN ('hours', 'early_access', 'text')) AS dropped
+       FROM places WHERE tidy IS NULL GROUP BY ALL""",
 )
 
 DUPLICATE_REVIEWS = statement(_COPIES, "FROM copies")
@@ -45,7 +57,8 @@ QUALITY_REPORT = statement(
     """ranges AS (
         SELECT stage, column_name, count(value)::DOUBLE AS count, min(value) AS min, max(value) AS max
         FROM series LEFT JOIN numbers USING (stage, column_name) GROUP BY ALL)""",
-    """SELECT stage, metric, column_name, value FROM ranges UNPIVOT INCLUDE NULLS (value FOR metric IN (count, min, max))
+    """SELECT stage, metric, column_name, value
+       FROM ranges UNPIVOT INCLUDE NULLS (value FOR metric IN (count, min, max))
        UNION ALL SELECT 'before', 'rows', '*', count(*) FROM reviews
        UNION ALL SELECT 'before', 'duplicate_rows', '*', count(*) FROM copies
        UNION ALL SELECT 'before', 'repeated_user_rows', '*', count(*) FROM repeats

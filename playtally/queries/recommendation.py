@@ -9,18 +9,22 @@ from playtally.models.als_tuning import cross_validate
 from playtally.models.offsets import fit_offsets
 from playtally.operators.cleaning import IS_INTERACTION, usable_reviews
 from playtally.operators.splits import random_fold
+from playtally.operators.tables import stacked_by
 from playtally.plans import recommendation, refreshing
 from playtally.plans.holdout import REGRESSION_TRIM, Holdout
 from playtally.plans.recommendation import log_ratings
 from playtally.queries import catalog
-from playtally.queries.catalog import returns, stacked_by
-from playtally.sources.scratch import scratch_folder
+from playtally.queries.catalog import returns
+from playtally.scratch import scratch_folder
 
 
-@returns("row_id bigint, username string, product_id string, hours double, subset string, sweeps int, prediction double")
+@returns(
+    "row_id bigint, username string, product_id string, hours double, subset string, sweeps int, prediction double"
+)
 def train_recommender(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Every interaction with the hours that the tuned, saved and reloaded recommender predicts for it."""
-    trained = recommendation.train_recommender(spark, catalog.reviews(spark, sf_dir), scratch_folder(spark, "recommender"))
+    output = scratch_folder(spark, "recommender")
+    trained = recommendation.train_recommender(spark, catalog.reviews(spark, sf_dir), output)
     return trained.predictions.withColumn("sweeps", F.lit(trained.sweeps))
 
 
@@ -39,7 +43,11 @@ def als_cross_validation(spark: SparkSession, sf_dir: str) -> DataFrame:
     tuned = cross_validate(log_ratings(fit, "row_id", "fold"))
     errors = F.map_from_arrays(F.lit(list(tuned.mean_rmse)), F.lit(list(tuned.mean_rmse.values())))
     return tuned.scores.withColumns(
-        {"log_hours": F.col("rating"), "mean_rmse": errors[F.col("sweeps")], "best": F.col("sweeps") == tuned.best_sweeps}
+        {
+            "log_hours": F.col("rating"),
+            "mean_rmse": errors[F.col("sweeps")],
+            "best": F.col("sweeps") == tuned.best_sweeps,
+        }
     )
 
 

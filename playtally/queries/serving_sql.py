@@ -20,7 +20,9 @@ _SAVED_IDS = """saved_ids AS (
     UNION ALL SELECT 'product', product_id, product_index FROM saved_products)"""
 
 SCORE_BATCH = statement(
-    REQUESTS, recommended("requests"), "SELECT username, product_id, prediction FROM recommended WHERE prediction IS NOT NULL"
+    REQUESTS,
+    recommended("requests"),
+    "SELECT username, product_id, prediction FROM recommended WHERE prediction IS NOT NULL",
 )
 
 PUBLISH_RECOMMENDER = statement(
@@ -29,7 +31,8 @@ PUBLISH_RECOMMENDER = statement(
     """vectors AS (
         SELECT 'user' AS kind, username AS id, user_vector AS vector FROM user_vectors
         UNION ALL SELECT 'product', product_id, product_vector FROM product_vectors)""",
-    """SELECT kind, id, id_index, vector IS NOT NULL AS has_vector, sqrt(list_dot_product(vector, vector)) AS vector_norm
+    """SELECT kind, id, id_index, vector IS NOT NULL AS has_vector,
+              sqrt(list_dot_product(vector, vector)) AS vector_norm
        FROM saved_ids LEFT JOIN vectors USING (kind, id)""",
 )
 
@@ -48,7 +51,8 @@ TOP_PRODUCTS_PER_USER = statement(
     """candidates AS (
         SELECT username, product_id, product_index, list_dot_product(user_vector, product_vector) AS score
         FROM user_vectors, product_vectors)""",
-    f"""SELECT username, (row_number() OVER (PARTITION BY username ORDER BY score DESC, product_index))::INTEGER AS place,
+    f"""SELECT username,
+               (row_number() OVER (PARTITION BY username ORDER BY score DESC, product_index))::INTEGER AS place,
                product_id, {hours_of("score")} AS prediction
         FROM candidates ANTI JOIN clean USING (username, product_id) QUALIFY place <= 10""",
 )
@@ -58,9 +62,11 @@ EXTEND_ID_DICTIONARIES = statement(
     _SAVED_IDS,
     f"""seen AS (
         SELECT kind, id, count(*) AS n
-        FROM (SELECT unnest(['user', 'product']) AS kind, unnest([username, product_id]) AS id FROM deliveries WHERE {IS_CLEAN})
+        FROM (SELECT unnest(['user', 'product']) AS kind, unnest([username, product_id]) AS id
+              FROM deliveries WHERE {IS_CLEAN})
         WHERE id IS NOT NULL GROUP BY ALL)""",
-    """SELECT kind, id, id_index, false AS is_new, coalesce(n, 0) AS n_deliveries FROM saved_ids LEFT JOIN seen USING (kind, id)
+    """SELECT kind, id, id_index, false AS is_new, coalesce(n, 0) AS n_deliveries
+       FROM saved_ids LEFT JOIN seen USING (kind, id)
        UNION ALL
        SELECT kind, id,
               coalesce((SELECT max(id_index) FROM saved_ids s WHERE s.kind = seen.kind), -1)
@@ -78,7 +84,8 @@ PREDICT_WITH_FALLBACK = statement(
     regression(),
     f"from_text AS (SELECT line_id, {NEW_ESTIMATE} AS estimate FROM arrivals JOIN verdicts USING (id), fits)",
     f"""SELECT line_id,
-               CASE WHEN prediction IS NOT NULL THEN 'recommender' WHEN estimate IS NOT NULL THEN 'text' ELSE 'median' END AS method,
+               CASE WHEN prediction IS NOT NULL THEN 'recommender'
+                    WHEN estimate IS NOT NULL THEN 'text' ELSE 'median' END AS method,
                coalesce(prediction, estimate, (SELECT {percentile(50)} FROM train)) AS prediction
         FROM recommended LEFT JOIN from_text USING (line_id) WHERE good AND EXISTS (FROM train)""",
 )

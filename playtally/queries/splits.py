@@ -8,12 +8,13 @@ from playtally.operators import splits
 from playtally.operators.cleaning import IS_INTERACTION, clean_table, usable_reviews
 from playtally.operators.quantiles import approx_quantile, quantile_bins
 from playtally.operators.ranking import number_rows
+from playtally.operators.tables import stacked_by
 from playtally.plans import exploration, recommendation
 from playtally.plans.holdout import IS_TRAIN, REGRESSION_TRIM, Holdout
 from playtally.queries import catalog
-from playtally.queries.catalog import returns, stacked_by
+from playtally.queries.catalog import returns
+from playtally.scratch import scratch_folder
 from playtally.sources.publication import Publication, load_published, publish
-from playtally.sources.scratch import scratch_folder
 
 
 @returns("row_id bigint, row_no bigint, subset string, interaction boolean")
@@ -71,7 +72,7 @@ def index_ids(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The frequency-ordered dictionaries of the training users and products, as saved."""
     train = Holdout.of(catalog.reviews(spark, sf_dir), "username", "product_id").train
     root = scratch_folder(spark, "dictionaries")
-    publish(spark, root, Publication(recommendation.fit_dictionaries(train), {}))
+    publish(spark, root, Publication(recommendation.fit_dictionaries(train)))
     return stacked_by("kind", load_published(spark, root).tables)
 
 

@@ -10,7 +10,8 @@ _DICTIONARIES = """dictionaries AS (
 
 def _status(column: str) -> str:
     return f"""CASE WHEN {column} IS NULL THEN 'missing'
-                    WHEN {column} IN (SELECT {column} FROM train, cuts WHERE interaction AND hours <= cut_90) THEN 'known'
+                    WHEN {column} IN (SELECT {column} FROM train, cuts WHERE interaction AND hours <= cut_90)
+                    THEN 'known'
                     WHEN {column} IN (SELECT {column} FROM train) THEN 'dropped'
                     ELSE 'unseen' END"""
 

@@ -9,9 +9,9 @@ from playtally.queries import catalog
 from playtally.queries.catalog import returns
 from playtally.queries.estimation import text_stage
 from playtally.schema import FEED_SCHEMA, REVIEW_DDL
+from playtally.scratch import scratch_folder
 from playtally.session import in_parallel
 from playtally.sources.lines import stream_lines
-from playtally.sources.scratch import scratch_folder
 from playtally.sources.tables import read_table
 from playtally.streaming import intake, monitors
 from playtally.streaming.sources import files_per_batch, replay
@@ -48,9 +48,9 @@ def stream_latest_hours(spark: SparkSession, sf_dir: str) -> DataFrame:
 @returns("line_id bigint, status string, prediction double")
 def stream_score_requests(spark: SparkSession, sf_dir: str) -> DataFrame:
     """For each request, the saved recommender's prediction or the reason why there is none."""
-    lines, output = read_table(spark, sf_dir, "scoring_lines").select("line_id", "line"), scratch_folder(spark, "scoring")
-    requests, model = in_parallel(spark, lambda: replay(lines, lines.schema), lambda: catalog.saved_recommender(spark, sf_dir))
-    intake.start_scoring(requests, model, output).awaitTermination()
+    lines = read_table(spark, sf_dir, "scoring_lines").select("line_id", "line")
+    model, output = catalog.saved_recommender(spark, sf_dir), scratch_folder(spark, "scoring")
+    intake.start_scoring(replay(lines, lines.schema), model, output).awaitTermination()
     return intake.read_scores(spark, output)
 
 
@@ -65,7 +65,9 @@ def stream_daily_quality(spark: SparkSession, sf_dir: str) -> DataFrame:
     return monitors.read_daily_quality(spark, output)
 
 
-@returns("username string, n_deliveries bigint, n_products bigint, first_fetched_at timestamp, last_fetched_at timestamp")
+@returns(
+    "username string, n_deliveries bigint, n_products bigint, first_fetched_at timestamp, last_fetched_at timestamp"
+)
 def stream_repeat_users(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The users who appear more than once in the feed."""
     output = scratch_folder(spark, "repeat-users")
@@ -85,9 +87,8 @@ def stream_classifier_accuracy(spark: SparkSession, sf_dir: str) -> DataFrame:
 @returns("window_start date, n_rows bigint, n_scored bigint, rmse double, n_under bigint, n_over bigint")
 def stream_recommender_error(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Coverage and error of the saved recommender on the feed, over sliding seven-day windows."""
-    feed, model = in_parallel(spark, lambda: _live_feed(spark, sf_dir), lambda: catalog.saved_recommender(spark, sf_dir))
-    output = scratch_folder(spark, "recommender-error")
-    monitors.start_recommender_monitor(feed, model, output).awaitTermination()
+    model, output = catalog.saved_recommender(spark, sf_dir), scratch_folder(spark, "recommender-error")
+    monitors.start_recommender_monitor(_live_feed(spark, sf_dir), model, output).awaitTermination()
     return monitors.read_recommender_error(spark, output)
 
 

@@ -21,9 +21,12 @@ _FETCH_DAY = "make_timestamp(epoch_us(fetched_at))::DATE AS fetch_day"
 
 _MONITORED = f"""{DELIVERIES},
 monitored AS (
-    SELECT *, {_FETCH_DAY}, 'delivery ' || delivery_id AS id FROM deliveries WHERE fetched_at IS NOT NULL AND {IS_USABLE})"""
+    SELECT *, {_FETCH_DAY}, 'delivery ' || delivery_id AS id
+    FROM deliveries WHERE fetched_at IS NOT NULL AND {IS_USABLE})"""
 
-STREAM_CLEAN_FEED = statement(DELIVERIES, f"SELECT delivery_id, fetched_at, {REVIEW_VALUES} FROM deliveries WHERE {IS_CLEAN}")
+STREAM_CLEAN_FEED = statement(
+    DELIVERIES, f"SELECT delivery_id, fetched_at, {REVIEW_VALUES} FROM deliveries WHERE {IS_CLEAN}"
+)
 
 STREAM_LATEST_HOURS = statement(
     DELIVERIES,

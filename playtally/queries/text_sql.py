@@ -36,7 +36,9 @@ VOCABULARY_COVERAGE = statement(
 PERIOD_TERM_DRIFT = statement(
     USABLE,
     tokens("usable"),
-    "sizes AS (SELECT count(*) FILTER (period = 'early') AS n_early, count(*) FILTER (period = 'late') AS n_late FROM usable)",
+    """sizes AS (
+        SELECT count(*) FILTER (period = 'early') AS n_early, count(*) FILTER (period = 'late') AS n_late
+        FROM usable)""",
     """SELECT term, count(*) FILTER (period = 'early') AS early_docs, count(*) FILTER (period = 'late') AS late_docs,
               ((late_docs + 1) / (n_late + 1)) / ((early_docs + 1) / (n_early + 1)) AS drift
        FROM usable JOIN term_counts USING (text), sizes WHERE period != 'undated' GROUP BY term, n_early, n_late""",

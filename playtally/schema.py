@@ -30,11 +30,6 @@ FEED_SCHEMA = StructType(
     [StructField("delivery_id", LongType()), StructField("fetched_at", TimestampType()), *REVIEW_SCHEMA]
 )
 
-# A review with its place in the dump files.
-DUMPED_SCHEMA = StructType(
-    [StructField("file_name", StringType()), StructField("line_no", LongType()), *REVIEW_SCHEMA]
-)
-
 
 def review_fields(*names: str) -> StructType:
     """The part of the review schema that a job needs, so that parsers skip the rest."""

@@ -3,10 +3,10 @@
 import re
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import SparkSession
 
-# What a Spark file writer leaves in its output folder: parts, partition folders, markers, checksums.
-_WRITER_OUTPUT = re.compile(r"part-.*|[^=]+=.*|_SUCCESS|_temporary|\.spark-staging-.*|\..*\.crc")
+# What Spark's JSON writer leaves in its output folder: parts, markers, unfinished work, checksums.
+_WRITER_OUTPUT = re.compile(r"part-.*\.json|_SUCCESS|_temporary|\.spark-staging-.*|\..*\.crc")
 
 
 def _locate(spark: SparkSession, path: str):
@@ -60,19 +60,7 @@ def commit_text(spark: SparkSession, path: str, text: str) -> None:
         raise FileExistsError(f"another writer committed {path} first")
 
 
-def write_output(df: DataFrame, folder: str, file_format: str = "parquet", **options) -> None:
-    """Write a table in place of the one an earlier run wrote there.
-
-    A folder that holds anything but the files of such a table is refused, so that a mistyped
-    location costs no data.
-    """
-    foreign = [name for name in child_names(df.sparkSession, folder) if not _WRITER_OUTPUT.fullmatch(name)]
-    if foreign:
+def require_output_folder(spark: SparkSession, folder: str) -> None:
+    """Refuse a location that holds anything but JSON written by Spark, so that a typo costs no data."""
+    if foreign := [name for name in child_names(spark, folder) if not _WRITER_OUTPUT.fullmatch(name)]:
         raise FileExistsError(f"{folder} is not an output folder: it holds {foreign[0]}")
-    df.write.save(folder, format=file_format, mode="overwrite", **options)
-
-
-def store(df: DataFrame, folder: str) -> DataFrame:
-    """Write a Parquet table and return it as read back."""
-    write_output(df, folder)
-    return df.sparkSession.read.schema(df.schema).parquet(folder)

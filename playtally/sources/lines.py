@@ -9,9 +9,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from playtally.operators.joins import Lookup
+from playtally.scratch import materialize
 from playtally.session import shuffle_width
-from playtally.sources.files import write_output
-from playtally.sources.scratch import materialize
 
 
 def _unescaped(sql: str) -> str:
@@ -24,9 +23,9 @@ _FILE_NAME = _unescaped(f"coalesce(nullif({_FOLDER_NAME}, ''), substring_index(_
 
 
 def write_line_files(lines: DataFrame, folder: str, order_by: str, compression: str = "none") -> None:
-    """Write the ``line`` column into the files that ``file_name`` names, in ``order_by`` order."""
+    """Write the ``line`` column into a new folder, as the files that ``file_name`` names, in ``order_by`` order."""
     ordered = lines.repartitionByRange("file_name", order_by).sortWithinPartitions("file_name", order_by)
-    write_output(ordered.select("file_name", "line"), folder, "text", partitionBy="file_name", compression=compression)
+    ordered.select("file_name", "line").write.partitionBy("file_name").text(folder, compression)
 
 
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
@@ -54,7 +53,8 @@ def number_lines(lines: DataFrame) -> DataFrame:
     """
     lines = materialize(lines)
     segments = lines.groupBy("file_name", "_segment").agg(F.expr("max(_position) AS last"), F.expr("count(*) AS n"))
-    offsets = segments.selectExpr("_segment", "sum(n) OVER (PARTITION BY file_name ORDER BY _segment) - last AS _offset")
+    lines_so_far = "sum(n) OVER (PARTITION BY file_name ORDER BY _segment)"
+    offsets = segments.selectExpr("_segment", f"{lines_so_far} - last AS _offset")
     numbered = Lookup.of(offsets, "_segment").join(lines, "inner").withColumn("line_no", F.expr("_position + _offset"))
     return numbered.drop("_segment", "_position", "_offset")
 

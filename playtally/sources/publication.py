@@ -7,22 +7,21 @@ disturbed by a new one. Superseded versions are left to the retention rules of t
 
 import json
 import uuid
-from collections.abc import Mapping
-from dataclasses import dataclass
-from functools import partial
+from collections.abc import Callable, Mapping
+from dataclasses import dataclass, field
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from playtally.session import in_parallel
+from playtally.session import for_each
 from playtally.sources.files import child_names, commit_text, read_text
 
 
 @dataclass(frozen=True)
 class Publication:
     tables: Mapping[str, DataFrame]
-    settings: Mapping[str, Any]
+    settings: Mapping[str, Any] = field(default_factory=dict)
 
 
 def current_version(spark: SparkSession, root: str) -> int:
@@ -31,28 +30,52 @@ def current_version(spark: SparkSession, root: str) -> int:
     return max((int(name.removesuffix(".json")) for name in names if name.endswith(".json")), default=0)
 
 
-def publish(spark: SparkSession, root: str, publication: Publication) -> None:
-    """Write a new version and put it in force."""
+def publish(spark: SparkSession, root: str, publication: Publication, file_format: str = "parquet") -> None:
+    """Write a new version, as Parquet or as JSON Lines, and put it in force."""
     version = current_version(spark, root) + 1
     folder = f"version-{version}-{uuid.uuid4().hex[:8]}"
-    tables = publication.tables
-    in_parallel(spark, *(partial(table.write.parquet, f"{root}/{folder}/{name}") for name, table in tables.items()))
+
+    def write(name: str) -> None:
+        publication.tables[name].write.save(f"{root}/{folder}/{name}", file_format, ignoreNullFields=False)
+
+    for_each(spark, publication.tables, write)
     manifest = {
         "folder": folder,
-        "schemas": {name: table.schema.jsonValue() for name, table in tables.items()},
+        "format": file_format,
+        "schemas": {name: table.schema.jsonValue() for name, table in publication.tables.items()},
         "settings": publication.settings,
     }
     commit_text(spark, f"{root}/manifests/{version}.json", json.dumps(manifest))
 
 
 def load_published(spark: SparkSession, root: str) -> Publication:
-    """The version in force."""
+    """The version in force. An unreadable row in it is damage, and fails the job that meets it."""
     version = current_version(spark, root)
     if not version:
         raise FileNotFoundError(f"nothing has been published under {root}")
     manifest = json.loads(read_text(spark, f"{root}/manifests/{version}.json"))
+    folder = f"{root}/{manifest['folder']}"
     tables = {
-        name: spark.read.schema(StructType.fromJson(schema)).parquet(f"{root}/{manifest['folder']}/{name}")
+        name: spark.read.load(f"{folder}/{name}", manifest["format"], StructType.fromJson(schema), mode="FAILFAST")
         for name, schema in manifest["schemas"].items()
     }
     return Publication(tables, manifest["settings"])
+
+
+def publish_table(df: DataFrame, root: str, file_format: str = "parquet") -> DataFrame:
+    """Publish a single table, and return it as read back."""
+    publish(df.sparkSession, root, Publication({"rows": df}), file_format)
+    return load_table(df.sparkSession, root)
+
+
+def load_table(spark: SparkSession, root: str) -> DataFrame:
+    return load_published(spark, root).tables["rows"]
+
+
+def materialize_once(
+    spark: SparkSession, root: str, build: Callable[[], DataFrame], file_format: str = "parquet", refresh: bool = False
+) -> DataFrame:
+    """The table under ``root``. It is built only if no finished one is there, or on ``refresh``."""
+    if refresh or not current_version(spark, root):
+        return publish_table(build(), root, file_format)
+    return load_table(spark, root)

@@ -11,9 +11,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import ArrayType, BooleanType, MapType, StringType, StructField, StructType
 
+from playtally.scratch import materialize_measured
 from playtally.sources import decoding
+from playtally.sources.files import require_output_folder
 from playtally.sources.lines import number_lines, read_lines
-from playtally.sources.scratch import materialize_measured
 
 # Files with more distinct keys than this hold data in their keys, and need a declared schema.
 MAX_INFERRED_COLUMNS = 1000
@@ -32,7 +33,9 @@ def _decode_all(batch: pa.RecordBatch, decode: decoding.Decoder) -> list[dict |
         return [decode(line or "") for line in batch["line"].to_numpy(False)]
 
 
-def parse_records(lines: DataFrame, decode: decoding.Decoder, schema: StructType, key_details: bool = False) -> DataFrame:
+def parse_records(
+    lines: DataFrame, decode: decoding.Decoder, schema: StructType, key_details: bool = False
+) -> DataFrame:
     """Add ``good`` and the schema's columns to a table or stream of lines.
 
     A value of the wrong type becomes null without spoiling its record. ``line`` is kept only where
@@ -146,3 +149,11 @@ def read_literal_records(spark: SparkSession, path: str, schema: StructType | No
 def read_json_lines(spark: SparkSession, path: str, schema: StructType | None = None) -> DataFrame:
     """JSON Lines files, gzip or plain: :func:`parse_records` with file and line number."""
     return _read_records(spark, path, decoding.json_record, schema)
+
+
+def write_json_lines(df: DataFrame, folder: str, overwrite: bool = False) -> DataFrame:
+    """Write one object per row, with every key even when null, and return the rows as read back."""
+    if overwrite:
+        require_output_folder(df.sparkSession, folder)
+    df.write.json(folder, mode="overwrite" if overwrite else "error", ignoreNullFields=False)
+    return df.sparkSession.read.json(folder, df.schema, mode="FAILFAST")

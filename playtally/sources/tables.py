@@ -1,11 +1,6 @@
-"""Parquet tables that lie side by side in one folder, and small tables of computed figures."""
+"""Parquet tables that lie side by side in one folder."""
 
-from collections.abc import Iterable, Sequence
-
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import StructType
 
 from playtally.session import task_slots
 
@@ -31,10 +26,3 @@ def collect_stop_words(words: DataFrame) -> tuple[str, ...]:
     if len(rows) > MAX_STOP_WORDS:
         raise ValueError(f"more than {MAX_STOP_WORDS} stop words")
     return tuple(sorted(word for (word,) in rows if word))
-
-
-def figures_table(spark: SparkSession, rows: Iterable[Sequence], columns: str) -> DataFrame:
-    """A handful of figures, such as a model's coefficients, as a table with the given DDL columns."""
-    schema = StructType.fromDDL(columns)
-    records = [dict(zip(schema.names, row, strict=True)) for row in rows]
-    return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(schema)), schema)

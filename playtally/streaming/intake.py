@@ -16,7 +16,7 @@ from playtally.operators.ranking import latest_per_key
 from playtally.plans.scoring import request_outcomes
 from playtally.schema import FEED_SCHEMA, REVIEW_COLUMNS, REVIEW_DDL, REVIEW_SCHEMA
 from playtally.sources.decoding import literal_record
-from playtally.sources.files import exists, write_output
+from playtally.sources.files import exists
 from playtally.sources.records import parse_records
 from playtally.streaming.running import RunningTable, start_stream
 from playtally.streaming.sources import first_deliveries
@@ -79,14 +79,15 @@ def read_latest_hours(spark: SparkSession, output: str) -> DataFrame:
     return _latest_hours_table(spark, output).read().withColumn("log_hours", log_target("hours"))
 
 
-def start_scoring(requests: DataFrame, model: Recommender, output: str, every: str | None = None) -> StreamingQuery:
-    """Answer each (``line_id``, ``line``) with a prediction or a reason. A replayed batch rewrites its own folder."""
+def _scores_table(spark: SparkSession, output: str) -> RunningTable:
+    return RunningTable(spark, f"{output}/scores", "line_id long, status string, prediction double")
 
-    def answer(batch: DataFrame, batch_id: int) -> None:
-        write_output(request_outcomes(batch, model), f"{output}/scores/batch={batch_id}")
 
-    return start_stream(requests.writeStream.foreachBatch(answer), output, every)
+def start_scoring(requests: DataFrame, model: Recommender, output: str, every: str | None = None) -> StreamingQuery:
+    """Answer each (``line_id``, ``line``) with a prediction, or with the reason why there is none."""
+    writer = _scores_table(requests.sparkSession, output).follow(requests, lambda batch: request_outcomes(batch, model))
+    return start_stream(writer, output, every)
 
 
 def read_scores(spark: SparkSession, output: str) -> DataFrame:
-    return _read_if_any(spark, f"{output}/scores", "line_id long, status string, prediction double").drop("batch")
+    return _scores_table(spark, output).read()

@@ -4,6 +4,8 @@ A delivery counts once and on its own day, however late it or its repeat arrives
 function returns the running query, and the matching ``read_`` function returns the figures so far.
 """
 
+from collections.abc import Callable, Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -17,15 +19,15 @@ from playtally.operators.metrics import classification_metrics, regression_metri
 from playtally.operators.ranking import latest_per_key
 from playtally.operators.terms import inverse_document_frequency
 from playtally.schema import REQUIRED_COLUMNS
+from playtally.scratch import materialize, materialize_measured
 from playtally.sources.publication import Publication, current_version, load_published, publish
-from playtally.sources.scratch import materialize, materialize_measured
 from playtally.streaming.running import RunningTable, start_stream
-from playtally.streaming.sources import first_deliveries
+from playtally.streaming.sources import first_deliveries, first_of_each
 
 WINDOW_DAYS = 7
 
 
-def _summed_by(key: str):
+def _summed_by(key: str) -> Callable[[DataFrame], DataFrame]:
     def combine(rows: DataFrame) -> DataFrame:
         return rows.groupBy(key).agg(*(F.expr(f"sum({name}) AS {name}") for name in rows.columns if name != key))
 
@@ -87,7 +89,8 @@ def start_repeat_users(feed: DataFrame, output: str, every: str | None = None) -
     facts = normalize_values(feed).where("username IS NOT NULL").selectExpr(
         "username", "fetched_at", "stack(2, delivery_id, NULL, NULL, product_id) AS (delivery_id, product_id)"
     )
-    users = facts.dropDuplicates(["username", "delivery_id", "product_id"]).groupBy("username").agg(
+    new_facts = first_of_each(facts, ["username", "delivery_id", "product_id"])
+    users = new_facts.groupBy("username").agg(
         F.expr("count(delivery_id) AS n_deliveries"),
         F.expr("count(product_id) AS n_products"),
         F.expr("min(fetched_at) AS first_fetched_at"),
@@ -105,7 +108,9 @@ def _accuracy_table(spark: SparkSession, output: str) -> RunningTable:
     return RunningTable(spark, f"{output}/classifier_accuracy", columns, _summed_by("fetch_day"))
 
 
-def start_classifier_monitor(feed: DataFrame, classifier: Classifier, output: str, every: str | None = None) -> StreamingQuery:
+def start_classifier_monitor(
+    feed: DataFrame, classifier: Classifier, output: str, every: str | None = None
+) -> StreamingQuery:
     """Classify each usable delivery and count the mistakes by day.
 
     The first run saves the classifier under ``output``. Later runs use that one, so that all counts
@@ -133,7 +138,9 @@ def _error_table(spark: SparkSession, output: str) -> RunningTable:
     return RunningTable(spark, f"{output}/recommender_error", columns, _summed_by("fetch_day"))
 
 
-def start_recommender_monitor(feed: DataFrame, model: Recommender, output: str, every: str | None = None) -> StreamingQuery:
+def start_recommender_monitor(
+    feed: DataFrame, model: Recommender, output: str, every: str | None = None
+) -> StreamingQuery:
     """Predict the hours of each usable delivery, and add up coverage and error by day."""
 
     def sum_errors(batch: DataFrame) -> DataFrame:
@@ -141,7 +148,8 @@ def start_recommender_monitor(feed: DataFrame, model: Recommender, output: str,
         return days.selectExpr("*", "mse * n_valid AS squared_error")
 
     rows = usable_reviews(_by_day(feed)).select("delivery_id", "fetch_day", "username", "product_id", "hours")
-    return start_stream(_error_table(feed.sparkSession, output).follow(first_deliveries(rows), sum_errors), output, every)
+    writer = _error_table(feed.sparkSession, output).follow(first_deliveries(rows), sum_errors)
+    return start_stream(writer, output, every)
 
 
 def read_recommender_error(spark: SparkSession, output: str, window_days: int = WINDOW_DAYS) -> DataFrame:
@@ -152,7 +160,7 @@ def read_recommender_error(spark: SparkSession, output: str, window_days: int =
     return windows.selectExpr("* EXCEPT (squared_error)", "sqrt(try_divide(squared_error, n_scored)) AS rmse")
 
 
-def _term_frequencies(texts: DataFrame, stop_words: list[str]) -> DataFrame:
+def _term_frequencies(texts: DataFrame, stop_words: Sequence[str]) -> DataFrame:
     """Documents per term. Every document also holds the null term, which thereby counts them all."""
     documents = texts.select(term_counts("text", stop_words).alias("terms"))
     terms = documents.selectExpr("explode(array_append(terms.term, string(NULL))) AS term")
@@ -164,15 +172,16 @@ def _vocabulary_table(spark: SparkSession, output: str) -> RunningTable:
 
 
 def start_term_statistics(
-    feed: DataFrame, initial: DataFrame, stop_words: list[str], output: str, every: str | None = None
+    feed: DataFrame, initial: DataFrame, stop_words: Sequence[str], output: str, every: str | None = None
 ) -> StreamingQuery:
     """Add each clean delivery, as one more document, to the statistics of the ``initial`` texts.
 
     The initial statistics and the stop words are stored by the first run and stay as they are.
     """
-    spark = feed.sparkSession
-    if not current_version(spark, root := f"{output}/initial_terms"):
-        publish(spark, root, Publication({"terms": _term_frequencies(initial, stop_words)}, {"stop_words": list(stop_words)}))
+    spark, root = feed.sparkSession, f"{output}/initial_terms"
+    if not current_version(spark, root):
+        tables = {"terms": _term_frequencies(initial, stop_words)}
+        publish(spark, root, Publication(tables, {"stop_words": list(stop_words)}))
     stop_words = load_published(spark, root).settings["stop_words"]
     texts = first_deliveries(clean_table(feed).select("delivery_id", "text"))
     writer = _vocabulary_table(spark, output).follow(texts, lambda batch: _term_frequencies(batch, stop_words))
@@ -183,6 +192,7 @@ def read_term_statistics(spark: SparkSession, output: str) -> DataFrame:
     """Each term's ``doc_freq`` and ``idf`` now; ``is_new`` if no initial text holds it."""
     initial = load_published(spark, f"{output}/initial_terms").tables["terms"].selectExpr("*", "false AS is_new")
     added = _vocabulary_table(spark, output).read().selectExpr("*", "true AS is_new")
-    terms = initial.union(added).groupBy("term").agg(F.expr("sum(doc_freq) AS doc_freq"), F.expr("every(is_new) AS is_new"))
+    by_term = initial.union(added).groupBy("term")
+    terms = by_term.agg(F.expr("sum(doc_freq) AS doc_freq"), F.expr("every(is_new) AS is_new"))
     terms, measured = materialize_measured(terms, n_documents="coalesce(max(doc_freq), 0)")
     return terms.where("term IS NOT NULL").select("*", inverse_document_frequency(measured["n_documents"]))

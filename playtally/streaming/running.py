@@ -1,6 +1,8 @@
 """Starting a stream, and the stored tables that its batches keep current."""
 
+import math
 import re
+import uuid
 from collections.abc import Callable
 from dataclasses import dataclass
 
@@ -8,11 +10,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
-from playtally.sources.files import child_names, is_finished, write_output
+from playtally.sources.files import child_names, is_finished
 
 # After this many batches of changes, a table's whole state is written out again.
 COMPACTION_INTERVAL = 16
 
+_ATTEMPT = re.compile(r"(?P<kind>changes|state)-(?P<batch>\d+)-\w+")
+
 
 def start_stream(writer: DataStreamWriter, output: str, every: str | None) -> StreamingQuery:
     """Start with the checkpoint ``output/checkpoint``, so that a new run goes on where the last one stopped.
@@ -26,25 +30,28 @@ def start_stream(writer: DataStreamWriter, output: str, every: str | None) -> St
 
 @dataclass(frozen=True)
 class RunningTable:
-    """A stored table to which each batch adds its changes, in a folder named after the batch.
+    """A stored table to which each batch adds its changes, so that no batch pays for the table's size.
 
-    A batch that is replayed after a stop rewrites its own folder, so it never counts twice, and no
-    batch pays for the size of the table. ``combine`` folds any number of changes into the state.
+    Every attempt at a batch writes a new folder, and readers take one finished attempt per batch.
+    A batch that is replayed after a stop therefore never counts twice. ``combine`` folds any number
+    of changes into the state; without it, the table only grows.
     """
 
     spark: SparkSession
     folder: str
     columns: str
-    combine: Callable[[DataFrame], DataFrame]
+    combine: Callable[[DataFrame], DataFrame] | None = None
 
-    def _live_folders(self, before: float = float("inf")) -> list[str]:
-        """The newest finished state and the finished changes after it."""
-        names = (re.fullmatch(r"(changes|state)-(\d+)", name) for name in child_names(self.spark, self.folder))
+    def _live_folders(self, before: float = math.inf) -> list[str]:
+        """From the newest batch backwards: its finished changes, until a finished state is reached."""
+        names = filter(None, map(_ATTEMPT.fullmatch, child_names(self.spark, self.folder)))
         live = []
-        for batch_id, kind in sorted(((int(name[2]), name[1]) for name in names if name), reverse=True):
-            if batch_id < before and is_finished(self.spark, folder := f"{self.folder}/{kind}-{batch_id}"):
+        for name in sorted(names, key=lambda name: int(name["batch"]), reverse=True):
+            folder = f"{self.folder}/{name[0]}"
+            if int(name["batch"]) < before and is_finished(self.spark, folder):
                 live.append(folder)
-                if kind == "state":
+                before = int(name["batch"])
+                if name["kind"] == "state":
                     break
         return live
 
@@ -52,16 +59,15 @@ class RunningTable:
         return self.spark.read.schema(self.columns).parquet(*folders)
 
     def add(self, changes: DataFrame, batch_id: int) -> None:
-        changes = changes.to(StructType.fromDDL(self.columns))
-        earlier = self._live_folders(before=batch_id)
-        if len(earlier) < COMPACTION_INTERVAL:
-            write_output(changes, f"{self.folder}/changes-{batch_id}")
-        else:
-            write_output(self.combine(changes.union(self._rows_in(earlier))), f"{self.folder}/state-{batch_id}")
+        kind, rows = "changes", changes.to(StructType.fromDDL(self.columns))
+        if self.combine and len(earlier := self._live_folders(before=batch_id)) >= COMPACTION_INTERVAL:
+            kind, rows = "state", self.combine(rows.union(self._rows_in(earlier)))
+        rows.write.parquet(f"{self.folder}/{kind}-{batch_id}-{uuid.uuid4().hex[:8]}")
 
     def read(self) -> DataFrame:
         """The state after all finished batches."""
-        return self.combine(self._rows_in(self._live_folders()))
+        rows = self._rows_in(self._live_folders())
+        return self.combine(rows) if self.combine else rows
 
     def follow(self, stream: DataFrame, changes_of: Callable[[DataFrame], DataFrame] | None = None) -> DataStreamWriter:
         """A writer that adds each batch of the stream, or what ``changes_of`` makes of it."""

@@ -1,12 +1,15 @@
 """Streams over folders of Parquet files, and replaying a stored table through a streaming job."""
 
 import math
+from collections.abc import Iterator, Sequence
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from playtally.schema import FEED_SCHEMA
-from playtally.sources.scratch import scratch_folder
+from playtally.scratch import scratch_folder
 
 REPLAY_BATCHES = 3
 
@@ -31,9 +34,21 @@ def replay(table: DataFrame, schema: StructType, n_batches: int = REPLAY_BATCHES
     return stream_table(spark, folder, n_splits, schema)
 
 
-def first_deliveries(feed: DataFrame) -> DataFrame:
-    """Each delivery once, however late its repeat comes.
+def first_of_each(stream: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """One row per key, however late a repeat comes.
 
-    That rules out a watermark, so the state holds one key per delivery, spread over all executors.
+    That rules out a watermark, so the state holds every key, spread over all executors. Spark
+    shuffles all repeats to their key's task, so each input task first drops those it sees itself.
     """
-    return feed.dropDuplicates(["delivery_id"])
+    keys = list(keys)
+
+    def drop_nearby_repeats(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            numbered = pa.table(batch.select(keys)).append_column("row", pa.array(np.arange(batch.num_rows)))
+            yield batch.take(numbered.group_by(keys).aggregate([("row", "min")])["row_min"].to_numpy())
+
+    return stream.mapInArrow(drop_nearby_repeats, stream.schema).dropDuplicates(keys)
+
+
+def first_deliveries(feed: DataFrame) -> DataFrame:
+    return first_of_each(feed, ["delivery_id"])

@@ -3,9 +3,9 @@ import os
 import pytest
 from pyspark.sql import SparkSession
 
-from playtally.session import BROADCAST_BYTES, ROWS_PER_TASK, build_session
+from playtally.session import build_session
 from tests import odd_tables
-from tests.support import configured
+from tests.support import AS_IF_HUGE, configured
 
 
 @pytest.fixture(scope="session")
@@ -24,8 +24,7 @@ def spark() -> SparkSession:
 
 @pytest.fixture
 def as_if_huge(spark):
-    """Make small tables take the paths of large ones: no table is broadcast, and hot keys are split."""
-    with configured(spark, {BROADCAST_BYTES: "-1", ROWS_PER_TASK: "20", "spark.sql.autoBroadcastJoinThreshold": "-1"}):
+    with configured(spark, AS_IF_HUGE):
         yield
 
 

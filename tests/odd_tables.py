@@ -17,15 +17,20 @@ from playtally.schema import FEED_SCHEMA, REVIEW_SCHEMA
 
 STOP_WORDS = ("and", "is", "of", "the")
 
-USERS = ["ana", "Ana", "null", "NaN", "\u00e9", "e\u0301", "\uff5e", "\U0001f47e", "o'neil", *(f"u{i}" for i in range(25))]
+USERS = ["ana", "Ana", "null", "NaN", "\u00e9", "e\u0301", "\uff5e", "\U0001f47e", "o'neil"]
+USERS += [f"u{i}" for i in range(25)]
 PRODUCTS = ["10", "010", *(str(number) for number in range(20, 38))]
 SHORT_PLAY = ["refund", "boring", "Crash", "don't", "10/10", "na\u00efve", "the"]
 LONG_PLAY = ["addictive", "CAF\u00c9", "Stra\u00dfe", "Game\u2122", "don\u2019t", "\ufb01ne", "x_y", "and"]
 NO_WORDS = ["\u0438\u0433\u0440\u0430", "!!!", "a", "the of", "\u200b", "\U0001f600", 'say "\\"\r\n\u2028-']
 PADDING = [" ", "\t", "\n", "\x1f", "\x85", "\xa0", "\u2003", "\u3000"]
-DATES = ["2012-05-01", "2014-12-31", "2015", "2016-02-03", "20180101", "0999", "March 3", "07/11/2016", "+201", "\u0662\u0660\u0661\u0665"]
+DATES = ["2012-05-01", "2014-12-31", "2015", "2016-02-03", "20180101", "0999"]
+DATES += ["March 3", "07/11/2016", "+201", "\u0662\u0660\u0661\u0665"]
 
-BAD_LITERALS = ["", "   ", "{'hours': 7", "{'a': 1}{'a': 2}", "<html>", "[{'hours': 1}]", "{'hours': len('a')}", "{'text': name}"]
+DUMP_FILES = ["_empty.gz", "a b+c%20=.json.gz", "007", "\u00e9.gz", "Z.json.gz"]
+JSON_FILES = [".odd.json", "mixed.json", "a b+c%.json", "z.json.gz"]
+BAD_LITERALS = ["", "   ", "{'hours': 7", "{'a': 1}{'a': 2}", "<html>", "[{'hours': 1}]"]
+BAD_LITERALS += ["{'hours': len('a')}", "{'text': name}"]
 BAD_JSON = ["", '{"username": "ana"', '{"username": "ana",}', "{}{}", '{"hours": NaN}', "{'username': 'ana'}", "<html>"]
 ODD_JSON = [
     "null",
@@ -33,7 +38,8 @@ ODD_JSON = [
     '[{"username": "ana"}]',
     "{}",
     ' { "product_id" : 10 , "username" : "x" , "username" : "ana" } ',
-    '{"Username": "ana", "hours": "many", "early_access": 1, "page": 41.0, "products": 41.5, "text": 1.5, "date": true}',
+    '{"Username": "ana", "hours": "many", "early_access": 1, "page": 41.0, "products": 41.5}',
+    '{"text": 1.5, "date": true}',
     '{"hours": 3, "page": 1e2, "products": 1e30, "found_funny": "3", "badges": [1, {"text": "inner"}]}',
 ]
 
@@ -58,7 +64,8 @@ def _dirty(rng: random.Random, value: str) -> str | None:
 
 def _review(rng: random.Random) -> dict:
     hours = round(rng.lognormvariate(2.5, 1.5), 1)
-    words = rng.choices(LONG_PLAY if hours > 12 else SHORT_PLAY, k=3) + rng.choices(SHORT_PLAY + LONG_PLAY, k=rng.randrange(4))
+    words = rng.choices(LONG_PLAY if hours > 12 else SHORT_PLAY, k=3)
+    words += rng.choices(SHORT_PLAY + LONG_PLAY, k=rng.randrange(4))
     text = rng.choice(NO_WORDS) if rng.random() < 0.1 else " ".join([*words, f"rare{rng.randrange(200)}"])
     return {
         "username": _dirty(rng, rng.choice(USERS)),
@@ -75,14 +82,14 @@ def _review(rng: random.Random) -> dict:
 
 
 def _with_copies(rng: random.Random, n_rows: int) -> list[dict]:
-    copied = _review(rng) | {"username": "ana", "product_id": "10", "hours": 2.5, "early_access": False, "text": "boring"}
+    copied = dict(_review(rng), username="ana", product_id="10", hours=2.5, early_access=False, text="boring")
     return [copied if rng.random() < 1 / 3 else _review(rng) for _ in range(n_rows)]
 
 
 def _feed(rng: random.Random) -> list[dict]:
     start = datetime(2019, 1, 1, tzinfo=timezone.utc)
     times = [None, start - timedelta(microseconds=1), *(start + timedelta(hours=12 * i) for i in range(24))]
-    rows = [{"delivery_id": 3 * i, "fetched_at": rng.choice(times), **row} for i, row in enumerate(_with_copies(rng, 150))]
+    rows = [dict(row, delivery_id=3 * i, fetched_at=rng.choice(times)) for i, row in enumerate(_with_copies(rng, 150))]
     for row in rows[::7]:
         row.update(username=f"new{rng.randrange(8)}", product_id=str(rng.randrange(36, 42)))
     return rows + rng.choices(rows, k=15) + [rows[1]] * 80
@@ -111,7 +118,7 @@ def _saved(rng: random.Random, kind: str, column: str, ids: list[str]) -> dict[s
     indexes = [2 * i + 2**33 for i in range(len(ids))]
     return {
         f"saved_{kind}s": [{f"{kind}_index": index, column: value} for index, value in zip(indexes, ids)],
-        f"saved_{kind}_factors": [{f"{kind}_index": i, "features": vector} for i, vector in zip([*indexes[:-1], 1], vectors)],
+        f"saved_{kind}_factors": [{f"{kind}_index": i, "features": v} for i, v in zip([*indexes[:-1], 1], vectors)],
     }
 
 
@@ -121,8 +128,8 @@ def build(seed: int = 7) -> dict[str, list[dict]]:
     tables = {
         "reviews": [{"row_id": row_id, **row} for row_id, row in zip(row_ids, _with_copies(rng, len(row_ids)))],
         "review_feed": _feed(rng),
-        "dump_lines": _lines(rng, ascii, BAD_LITERALS, ["_empty.gz", "a b+c%20=.json.gz", "007", "\u00e9.gz", "Z.json.gz"]),
-        "scoring_lines": _lines(rng, json.dumps, BAD_JSON + ODD_JSON, [".odd.json", "mixed.json", "a b+c%.json", "z.json.gz"]),
+        "dump_lines": _lines(rng, ascii, BAD_LITERALS, DUMP_FILES),
+        "scoring_lines": _lines(rng, json.dumps, BAD_JSON + ODD_JSON, JSON_FILES),
         "stop_words": [{"word": word} for word in STOP_WORDS],
         **_saved(rng, "user", "username", ["ana", " ana", "", *USERS[1:20], "idle"]),
         **_saved(rng, "product", "product_id", [*PRODUCTS[:18], "99", "98"]),

@@ -10,9 +10,13 @@ import duckdb
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 
-from playtally.queries.catalog_sql import USABLE, statement
+from playtally.operators.tables import figures_table
+from playtally.queries.catalog_sql import CLEAN, USABLE, statement
 from playtally.schema import REVIEW_COLUMNS, REVIEW_DDL
-from playtally.sources.tables import figures_table
+from playtally.session import BROADCAST_BYTES, ROWS_PER_TASK
+
+# Makes small tables take the paths of large ones: no table is broadcast, and hot keys are split.
+AS_IF_HUGE = {BROADCAST_BYTES: "-1", ROWS_PER_TASK: "20", "spark.sql.autoBroadcastJoinThreshold": "-1"}
 
 
 @contextmanager
@@ -50,6 +54,10 @@ def run_sql(folder: str, sql: str) -> tuple[list[str], list[tuple]]:
         return list(result.columns), result.fetchall()
 
 
+def clean_rows(folder: str, columns: str, condition: str = "true") -> list[tuple]:
+    return run_sql(folder, statement(CLEAN, f"SELECT {columns} FROM clean WHERE {condition} ORDER BY row_id"))[1]
+
+
 def usable_rows(folder: str, condition: str = "true") -> pd.DataFrame:
     """The usable reviews with their subset, period and the percentile cuts, worked out in SQL."""
     columns, rows = run_sql(folder, statement(USABLE, f"FROM usable, cuts WHERE {condition} ORDER BY row_id"))
@@ -57,19 +65,25 @@ def usable_rows(folder: str, condition: str = "true") -> pd.DataFrame:
 
 
 def _sort_key(row: Sequence) -> tuple:
-    exact = [repr(value.timestamp() if isinstance(value, datetime) else value) for value in row if not isinstance(value, float)]
-    return exact, [value for value in row if isinstance(value, float)]
+    values = [str(value.timestamp()) if isinstance(value, datetime) else value for value in row]
+    exact = [repr(value) for value in values if not isinstance(value, float)]
+    return exact, [value for value in values if isinstance(value, float)]
+
+
+def _sorted_rows(rows: DataFrame | Iterable[Sequence]) -> list[Sequence]:
+    return sorted(rows_of(rows) if isinstance(rows, DataFrame) else rows, key=_sort_key)
 
 
 def _same(actual, expected) -> bool:
     if isinstance(actual, float) and isinstance(expected, (int, float)):
-        return math.isclose(actual, expected, rel_tol=1e-9, abs_tol=1e-9) or (math.isnan(actual) and math.isnan(expected))
+        both_nan = math.isnan(actual) and math.isnan(expected)
+        return both_nan or math.isclose(actual, expected, rel_tol=1e-9, abs_tol=1e-9)
     return actual == expected
 
 
 def assert_same_rows(actual: DataFrame | Iterable[Sequence], expected: DataFrame | Iterable[Sequence]) -> None:
     """Equal in any order, up to floating-point noise."""
-    actual, expected = (sorted(rows_of(rows) if isinstance(rows, DataFrame) else rows, key=_sort_key) for rows in (actual, expected))
+    actual, expected = _sorted_rows(actual), _sorted_rows(expected)
     assert len(actual) == len(expected), f"{len(actual)} rows, expected {len(expected)}"
     for got, wanted in zip(actual, expected):
         assert len(got) == len(wanted) and all(map(_same, got, wanted)), f"{got} != {wanted}"

@@ -6,10 +6,9 @@ import numpy as np
 import pytest
 
 from playtally.queries import classification, quality, splits, text
-from playtally.queries.catalog_sql import CLEAN, statement
 from playtally.queries.classification_sql import MIXED_NAIVE_BAYES
 from playtally.queries.text_sql import REVIEW_TOKENS, TERM_STATISTICS
-from tests.support import assert_same_rows, rows_of, run_sql, usable_rows
+from tests.support import assert_same_rows, clean_rows, rows_of, run_sql, usable_rows
 
 
 @pytest.fixture(params=["crawl", "odd"])
@@ -27,7 +26,7 @@ def assert_within_one_percent_of_rank(value, values, pct):
 
 
 def test_sample(spark, folder):
-    _, clean = run_sql(folder, statement(CLEAN, "SELECT row_id, username, product_id, hours FROM clean ORDER BY row_id"))
+    clean = clean_rows(folder, "row_id, username, product_id, hours")
     sample = rows_of(splits.sample_reviews(spark, folder))
     drawn = set(sample)
     assert len(drawn) == len(sample) and drawn <= set(clean)
@@ -56,7 +55,7 @@ def test_numeric_quantiles(spark, folder):
     quantiles = quality.approx_numeric_quantiles(spark, folder).collect()
     assert len(quantiles) == 30
     for name in {row.column_name for row in quantiles}:
-        values = [value for (value,) in run_sql(folder, statement(CLEAN, f"SELECT {name} FROM clean WHERE isfinite({name})"))[1]]
+        values = [value for (value,) in clean_rows(folder, name, f"isfinite({name})")]
         for row in (row for row in quantiles if row.column_name == name):
             assert row.n_values == len(values)
             assert_within_one_percent_of_rank(row.value, values or [None], row.pct)
@@ -99,4 +98,5 @@ def test_frequent_terms(spark, folder):
     exact = {term: doc_freq for term, doc_freq, _, _ in run_sql(folder, TERM_STATISTICS)[1]}
     found = dict(text.approx_frequent_terms(spark, folder).collect())
     assert found.keys() >= {term for term, doc_freq in exact.items() if doc_freq >= 0.01 * n}
-    assert all(exact[term] >= 0.008 * n and 0 <= exact[term] - estimate <= 0.002 * n for term, estimate in found.items())
+    for term, estimate in found.items():
+        assert exact[term] >= 0.008 * n and 0 <= exact[term] - estimate <= 0.002 * n

@@ -15,12 +15,12 @@ from playtally.models.trees import gradient_boosting, random_forest, tree_traini
 from playtally.operators.cleaning import usable_reviews
 from playtally.operators.metrics import classification_metrics
 from playtally.operators.splits import ordered_split
+from playtally.operators.tables import figures_table
 from playtally.plans import classification, estimation, periods
 from playtally.queries import catalog
 from playtally.queries import classification as queries
 from playtally.queries.classification_sql import MIXED_NAIVE_BAYES
 from playtally.queries.estimation_sql import ESTIMATION_SWITCH_GRID
-from playtally.sources.tables import figures_table
 from tests.odd_tables import STOP_WORDS
 from tests.support import assert_same_rows, run_sql, usable_rows
 
@@ -47,11 +47,12 @@ def test_features_are_unit_length_terms_beside_raw_branches(spark):
 class TestNaiveBayes:
     def test_the_prior_is_not_smoothed_and_decides_unknown_texts(self, spark):
         model = fit_naive_bayes(documents(spark, [(0, "aa"), (1, "bb"), (1, "bb"), (1, "!")]))
-        assert in_order(model.transform(documents(spark, [(0, "new")])), "probabilities") == [pytest.approx([0.25, 0.75])]
+        assert model.transform(documents(spark, [(0, "new")])).first().probabilities == pytest.approx([0.25, 0.75])
 
     def test_labels_keep_their_numbers_and_the_lowest_wins_ties(self, spark):
         model = fit_naive_bayes(documents(spark, [(1, "aa"), (3, "bb")]))
-        assert in_order(model.transform(documents(spark, [(0, "aa"), (0, "bb"), (0, "bb aa"), (0, "")])), "prediction") == [1, 3, 1, 1]
+        unseen = documents(spark, [(0, "aa"), (0, "bb"), (0, "bb aa"), (0, "")])
+        assert in_order(model.transform(unseen), "prediction") == [1, 3, 1, 1]
 
     def test_one_class_and_no_terms(self, spark):
         model = fit_naive_bayes(documents(spark, [(0, "!")]))
@@ -100,7 +101,8 @@ def exhaustive_leaves(bins, rows, targets, depth):
 def noisy_texts(n_rows, n_classes):
     rng = random.Random(3)
     labels = rng.choices(range(n_classes), k=n_rows)
-    return [(label, " ".join(f"w{int(rng.gauss(label * 2, 2))}" for _ in range(rng.randrange(6))) or "!") for label in labels]
+    words = ([f"w{int(rng.gauss(label * 2, 2))}" for _ in range(rng.randrange(6))] for label in labels)
+    return [(label, " ".join(text) or "!") for label, text in zip(labels, words)]
 
 
 class TestTrees:
@@ -121,7 +123,8 @@ class TestTrees:
             for k in classes:
                 for leaf in exhaustive_leaves(bins, np.arange(len(texts)), (truth - p)[:, k], depth=2):
                     odds[leaf, k] *= math.exp(0.5 * damping * (truth - p)[leaf, k].sum() / (p * (1 - p))[leaf, k].sum())
-        np.testing.assert_allclose(in_order(model.transform(train), "probabilities"), odds / odds.sum(axis=1, keepdims=True))
+        expected = odds / odds.sum(axis=1, keepdims=True)
+        np.testing.assert_allclose(in_order(model.transform(train), "probabilities"), expected)
 
     def test_a_forest_separates_classes_and_does_not_depend_on_partitioning(self, spark):
         train = documents(spark, [(i % 3, f"w{i % 3} filler{i % 7}") for i in range(210)])
@@ -148,7 +151,9 @@ class TestTrees:
         for model in models:
             assert in_order(model.transform(documents(spark, [(1, "aa"), (1, "")])), "prediction") == [0, 0]
 
-    @pytest.mark.parametrize(("query", "floor"), [(queries.random_forest_classes, 0.55), (queries.gradient_boosting_classes, 0.58)])
+    @pytest.mark.parametrize(
+        ("query", "floor"), [(queries.random_forest_classes, 0.55), (queries.gradient_boosting_classes, 0.58)]
+    )
     def test_held_out_recall(self, spark, crawl, query, floor):
         rows = query(spark, crawl).toPandas()
         assert_same_rows(rows[["row_id", "label"]].values.tolist(), [row[:2] for row in run_sql(crawl, MIXED_NAIVE_BAYES)[1]])
@@ -175,22 +180,24 @@ class TestJobs:
         return ordered_split(usable_reviews(catalog.reviews(spark, odd))).where("subset = 'dev'")
 
     def test_the_saved_classifier_reproduces_the_selected_row(self, spark, odd, dev, tmp_path):
-        raw = catalog.reviews(spark, odd)
-        rows = classification.compare_classifiers(spark, raw, STOP_WORDS, str(tmp_path), n_bins=4, remove_outliers=False).collect()
+        inputs = (spark, catalog.reviews(spark, odd), STOP_WORDS, str(tmp_path))
+        rows = classification.compare_classifiers(*inputs, n_bins=4, remove_outliers=False).collect()
         assert [row.model for row in rows] == ["RandomGuess", "NaiveBayes", "RandomForest", "GradientBoosting"]
         assert rows[0].n_fit == len(usable_rows(odd, "subset = 'train'"))
         (selected,) = (row for row in rows if row.selected)
         assert selected == max(rows[1:], key=lambda row: row.accuracy)
 
         saved = load_classifier(spark, f"{tmp_path}/classifiers", selected.model)
-        again = classification_metrics(saved.classify(dev.withColumn("label", saved.bins.label()), "row_id", "label")).first()
+        labelled = dev.withColumn("label", saved.bins.label())
+        again = classification_metrics(saved.classify(labelled, "row_id", "label")).first()
         assert (again.accuracy, again.n_under, again.n_over) == (selected.accuracy, selected.n_under, selected.n_over)
         assert (tmp_path / "quality_report.txt").exists()
 
     @pytest.mark.parametrize("kind", ["naive_bayes", "forest"])
     def test_a_function_can_be_a_branch_of_a_saved_classifier(self, spark, odd, dev, tmp_path, kind):
         functions = {"n_spaces": lambda df: F.regexp_count(df.text, F.lit(" "))}
-        data = classification.ClassifierData.of(catalog.reviews(spark, odd), FeatureRecipe(STOP_WORDS, REVIEW_BRANCHES | functions))
+        recipe = FeatureRecipe(STOP_WORDS, REVIEW_BRANCHES | functions)
+        data = classification.ClassifierData.of(catalog.reviews(spark, odd), recipe)
         with tree_training_set(data.fit, data.branches) as training:
             fitted = data.classifier(random_forest(training, max_depth=3) if kind == "forest" else data.naive_bayes())
         save_classifier(spark, fitted, str(tmp_path), kind)
@@ -200,8 +207,8 @@ class TestJobs:
         np.testing.assert_allclose(*(in_order(model.classify(dev, "row_id"), "probabilities") for model in (saved, fitted)))
 
     def test_the_saved_estimator_follows_the_switches(self, spark, odd, dev, tmp_path):
-        raw = catalog.reviews(spark, odd)
-        metrics = estimation.estimate_hours(spark, raw, STOP_WORDS, str(tmp_path), remove_outliers=False, log_scale=False).first()
+        inputs = (spark, catalog.reviews(spark, odd), STOP_WORDS, str(tmp_path))
+        metrics = estimation.estimate_hours(*inputs, remove_outliers=False, log_scale=False).first()
         _, _, n_fit, mse, *errors = min(run_sql(odd, ESTIMATION_SWITCH_GRID)[1])
         assert [metrics.n_fit, metrics.rmse_hours, metrics.n_under, metrics.n_over] == pytest.approx([n_fit, *errors])
         estimates = load_estimator(spark, f"{tmp_path}/estimator").estimate(dev, "row_id").join(dev, "row_id")
@@ -209,7 +216,8 @@ class TestJobs:
 
     def test_the_cut_year_is_a_parameter_and_undated_rows_are_reported(self, spark, odd, tmp_path):
         years = usable_rows(odd).review_year
-        result = periods.cross_period_evaluation(spark, catalog.reviews(spark, odd), STOP_WORDS, str(tmp_path), 2015, n_bins=3)
+        inputs = (spark, catalog.reviews(spark, odd), STOP_WORDS, str(tmp_path))
+        result = periods.cross_period_evaluation(*inputs, last_early_year=2015, n_bins=3)
         early, late, undated = int(sum(years <= 2015)), int(sum(years > 2015)), int(sum(years.isna()))
         expected = [("early_to_late", early, late, undated), ("late_to_early", late, early, undated)]
         assert_same_rows(result.select("direction", "n_train", "n_test", "n_undated"), expected)

@@ -25,7 +25,8 @@ def test_estimating_from_dumps_with_the_default_stop_words(run, spark, odd, tmp_
 
 def test_training_a_recommender_and_scoring_its_own_snapshot(run, odd, tmp_path):
     assert "coverage" in run("recommend", "--table", f"{odd}/reviews.parquet", "--output", tmp_path)
-    printed = run("score", "--input", tmp_path / "snapshot", "--model", tmp_path / "recommender", "--output", tmp_path / "hours")
+    snapshot, model = tmp_path / "snapshot" / "version-*", tmp_path / "recommender"
+    printed = run("score", "--input", snapshot, "--model", model, "--output", tmp_path / "hours")
     assert "|ana|10|" in printed.replace(" ", "")
 
 

@@ -10,7 +10,7 @@ from playtally.functions.numbers import is_finite, log_target, uniform_draw, unl
 from playtally.functions.strings import WHITE_SPACE, stripped_sql
 from playtally.functions.text import fold_text, term_counts, text_length, tokenize
 from playtally.functions.vectors import dot_product, is_valid_vector
-from playtally.sources.tables import figures_table
+from playtally.operators.tables import figures_table
 
 
 @pytest.fixture
@@ -25,16 +25,16 @@ def evaluate(spark):
 
 
 def test_stripping_agrees_with_python(evaluate):
-    cores = ["", "a", "a b", "​", "à", "ą", "\U0001f600", "\x00"]
-    texts = [left + core + right for space in WHITE_SPACE for core in cores for left, right in [(space, ""), ("", space * 2)]]
+    cores = ["", "a", "a b", "\u200b", "à", "ą", "\U0001f600", "\x00"]
+    texts = [padded for space in WHITE_SPACE for core in cores for padded in (space + core, core + space * 2)]
     assert evaluate(F.expr(stripped_sql("x")), [*cores, *texts]) == [text.strip() for text in [*cores, *texts]]
 
 
 TEXTS = {
-    "Café Café Straße ﬁne Game™ don’t игра": "cafe cafe strae fine gameTM dont",
+    "Café Cafe\u0301 Straße ﬁne Game™ don’t игра": "cafe cafe strae fine gameTM dont",
     "don't a 10/10 x_y good-game": "don 10 10 x_y good game",
     "The AND of": "",
-    "ＦＵＮ İstanbul zero​width no break": "fun istanbul zerowidth no break",
+    "ＦＵＮ İstanbul zero\u200bwidth no\u00a0break": "fun istanbul zerowidth no break",
     "z" * 50_000 + " end": "z" * 50_000 + " end",
     "": "",
 }
@@ -55,7 +55,7 @@ def test_text_functions_without_text_or_stop_words(evaluate):
 
 
 def test_text_length_counts_code_points(evaluate):
-    assert evaluate(text_length("x"), ["a\U0001f600", "é"]) == [2, 2]
+    assert evaluate(text_length("x"), ["a\U0001f600", "e\u0301"]) == [2, 2]
 
 
 def test_log_scale(evaluate):
@@ -68,7 +68,7 @@ def test_is_finite(evaluate):
 
 
 def test_year_prefix(evaluate):
-    dates = ["2014-12-31", "2015", "0999x", "201", "+201", " 201", "07/11/2016", "٢٠١٥", None]
+    dates = ["2014-12-31", "2015", "0999x", "201", "+201", " 201", "07/11/2016", "\u0662\u0660\u0661\u0665", None]
     assert evaluate(year_prefix("x"), dates) == [2014, 2015, 999, *[None] * 6]
 
 

@@ -13,11 +13,12 @@ import pytest
 
 from playtally.errors import MissingColumnsError
 from playtally.plans import estimation, ingestion, merging, studies
-from playtally.queries import catalog, streams
 from playtally.queries import ingestion as queries
+from playtally.queries import catalog, streams
 from playtally.queries.classification_sql import CROSS_PERIOD_EVALUATION
 from playtally.queries.estimation_sql import ESTIMATE_HOURS
 from playtally.schema import REQUIRED_COLUMNS, REVIEW_SCHEMA
+from playtally.sources.publication import load_table
 from tests import odd_tables
 from tests.odd_tables import STOP_WORDS
 from tests.support import assert_same_rows, review, reviews_table, rows_of, run_sql
@@ -41,11 +42,11 @@ def decoded_lines(folder, table="dump_lines", decode=ast.literal_eval):
 
 
 def typed(record):
-    accepted = {"string": (str, [str, int]), "double": (float, [int, float]), "long": (int, [int]), "boolean": (bool, [bool])}
+    accepted = {"string": [str, int], "double": [float, int], "long": [int], "boolean": [bool]}
     values = {}
     for field in REVIEW_SCHEMA:
-        convert, kinds = accepted[field.dataType.typeName()]
-        values[field.name] = convert(record[field.name]) if type(record.get(field.name)) in kinds else None
+        value, kinds = record.get(field.name), accepted[field.dataType.typeName()]
+        values[field.name] = kinds[0](value) if type(value) in kinds else None
     return values
 
 
@@ -59,10 +60,17 @@ def clean_records(folder):
 
 
 def test_every_line_is_a_review_or_in_quarantine(spark, folder):
-    expected = [(name, n, record is not None, *typed(record or {}).values()) for name, n, record in decoded_lines(folder)]
+    lines = decoded_lines(folder)
+    expected = [(name, line_no, record is not None, *typed(record or {}).values()) for name, line_no, record in lines]
     assert_same_rows(queries.ingest_review_dumps(spark, folder), expected)
 
 
+def test_the_quarantine_keeps_bad_lines_as_written(spark, odd):
+    quarantined = rows_of(queries.quarantined_dump_lines(spark, odd))
+    assert sorted(row[:2] for row in quarantined) == [line[:2] for line in decoded_lines(odd) if line[2] is None]
+    assert sorted(line for _, _, line in quarantined) == sorted(2 * odd_tables.BAD_LITERALS)
+
+
 def test_the_snapshot_holds_the_clean_records(spark, folder):
     expected = [(name, line_no, *record.values()) for name, line_no, record in clean_records(folder)]
     assert_same_rows(queries.build_clean_snapshot(spark, folder), expected)
@@ -101,7 +109,8 @@ def test_discovered_schema(spark, folder):
             kinds = Counter(type(record[key]) for record in records if key in record)
             counts = {kind: kinds[kind] for kind in (bool, int, float, str, list)}
             column_type = inferred.get(tuple(kind for kind, n in counts.items() if n), "string")
-            expected.append((source, key, len(records) - kinds.total(), kinds[type(None)], *counts.values(), column_type))
+            n_absent = len(records) - kinds.total()
+            expected.append((source, key, n_absent, kinds[type(None)], *counts.values(), column_type))
     assert_same_rows(queries.discover_record_schema(spark, folder), expected)
 
 
@@ -111,7 +120,8 @@ def test_studies_equal_those_of_a_table_with_the_same_reviews(spark, folder, tmp
         "stop_words": pq.read_table(f"{folder}/stop_words.parquet").to_pylist(),
     }
     expected = []
-    for sql, metrics in ((ESTIMATE_HOURS, studies.ESTIMATION_METRICS), (CROSS_PERIOD_EVALUATION, studies.PERIOD_METRICS)):
+    published = {ESTIMATE_HOURS: studies.ESTIMATION_METRICS, CROSS_PERIOD_EVALUATION: studies.PERIOD_METRICS}
+    for sql, metrics in published.items():
         columns, rows = run_sql(odd_tables.write(tmp_path, tables), sql)
         for figures in (dict(zip(columns, row)) for row in rows):
             expected += [(figures.get("direction", "estimate"), name, float(figures[name])) for name in metrics]
@@ -122,11 +132,11 @@ def test_studies_equal_those_of_a_table_with_the_same_reviews(spark, folder, tmp
 def test_studies_redo_only_unfinished_stages(spark, odd, tmp_path):
     first = rows_of(studies.run_studies(spark, catalog.dump_files(spark, odd), STOP_WORDS, str(tmp_path)))
     assert "duplicate rows" in (tmp_path / "quality_report.txt").read_text()
-    assert spark.read.parquet(f"{tmp_path}/quarantine").count() == 2 * len(odd_tables.BAD_LITERALS)
+    assert load_table(spark, f"{tmp_path}/quarantine").count() == 2 * len(odd_tables.BAD_LITERALS)
     untouched = set((tmp_path / "estimation").iterdir())
     for unfinished in ([], ["metrics"], ["metrics", "cross_period"]):
         for stage in unfinished:
-            (tmp_path / stage / "_SUCCESS").unlink()
+            (tmp_path / stage / "manifests" / "1.json").unlink()
         assert_same_rows(studies.run_studies(spark, "/dumps/that/are/gone", STOP_WORDS, str(tmp_path)), first)
     assert set((tmp_path / "estimation").iterdir()) == untouched
 
@@ -144,10 +154,11 @@ def test_a_refused_file_leaves_nothing_in_the_archive(spark, tmp_path):
 
 def test_the_report_names_absent_columns_before_the_job_fails(spark, tmp_path):
     report = Path(tmp_path, "quality_report.txt")
-    ingestion.write_quality_report(reviews_table(spark, [review(1, hours=1234.5)]), str(tmp_path))
+    raw = reviews_table(spark, [review(1, hours=1234.5)])
+    ingestion.write_quality_report(raw, str(tmp_path))
     assert "1,234.5" in report.read_text()
     with pytest.raises(MissingColumnsError, match="hours, text"):
-        estimation.estimate_hours(spark, reviews_table(spark, [review(1)]).drop("hours", "text"), STOP_WORDS, str(tmp_path))
+        estimation.estimate_hours(spark, raw.drop("hours", "text"), STOP_WORDS, str(tmp_path))
     assert "lacks: hours, text" in report.read_text()
     assert "1,234.5" not in report.read_text()
 
@@ -162,5 +173,5 @@ def test_feeds_may_be_merged_twice_and_in_any_order(spark, odd, tmp_path):
     feed, root = catalog.feed(spark, odd), str(tmp_path)
     merging.create_snapshot(catalog.reviews(spark, odd), root)
     for part in (feed.where("delivery_id >= 200"), feed.where("delivery_id < 200"), feed):
-        merging.upsert_deliveries(part, root)
-    assert_same_rows(merging.read_snapshot(spark, root).drop("fetched_at"), queries.snapshot_upsert_feed(spark, odd))
+        merged = merging.upsert_deliveries(part, root)
+    assert_same_rows(merged.drop("fetched_at"), queries.snapshot_upsert_feed(spark, odd))

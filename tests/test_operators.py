@@ -12,7 +12,7 @@ from playtally.operators.dictionaries import encode_ids, extend_dictionary, inde
 from playtally.operators.joins import Lookup
 from playtally.operators.quantiles import Distribution
 from playtally.operators.ranking import latest_per_key, number_rows, running_totals
-from playtally.sources.tables import figures_table
+from playtally.operators.tables import figures_table
 from tests.support import assert_same_rows, configured, review, reviews_table, rows_of
 
 
@@ -28,7 +28,8 @@ class TestCleaning:
     def test_only_missing_required_values_drop_a_row(self, spark):
         rows = [review(1, hours=math.nan), review(2, text="\xa0"), review(3, early_access=None), review(4, hours=-1.0)]
         raw = reviews_table(spark, [*rows, review(5, username=" ", text="\ta b\n")])
-        assert_same_rows(cleaning.clean_table(raw).select("row_id", "username", "text"), [(4, "ana", "good game"), (5, None, "a b")])
+        clean = cleaning.clean_table(raw).select("row_id", "username", "text")
+        assert_same_rows(clean, [(4, "ana", "good game"), (5, None, "a b")])
 
     def test_cleaning_again_changes_nothing(self, spark, odd):
         clean = cleaning.clean_table(spark.read.parquet(f"{odd}/reviews.parquet"))
@@ -65,7 +66,8 @@ class TestDuplicates:
         assert_same_rows(duplicates.duplicate_rows(table), [(0, 0, 2), (1, 0, 2), (2, 2, 2), (3, 2, 2)])
 
     def test_values_do_not_slide_between_columns(self, spark):
-        table = figures_table(spark, [(1, "a", None), (2, None, "a"), (3, "ab", "c"), (4, "a", "bc")], "row_id long, x string, y string")
+        rows = [(1, "a", None), (2, None, "a"), (3, "ab", "c"), (4, "a", "bc")]
+        table = figures_table(spark, rows, "row_id long, x string, y string")
         assert duplicates.duplicate_rows(table).isEmpty()
 
 
@@ -114,9 +116,12 @@ class TestQuantiles:
         rng = np.random.default_rng(0)
         groups = {"hot": rng.normal(1e6, 3, 400).round(1), "cold": rng.normal(0, 1, 5), None: np.array([1.0, 1.0])}
         rows = [(key, value, n) for key, values in groups.items() for value, n in Counter(values).items()]
-        described = quantiles.describe_groups(figures_table(spark, rows, "key string, value double, n long"), ["key"], {"p": 0.37})
-        expected = [(k, len(v), v.mean(), v.std(ddof=1), v.min(), v.max(), np.percentile(v, 37)) for k, v in groups.items()]
-        assert_same_rows(described, expected)
+        counts = figures_table(spark, rows, "key string, value double, n long")
+        expected = [
+            (key, len(values), values.mean(), values.std(ddof=1), values.min(), values.max(), np.percentile(values, 37))
+            for key, values in groups.items()
+        ]
+        assert_same_rows(quantiles.describe_groups(counts, ["key"], {"p": 0.37}), expected)
 
 
 class TestSplits:
@@ -137,13 +142,15 @@ class TestSplits:
 class TestRanking:
     def test_numbers_have_no_gaps_across_many_ranges(self, spark):
         names = [f"{random.Random(i).random()}" for i in range(500)] + ["～", "\U0001f47e"]
-        with configured(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false", "spark.sql.shuffle.partitions": "23"}):
+        many_ranges = {"spark.sql.adaptive.coalescePartitions.enabled": "false", "spark.sql.shuffle.partitions": "23"}
+        with configured(spark, many_ranges):
             numbered = number_rows(column(spark, names, "string"), [F.desc("x")], "place", start=5)
         assert_same_rows(numbered.select("place", "x"), enumerate(sorted(names, reverse=True), start=5))
 
     def test_running_totals_with_hot_and_null_keys(self, spark, as_if_huge):
         keys = random.Random(1).choices([None, "hot", "", *"abcdefgh"], [9, 9, *[1] * 9], k=300)
-        totals = running_totals(column(spark, keys, "string"), ["x"], "row_id", "so_far", "row_id", {"last": ("max", "row_id")})
+        table = column(spark, keys, "string")
+        totals = running_totals(table, ["x"], "row_id", "so_far", weight="row_id", overall={"last": ("max", "row_id")})
         members = defaultdict(list)
         for row_id, key in enumerate(keys):
             members[key].append(row_id)
@@ -151,7 +158,8 @@ class TestRanking:
         assert_same_rows(totals, expected)
 
     def test_null_counts_as_earliest(self, spark):
-        table = figures_table(spark, [("a", None, 9), ("a", 1, 2), ("a", 1, 3), ("b", None, 1)], "key string, at int, id int")
+        rows = [("a", None, 9), ("a", 1, 2), ("a", 1, 3), ("b", None, 1)]
+        table = figures_table(spark, rows, "key string, at int, id int")
         assert_same_rows(latest_per_key(table, ["key"], ["at", "id"]), [("a", 1, 3), ("b", None, 1)])
 
 

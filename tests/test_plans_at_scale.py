@@ -44,7 +44,8 @@ def test_cleaning_prunes_columns_and_pushes_filters_into_the_scan(spark, crawl):
     plan = plan_of(splits.year_split(spark, crawl))
     assert "ReadSchema: struct<row_id:bigint,hours:double,early_access:boolean,text:string,date:string>" in plan
     pushed = re.search(r"PushedFilters: (.*)", plan)[1]
-    assert all(test in pushed for test in ("IsNotNull(text)", "IsNotNull(early_access)", "GreaterThanOrEqual(hours,0.0)"))
+    for condition in ("IsNotNull(text)", "IsNotNull(early_access)", "GreaterThanOrEqual(hours,0.0)"):
+        assert condition in pushed
     assert "Exchange" not in plan and "Python" not in plan
 
 
@@ -73,7 +74,8 @@ def test_a_shuffled_lookup_spreads_a_hot_key(spark, skewed):
 
 
 def test_running_totals_spread_a_hot_key(skewed):
-    assert largest_share(running_totals(skewed, ["key"], "id", "place").where("place > 0"), F.spark_partition_id()) < 0.1
+    numbered = running_totals(skewed, ["key"], "id", "place").where("place > 0")
+    assert largest_share(numbered, F.spark_partition_id()) < 0.1
 
 
 def test_rating_blocks_spread_a_pair_that_is_hot_on_both_sides(skewed):

@@ -8,8 +8,8 @@ import pytest
 from pyspark.ml.feature import StringIndexer
 from pyspark.ml.recommendation import ALS
 
-from playtally.functions.numbers import unlog_target
-from playtally.models import top_products
+from playtally.functions.numbers import log_target, unlog_target
+from playtally.models import shortlists
 from playtally.models.als import fit_als
 from playtally.models.als_tuning import cross_validate, score_pairs
 from playtally.models.mllib_import import load_mllib_recommender
@@ -17,13 +17,13 @@ from playtally.models.recommender import load_recommender, save_recommender
 from playtally.operators.cleaning import interactions
 from playtally.operators.splits import random_fold
 from playtally.plans import recommendation, refreshing, scoring
-from playtally.queries import catalog, serving
 from playtally.queries import recommendation as queries
-from playtally.queries.catalog_sql import CLEAN, SAVED_VECTORS, statement
+from playtally.queries import catalog, serving
+from playtally.queries.catalog_sql import SAVED_VECTORS, statement
 from playtally.queries.estimation_sql import regression, text_model
 from playtally.queries.serving_sql import SCORE_BATCH, TOP_PRODUCTS_PER_USER
 from playtally.sources.publication import current_version, load_published
-from tests.support import assert_matches_sql, assert_same_rows, run_sql, usable_rows
+from tests.support import assert_matches_sql, assert_same_rows, clean_rows, run_sql, usable_rows
 
 
 def saved_vectors(folder, kind):
@@ -36,7 +36,8 @@ def ridge(ratings, side, other, fixed):
     solved = {}
     for name, rows in ratings.groupby(side):
         partners = np.array([fixed[partner] for partner in rows[other]], float)
-        solved[name] = np.linalg.solve(partners.T @ partners + 0.1 * len(rows) * np.eye(50), partners.T @ rows.log_hours)
+        penalty = 0.1 * len(rows) * np.eye(50)
+        solved[name] = np.linalg.solve(partners.T @ partners + penalty, partners.T @ rows.log_hours)
     return solved
 
 
@@ -44,6 +45,10 @@ def residuals(ratings, users, products):
     return np.array([users[row.username] @ products[row.product_id] - row.log_hours for row in ratings.itertuples()])
 
 
+def both_ids_in(known, rows):
+    return rows.username.isin(known.username) & rows.product_id.isin(known.product_id)
+
+
 def rms(values):
     return float(np.sqrt(np.mean(np.square(values))))
 
@@ -109,15 +114,16 @@ def test_shared_cross_validation_equals_separate_fits(spark, odd):
     ratings = recommendation.log_ratings(rows, "row_id", "fold")
     tuned = cross_validate(ratings, grid=[1, 3], rank=4)
 
-    def scores(df):
-        return df.toPandas().sort_values("row_id").score.to_numpy(float)
+    def assert_same_scores(*tables):
+        actual, expected = (table.toPandas().sort_values("row_id").score.to_numpy(float) for table in tables)
+        np.testing.assert_allclose(actual, expected, atol=1e-4)
 
     for sweeps, fold in ((1, 0), (3, 2)):
         separate = fit_als(ratings.where(f"fold != {fold}"), rank=4, sweeps=sweeps)
         held_out = score_pairs(ratings.where(f"fold = {fold}"), separate)
-        np.testing.assert_allclose(scores(tuned.scores.where(f"fold = {fold} AND sweeps = {sweeps}")), scores(held_out), atol=1e-4)
+        assert_same_scores(tuned.scores.where(f"fold = {fold} AND sweeps = {sweeps}"), held_out)
     refit = fit_als(ratings, rank=4, sweeps=tuned.best_sweeps)
-    np.testing.assert_allclose(scores(score_pairs(ratings, tuned.best_factors)), scores(score_pairs(ratings, refit)), atol=1e-4)
+    assert_same_scores(score_pairs(ratings, tuned.best_factors), score_pairs(ratings, refit))
 
 
 def test_cross_validation_accounts_for_every_held_out_score(spark, crawl):
@@ -127,8 +133,9 @@ def test_cross_validation_accounts_for_every_held_out_score(spark, crawl):
     assert scores.groupby("row_id").fold.nunique().max() == 1
     for fold, rows in scores.groupby("fold"):
         others = scores[scores.fold != fold]
-        assert (rows.score.notna() == (rows.username.isin(others.username) & rows.product_id.isin(others.product_id))).all()
-    errors = (scores.score - scores.log_hours).dropna().groupby([scores.sweeps, scores.fold]).agg(rms).groupby("sweeps").mean()
+        assert (rows.score.notna() == both_ids_in(others, rows)).all()
+    per_fold = (scores.score - scores.log_hours).dropna().groupby([scores.sweeps, scores.fold]).agg(rms)
+    errors = per_fold.groupby("sweeps").mean()
     np.testing.assert_allclose(scores.mean_rmse, errors[scores.sweeps])
     assert (scores.best == (scores.sweeps == errors.idxmin())).all()
     assert errors.min() < rms(fit.log_hours)
@@ -144,7 +151,7 @@ def test_the_trained_recommender(spark, crawl):
     assert len(trimmed) / (len(train) + len(trimmed)) == pytest.approx(0.1, abs=0.01)
     assert train.hours.max() < trimmed.hours.min()
     assert rows.sweeps.unique().tolist() in ([5], [10], [15])
-    assert (rows.prediction.notna() == (rows.username.isin(train.username) & rows.product_id.isin(train.product_id))).all()
+    assert (rows.prediction.notna() == both_ids_in(train, rows)).all()
     assert rows.groupby(["username", "product_id"]).prediction.nunique().max() == 1
     assert rms(np.log2(train.prediction + 1) - np.log2(train.hours + 1)) < np.log2(train.hours + 1).std() / 2
 
@@ -152,7 +159,8 @@ def test_the_trained_recommender(spark, crawl):
 def test_training_again_reuses_the_snapshot_and_replaces_the_model(spark, odd, tmp_path):
     output = str(tmp_path)
     first = recommendation.train_recommender(spark, catalog.dump_files(spark, odd), output, grid=[1], rank=3)
-    assert first.model.users.dictionary.count() == first.predictions.where("subset != 'dev'").select("username").distinct().count()
+    untrimmed_users = first.predictions.where("subset != 'dev'").select("username").distinct()
+    assert_same_rows(first.model.users.dictionary.select("id"), untrimmed_users)
 
     options = {"fraction": 0.5, "remove_outliers": False, "log_scale": False, "grid": [1], "rank": 2}
     second = recommendation.train_recommender(spark, "/dumps/that/are/gone", output, **options)
@@ -166,13 +174,13 @@ def test_training_again_reuses_the_snapshot_and_replaces_the_model(spark, odd, t
 
 def test_predictors_are_compared_on_the_same_rows(spark, crawl):
     fit = usable_rows(crawl, "subset = 'train' AND hours <= cut_90")
-    columns, rows = run_sql(crawl, statement(text_model(), regression(), "SELECT username, product_id, hours, z FROM estimates"))
+    columns, rows = run_sql(crawl, statement(text_model(), regression(), "FROM estimates"))
     dev, rated = pd.DataFrame(rows, columns=columns), fit[fit.interaction]
-    dev = dev[dev.username.isin(rated.username) & dev.product_id.isin(rated.product_id)]
+    dev = dev[both_ids_in(rated, dev)]
 
     def figures(score):
         errors = 2 ** np.maximum(score, 0) - 1 - dev.hours
-        return [len(dev), rms(np.maximum(score, 0) - np.log2(dev.hours + 1)), rms(errors), sum(errors < 0), sum(errors > 0)]
+        return [len(dev), rms(np.maximum(score, 0) - dev.log_hours), rms(errors), sum(errors < 0), sum(errors > 0)]
 
     result = {model: values for model, *values in queries.compare_hours_predictors(spark, crawl).collect()}
     assert result["constant"] == pytest.approx(figures(fit.log_hours.mean()))
@@ -187,16 +195,17 @@ def test_shortlists_find_nearly_all_top_products(spark, folder):
     assert_same_rows(found[["username", "place"]].values.tolist(), exact[["username", "place"]].values.tolist())
 
     pairs = list(zip(found.username, found.product_id))
-    reviewed = run_sql(folder, statement(CLEAN, "SELECT username, product_id FROM clean"))[1]
+    reviewed = clean_rows(folder, "username, product_id")
     assert len(set(pairs) - set(reviewed)) == len(pairs)
     users, products = saved_vectors(folder, "user"), saved_vectors(folder, "product")
-    np.testing.assert_allclose(found.prediction, [2 ** max(users[user] @ products[product], 0) - 1 for user, product in pairs])
+    true_hours = [2 ** max(users[user] @ products[product], 0) - 1 for user, product in pairs]
+    np.testing.assert_allclose(found.prediction, true_hours)
     assert found.groupby("username").prediction.is_monotonic_decreasing.all()
     assert (found.prediction >= found.username.map(exact.groupby("username").prediction.min()) - 1e-9).mean() >= 0.95
 
 
 def test_the_search_is_exact_when_shortlists_would_be_too_long(spark, odd, monkeypatch):
-    monkeypatch.setattr(top_products, "MAX_SHORTLIST", 3)
+    monkeypatch.setattr(shortlists, "MAX_SHORTLIST", 3)
     assert_matches_sql(serving.approx_top_products(spark, odd), odd, TOP_PRODUCTS_PER_USER)
 
 
@@ -211,7 +220,7 @@ def test_publishing_and_scoring_twice_leave_one_result(spark, odd, tmp_path):
 
 
 def test_a_model_saved_by_mllib_predicts_the_same_here(spark, odd, tmp_path):
-    rows = interactions(catalog.reviews(spark, odd)).selectExpr("row_id", "username", "product_id", "log2(hours + 1) AS rating")
+    rows = interactions(catalog.reviews(spark, odd)).withColumn("rating", log_target("hours"))
     indexed = rows
     for kind, column in (("user", "username"), ("product", "product_id")):
         indexer = StringIndexer(inputCol=column, outputCol=kind, handleInvalid="keep").fit(rows.where("row_id < 900"))

@@ -3,18 +3,19 @@
 import gzip
 import json
 import math
+from functools import partial
 
 import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
+from playtally import scratch
+from playtally.operators.tables import figures_table
 from playtally.schema import REVIEW_SCHEMA
-from playtally.sources import files, scratch
+from playtally.sources import files
 from playtally.sources.lines import number_lines, read_lines, write_line_files
-from playtally.sources.publication import Publication, load_published, publish
-from playtally.sources.records import read_json_lines, read_literal_records
-from playtally.sources.snapshots import materialize_once, write_json_lines
-from playtally.sources.tables import figures_table
+from playtally.sources.publication import Publication, load_published, materialize_once, publish, publish_table
+from playtally.sources.records import read_json_lines, read_literal_records, write_json_lines
 from tests.support import assert_same_rows, configured, review, reviews_table
 
 
@@ -28,17 +29,17 @@ def test_lines_are_numbered_across_the_blocks_of_a_file(spark, tmp_path):
     (tmp_path / "packed.gz").write_bytes(gzip.compress("\r\n".join(lines).encode()))
     with configured(spark, {"spark.sql.files.maxPartitionBytes": "2000"}):
         result = numbered(spark, tmp_path)
-    assert_same_rows(result, [(name, i, line) for name in ("plain+1 %.txt", "packed.gz") for i, line in enumerate(lines, 1)])
+    assert_same_rows(result, [(path.name, *line) for path in tmp_path.iterdir() for line in enumerate(lines, 1)])
 
 
 def test_a_large_file_is_written_as_parts_that_join_up(spark, tmp_path):
-    lines = spark.range(900).selectExpr("if(id < 800, 'big.gz', 'a=b+c%2F') AS file_name", "-id AS line_id", "string(id) AS line")
+    expected = [(name, i + 1, str(i)) for name, n_lines in (("big.gz", 800), ("a=b+c%2F", 100)) for i in range(n_lines)]
+    lines = figures_table(spark, expected, "file_name string, line_id long, line string").repartition(5)
     with configured(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
-        write_line_files(lines.repartition(5), str(tmp_path), "line_id", "gzip")
-    parts = sorted((tmp_path / "file_name=big.gz").glob("part-*"))
+        write_line_files(lines, f"{tmp_path}/files", "line_id", "gzip")
+    parts = [part.read_bytes() for part in sorted(tmp_path.glob("files/file_name=big.gz/part-*"))]
     assert len(parts) > 4
-    assert gzip.decompress(b"".join(part.read_bytes() for part in parts)).split() == [b"%d" % i for i in reversed(range(800))]
-    expected = [("big.gz", 800 - i, str(i)) for i in range(800)] + [("a=b+c%2F", 900 - i, str(i)) for i in range(800, 900)]
+    assert gzip.decompress(b"".join(parts)).split() == [b"%d" % i for i in range(800)]
     assert_same_rows(numbered(spark, tmp_path), expected)
 
 
@@ -52,41 +53,41 @@ def test_literal_records_keep_unknown_keys_and_bad_lines(spark, tmp_path):
 
 
 def test_an_inferred_schema_is_the_union_of_the_keys(spark, tmp_path):
-    records = [{"hours": 1, "id": "07"}, {"hours": 2.5, "id": 8, "line": "x"}, {"hours": 0.5}, {"hours": "many", "new": True, "tags": []}]
-    (tmp_path / "new.json").write_text("\n".join(map(json.dumps, records)))
-    table = read_json_lines(spark, str(tmp_path))
-    assert_same_rows(
-        table.select("line_no", "hours", "id", "new", F.map_keys("unknown_keys")),
-        [(1, 1.0, "07", None, []), (2, 2.5, "8", None, ["line"]), (3, 0.5, None, None, []), (4, None, None, True, ["tags"])],
-    )
-
-
-def test_json_lines_state_their_nulls_and_survive_the_round_trip(spark, tmp_path):
-    table = reviews_table(spark, [review(1, product_id="007", text='a\r\n"\\ \U0001f600'), review(2**63 - 1, hours=-math.inf)])
-    assert_same_rows(write_json_lines(table, str(tmp_path)), table)
-    written = [json.loads(line) for part in tmp_path.glob("part-*") for line in part.read_bytes().splitlines()]
+    records = [
+        ({"hours": 1, "id": "07"}, (1.0, "07", None, [])),
+        ({"hours": 2.5, "id": 8, "line": "x"}, (2.5, "8", None, ["line"])),
+        ({"hours": 0.5, "ID": 3}, (0.5, None, None, ["ID"])),
+        ({"hours": "many", "new": True, "tags": []}, (None, None, True, ["tags"])),
+    ]
+    (tmp_path / "new.json").write_text("\n".join(json.dumps(record) for record, _ in records))
+    table = read_json_lines(spark, str(tmp_path)).select("hours", "id", "new", F.map_keys("unknown_keys"))
+    assert_same_rows(table, [row for _, row in records])
+
+
+@pytest.mark.parametrize("write", [write_json_lines, partial(publish_table, file_format="json")])
+def test_json_lines_state_their_nulls_and_survive_the_round_trip(spark, tmp_path, write):
+    rows = [review(1, product_id="007", text='a\r\n"\\\N{LINE SEPARATOR}\U0001f600'), review(2**62, hours=-math.inf)]
+    table = reviews_table(spark, rows)
+    assert_same_rows(write(table, f"{tmp_path}/rows"), table)
+    written = [json.loads(line) for part in tmp_path.rglob("part-*") for line in part.read_bytes().splitlines()]
     assert [list(record) for record in written] == [table.columns] * 2
 
 
-def test_a_snapshot_is_rebuilt_only_if_unfinished_or_on_request(spark, tmp_path):
-    builds = []
+def test_a_table_is_rebuilt_only_if_unfinished_or_on_request(spark, tmp_path):
+    def size_after_offering(table, **options):
+        return materialize_once(spark, str(tmp_path), lambda: table, **options).count()
 
-    def snapshot(**options):
-        def build():
-            builds.append(len(builds) + 1)
-            return spark.range(len(builds))
-
-        return materialize_once(spark, str(tmp_path), spark.range(1).schema, build, **options).count()
-
-    assert [snapshot(), snapshot()] == [1, 1]
-    (tmp_path / "_SUCCESS").unlink()
-    assert [snapshot(), snapshot(), snapshot(refresh=True)] == [2, 2, 3]
+    with pytest.raises(PySparkException, match="stopped"):
+        size_after_offering(spark.range(9).selectExpr("if(id < 8, id, raise_error('stopped')) AS id"))
+    assert size_after_offering(spark.range(1)) == 1
+    assert size_after_offering(spark.range(2)) == 1
+    assert size_after_offering(spark.range(3), refresh=True) == 3
 
 
 def test_output_never_replaces_a_folder_with_other_content(spark, tmp_path):
     (tmp_path / "thesis.txt").write_text("only copy")
     with pytest.raises(FileExistsError, match="thesis.txt"):
-        files.write_output(spark.range(1), str(tmp_path))
+        write_json_lines(spark.range(1), str(tmp_path), overwrite=True)
     assert (tmp_path / "thesis.txt").read_text() == "only copy"
 
 

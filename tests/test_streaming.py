@@ -103,6 +103,7 @@ def test_a_running_table_ignores_replays_and_unfinished_batches(spark, tmp_path,
         for _ in range(2):
             table.add(spark.range(1).selectExpr(f"{2**batch_id} AS n"), batch_id)
         assert table.read().first().n == 2 ** (batch_id + 1) - 1
-    (tmp_path / "changes-7" / "_SUCCESS").unlink()
+    for marker in tmp_path.glob("changes-7-*/_SUCCESS"):
+        marker.unlink()
     assert table.read().first().n == 127
-    assert {path.split("/")[-2] for path in table.read().inputFiles()} == {"state-6"}
+    assert all("/state-6-" in path for path in table.read().inputFiles())
