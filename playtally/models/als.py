@@ -20,7 +20,7 @@ from playtally.functions.vectors import from_matrix, to_matrix
 from playtally.models.als_blocks import Block, parcels_for_readers, solve_sums
 from playtally.operators.joins import HotKeys, cogroup_blocks
 from playtally.scratch import materialize, materialize_measured
-from playtally.session import for_each, in_parallel, rows_per_task, task_slots
+from playtally.session import for_each, in_parallel, rows_per_task, shuffle_width, task_slots
 
 RANK = 50
 REGULARIZATION = 0.1
@@ -33,7 +33,10 @@ BlockWork = Callable[[Block], Iterable[pa.RecordBatch]]
 
 def _readers(ratings: DataFrame) -> DataFrame:
     """Each id with the blocks that need its vector. That is at most one entry per block."""
-    return ratings.groupBy("model", "id").agg(F.collect_set("partner_block").alias("readers"))
+    routes = ratings.select("model", "id", "partner_block").distinct()
+    # Few rows but much work to come, so the width is fixed rather than left to their size.
+    by_id = routes.repartition(shuffle_width(ratings.sparkSession), "model", "id").groupBy("model", "id")
+    return by_id.agg(F.collect_list("partner_block").alias("readers"))
 
 
 def _parcel_columns(senders: DataFrame) -> str:
@@ -178,7 +181,7 @@ class RatingBlocks:
         n_waves = math.ceil(measured["n_ratings"] / rows_per_task(spark) / task_slots(spark))
         n_blocks = max(n_waves, 1) * task_slots(spark)
 
-        hot = for_each(spark, sides, lambda side: HotKeys.of(ratings, [side], max_pieces=n_blocks))
+        hot = for_each(spark, sides, lambda side: HotKeys.of(ratings, ["model", side], max_pieces=n_blocks))
         # A hot user's ratings are dealt out at random. A hot product's follow the user's block, so
         # that this block has only one piece of the product to send vectors to.
         for side, dealt_by in (("user", "xxhash64(row)"), ("product", "bigint(user_block)")):

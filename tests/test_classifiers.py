@@ -156,7 +156,8 @@ class TestTrees:
     )
     def test_held_out_recall(self, spark, crawl, query, floor):
         rows = query(spark, crawl).toPandas()
-        assert_same_rows(rows[["row_id", "label"]].values.tolist(), [row[:2] for row in run_sql(crawl, MIXED_NAIVE_BAYES)[1]])
+        labels = [(row_id, label) for row_id, label, _ in run_sql(crawl, MIXED_NAIVE_BAYES)[1]]
+        assert_same_rows(rows[["row_id", "label"]].values.tolist(), labels)
         assert rows.prob_high.between(0, 1).all() and (rows.prediction == (rows.prob_high > 0.5)).all()
         assert (rows.prediction == rows.label).groupby(rows.label).mean().mean() >= floor
         assert rows.merge(usable_rows(crawl)).groupby(["text", "early_access"]).prob_high.nunique().max() == 1
@@ -204,7 +205,8 @@ class TestJobs:
         with pytest.raises(ValueError, match="n_spaces"):
             load_classifier(spark, str(tmp_path), kind)
         saved = load_classifier(spark, str(tmp_path), kind, functions)
-        np.testing.assert_allclose(*(in_order(model.classify(dev, "row_id"), "probabilities") for model in (saved, fitted)))
+        before, after = (in_order(model.classify(dev, "row_id"), "probabilities") for model in (fitted, saved))
+        np.testing.assert_allclose(after, before)
 
     def test_the_saved_estimator_follows_the_switches(self, spark, odd, dev, tmp_path):
         inputs = (spark, catalog.reviews(spark, odd), STOP_WORDS, str(tmp_path))
