@@ -18,9 +18,10 @@ from pyspark.sql import functions as F
 
 from playtally.functions.vectors import from_matrix, to_matrix
 from playtally.models.als_blocks import Block, parcels_for_readers, solve_sums
-from playtally.operators.joins import HotKeys, cogroup_blocks
+from playtally.operators.joins import cogroup_blocks
+from playtally.operators.skew import FrequentKeys
 from playtally.scratch import materialize, materialize_measured
-from playtally.session import for_each, in_parallel, rows_per_task, shuffle_width, task_slots
+from playtally.session import for_each, in_parallel, rows_per_task, task_slots
 
 RANK = 50
 REGULARIZATION = 0.1
@@ -35,7 +36,7 @@ def _readers(ratings: DataFrame) -> DataFrame:
     """Each id with the blocks that need its vector. That is at most one entry per block."""
     routes = ratings.select("model", "id", "partner_block").distinct()
     # Few rows but much work to come, so the width is fixed rather than left to their size.
-    by_id = routes.repartition(shuffle_width(ratings.sparkSession), "model", "id").groupBy("model", "id")
+    by_id = routes.repartition(task_slots(ratings.sparkSession), "model", "id").groupBy("model", "id")
     return by_id.agg(F.collect_list("partner_block").alias("readers"))
 
 
@@ -181,12 +182,13 @@ class RatingBlocks:
         n_waves = math.ceil(measured["n_ratings"] / rows_per_task(spark) / task_slots(spark))
         n_blocks = max(n_waves, 1) * task_slots(spark)
 
-        hot = for_each(spark, sides, lambda side: HotKeys.of(ratings, ["model", side], max_pieces=n_blocks))
+        frequent = for_each(spark, sides, lambda side: FrequentKeys.of(ratings, ["model", side]))
         # A hot user's ratings are dealt out at random. A hot product's follow the user's block, so
         # that this block has only one piece of the product to send vectors to.
         for side, dealt_by in (("user", "xxhash64(row)"), ("product", "bigint(user_block)")):
             block = f"int(pmod(hash({side}) + pmod({dealt_by}, {side}_pieces), {n_blocks}))"
-            ratings = hot[side].mark(ratings, f"{side}_pieces").withColumn(f"{side}_block", F.expr(block))
+            ratings = frequent[side].with_pieces(ratings, f"{side}_pieces", max_pieces=n_blocks)
+            ratings = ratings.withColumn(f"{side}_block", F.expr(block))
 
         def seen_by(side: str, other: str) -> Side:
             view = ratings.selectExpr(
@@ -198,7 +200,7 @@ class RatingBlocks:
                 "rating",
                 f"{side}_pieces > 1 AS is_hot",
             )
-            return Side.of(view, n_blocks, reg, has_hot_ids=hot[side].n_keys > 0)
+            return Side.of(view, n_blocks, reg, has_hot_ids=frequent[side].any_hot)
 
         users, products = in_parallel(spark, lambda: seen_by("user", "product"), lambda: seen_by("product", "user"))
         return cls(users, products, measured["n_ratings"])

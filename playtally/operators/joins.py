@@ -1,6 +1,6 @@
 """Joins that hold up however large a table or hot a key is."""
 
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Mapping
 from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, PandasCogroupedOps
@@ -8,12 +8,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, AtomicType, BinaryType, DataType, NumericType, StringType, StructType
 
 from playtally.functions.strings import quoted
+from playtally.operators.skew import FrequentKeys
 from playtally.scratch import materialize_measured
-from playtally.session import broadcast_bytes, rows_per_task, shuffle_width
+from playtally.session import broadcast_bytes, shuffle_width
 
-# Bounds the broadcast list of hot keys at a few megabytes. A key that misses the list is joined as
-# usual, and holds less than one row in this many.
-MAX_HOT_KEYS = 200_000
+# Reading the rows a second time pays off if it keeps this share of them out of the shuffle.
+MIN_SPARED_SHARE = 0.25
+# Salted pieces land on tasks at random, so they are made this much smaller than a task's worth.
+SALT_FINENESS = 8
 
 
 def _size_sql(value: str, data_type: DataType) -> str:
@@ -27,33 +29,9 @@ def _size_sql(value: str, data_type: DataType) -> str:
     return f"24 + 2 * coalesce(octet_length(to_json({value})), 0)"
 
 
-def _row_size_sql(schema: StructType) -> str:
-    return " + ".join(["16L", *(_size_sql(quoted(field.name), field.dataType) for field in schema)])
-
-
-@dataclass(frozen=True)
-class HotKeys:
-    """The keys with too many rows for one task, as hashes, and the number of pieces to cut each into."""
-
-    table: DataFrame
-    keys: Sequence[str]
-    n_keys: int
-
-    @classmethod
-    def of(cls, rows: DataFrame, keys: Sequence[str], max_pieces: int) -> "HotKeys":
-        limit = rows_per_task(rows.sparkSession)
-        counts = rows.groupBy(F.xxhash64(*keys).alias("_key_hash")).count().where(f"count > {limit}")
-        hottest = counts.orderBy(F.desc("count"), "_key_hash").limit(MAX_HOT_KEYS)
-        pieces = hottest.selectExpr("_key_hash", f"int(least(ceil(count / {limit}), {max_pieces})) AS _pieces")
-        table, measured = materialize_measured(pieces, n_keys="count(*)")
-        return cls(table, keys, measured["n_keys"])
-
-    def mark(self, df: DataFrame, name: str) -> DataFrame:
-        """Add the number of pieces of each row's key; 1 for ordinary keys."""
-        if not self.n_keys:
-            return df.withColumn(name, F.lit(1))
-        marked = df.withColumn("_key_hash", F.xxhash64(*self.keys)).join(F.broadcast(self.table), "_key_hash", "left")
-        return marked.selectExpr("* EXCEPT (_key_hash, _pieces)", f"coalesce(_pieces, 1) AS {name}")
+def _table_size_sql(schema: StructType) -> str:
+    row_size = " + ".join(["16L", *(_size_sql(quoted(field.name), field.dataType) for field in schema)])
+    return f"coalesce(sum({row_size}), 0)"
 
 
 def cogroup_blocks(left: DataFrame, right: DataFrame, n_tasks: int, *keys: str) -> PandasCogroupedOps:
@@ -69,9 +47,13 @@ def cogroup_blocks(left: DataFrame, right: DataFrame, n_tasks: int, *keys: str)
 class Lookup:
     """A materialised table with one row per key, and its measured size.
 
-    Vocabularies, id dictionaries and factor tables all grow with the data. One that measures small
-    is broadcast. A larger one is joined by shuffle, with the rows of each hot key (null included)
-    salted over many tasks and the key's one table row copied to each of them.
+    Vocabularies, id dictionaries and factor tables all grow with the data, so a join takes the
+    first of these ways that its measurements allow:
+
+    1. The whole table is broadcast.
+    2. Only the entries of the most frequent keys are broadcast, and the other rows are shuffled.
+       A few common words make up most of any text, so most rows then stay where they are.
+    3. All rows are shuffled. Those of a hot key are salted over many tasks, each with a copy of its entry.
     """
 
     table: DataFrame
@@ -83,7 +65,7 @@ class Lookup:
     @classmethod
     def of(cls, table: DataFrame, *keys: str, **totals: str) -> "Lookup":
         """Materialise and measure the table. ``totals`` are further SQL aggregates to take on the way."""
-        size = f"coalesce(sum({_row_size_sql(table.schema)}), 0)"
+        size = _table_size_sql(table.schema)
         table, measured = materialize_measured(table, n_rows="count(*)", n_bytes=size, **totals)
         return cls(table, keys, measured.pop("n_rows"), measured.pop("n_bytes"), measured)
 
@@ -105,17 +87,33 @@ class Lookup:
         if self.is_small:
             return lambda table: rows.join(F.broadcast(table), keys, how)
 
-        hot = HotKeys.of(rows, keys, max_pieces=4 * shuffle_width(rows.sparkSession))
-        if not hot.n_keys:
-            return lambda table: rows.join(table.hint("merge"), keys, how)
+        frequent = FrequentKeys.of(rows, keys)
+        if frequent.share >= MIN_SPARED_SHARE and _fits_broadcast(frequent.split(self.table)[0]):
+            return lambda table: _split_join(rows, table, frequent, how)
+        if frequent.any_hot:
+            return lambda table: _salted_join(rows, table, frequent, how)
+        return lambda table: rows.join(table.hint("merge"), keys, how)
+
+
+def _fits_broadcast(table: DataFrame) -> bool:
+    return table.selectExpr(_table_size_sql(table.schema)).first()[0] <= broadcast_bytes(table.sparkSession)
+
+
+def _split_join(rows: DataFrame, table: DataFrame, frequent: FrequentKeys, how: str) -> DataFrame:
+    keys = list(frequent.keys)
+    common_rows, rare_rows = frequent.split(rows)
+    common_entries, _ = frequent.split(table)
+    common = common_rows.join(F.broadcast(common_entries), keys, how)
+    return common.union(rare_rows.join(table.hint("merge"), keys, how))
 
-        # The partition number spreads rows that are copies of each other, and is the same on a retry.
-        scalars = ", ".join(quoted(field.name) for field in rows.schema if isinstance(field.dataType, AtomicType))
-        salt = F.expr(f"pmod(hash(spark_partition_id(), struct({scalars})), _salt)")
-        salted = hot.mark(rows, "_salt").withColumn("_salt", salt)
 
-        def join(table: DataFrame) -> DataFrame:
-            copies = hot.mark(table, "_salt").withColumn("_salt", F.expr("explode(sequence(0, _salt - 1))"))
-            return salted.join(copies.hint("merge"), [*keys, "_salt"], how).drop("_salt")
+def _salted_join(rows: DataFrame, table: DataFrame, frequent: FrequentKeys, how: str) -> DataFrame:
+    def with_n_salts(df: DataFrame) -> DataFrame:
+        return frequent.with_pieces(df, "_salt", SALT_FINENESS * shuffle_width(df.sparkSession), SALT_FINENESS)
 
-        return join
+    # The partition number spreads rows that are copies of each other, and is the same on a retry.
+    scalars = ", ".join(quoted(field.name) for field in rows.schema if isinstance(field.dataType, AtomicType))
+    salt = F.expr(f"pmod(hash(spark_partition_id(), struct({scalars})), _salt)")
+    every_salt = F.expr("explode(sequence(0, _salt - 1))")
+    salted, copies = with_n_salts(rows).withColumn("_salt", salt), with_n_salts(table).withColumn("_salt", every_salt)
+    return salted.join(copies.hint("merge"), [*frequent.keys, "_salt"], how).drop("_salt")

@@ -133,7 +133,11 @@ def sketched_quantiles(column: str, shares: Sequence[float], error: float = 0.01
 
 
 def approx_quantile(df: DataFrame, column: str, shares: Sequence[float], error: float = 0.01) -> list[float | None]:
-    """:func:`sketched_quantiles` of a whole column in one pass; None without values."""
+    """:func:`sketched_quantiles` of a whole column, or exact ones for an error of 0; None without values."""
+    if error == 0:
+        exact = Distribution.of(df, column)
+        ranks = [max(math.ceil(exact_share(share) * exact.n_values) - 1, 0) for share in shares]
+        return exact.at_ranks(ranks) if exact.n_values else [None] * len(shares)
     return df.agg(sketched_quantiles(column, shares, error)).first()[0] or [None] * len(shares)
 
 

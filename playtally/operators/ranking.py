@@ -9,7 +9,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from playtally.functions.strings import quoted
-from playtally.operators.joins import HotKeys, Lookup
+from playtally.operators.joins import Lookup
+from playtally.operators.skew import FrequentKeys
 from playtally.scratch import materialize
 from playtally.session import shuffle_width
 
@@ -62,12 +63,12 @@ def running_totals(
         over_all = f"OVER (PARTITION BY {partition})"
         return {name: running} | {column: f"{fold}({value}) {over_all}" for column, (fold, value) in overall.items()}
 
-    hot = HotKeys.of(df, keys, max_pieces=2)
-    if not hot.n_keys:
+    frequent = FrequentKeys.of(df, keys)
+    if not frequent.any_hot:
         return df.selectExpr("*", *(f"{sql} AS {column}" for column, sql in windows(group).items()))
 
-    banded = _with_bands(hot.mark(df, "_hot"), order_by).selectExpr(
-        "* EXCEPT (_hot, _band)", "if(_hot > 1, _band, NULL) AS _band", f"struct({group}) AS _group"
+    banded = _with_bands(frequent.with_pieces(df, "_pieces", max_pieces=2), order_by).selectExpr(
+        "* EXCEPT (_pieces, _band)", "if(_pieces > 1, _band, NULL) AS _band", f"struct({group}) AS _group"
     )
     totals = banded.where("_band IS NOT NULL").groupBy("_group", "_band").agg(
         F.expr(f"sum({weight}) AS _weight"),

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from playtally.operators.joins import Lookup
 from playtally.scratch import materialize
-from playtally.session import shuffle_width
+from playtally.session import task_slots
 
 
 def _unescaped(sql: str) -> str:
@@ -40,7 +40,8 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
         "_metadata.file_block_start AS _block",
         "monotonically_increasing_id() AS _position",
     )
-    return scanned.repartition(shuffle_width(spark), "_position").selectExpr(
+    n_tasks = max(scanned.rdd.getNumPartitions(), task_slots(spark))
+    return scanned.repartition(n_tasks, "_position").selectExpr(
         f"{_FILE_NAME} AS file_name", "line", "struct(length(_path), _path, _block) AS _segment", "_position"
     )
 
@@ -63,4 +64,4 @@ def stream_lines(spark: SparkSession, folder: str, files_per_batch: int) -> Data
     """``file_name`` and ``line`` of the files in a folder, as they arrive."""
     reader = spark.readStream.option("maxFilesPerTrigger", files_per_batch)
     scanned = reader.text(folder, recursiveFileLookup=True).selectExpr("value AS line", "_metadata.file_path AS _path")
-    return scanned.repartition(shuffle_width(spark)).selectExpr(f"{_FILE_NAME} AS file_name", "line")
+    return scanned.repartition(task_slots(spark)).selectExpr(f"{_FILE_NAME} AS file_name", "line")

@@ -1,8 +1,9 @@
 """Comparing results, and running SQL over a folder of tables."""
 
+import io
 import math
 from collections.abc import Iterable, Iterator, Mapping, Sequence
-from contextlib import contextmanager
+from contextlib import contextmanager, redirect_stdout
 from datetime import datetime
 from pathlib import Path
 
@@ -41,6 +42,12 @@ def reviews_table(spark: SparkSession, reviews: Iterable[dict]) -> DataFrame:
     return figures_table(spark, [row.values() for row in reviews], f"row_id bigint, {REVIEW_DDL}")
 
 
+def plan_of(df: DataFrame) -> str:
+    with redirect_stdout(io.StringIO()) as printed:
+        df.explain("formatted")
+    return printed.getvalue()
+
+
 def rows_of(df: DataFrame) -> list[tuple]:
     return [tuple(row.values()) for row in df.toArrow().to_pylist()]
 

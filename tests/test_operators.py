@@ -13,7 +13,8 @@ from playtally.operators.joins import Lookup
 from playtally.operators.quantiles import Distribution
 from playtally.operators.ranking import latest_per_key, number_rows, running_totals
 from playtally.operators.tables import figures_table
-from tests.support import assert_same_rows, configured, review, reviews_table, rows_of
+from playtally.session import BROADCAST_BYTES
+from tests.support import assert_same_rows, configured, plan_of, review, reviews_table, rows_of
 
 
 def column(spark, values, data_type="double"):
@@ -77,6 +78,7 @@ class TestQuantiles:
         assert quantiles.exact_percentile(table, "x", [0.5, 0.9]) == pytest.approx([2.5, 7.9])
         assert values_of(quantiles.trim_outliers(table, "x")) == [1, 2, 3]
         assert quantiles.approx_quantile(table, "x", [0.9]) == [10]
+        assert quantiles.approx_quantile(table, "x", [0, 0.5, 0.9], error=0) == [1, 2, 10]
         assert values_of(quantiles.trim_outliers_approx(table, "x")) == [1, 2, 3, 10]
 
     def test_nothing_to_cut(self, spark):
@@ -164,10 +166,19 @@ class TestRanking:
 
 
 @pytest.mark.parametrize("how", ["inner", "left", "semi", "anti"])
-def test_a_salted_lookup_equals_the_plain_join(spark, as_if_huge, how):
+@pytest.mark.parametrize(("broadcast_limit", "sign"), [("100", "Union"), ("-1", "_salt")], ids=["split", "salted"])
+def test_a_large_lookup_equals_the_plain_join(spark, as_if_huge, how, broadcast_limit, sign):
     rows = column(spark, ["hot"] * 100 + [None] * 100 + ["hot but unlisted"] * 50 + list("abcab"), "string").select("x")
     table = figures_table(spark, [("hot", 1), ("a", 2), ("unused", 3), (None, 4)], "x string, value int")
-    assert_same_rows(Lookup.of(table, "x").join(rows, how), rows.join(table, "x", how))
+    with configured(spark, {BROADCAST_BYTES: broadcast_limit}):
+        joined = Lookup.of(table, "x").join(rows, how)
+    assert sign in plan_of(joined)
+    assert_same_rows(joined, rows.join(table, "x", how))
+
+
+def test_a_hot_key_is_found_again_under_a_wider_type(spark, as_if_huge):
+    table = Lookup.of(figures_table(spark, [(7, "seven"), (2**40, "huge")], "x long, name string"), "x")
+    assert values_of(table.join(column(spark, [7] * 100, "int")), "name") == ["seven"] * 100
 
 
 class TestDictionaries:

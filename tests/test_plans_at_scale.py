@@ -1,8 +1,6 @@
 """What the physical plans must look like for the jobs to hold up on very large, skewed tables."""
 
-import io
 import re
-from contextlib import redirect_stdout
 
 import pytest
 from pyspark.sql import functions as F
@@ -12,17 +10,11 @@ from playtally.operators.joins import Lookup
 from playtally.operators.ranking import running_totals
 from playtally.queries import splits, text
 from playtally.session import BROADCAST_BYTES, ROWS_PER_TASK
-from tests.support import configured
+from tests.support import configured, plan_of
 
 N_ROWS = 60_000
 
 
-def plan_of(df) -> str:
-    with redirect_stdout(io.StringIO()) as printed:
-        df.explain("formatted")
-    return printed.getvalue()
-
-
 def largest_share(df, group) -> float:
     return max(n for _, n in df.withColumn("group", group).groupBy("group").count().collect()) / N_ROWS
 
@@ -37,7 +29,8 @@ def skewed(request, spark):
         "spark.sql.autoBroadcastJoinThreshold": "-1",
     }
     with configured(spark, settings):
-        yield spark.range(N_ROWS).selectExpr("id", f"if(id % 3 = 0, {request.param}, string(id % 5000)) AS key")
+        rows = spark.range(0, N_ROWS, numPartitions=16)
+        yield rows.selectExpr("id", f"if(id % 3 = 0, {request.param}, string(id % 5000)) AS key")
 
 
 def test_cleaning_prunes_columns_and_pushes_filters_into_the_scan(spark, crawl):
@@ -67,8 +60,9 @@ def test_a_table_is_broadcast_only_while_its_measured_size_allows(spark):
         assert "Broadcast" not in plan_of(lookup.join(rows))
 
 
-def test_a_shuffled_lookup_spreads_a_hot_key(spark, skewed):
-    with configured(spark, {BROADCAST_BYTES: "-1"}):
+@pytest.mark.parametrize("broadcast_limit", ["1000", "-1"], ids=["split", "salted"])
+def test_a_large_lookup_spreads_a_hot_key(spark, skewed, broadcast_limit):
+    with configured(spark, {BROADCAST_BYTES: broadcast_limit}):
         joined = Lookup.of(skewed.groupBy("key").agg(F.max("id").alias("last")), "key").join(skewed)
     assert largest_share(joined, F.spark_partition_id()) < 0.1
 
