@@ -65,8 +65,10 @@ class Inbox:
 class Side:
     """The ratings as the users see them, or as the products do.
 
+    ``ratings`` names this side's ``id`` and the other side's ``partner``, each with its block.
     ``blocks`` has one row per block and model. Its size is bounded, because the number of blocks
-    grows with the ratings and no id has more than one task's worth of them in a block.
+    grows with the ratings and no id has more than one task's worth of them in a block. The pieces
+    of hot ids, if there are any, are kept apart in ``hot_blocks``.
 
     Vector tables have the columns ``model``, ``id``, ``features`` and ``readers``; solved ones
     also have ``n_ratings`` and ``squared_error``.
@@ -128,6 +130,7 @@ class Side:
         return cogroup_blocks(blocks, inbox.parcels, self.n_blocks, "block", "model").applyInArrow(run, columns)
 
     def _solve_hot(self, inbox: Inbox) -> DataFrame:
+        """Add up the pieces' equations entry by entry, so that even one id's sum is shared among tasks."""
         reg = self.reg
 
         @F.arrow_udf("struct<features: array<double>, squared_error: double>")
@@ -210,7 +213,8 @@ class RatingBlocks:
         if n_sweeps < 1:
             raise ValueError("there must be at least one sweep")
         # Hot ids read an inbox a second time, so with them the plan would double at every step.
-        interval = CHECKPOINT_INTERVAL if self.users.hot_blocks is self.products.hot_blocks is None else 1
+        any_hot = self.users.hot_blocks is not None or self.products.hot_blocks is not None
+        interval = 1 if any_hot else CHECKPOINT_INTERVAL
         inbox = Inbox.of(products)
         for done in range(1, n_sweeps):
             inbox = self.users.solve_and_send(inbox)

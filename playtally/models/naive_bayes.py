@@ -14,7 +14,6 @@ from pyspark.sql import functions as F
 from playtally.errors import NoTrainingRowsError
 from playtally.operators.joins import Lookup
 from playtally.operators.terms import fit_vocabulary, tfidf
-from playtally.session import in_parallel
 from playtally.sources.publication import Publication
 
 # Scores this close are tied; they differ only by the order in which floating-point sums were taken.
@@ -127,13 +126,12 @@ def fit_naive_bayes(
     """
     if smoothing <= 0:
         raise ValueError("smoothing must be positive")
-    by_label = documents.groupBy("label").agg(F.expr("count(*)"), *(F.expr(f"sum({name})") for name in branches))
-    counted, vocabulary = in_parallel(
-        documents.sparkSession, lambda: sorted(by_label.collect()), lambda: fit_vocabulary(documents)
-    )
+    by_label = documents.groupBy("label").agg(F.expr("count(*) AS n_rows"), *map(F.sum, branches))
+    counted = sorted(by_label.collect())
     if not counted:
         raise NoTrainingRowsError("naive Bayes needs at least one document")
 
+    vocabulary = fit_vocabulary(documents, n_documents=sum(row.n_rows for row in counted))
     weights = tfidf(documents.select(key, "label", "terms"), vocabulary, key)
     mass = ", ".join(f"sum(if(label = {row.label}, weight, 0))" for row in counted)
     terms = Lookup.of(

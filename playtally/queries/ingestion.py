@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from playtally.operators.cleaning import clean_table
 from playtally.operators.tables import stacked_by
 from playtally.plans import ingestion, merging
 from playtally.plans.studies import METRIC_COLUMNS, run_studies
@@ -11,7 +12,7 @@ from playtally.schema import REVIEW_DDL, REVIEW_SCHEMA
 from playtally.scratch import scratch_folder
 from playtally.session import in_parallel
 from playtally.sources.decoding import json_record, literal_record
-from playtally.sources.records import parse_records, profile_keys
+from playtally.sources.records import parse_records, profile_keys, write_json_lines
 
 
 @returns(f"file_name string, line_no bigint, good boolean, {REVIEW_DDL}")
@@ -35,6 +36,12 @@ def build_clean_snapshot(spark: SparkSession, sf_dir: str) -> DataFrame:
     return ingestion.build_clean_snapshot(spark, catalog.dump_files(spark, sf_dir), scratch_folder(spark, "snapshot"))
 
 
+@returns(f"row_id bigint, {REVIEW_DDL}")
+def export_clean_reviews(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The clean reviews, exported as JSON Lines with explicit nulls and read back."""
+    return write_json_lines(clean_table(catalog.reviews(spark, sf_dir)), scratch_folder(spark, "export"))
+
+
 @returns("file_name string, n_lines bigint, n_invalid bigint, first_invalid_line bigint, n_written bigint")
 def compress_json_lines(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Which JSON Lines files were archived as gzip, and where the others first go wrong."""

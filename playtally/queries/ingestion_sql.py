@@ -4,6 +4,8 @@ from playtally.queries.catalog_sql import CLEAN, DELIVERIES, IS_CLEAN, JSON_LINE
 
 READ_JSON_REVIEWS = statement(REQUESTS, "FROM requests")
 
+EXPORT_CLEAN_REVIEWS = statement(CLEAN, f"SELECT row_id, {REVIEW_VALUES} FROM clean")
+
 COMPRESS_JSON_LINES = statement(
     JSON_LINES,
     """SELECT file_name, count(*) AS n_lines, count(*) FILTER (NOT valid) AS n_invalid,

@@ -28,6 +28,17 @@ def train_recommender(spark: SparkSession, sf_dir: str) -> DataFrame:
     return trained.predictions.withColumn("sweeps", F.lit(trained.sweeps))
 
 
+@returns(
+    "sweeps int, n_rows bigint, n_scored bigint, coverage double, rmse double, n_under bigint, n_over bigint, "
+    "under_pct double, over_pct double"
+)
+def recommender_dev_error(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """A newly trained recommender's error in hours on its held-out rows, and the share of them that it can score."""
+    output = scratch_folder(spark, "recommender")
+    trained = recommendation.train_recommender(spark, catalog.reviews(spark, sf_dir), output)
+    return trained.dev_metrics.withColumn("sweeps", F.lit(trained.sweeps))
+
+
 @returns("kind string, id string, n_ratings bigint, features array<float>")
 def als_factors(spark: SparkSession, sf_dir: str) -> DataFrame:
     """User and product vectors whose dot products approximate the log hours of all interactions."""

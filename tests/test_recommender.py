@@ -17,8 +17,8 @@ from playtally.models.recommender import load_recommender, save_recommender
 from playtally.operators.cleaning import interactions
 from playtally.operators.splits import random_fold
 from playtally.plans import recommendation, refreshing, scoring
-from playtally.queries import recommendation as queries
 from playtally.queries import catalog, serving
+from playtally.queries import recommendation as queries
 from playtally.queries.catalog_sql import SAVED_VECTORS, statement
 from playtally.queries.estimation_sql import regression, text_model
 from playtally.queries.serving_sql import SCORE_BATCH, TOP_PRODUCTS_PER_USER
@@ -156,6 +156,15 @@ def test_the_trained_recommender(spark, crawl):
     assert rms(np.log2(train.prediction + 1) - np.log2(train.hours + 1)) < np.log2(train.hours + 1).std() / 2
 
 
+def test_a_second_training_reports_the_dev_error_of_the_first(spark, odd):
+    dev = queries.train_recommender(spark, odd).where("subset = 'dev'").toPandas()
+    errors = (dev.prediction - dev.hours).dropna()
+    coverage = [dev.sweeps[0], len(dev), len(errors), len(errors) / len(dev)]
+    bias = [sum(errors < 0), sum(errors > 0), 100 * np.mean(errors < 0), 100 * np.mean(errors > 0)]
+    reported = list(queries.recommender_dev_error(spark, odd).first())
+    assert reported == pytest.approx([*coverage, rms(errors), *bias], rel=1e-4)
+
+
 def test_training_again_reuses_the_snapshot_and_replaces_the_model(spark, odd, tmp_path):
     output = str(tmp_path)
     first = recommendation.train_recommender(spark, catalog.dump_files(spark, odd), output, grid=[1], rank=3)
