@@ -6,6 +6,8 @@ import unicodedata
 _SPACE = r"[\x09-\x0d\x1c-\x20\x{85}\x{a0}\x{1680}\x{2000}-\x{200a}\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}]"
 
 REVIEW_VALUES = "username, product_id, hours, early_access, text, date, products, page, page_order, found_funny"
+# Parquet statistics leave NaN out, and DuckDB may conclude from them that isnan is never true.
+HOURS_WITHOUT_NAN = "if(hours::VARCHAR LIKE '%nan', NULL, hours) AS hours"
 IS_CLEAN = "hours IS NOT NULL AND early_access IS NOT NULL AND text IS NOT NULL"
 IS_USABLE = f"{IS_CLEAN} AND isfinite(hours) AND hours >= 0"
 
@@ -22,7 +24,7 @@ def stripped(value: str) -> str:
 
 def normalized(table: str) -> str:
     strings = ", ".join(f"{stripped(name)} AS {name}" for name in ("username", "product_id", "text", "date"))
-    return f"SELECT * REPLACE ({strings}, if(isnan(hours), NULL, hours) AS hours) FROM {table}"
+    return f"SELECT * REPLACE ({strings}, {HOURS_WITHOUT_NAN}) FROM {table}"
 
 
 def interpolated(values: str, pct: int | str) -> str:

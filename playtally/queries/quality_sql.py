@@ -1,6 +1,14 @@
 """The exact results of :mod:`playtally.queries.quality` in DuckDB SQL."""
 
-from playtally.queries.catalog_sql import CLEAN, REVIEW_VALUES, USABLE, interpolated, percentile, statement
+from playtally.queries.catalog_sql import (
+    CLEAN,
+    HOURS_WITHOUT_NAN,
+    REVIEW_VALUES,
+    USABLE,
+    interpolated,
+    percentile,
+    statement,
+)
 
 _NUMERIC = "hours, products, page, page_order, found_funny"
 
@@ -19,7 +27,7 @@ _CELLS = f"""cells AS (
 
 _COPIES = f"""copies AS (
     SELECT row_id, min(row_id) OVER same AS first_row_id, count(*) OVER same AS n_copies
-    FROM (SELECT * REPLACE (if(isnan(hours), NULL, hours) AS hours) FROM reviews)
+    FROM (SELECT * REPLACE ({HOURS_WITHOUT_NAN}) FROM reviews)
     WINDOW same AS (PARTITION BY {REVIEW_VALUES}) QUALIFY n_copies > 1)"""
 
 _REPEATS = """repeats AS (
