@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from playtally.functions.vectors import from_matrix, to_matrix
 from playtally.models.als_blocks import Block, parcels_for_readers, solve_sums
-from playtally.operators.joins import cogroup_blocks
+from playtally.operators.joins import cogroup_blocks, shuffle_join
 from playtally.operators.skew import FrequentKeys
 from playtally.scratch import materialize, materialize_measured
 from playtally.session import for_each, in_parallel, rows_per_task, task_slots
@@ -99,7 +99,7 @@ class Side:
 
     def given_vectors(self, vectors: DataFrame) -> DataFrame:
         """A start from an (``id``, ``features``) table that covers every id of this side."""
-        return _readers(self.ratings).join(vectors, "id")
+        return shuffle_join(_readers(self.ratings), vectors, "id")
 
     def solve(self, inbox: Inbox) -> DataFrame:
         """The best vector of every id, given the other side's vectors, and in their precision."""
@@ -151,7 +151,7 @@ class Side:
         solved = totals.withColumn("solved", solution("sums", "n_ratings")).selectExpr(
             "model", "id", "n_ratings", f"solved.features::{inbox.vector_type} AS features", "solved.squared_error"
         )
-        return solved.join(self.hot_readers, ["model", "id"])
+        return shuffle_join(solved, self.hot_readers, ["model", "id"])
 
 
 @dataclass(frozen=True)

@@ -12,8 +12,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from playtally.errors import NoTrainingRowsError
-from playtally.operators.joins import Lookup
-from playtally.operators.terms import fit_vocabulary, tfidf
+from playtally.operators.joins import Lookup, shuffle_join
+from playtally.operators.terms import fit_vocabulary, scaled_term_counts
 from playtally.sources.publication import Publication
 
 # Scores this close are tied; they differ only by the order in which floating-point sums were taken.
@@ -132,10 +132,13 @@ def fit_naive_bayes(
         raise NoTrainingRowsError("naive Bayes needs at least one document")
 
     vocabulary = fit_vocabulary(documents, n_documents=sum(row.n_rows for row in counted))
-    weights = tfidf(documents.select(key, "label", "terms"), vocabulary, key)
-    mass = ", ".join(f"sum(if(label = {row.label}, weight, 0))" for row in counted)
+    entries = scaled_term_counts(documents.select(key, "label", "terms"), vocabulary, key)
+    per_class = ", ".join(f"sum(if(label = {row.label}, scaled_count, 0))" for row in counted)
+    sums = entries.groupBy("term").agg(F.expr("count(*) AS doc_freq"), F.expr(f"array({per_class}) AS mass"))
+    # A term's idf is the same in all documents, so it is applied once, to the sums.
+    weighted = F.expr("transform(mass, total -> total * idf)")
     terms = Lookup.of(
-        weights.groupBy("term", "idf").agg(F.expr("count(*) AS doc_freq"), F.expr(f"array({mass}) AS mass")),
+        shuffle_join(sums, vocabulary.table, "term").withColumn("mass", weighted),
         "term",
         **{f"mass_{i}": f"coalesce(sum(mass[{i}]), 0)" for i in range(len(counted))},
     )

@@ -17,7 +17,7 @@ from playtally.functions.numbers import uniform_draw
 from playtally.functions.vectors import from_matrix, to_matrix
 from playtally.models.recommender import Recommender
 from playtally.models.top_products import ProductSearch, search_tiles, with_reviewed
-from playtally.operators.joins import Lookup
+from playtally.operators.joins import Lookup, shuffle_join
 from playtally.scratch import materialize, materialize_measured
 from playtally.session import in_parallel, shuffle_width
 
@@ -116,8 +116,8 @@ def _completed(search: ProductSearch, found: DataFrame, k: int) -> DataFrame:
     if not n_unserved:
         return found
     served = found.where(f"place = {k}").select("username")
-    rest = replace(search, users=search.users.join(served, "username", "anti"), n_users=n_unserved)
-    return found.join(served, "username", "semi").unionByName(rest.scores(k))
+    rest = replace(search, users=shuffle_join(search.users, served, "username", "anti"), n_users=n_unserved)
+    return shuffle_join(found, served, "username", "semi").unionByName(rest.scores(k))
 
 
 def approx_top_products(

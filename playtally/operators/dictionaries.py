@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from playtally.operators.joins import Lookup
+from playtally.operators.joins import Lookup, shuffle_join
 from playtally.operators.ranking import number_rows
 from playtally.scratch import materialize_measured
 
@@ -31,9 +31,10 @@ def extend_dictionary(dictionary: DataFrame, df: DataFrame, column: str, index:
 
     ``n_rows`` counts each id in ``df``, and ``is_new`` marks the added entries.
     """
-    merged = dictionary.select(column, index).join(_frequencies(df, column), column, "full").fillna(0, "n_rows")
+    merged = shuffle_join(dictionary.select(column, index), _frequencies(df, column), column, "full")
     merged, measured = materialize_measured(
-        merged.withColumn("is_new", F.col(index).isNull()), next_index=f"coalesce(max({index}) + 1, 0)"
+        merged.fillna(0, "n_rows").withColumn("is_new", F.col(index).isNull()),
+        next_index=f"coalesce(max({index}) + 1, 0)",
     )
     added = _by_frequency(merged.where("is_new"), column, index, measured["next_index"])
     return merged.where("NOT is_new").unionByName(added)

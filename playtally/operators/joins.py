@@ -34,6 +34,15 @@ def _table_size_sql(schema: StructType) -> str:
     return f"coalesce(sum({row_size}), 0)"
 
 
+def shuffle_join(left: DataFrame, right: DataFrame, on: str | list[str], how: str = "inner") -> DataFrame:
+    """A sort-merge join, for sides without hot keys.
+
+    Left to itself Spark would broadcast by estimated size, and its estimate of a checkpoint can be
+    far too low.
+    """
+    return left.join(right.hint("merge"), on, how)
+
+
 def cogroup_blocks(left: DataFrame, right: DataFrame, n_tasks: int, *keys: str) -> PandasCogroupedOps:
     """Cogroup on ``keys``. The first is a block number, by which the blocks are dealt to the tasks in turn.
 
@@ -92,7 +101,7 @@ class Lookup:
             return lambda table: _split_join(rows, table, frequent, how)
         if frequent.any_hot:
             return lambda table: _salted_join(rows, table, frequent, how)
-        return lambda table: rows.join(table.hint("merge"), keys, how)
+        return lambda table: shuffle_join(rows, table, keys, how)
 
 
 def _fits_broadcast(table: DataFrame) -> bool:
@@ -104,7 +113,7 @@ def _split_join(rows: DataFrame, table: DataFrame, frequent: FrequentKeys, how:
     common_rows, rare_rows = frequent.split(rows)
     common_entries, _ = frequent.split(table)
     common = common_rows.join(F.broadcast(common_entries), keys, how)
-    return common.union(rare_rows.join(table.hint("merge"), keys, how))
+    return common.union(shuffle_join(rare_rows, table, keys, how))
 
 
 def _salted_join(rows: DataFrame, table: DataFrame, frequent: FrequentKeys, how: str) -> DataFrame:
@@ -116,4 +125,4 @@ def _salted_join(rows: DataFrame, table: DataFrame, frequent: FrequentKeys, how:
     salt = F.expr(f"pmod(hash(spark_partition_id(), struct({scalars})), _salt)")
     every_salt = F.expr("explode(sequence(0, _salt - 1))")
     salted, copies = with_n_salts(rows).withColumn("_salt", salt), with_n_salts(table).withColumn("_salt", every_salt)
-    return salted.join(copies.hint("merge"), [*frequent.keys, "_salt"], how).drop("_salt")
+    return shuffle_join(salted, copies, [*frequent.keys, "_salt"], how).drop("_salt")

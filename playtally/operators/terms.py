@@ -10,7 +10,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from playtally.operators.joins import Lookup
+from playtally.operators.joins import Lookup, shuffle_join
 from playtally.scratch import materialize_measured
 
 
@@ -37,17 +37,22 @@ def fit_vocabulary(documents: DataFrame, n_documents: int | None = None) -> Look
     return Lookup.of(term_statistics(documents, n_documents).select("term", "idf"), "term")
 
 
-def tfidf(documents: DataFrame, vocabulary: Lookup, key: str = "row_id") -> DataFrame:
-    """One row per document and known term, with the ``weight`` that gives the document unit length.
+def scaled_term_counts(documents: DataFrame, vocabulary: Lookup, key: str = "row_id") -> DataFrame:
+    """One row per document and term, with its count divided by the length of the document's TF-IDF vector.
 
-    The other columns of the document and of the vocabulary entry come along.
+    The lengths are summed where the documents lie and joined back, so the shuffle carries whole
+    documents, not single terms. A document without a known term has no length and gives no rows.
     """
-    if vocabulary.is_small:
-        # The join will move no rows, so the window's shuffle can carry whole documents, not single terms.
-        documents = documents.repartition(key)
-    entries = vocabulary.join(documents.selectExpr("* EXCEPT (terms)", "inline(terms)"), "inner")
-    weighted = entries.selectExpr("* EXCEPT (occurrences)", "occurrences * idf AS weight")
-    return weighted.withColumn("weight", F.expr(f"weight / sqrt(sum(weight * weight) OVER (PARTITION BY {key}))"))
+    known = vocabulary.join(documents.selectExpr(key, "inline(terms)"), "inner")
+    lengths = known.groupBy(key).agg(F.expr("sqrt(sum(pow(occurrences * idf, 2))) AS _length"))
+    entries = shuffle_join(documents, lengths, key).selectExpr("* EXCEPT (terms)", "inline(terms)")
+    return entries.selectExpr("* EXCEPT (occurrences, _length)", "occurrences / _length AS scaled_count")
+
+
+def tfidf(documents: DataFrame, vocabulary: Lookup, key: str = "row_id") -> DataFrame:
+    """One row per document and known term, with the ``weight`` that gives the document unit length."""
+    entries = vocabulary.join(scaled_term_counts(documents, vocabulary, key), "inner")
+    return entries.selectExpr("* EXCEPT (scaled_count, idf)", "scaled_count * idf AS weight")
 
 
 def vocabulary_coverage(

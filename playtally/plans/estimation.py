@@ -14,6 +14,7 @@ from playtally.models.estimator import HoursEstimator, HoursRegression, save_est
 from playtally.models.features import FeatureRecipe
 from playtally.models.naive_bayes import NaiveBayesModel, fit_naive_bayes
 from playtally.models.regression import standardize
+from playtally.operators.joins import shuffle_join
 from playtally.operators.metrics import accuracy, prediction_bias, regression_error
 from playtally.operators.quantiles import Bins, quantile_bins
 from playtally.operators.ranking import number_rows
@@ -149,7 +150,8 @@ def errors_by_product(stage: TextStage) -> DataFrame:
 def stack_out_of_fold(stage: TextStage, n_folds: int = N_FOLDS) -> DataFrame:
     """The training rows with an ``nb_pred`` from a text model that saw only the other folds."""
     places = number_rows(stage.corpus.holdout.train.select("row_id"), ["row_id"], "row_no")
-    train = materialize(stage.documents.join(places.selectExpr("row_id", f"row_no % {n_folds} AS fold"), "row_id"))
+    folds = places.selectExpr("row_id", f"row_no % {n_folds} AS fold")
+    train = materialize(shuffle_join(stage.documents.where(IS_TRAIN), folds, "row_id"))
 
     def predict_fold(fold: int) -> DataFrame:
         held_out = train.where(f"fold = {fold}")

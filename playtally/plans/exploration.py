@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from playtally.functions.text import term_counts
 from playtally.operators.cleaning import IS_INTERACTION, USABLE_HOURS, is_complete, normalize_values, usable_reviews
-from playtally.operators.joins import Lookup
+from playtally.operators.joins import Lookup, shuffle_join
 from playtally.operators.profiling import row_counts
 from playtally.operators.quantiles import Distribution, describe_groups, sketched_quantiles
 from playtally.operators.splits import OrderedCut, year_split
@@ -52,7 +52,7 @@ def product_hours_profile(raw: DataFrame, trim: float = REGRESSION_TRIM) -> Data
     )
     hours = describe_groups(counts, ["product_id"], {"median_hours": 0.5, "p90_hours": 0.9})
     renamed = hours.withColumnsRenamed({"n_values": "n_reviews", "mean": "mean_hours", "max_value": "max_hours"})
-    return renamed.drop("std", "min_value").join(audience, "product_id")
+    return shuffle_join(renamed.drop("std", "min_value"), audience, "product_id")
 
 
 def approx_product_thresholds(raw: DataFrame, trim: float = REGRESSION_TRIM) -> DataFrame:

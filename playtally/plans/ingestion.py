@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from playtally.functions.strings import missing_sql
 from playtally.operators.cleaning import clean_table, is_complete, missing_columns, require_columns
-from playtally.operators.joins import Lookup
+from playtally.operators.joins import Lookup, shuffle_join
 from playtally.operators.profiling import quality_report, render_quality_report
 from playtally.operators.ranking import number_rows
 from playtally.operators.splits import head_rows
@@ -136,4 +136,4 @@ def compress_json_lines(spark: SparkSession, source: str, archive: str) -> DataF
     files = Lookup.of(verdicts, "file_name")
     write_line_files(files.join(lines, "inner").where("n_invalid = 0"), archive, "line_no", compression="gzip")
     written = read_lines(spark, archive).groupBy("file_name").agg(F.expr("count(*) AS n_written"))
-    return files.table.join(written, "file_name", "left").fillna(0, "n_written")
+    return shuffle_join(files.table, written, "file_name", "left").fillna(0, "n_written")

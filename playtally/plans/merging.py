@@ -7,7 +7,7 @@ Each row has an ``origin``: 'kept' rows come from the first load, with their row
 from pyspark.sql import DataFrame
 
 from playtally.operators.cleaning import IS_INTERACTION, clean_table
-from playtally.operators.joins import Lookup
+from playtally.operators.joins import Lookup, shuffle_join
 from playtally.operators.ranking import latest_per_key
 from playtally.schema import REVIEW_COLUMNS
 from playtally.sources.publication import load_table, publish_table
@@ -37,5 +37,5 @@ def upsert_deliveries(feed: DataFrame, root: str) -> DataFrame:
 
     kept = winning_pairs.join(snapshot.where("origin = 'kept'"), "anti")
     replaced = winning_pairs.join(snapshot.where("origin != 'inserted'").select(PAIR), "semi").distinct()
-    merged = winners.table.join(replaced.selectExpr("*", "'updated' AS origin"), PAIR, "left")
+    merged = shuffle_join(winners.table, replaced.selectExpr("*", "'updated' AS origin"), PAIR, "left")
     return publish_table(kept.unionByName(merged.fillna("inserted", "origin")).select(snapshot.columns), root)

@@ -9,6 +9,7 @@ from playtally.models.classifier import load_classifier
 from playtally.models.estimator import HoursEstimator, load_estimator
 from playtally.models.recommender import Recommender, load_recommender
 from playtally.operators.cleaning import clean_table
+from playtally.operators.joins import shuffle_join
 from playtally.operators.splits import sample_rows
 from playtally.schema import review_fields
 from playtally.scratch import materialize
@@ -70,7 +71,7 @@ def predict_with_fallback(
     scored = materialize(recommender.transform(requests).select("line_id", "prediction", *TEXT_INPUTS))
     unscored = scored.where("prediction IS NULL").drop("prediction")
     estimates = estimator.estimate(clean_table(unscored, TEXT_INPUTS), "line_id")
-    fallbacks = unscored.select("line_id").join(estimates, "line_id", "left").select(
+    fallbacks = shuffle_join(unscored.select("line_id"), estimates, "line_id", "left").select(
         "line_id",
         F.expr("if(estimate IS NULL, 'median', 'text') AS method"),
         F.coalesce("estimate", F.lit(median_hours)).alias("prediction"),

@@ -51,6 +51,12 @@ def test_a_text_goes_to_python_once_and_in_batches(spark, crawl, query):
     assert re.findall(r"^\(\d+\) (\w+EvalPython)", plan_of(query(spark, crawl)), re.MULTILINE) == ["ArrowEvalPython"]
 
 
+def test_only_the_measured_vocabulary_is_broadcast_never_the_documents(spark, crawl):
+    plan = plan_of(text.tfidf_vectors(spark, crawl))
+    broadcasts = re.findall(r"\) BroadcastExchange\nInput (.*)", plan)
+    assert broadcasts and not any("row_id" in columns for columns in broadcasts)
+
+
 def test_a_table_is_broadcast_only_while_its_measured_size_allows(spark):
     rows = spark.range(100)
     lookup = Lookup.of(rows.selectExpr("id", "repeat('x', 1000) AS wide"), "id")
