@@ -12,9 +12,10 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 
 from playtally.operators.tables import figures_table
+from playtally.queries.catalog import Query
 from playtally.queries.catalog_sql import CLEAN, USABLE, statement
 from playtally.schema import REVIEW_COLUMNS, REVIEW_DDL
-from playtally.session import BROADCAST_BYTES, ROWS_PER_TASK
+from playtally.session import BROADCAST_BYTES, ROWS_PER_TASK, for_each
 
 # Makes small tables take the paths of large ones: no table is broadcast, and hot keys are split.
 AS_IF_HUGE = {BROADCAST_BYTES: "-1", ROWS_PER_TASK: "20", "spark.sql.autoBroadcastJoinThreshold": "-1"}
@@ -42,6 +43,16 @@ def reviews_table(spark: SparkSession, reviews: Iterable[dict]) -> DataFrame:
     return figures_table(spark, [row.values() for row in reviews], f"row_id bigint, {REVIEW_DDL}")
 
 
+def run_together(spark: SparkSession, **runs: tuple[Query, str]) -> dict[str, pd.DataFrame]:
+    """The results of several (query, folder) runs. On small tables they mostly wait, so they overlap well."""
+
+    def run(name: str) -> pd.DataFrame:
+        query, folder = runs[name]
+        return query(spark, folder).toPandas()
+
+    return for_each(spark, runs, run)
+
+
 def plan_of(df: DataFrame) -> str:
     with redirect_stdout(io.StringIO()) as printed:
         df.explain("formatted")

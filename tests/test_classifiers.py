@@ -22,7 +22,7 @@ from playtally.queries import classification as queries
 from playtally.queries.classification_sql import MIXED_NAIVE_BAYES
 from playtally.queries.estimation_sql import ESTIMATION_SWITCH_GRID
 from tests.odd_tables import STOP_WORDS
-from tests.support import assert_same_rows, run_sql, usable_rows
+from tests.support import assert_same_rows, run_sql, run_together, usable_rows
 
 RECIPE = FeatureRecipe(STOP_WORDS)
 
@@ -105,6 +105,17 @@ def noisy_texts(n_rows, n_classes):
     return [(label, " ".join(text) or "!") for label, text in zip(labels, words)]
 
 
+@pytest.fixture(scope="module")
+def tree_results(spark, crawl, odd):
+    return run_together(
+        spark,
+        forest=(queries.random_forest_classes, crawl),
+        boosting=(queries.gradient_boosting_classes, crawl),
+        curve=(queries.boosting_round_curve, odd),
+        importances=(queries.tree_feature_importance, odd),
+    )
+
+
 class TestTrees:
     @pytest.mark.parametrize("n_classes", [2, 3])
     def test_boosting_equals_an_exhaustive_search(self, spark, monkeypatch, n_classes):
@@ -151,24 +162,22 @@ class TestTrees:
         for model in models:
             assert in_order(model.transform(documents(spark, [(1, "aa"), (1, "")])), "prediction") == [0, 0]
 
-    @pytest.mark.parametrize(
-        ("query", "floor"), [(queries.random_forest_classes, 0.55), (queries.gradient_boosting_classes, 0.58)]
-    )
-    def test_held_out_recall(self, spark, crawl, query, floor):
-        rows = query(spark, crawl).toPandas()
+    @pytest.mark.parametrize(("model", "floor"), [("forest", 0.55), ("boosting", 0.58)])
+    def test_held_out_recall(self, tree_results, crawl, model, floor):
+        rows = tree_results[model]
         labels = [(row_id, label) for row_id, label, _ in run_sql(crawl, MIXED_NAIVE_BAYES)[1]]
         assert_same_rows(rows[["row_id", "label"]].values.tolist(), labels)
         assert rows.prob_high.between(0, 1).all() and (rows.prediction == (rows.prob_high > 0.5)).all()
         assert (rows.prediction == rows.label).groupby(rows.label).mean().mean() >= floor
         assert rows.merge(usable_rows(crawl)).groupby(["text", "early_access"]).prob_high.nunique().max() == 1
 
-    def test_training_loss_falls_as_trees_are_added(self, spark, odd):
-        curve = queries.boosting_round_curve(spark, odd).toPandas().sort_values("n_rounds")
+    def test_training_loss_falls_as_trees_are_added(self, tree_results):
+        curve = tree_results["curve"].sort_values("n_rounds")
         assert curve.n_rounds.tolist() == list(range(1, 11))
         assert curve.train_loss.is_monotonic_decreasing
 
-    def test_importances_are_ranked_shares(self, spark, odd):
-        table = queries.tree_feature_importance(spark, odd).toPandas().sort_values("place")
+    def test_importances_are_ranked_shares(self, tree_results):
+        table = tree_results["importances"].sort_values("place")
         assert set(table.model) == set(classification.TREE_LEARNERS)
         for _, rows in table.groupby("model"):
             assert rows.place.tolist() == list(range(1, len(rows) + 1))

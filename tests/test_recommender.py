@@ -23,7 +23,7 @@ from playtally.queries.catalog_sql import SAVED_VECTORS, statement
 from playtally.queries.estimation_sql import regression, text_model
 from playtally.queries.serving_sql import SCORE_BATCH, TOP_PRODUCTS_PER_USER
 from playtally.sources.publication import current_version, load_published
-from tests.support import assert_matches_sql, assert_same_rows, clean_rows, run_sql, usable_rows
+from tests.support import assert_matches_sql, assert_same_rows, clean_rows, run_sql, run_together, usable_rows
 
 
 def saved_vectors(folder, kind):
@@ -61,6 +61,19 @@ def folder(request) -> str:
     return request.getfixturevalue(request.param)
 
 
+@pytest.fixture(scope="module")
+def trainings(spark, crawl, odd):
+    return run_together(
+        spark,
+        recommender=(queries.train_recommender, crawl),
+        cross_validation=(queries.als_cross_validation, crawl),
+        odd_recommender=(queries.train_recommender, odd),
+        odd_dev_error=(queries.recommender_dev_error, odd),
+        odd_warm_start=(queries.als_warm_start, odd),
+        predictors=(queries.compare_hours_predictors, crawl),
+    )
+
+
 def test_factors_fit_the_ratings_and_the_last_side_is_optimal(spark, folder):
     ratings = usable_rows(folder, "interaction")
     factors = dict(list(queries.als_factors(spark, folder).toPandas().set_index("id").groupby("kind")))
@@ -92,8 +105,8 @@ def test_warm_start_resumes_where_it_stopped(spark, folder, tmp_path):
         np.testing.assert_allclose(features, products[name], atol=1e-9)
 
 
-def test_the_warm_objective_never_rises(spark, odd):
-    curve = queries.als_warm_start(spark, odd).toPandas().sort_values("sweep")
+def test_the_warm_objective_never_rises(trainings):
+    curve = trainings["odd_warm_start"].sort_values("sweep")
     assert curve.sweep.tolist() == [1, 2, 3, 4, 5] and curve.objective.is_monotonic_decreasing
 
 
@@ -126,9 +139,9 @@ def test_shared_cross_validation_equals_separate_fits(spark, odd):
     assert_same_scores(score_pairs(ratings, tuned.best_factors), score_pairs(ratings, refit))
 
 
-def test_cross_validation_accounts_for_every_held_out_score(spark, crawl):
+def test_cross_validation_accounts_for_every_held_out_score(trainings, crawl):
     fit = usable_rows(crawl, "subset = 'train' AND interaction AND hours <= cut_90")
-    scores = queries.als_cross_validation(spark, crawl).toPandas().merge(fit[["row_id", "username", "product_id"]])
+    scores = trainings["cross_validation"].merge(fit[["row_id", "username", "product_id"]])
     assert scores.groupby("sweeps").size().to_dict() == dict.fromkeys([5, 10, 15], len(fit))
     assert scores.groupby("row_id").fold.nunique().max() == 1
     for fold, rows in scores.groupby("fold"):
@@ -141,11 +154,10 @@ def test_cross_validation_accounts_for_every_held_out_score(spark, crawl):
     assert errors.min() < rms(fit.log_hours)
 
 
-def test_the_trained_recommender(spark, crawl):
-    result = queries.train_recommender(spark, crawl)
+def test_the_trained_recommender(trainings, crawl):
+    rows = trainings["recommender"]
     columns = ["row_id", "username", "product_id", "hours"]
-    assert_same_rows(result.select(columns), usable_rows(crawl, "interaction")[columns].values.tolist())
-    rows = result.toPandas()
+    assert_same_rows(rows[columns].values.tolist(), usable_rows(crawl, "interaction")[columns].values.tolist())
     train, trimmed = rows[rows.subset == "train"], rows[rows.subset == "trimmed"]
     assert (rows.subset == "dev").mean() == pytest.approx(0.2, abs=0.02)
     assert len(trimmed) / (len(train) + len(trimmed)) == pytest.approx(0.1, abs=0.01)
@@ -156,12 +168,12 @@ def test_the_trained_recommender(spark, crawl):
     assert rms(np.log2(train.prediction + 1) - np.log2(train.hours + 1)) < np.log2(train.hours + 1).std() / 2
 
 
-def test_a_second_training_reports_the_dev_error_of_the_first(spark, odd):
-    dev = queries.train_recommender(spark, odd).where("subset = 'dev'").toPandas()
+def test_a_second_training_reports_the_dev_error_of_the_first(trainings):
+    dev = trainings["odd_recommender"].query("subset == 'dev'")
     errors = (dev.prediction - dev.hours).dropna()
-    coverage = [dev.sweeps[0], len(dev), len(errors), len(errors) / len(dev)]
+    coverage = [dev.sweeps.max(), len(dev), len(errors), len(errors) / len(dev)]
     bias = [sum(errors < 0), sum(errors > 0), 100 * np.mean(errors < 0), 100 * np.mean(errors > 0)]
-    reported = list(queries.recommender_dev_error(spark, odd).first())
+    reported = trainings["odd_dev_error"].iloc[0].tolist()
     assert reported == pytest.approx([*coverage, rms(errors), *bias], rel=1e-4)
 
 
@@ -181,7 +193,7 @@ def test_training_again_reuses_the_snapshot_and_replaces_the_model(spark, odd, t
     assert report["coverage"] == report["n_scored"] / second.predictions.where("subset = 'dev'").count()
 
 
-def test_predictors_are_compared_on_the_same_rows(spark, crawl):
+def test_predictors_are_compared_on_the_same_rows(trainings, crawl):
     fit = usable_rows(crawl, "subset = 'train' AND hours <= cut_90")
     columns, rows = run_sql(crawl, statement(text_model(), regression(), "FROM estimates"))
     dev, rated = pd.DataFrame(rows, columns=columns), fit[fit.interaction]
@@ -191,7 +203,7 @@ def test_predictors_are_compared_on_the_same_rows(spark, crawl):
         errors = 2 ** np.maximum(score, 0) - 1 - dev.hours
         return [len(dev), rms(np.maximum(score, 0) - dev.log_hours), rms(errors), sum(errors < 0), sum(errors > 0)]
 
-    result = {model: values for model, *values in queries.compare_hours_predictors(spark, crawl).collect()}
+    result = {model: values for model, *values in trainings["predictors"].values.tolist()}
     assert result["constant"] == pytest.approx(figures(fit.log_hours.mean()))
     assert result["regression"] == pytest.approx(figures(dev.z))
     assert result["factorisation"][0] == len(dev) and result["factorisation"][1] < figures(0)[1]
