@@ -71,13 +71,13 @@ class Distribution:
         values = df.selectExpr(f"cast({quoted(column)} AS {exact_type}) AS value").where(is_finite("value"))
         return cls(values, _histogram(values, f"floor(sign(value) * log1p(abs(double(value))) * {CELLS_PER_LOG_UNIT})"))
 
-    def at_ranks(self, ranks: Sequence[int]) -> list[float]:
-        """The values at these places of the sorted column, counted from 0."""
+    def at_ranks(self, ranks: Sequence[int], slack: int = 0) -> list[float]:
+        """The values at these places of the sorted column, counted from 0, or up to ``slack`` places earlier."""
         with self._refining:
             while True:
                 ends = list(accumulate(cell.n_values for cell in self._cells))
                 found = [self._cells[bisect_right(ends, rank)] for rank in ranks]
-                mixed = {cell for cell in found if cell.low < cell.high}
+                mixed = {cell for cell in found if cell.low < cell.high and cell.n_values > slack}
                 if not mixed:
                     return [cell.low for cell in found]
                 self._refine(mixed)
@@ -125,7 +125,7 @@ def trim_outliers(df: DataFrame, column: str = "hours", share: float = 0.9) -> D
 
 
 def sketched_quantiles(column: str, shares: Sequence[float], error: float = 0.01) -> Column:
-    """Aggregate: an array of observed finite values, each within ``error`` of its rank.
+    """Aggregate for many groups or columns at once: an array of observed values within ``error`` of their ranks.
 
     The sketch is asked for a tenth of the error, which leaves room for merging many partial ones.
     """
@@ -133,16 +133,20 @@ def sketched_quantiles(column: str, shares: Sequence[float], error: float = 0.01
 
 
 def approx_quantile(df: DataFrame, column: str, shares: Sequence[float], error: float = 0.01) -> list[float | None]:
-    """:func:`sketched_quantiles` of a whole column, or exact ones for an error of 0; None without values."""
-    if error == 0:
-        exact = Distribution.of(df, column)
-        ranks = [max(math.ceil(exact_share(share) * exact.n_values) - 1, 0) for share in shares]
-        return exact.at_ranks(ranks) if exact.n_values else [None] * len(shares)
-    return df.agg(sketched_quantiles(column, shares, error)).first()[0] or [None] * len(shares)
+    """Observed finite values, each within ``error`` of its rank; None without values.
+
+    It usually takes one pass. Unlike a sketch, it gives the same values however the rows are stored.
+    """
+    distribution = Distribution.of(df, column)
+    n_values = distribution.n_values
+    if not n_values:
+        return [None] * len(shares)
+    ranks = [max(math.ceil(exact_share(share) * n_values) - 1, 0) for share in shares]
+    return distribution.at_ranks(ranks, slack=math.floor(error * n_values / 2))
 
 
 def trim_outliers_approx(df: DataFrame, column: str = "hours", share: float = 0.9, error: float = 0.01) -> DataFrame:
-    """:func:`trim_outliers` with a sketched threshold."""
+    """:func:`trim_outliers` with an approximate threshold."""
     return df.where(F.col(column) <= F.lit(approx_quantile(df, column, [share], error)[0]))
 
 

@@ -57,7 +57,7 @@ def encode_interactions(reviews: DataFrame, dictionaries: Mapping[str, DataFrame
 
 
 def _with_outliers_trimmed(rows: DataFrame) -> DataFrame:
-    """Move the training rows above a sketched percentile to the subset 'trimmed'."""
+    """Move the training rows above an approximate percentile to the subset 'trimmed'."""
     (threshold,) = approx_quantile(rows.where(IS_TRAIN), "hours", [REGRESSION_TRIM])
     is_outlier = F.expr(IS_TRAIN) & (F.col("hours") > F.lit(threshold))
     return rows.withColumn("subset", F.when(is_outlier, "trimmed").otherwise(F.col("subset")))

@@ -54,7 +54,7 @@ def trim_outliers(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 @returns("row_id bigint, hours double, threshold double, kept boolean")
 def trim_outliers_approx(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Whether a sketched 90th percentile keeps each training row."""
+    """Whether an approximate 90th percentile keeps each training row."""
     train = Holdout.of(catalog.reviews(spark, sf_dir)).train
     (threshold,) = approx_quantile(train, "hours", [REGRESSION_TRIM])
     return train.withColumn("threshold", F.lit(threshold)).selectExpr("*", "hours <= threshold AS kept")

@@ -145,6 +145,7 @@ def test_a_refused_file_leaves_nothing_in_the_archive(spark, tmp_path):
     source, archive = tmp_path / "new", tmp_path / "archive"
     source.mkdir()
     (source / "good.json").write_text('{"a": "é"}\nnull\nnull\n', encoding="utf-8")
+    # The blank line and the trailing comma are damage made up for the test.
     (source / "bad.json").write_text('{}\n\n{"a": 1,}\n')
     totals = ingestion.compress_json_lines(spark, str(source), str(archive))
     assert_same_rows(totals, [("good.json", 3, 0, None, 3), ("bad.json", 3, 2, 2, 0)])

@@ -73,7 +73,7 @@ class TestDuplicates:
 
 
 class TestQuantiles:
-    def test_exact_and_sketched_cuts(self, spark):
+    def test_exact_and_approximate_cuts(self, spark):
         table = column(spark, [1.0, 2.0, 3.0, 10.0, None, math.nan])
         assert quantiles.exact_percentile(table, "x", [0.5, 0.9]) == pytest.approx([2.5, 7.9])
         assert values_of(quantiles.trim_outliers(table, "x")) == [1, 2, 3]
@@ -81,6 +81,12 @@ class TestQuantiles:
         assert quantiles.approx_quantile(table, "x", [0, 0.5, 0.9], error=0) == [1, 2, 10]
         assert values_of(quantiles.trim_outliers_approx(table, "x")) == [1, 2, 3, 10]
 
+    def test_approximate_quantiles_keep_their_error_and_ignore_storage(self, spark):
+        values = spark.range(10**6, 10**6 + 50_000)
+        (cut,) = quantiles.approx_quantile(values, "id", [0.9])
+        assert (cut - 10**6) / 50_000 == pytest.approx(0.9, abs=0.01)
+        assert quantiles.approx_quantile(values.repartition(7), "id", [0.9]) == [cut]
+
     def test_nothing_to_cut(self, spark):
         assert quantiles.trim_outliers(column(spark, []), "x").isEmpty()
         assert quantiles.trim_outliers_approx(column(spark, []), "x").isEmpty()
