@@ -133,6 +133,7 @@ def parse(html: str) -> tuple[Element, str]:
             continue
         attributes = _attributes(markup[3]) if markup[3] else {}
         builder.start(tag, attributes, markup[3].endswith("/"))
+        position += tag in ("listing", "pre", "textarea") and html.startswith("\n", position)
         if tag in _RAW_TEXT and builder.open[-1].tag == tag:
             content = html[position : _RAW_ENDS[tag].search(html, position).start()]
             position += len(content)

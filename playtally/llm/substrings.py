@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 
 from playtally.functions.strings import quoted
 from playtally.llm.corpus import has_repeats, task_count, text_bytes
-from playtally.llm.words import Words, bounds_of, list_array, mix, ranges, segment_sums, window_hashes
+from playtally.llm.words import Words, bounds_of, list_array, ranges, segment_sums, window_hashes
 from playtally.operators.joins import cogroup_blocks
 from playtally.session import shuffle_width
 
@@ -69,14 +69,14 @@ def _at_most_two(counts: np.ndarray) -> np.ndarray:
 
 
 def _merge_sketches(slices: pa.Table) -> pa.Table:
-    """Add up a shard's slices, one row of counters after the other, and flag the entries whose least counter is 2 or more."""
-    keys, counts = _joined(slices, "keys", np.uint32), _joined(slices, "counts", np.uint8)
-    width = COUNTERS_PER_ENTRY * len(keys)
-    suspected = np.ones(len(keys), bool)
-    for row in range(1, SKETCH_DEPTH + 1):
-        cells = ((mix(keys + np.uint64(row << 32)) >> 32) * width >> 32).view(np.int64)
-        counters = np.zeros(width, np.uint32)
-        np.add.at(counters, cells, counts.astype(np.uint32))
+    """Add up a shard's slices, row by row of counters, and flag the entries whose least counter is 2 or more."""
+    keys, counts = _joined(slices, "keys", np.uint32), _joined(slices, "counts", np.uint8).astype(np.uint32)
+    n_bits = min(round(math.log2(COUNTERS_PER_ENTRY * len(keys))), 32)
+    suspected, counters = np.ones(len(keys), bool), np.empty(2**n_bits, np.uint32)
+    for multiplier in np.random.default_rng(0).integers(2**32, size=SKETCH_DEPTH, dtype=np.uint32) | 1:
+        cells = keys * multiplier >> 32 - n_bits
+        counters.fill(0)
+        np.add.at(counters, cells, counts)
         suspected &= counters[cells] >= 2
     return slices.select(["block", "shard"]).append_column("suspected", _answers(slices, suspected))
 

@@ -1,24 +1,27 @@
 """Turning texts into token ids with a vocabulary file of the ``tokenizers`` library."""
 
 import os
-from itertools import chain
+import re
+from collections.abc import Callable, Iterator
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from tokenizers import Tokenizer
+from tokenizers.pre_tokenizers import WhitespaceSplit
 
-from playtally.llm.words import Words, bounds_of, chunks, list_array, list_values
+from playtally.llm.words import Words, bounds_of, byte_lengths, chunks, list_array, list_values
 
 # Text per task, and per call of the encoder. The more a task sees, the more of its words it knows already.
-MIN_TASK_BYTES, MAX_TASK_BYTES, ENCODE_BYTES = 4 * 2**20, 160 * 2**20, 6 * 2**20
+MIN_TASK_BYTES, MAX_TASK_BYTES, ENCODE_BYTES = 4 * 2**20, 64 * 2**20, 3 * 2**20
 # Bounds a task's memory for known words at some tens of megabytes.
 MAX_KNOWN_WORDS = 1_000_000
 
 _CALL_CHARACTERS = 2**14
 _SEPARATOR = "^"
-_PROBE = " It's  a test,\n\n12\t34 "
+_PROBE = " It's  a test,\n\n12\t34 Words end... e.g. here. "
+_SIMPLE_PROBE = f"the quick brown fox {_SEPARATOR} jumps overlazydogs {_SEPARATOR} "
 
 
 def tokenizer_file(name: str = "word_bpe_49k.json", folder: str | None = None) -> str:
@@ -31,63 +34,91 @@ def read_tokenizer(path: str) -> str:
     return Path(path).read_text(encoding="utf-8")
 
 
+def _plainly_spelled(words: pa.Array) -> pa.Array:
+    """The words with "Word," as "word ,". Only what stands next to a small ASCII letter is touched."""
+    bounds = bounds_of(byte_lengths(words))
+    data = np.append(np.frombuffer(words.buffers()[2] or b"", np.uint8, bounds[-1]), np.uint8(0))
+    is_small, starts = data - ord("a") < 26, bounds[:-1]
+    data[starts[(data[starts] - ord("A") < 26) & is_small[starts + 1]]] += ord("a") - ord("A")
+    stops = 1 + np.flatnonzero(((data[1:] == ord(",")) | (data[1:] == ord("."))) & is_small[:-1])
+    offsets = (bounds + np.searchsorted(stops, bounds)).astype(np.int32)
+    return pa.StringArray.from_buffers(len(words), pa.py_buffer(offsets), pa.py_buffer(np.insert(data, stops, ord(" "))))
+
+
+def _ids(tokenizer: Tokenizer, text: str) -> list[int]:
+    return tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids
+
+
+def _one_by_one(tokenizer: Tokenizer, texts: list[str]) -> pa.ListArray:
+    return pa.array((_ids(tokenizer, text) for text in texts), pa.list_(pa.int32()), size=len(texts))
+
+
+def _together(tokenizer: Tokenizer, words: pa.Array) -> Iterator[pa.ListArray]:
+    """Encode many words in each call, with a separator after every word."""
+    (separator,) = _ids(tokenizer, _SEPARATOR)
+    for call in chunks(byte_lengths(words), _CALL_CHARACTERS):
+        some = words[call].to_numpy(zero_copy_only=False).tolist()
+        ids = np.array(_ids(tokenizer, f" {_SEPARATOR} ".join([*some, ""])), np.int32)
+        if len(ends := np.flatnonzero(ids == separator)) == len(some):
+            yield list_array(np.delete(ids, ends), bounds_of(np.diff(ends, prepend=-1) - 1))
+        else:
+            yield _one_by_one(tokenizer, some)
+
+
+def _by_word(texts: pa.Array, encode_words: Callable[[pa.Array], pa.ListArray]) -> pa.ListArray:
+    """The ids of each text, put together from those of the distinct words."""
+    words = Words.of(texts)
+    per_word = encode_words(words.vocabulary).take(words.codes)
+    return pa.ListArray.from_arrays(per_word.offsets.take(words.bounds), per_word.values)
+
+
 class Encoder:
     """Gives the ids of ``Tokenizer.encode(text, add_special_tokens=False)``, without truncation or padding.
 
-    A tokenizer that drops white space encodes a word alike wherever it stands. With such a one,
-    each distinct word is encoded once and the texts are put together from their words' ids.
+    Probes show which shortcuts a tokenizer allows. If it drops white space, each distinct word is
+    encoded once. If it also ignores case and splits off punctuation, the spellings of a word share
+    that work. And words of small ASCII letters skip the normalisation that would not change them.
     """
 
     def __init__(self, definition: str):
-        self._tokenizer = Tokenizer.from_str(definition)
-        self._tokenizer.no_truncation()
-        self._tokenizer.no_padding()
-        self._separator = self._ids(_SEPARATOR)
-        added = self._tokenizer.get_added_tokens_decoder().values()
-        self._by_word = (
-            len(self._separator) == 1
-            and all(token.content.split() == [token.content] for token in added)
-            and self._ids(_PROBE) == [token for word in _PROBE.split() for token in self._ids(word)]
+        self._full = Tokenizer.from_str(definition)
+        self._full.no_truncation()
+        self._full.no_padding()
+        added = [token.content for token in self._full.get_added_tokens_decoder().values()]
+        probed = _ids(self._full, _PROBE)
+        self._drops_space = (
+            all(re.fullmatch(r"[<\[][^\s,.]+", token) for token in added)
+            and len(_ids(self._full, _SEPARATOR)) == 1
+            and probed == _one_by_one(self._full, _PROBE.split()).values.to_pylist()
         )
-        self._known_words = pa.array([], pa.string())
-        self._known_ids = pa.array([], pa.list_(pa.int32()))
+        self._ignores_spelling = probed == _ids(self._full, " ".join(_plainly_spelled(pa.array(_PROBE.split())).tolist()))
+        bare = Tokenizer(self._full.model)
+        bare.pre_tokenizer = WhitespaceSplit()
+        self._bare = bare if _ids(bare, _SIMPLE_PROBE) == _ids(self._full, _SIMPLE_PROBE) else self._full
+        self._known_words, self._known_ids = pa.array([], pa.string()), pa.array([], pa.list_(pa.int32()))
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts in a row, and the bounds of each text's. A null text has none."""
-        if not self._by_word:
-            return list_values(self._one_by_one(texts.fill_null("").to_pylist()))
-        words = Words.of(texts)
-        per_word = self._look_up(words.vocabulary).take(words.codes)
-        return per_word.values.to_numpy(), per_word.offsets.to_numpy()[words.bounds].astype(np.int64)
-
-    def _ids(self, text: str) -> list[int]:
-        return self._tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids
-
-    def _one_by_one(self, texts: list[str]) -> pa.ListArray:
-        return pa.array((self._ids(text) for text in texts), pa.list_(pa.int32()), size=len(texts))
-
-    def _together(self, words: list[str]) -> pa.ListArray:
-        """Encode many words in one call, with a separator after each."""
-        ids = np.array(self._ids(f" {_SEPARATOR} ".join(chain(words, [""]))), np.int32)
-        ends = np.flatnonzero(ids == self._separator[0])
-        if len(ends) != len(words):
-            return self._one_by_one(words)
-        return list_array(np.delete(ids, ends), bounds_of(np.diff(ends, prepend=-1) - 1))
+        if not self._drops_space:
+            return list_values(_one_by_one(self._full, texts.fill_null("").to_pylist()))
+        return list_values(_by_word(texts, self._look_up_plainly if self._ignores_spelling else self._look_up))
+
+    def _look_up_plainly(self, words: pa.Array) -> pa.ListArray:
+        return _by_word(_plainly_spelled(words), self._look_up)
 
     def _look_up(self, words: pa.Array) -> pa.ListArray:
         """The ids of distinct words. New words are remembered while there is room."""
         found_at = pc.index_in(self._known_words, value_set=words).fill_null(-1).to_numpy()
         known = np.flatnonzero(found_at >= 0)
         new = np.delete(np.arange(len(words)), found_at[known])
-        new_words = words.take(new)
-        spelled = new_words.to_numpy(zero_copy_only=False).tolist()
-        calls = chunks(pc.binary_length(new_words).to_numpy(), _CALL_CHARACTERS)
-        new_ids = [self._together(spelled[call]) for call in calls]
+        is_simple = pc.and_(pc.ascii_is_alpha(words), pc.ascii_is_lower(words)).to_numpy(zero_copy_only=False)[new]
+        simple, others = new[is_simple], new[~is_simple]
+        new_ids = [*_together(self._bare, words.take(simple)), *_together(self._full, words.take(others))]
         ids = pa.concat_arrays([self._known_ids.take(known), *new_ids])
         if len(self._known_words) + len(new) <= MAX_KNOWN_WORDS:
-            self._known_words = pa.concat_arrays([self._known_words, new_words])
+            self._known_words = pa.concat_arrays([self._known_words, words.take(simple), words.take(others)])
             self._known_ids = pa.concat_arrays([self._known_ids, *new_ids])
-        return ids.take(np.argsort(np.concatenate([found_at[known], new])))
+        return ids.take(np.argsort(np.concatenate([found_at[known], simple, others])))
 
 
 def with_end_id(ids: np.ndarray, bounds: np.ndarray, end_id: int) -> tuple[np.ndarray, np.ndarray]:

@@ -9,6 +9,8 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 CHUNK_BYTES = 2 * 2**20
+# Hashing takes many passes, so it goes through this many values at a time, which stay in the processor's cache.
+_CACHED_VALUES = 12_000
 
 # The increment and the two multipliers of the SplitMix64 generator.
 _GOLDEN, _FIRST_MIX, _SECOND_MIX = 0x9E3779B97F4A7C15, 0xBF58476D1CE4E5B9, 0x94D049BB133111EB
@@ -31,12 +33,14 @@ def chain(first: np.ndarray, second: np.ndarray) -> np.ndarray:
 
 def window_hashes(hashes: np.ndarray, width: int) -> np.ndarray:
     """A hash for every run of ``width`` consecutive hashes, by doubling the length of the runs."""
-    covered = 1
-    while covered < width:
-        step = min(covered, width - covered)
-        hashes = chain(hashes[:-step], hashes[step:])
-        covered += step
-    return hashes
+    windows = np.empty(max(len(hashes) - width + 1, 0), np.uint64)
+    for start in range(0, len(windows), _CACHED_VALUES):
+        runs, covered = hashes[start : start + _CACHED_VALUES + width - 1], 1
+        while covered < width:
+            step = min(covered, width - covered)
+            runs, covered = chain(runs[:-step], runs[step:]), covered + step
+        windows[start : start + _CACHED_VALUES] = runs
+    return windows
 
 
 def bounds_of(lengths: np.ndarray) -> np.ndarray:
@@ -105,8 +109,13 @@ class Words:
         lengths = byte_lengths(self.vocabulary)
         bounds = bounds_of(lengths)
         data = np.frombuffer(self.vocabulary.buffers()[2] or b"", np.uint8, bounds[-1])
-        places = ranges(np.full(len(lengths), (seed + 1) << 32), lengths).view(np.uint64)
-        return mix(segment_sums(mix((places << 8 | data) * _GOLDEN), bounds))
+        sums = np.empty(len(lengths), np.uint64)
+        for some in chunks(lengths, _CACHED_VALUES):
+            start, end = bounds[some.start], bounds[some.stop]
+            places = np.arange(start, end) + np.repeat(((seed + 1) << 32) - bounds[some], lengths[some])
+            numbers = mix((places.view(np.uint64) << 8 | data[start:end]) * _GOLDEN)
+            sums[some] = np.add.reduceat(numbers, bounds[some] - start)
+        return mix(sums)
 
     def hashes(self, seed: int = 0) -> np.ndarray:
         """A 64-bit hash of each word in the texts. Different seeds give independent hashes."""

@@ -21,7 +21,7 @@ from playtally.models.als_blocks import Block, parcels_for_readers, solve_sums
 from playtally.operators.joins import cogroup_blocks, shuffle_join
 from playtally.operators.skew import FrequentKeys
 from playtally.scratch import materialize, materialize_measured
-from playtally.session import for_each, in_parallel, rows_per_task, task_slots
+from playtally.session import for_each, in_parallel, rows_per_task, shuffle_width, task_slots
 
 RANK = 50
 REGULARIZATION = 0.1
@@ -32,11 +32,11 @@ CHECKPOINT_INTERVAL = 5
 BlockWork = Callable[[Block], Iterable[pa.RecordBatch]]
 
 
-def _readers(ratings: DataFrame) -> DataFrame:
+def _readers(ratings: DataFrame, n_tasks: int) -> DataFrame:
     """Each id with the blocks that need its vector. That is at most one entry per block."""
     routes = ratings.select("model", "id", "partner_block").distinct()
     # Few rows but much work to come, so the width is fixed rather than left to their size.
-    by_id = routes.repartition(task_slots(ratings.sparkSession), "model", "id").groupBy("model", "id")
+    by_id = routes.repartition(n_tasks, "model", "id").groupBy("model", "id")
     return by_id.agg(F.collect_list("partner_block").alias("readers"))
 
 
@@ -68,7 +68,8 @@ class Side:
     ``ratings`` names this side's ``id`` and the other side's ``partner``, each with its block.
     ``blocks`` has one row per block and model. Its size is bounded, because the number of blocks
     grows with the ratings and no id has more than one task's worth of them in a block. The pieces
-    of hot ids, if there are any, are kept apart in ``hot_blocks``.
+    of hot ids, if there are any, are kept apart in ``hot_blocks``. The blocks are dealt to ``n_tasks``
+    tasks, each of which solves its share one block at a time.
 
     Vector tables have the columns ``model``, ``id``, ``features`` and ``readers``; solved ones
     also have ``n_ratings`` and ``squared_error``.
@@ -76,30 +77,30 @@ class Side:
 
     ratings: DataFrame
     blocks: DataFrame
-    n_blocks: int
+    n_tasks: int
     reg: float
     hot_blocks: DataFrame | None = None
     hot_readers: DataFrame | None = None
 
     @classmethod
-    def of(cls, ratings: DataFrame, n_blocks: int, reg: float, has_hot_ids: bool) -> "Side":
+    def of(cls, ratings: DataFrame, n_tasks: int, reg: float, has_hot_ids: bool) -> "Side":
         def packed(rows: DataFrame) -> DataFrame:
             gathered = F.expr("collect_list(struct(id, partner, partner_block, rating)) AS ratings")
-            return materialize(rows.repartitionById(n_blocks, "block").groupBy("block", "model").agg(gathered))
+            return materialize(rows.repartitionById(n_tasks, "block").groupBy("block", "model").agg(gathered))
 
         hot = ratings.where("is_hot")
-        hot_parts = (packed(hot), materialize(_readers(hot))) if has_hot_ids else ()
-        return cls(ratings, packed(ratings.where("NOT is_hot")), n_blocks, reg, *hot_parts)
+        hot_parts = (packed(hot), materialize(_readers(hot, n_tasks))) if has_hot_ids else ()
+        return cls(ratings, packed(ratings.where("NOT is_hot")), n_tasks, reg, *hot_parts)
 
     def random_vectors(self, rank: int, seed: int) -> DataFrame:
         """A start that depends only on id and seed. It is positive, as log hours are, and of about unit length."""
         uniform = f"shiftrightunsigned(xxhash64({seed:d}, id, i), 11) / {2.0**53!r}D"
         features = f"transform(sequence(1, {rank:d}), i -> float({uniform} * {math.sqrt(3 / rank)}D))"
-        return _readers(self.ratings).withColumn("features", F.expr(features))
+        return _readers(self.ratings, self.n_tasks).withColumn("features", F.expr(features))
 
     def given_vectors(self, vectors: DataFrame) -> DataFrame:
         """A start from an (``id``, ``features``) table that covers every id of this side."""
-        return shuffle_join(_readers(self.ratings), vectors, "id")
+        return shuffle_join(_readers(self.ratings, self.n_tasks), vectors, "id")
 
     def solve(self, inbox: Inbox) -> DataFrame:
         """The best vector of every id, given the other side's vectors, and in their precision."""
@@ -127,7 +128,7 @@ class Side:
         def run(block: pa.Table, parcels: pa.Table) -> pa.Table:
             return pa.Table.from_batches(work(Block(block, parcels, precision))) if block.num_rows else pa.table({})
 
-        return cogroup_blocks(blocks, inbox.parcels, self.n_blocks, "block", "model").applyInArrow(run, columns)
+        return cogroup_blocks(blocks, inbox.parcels, self.n_tasks, "block", "model").applyInArrow(run, columns)
 
     def _solve_hot(self, inbox: Inbox) -> DataFrame:
         """Add up the pieces' equations entry by entry, so that even one id's sum is shared among tasks."""
@@ -184,6 +185,7 @@ class RatingBlocks:
         )
         n_waves = math.ceil(measured["n_ratings"] / rows_per_task(spark) / task_slots(spark))
         n_blocks = max(n_waves, 1) * task_slots(spark)
+        n_tasks = min(n_blocks, shuffle_width(spark))
 
         frequent = for_each(spark, sides, lambda side: FrequentKeys.of(ratings, ["model", side]))
         # A hot user's ratings are dealt out at random. A hot product's follow the user's block, so
@@ -203,7 +205,7 @@ class RatingBlocks:
                 "rating",
                 f"{side}_pieces > 1 AS is_hot",
             )
-            return Side.of(view, n_blocks, reg, has_hot_ids=frequent[side].any_hot)
+            return Side.of(view, n_tasks, reg, has_hot_ids=frequent[side].any_hot)
 
         users, products = in_parallel(spark, lambda: seen_by("user", "product"), lambda: seen_by("product", "user"))
         return cls(users, products, measured["n_ratings"])

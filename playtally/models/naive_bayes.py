@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from playtally.errors import NoTrainingRowsError
 from playtally.operators.joins import Lookup, shuffle_join
-from playtally.operators.terms import fit_vocabulary, scaled_term_counts
+from playtally.operators.terms import document_frequencies, inverse_document_frequency, scaled_term_counts
 from playtally.sources.publication import Publication
 
 # Scores this close are tied; they differ only by the order in which floating-point sums were taken.
@@ -118,11 +118,16 @@ class NaiveBayesModel:
 
 
 def fit_naive_bayes(
-    documents: DataFrame, branches: Sequence[str] = (), smoothing: float = 1.0, key: str = "row_id"
+    documents: DataFrame,
+    branches: Sequence[str] = (),
+    smoothing: float = 1.0,
+    key: str = "row_id",
+    frequencies: DataFrame | None = None,
 ) -> NaiveBayesModel:
     """Learn vocabulary, idf and class sums from documents with a small integer ``label``.
 
-    The prior is the plain class frequency, and a label without rows is never predicted.
+    The prior is the plain class frequency, and a label without rows is never predicted. A caller
+    that has the documents' (``term``, ``doc_freq``) already passes them as ``frequencies``.
     """
     if smoothing <= 0:
         raise ValueError("smoothing must be positive")
@@ -131,10 +136,12 @@ def fit_naive_bayes(
     if not counted:
         raise NoTrainingRowsError("naive Bayes needs at least one document")
 
-    vocabulary = fit_vocabulary(documents, n_documents=sum(row.n_rows for row in counted))
+    frequencies = document_frequencies(documents) if frequencies is None else frequencies
+    idf = inverse_document_frequency(sum(row.n_rows for row in counted))
+    vocabulary = Lookup.of(frequencies.select("term", "doc_freq", idf), "term").expecting("doc_freq")
     entries = scaled_term_counts(documents.select(key, "label", "terms"), vocabulary, key)
     per_class = ", ".join(f"sum(if(label = {row.label}, scaled_count, 0))" for row in counted)
-    sums = entries.groupBy("term").agg(F.expr("count(*) AS doc_freq"), F.expr(f"array({per_class}) AS mass"))
+    sums = entries.groupBy("term").agg(F.expr(f"array({per_class}) AS mass"))
     # A term's idf is the same in all documents, so it is applied once, to the sums.
     weighted = F.expr("transform(mass, total -> total * idf)")
     terms = Lookup.of(

@@ -79,7 +79,7 @@ def interactions(raw: DataFrame) -> DataFrame:
     return usable_reviews(raw).where(IS_INTERACTION)
 
 
-def select_model_columns(df: DataFrame, features: Sequence[str], label: str) -> DataFrame:
-    """Only a model's inputs and its target; fails with the names of any that are absent."""
-    columns = [*features, label]
-    return require_columns(df, columns).selectExpr(*map(quoted, columns))
+def select_model_columns(df: DataFrame, features: Sequence[str], label: str, keys: Sequence[str] = ()) -> DataFrame:
+    """Only the keys, a model's inputs, and its label as ``target``; fails with the names of any that are absent."""
+    require_columns(df, [*keys, *features, label])
+    return df.selectExpr(*map(quoted, [*keys, *features]), f"{quoted(label)} AS target")

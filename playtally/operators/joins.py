@@ -70,6 +70,7 @@ class Lookup:
     n_rows: int
     n_bytes: int
     totals: Mapping[str, float]
+    frequent: FrequentKeys | None = None
 
     @classmethod
     def of(cls, table: DataFrame, *keys: str, **totals: str) -> "Lookup":
@@ -82,6 +83,10 @@ class Lookup:
         """A lookup of another table with the same keys and rows no wider, without measuring again."""
         return replace(self, table=table)
 
+    def expecting(self, counts: str) -> "Lookup":
+        """A lookup for rows whose keys are as frequent as this column says, so that its joins need not count them."""
+        return self if self.is_small else replace(self, frequent=FrequentKeys.of(self.table, self.keys, counts))
+
     @property
     def is_small(self) -> bool:
         return self.n_bytes <= broadcast_bytes(self.table.sparkSession)
@@ -96,7 +101,7 @@ class Lookup:
         if self.is_small:
             return lambda table: rows.join(F.broadcast(table), keys, how)
 
-        frequent = FrequentKeys.of(rows, keys)
+        frequent = self.frequent or FrequentKeys.of(rows, keys)
         if frequent.share >= MIN_SPARED_SHARE and _fits_broadcast(frequent.split(self.table)[0]):
             return lambda table: _split_join(rows, table, frequent, how)
         if frequent.any_hot:

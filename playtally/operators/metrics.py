@@ -13,6 +13,13 @@ def accuracy(label: str = "label", prediction: str = "prediction") -> Column:
     return F.expr(f"try_divide(count_if({prediction} = {label}), count({prediction} = {label})) AS accuracy")
 
 
+def mean_recall(n_classes: int, label: str = "label", prediction: str = "prediction") -> Column:
+    """The share of a class that is predicted correctly, averaged over the classes that occur."""
+    recalls = ", ".join(f"avg(int({prediction} = {i})) FILTER (WHERE {label} = {i})" for i in range(n_classes))
+    known = f"array_compact(array({recalls}))"
+    return F.expr(f"try_divide(aggregate({known}, 0D, (total, one) -> total + one), size({known})) AS mean_recall")
+
+
 def regression_error(label: str = "hours", prediction: str = "prediction") -> list[Column]:
     """``mse`` and ``rmse`` over the rows that have both values."""
     mse = f"avg(pow({prediction} - {label}, 2))"

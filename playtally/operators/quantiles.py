@@ -107,6 +107,16 @@ class Distribution:
     def percentile(self, share: float | Fraction) -> float:
         return self.percentiles([share])[0]
 
+    def cut_points(self, n_bins: int) -> list[float]:
+        """Values that each start a bin: all but the least if that makes ``n_bins`` at most, or else quantiles."""
+        with self._refining:
+            while len(self._cells) <= n_bins and (mixed := {cell for cell in self._cells if cell.low < cell.high}):
+                self._refine(mixed)
+        if len(self._cells) <= n_bins:
+            return [cell.low for cell in self._cells[1:]]
+        ranks = [self.n_values * i // n_bins for i in range(n_bins)]
+        return sorted(set(self.at_ranks(ranks, slack=self.n_values // n_bins)))[1:]
+
     def trimmed(self, share: float | Fraction) -> "Distribution":
         """The distribution of the values that do not exceed this percentile."""
         threshold = self.percentile(share)
@@ -119,9 +129,12 @@ def exact_percentile(df: DataFrame, column: str, shares: Sequence[float]) -> lis
 
 
 def trim_outliers(df: DataFrame, column: str = "hours", share: float = 0.9) -> DataFrame:
-    """The rows that do not exceed an exact percentile. Only the upper tail is cut."""
-    distribution = Distribution.of(df, column)
-    return df.where(F.col(column) <= distribution.percentile(share)) if distribution.n_values else df.limit(0)
+    """The rows that do not exceed an exact percentile, with that ``threshold``. Only the upper tail is cut."""
+    try:
+        (threshold,) = exact_percentile(df, column, [share])
+    except NoTrainingRowsError:
+        threshold = None
+    return df.withColumn("threshold", F.lit(threshold).cast("double")).where(F.col(column) <= F.col("threshold"))
 
 
 def sketched_quantiles(column: str, shares: Sequence[float], error: float = 0.01) -> Column:
@@ -145,9 +158,13 @@ def approx_quantile(df: DataFrame, column: str, shares: Sequence[float], error:
     return distribution.at_ranks(ranks, slack=math.floor(error * n_values / 2))
 
 
-def trim_outliers_approx(df: DataFrame, column: str = "hours", share: float = 0.9, error: float = 0.01) -> DataFrame:
-    """:func:`trim_outliers` with an approximate threshold."""
-    return df.where(F.col(column) <= F.lit(approx_quantile(df, column, [share], error)[0]))
+def trim_outliers_approx(
+    df: DataFrame, column: str = "hours", share: float = 0.9, error: float = 0.01, mark_only: bool = False
+) -> DataFrame:
+    """:func:`trim_outliers` with an approximate threshold. With ``mark_only`` all rows stay, and ``kept`` says which would."""
+    cut = df.withColumn("threshold", F.lit(approx_quantile(df, column, [share], error)[0]).cast("double"))
+    is_kept = F.col(column) <= F.col("threshold")
+    return cut.withColumn("kept", is_kept) if mark_only else cut.where(is_kept)
 
 
 @dataclass(frozen=True)

@@ -31,12 +31,13 @@ class FrequentKeys:
     any_hot: bool
 
     @classmethod
-    def of(cls, rows: DataFrame, keys: Sequence[str]) -> "FrequentKeys":
+    def of(cls, rows: DataFrame, keys: Sequence[str], weight: str = "1") -> "FrequentKeys":
+        """Count the keys. A table that has counted them already gives its count column as ``weight``."""
         spark, all_keys = rows.sparkSession, Observation()
         floor = min(MIN_FREQUENT_ROWS, rows_per_task(spark))
         counts, measured = materialize_measured(
             rows.groupBy(F.xxhash64(*keys).alias("_key_hash"))
-            .agg(F.expr("count(*) AS _key_rows"))
+            .agg(F.expr(f"sum({weight}) AS _key_rows"))
             .observe(all_keys, F.expr("sum(_key_rows) AS n_rows"))
             .where(f"_key_rows > {floor}")
             .orderBy(F.desc("_key_rows"), "_key_hash")

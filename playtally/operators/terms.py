@@ -5,6 +5,7 @@ A *document* is a row with a ``terms`` column from :func:`playtally.functions.te
 
 from collections.abc import Iterator, Sequence
 
+import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
@@ -19,10 +20,10 @@ def inverse_document_frequency(n_documents: int) -> Column:
     return F.expr(f"ln({1 + n_documents} / (1 + doc_freq)) + 1 AS idf")
 
 
-def document_frequencies(documents: DataFrame) -> DataFrame:
-    """For each term, the documents that hold it and its occurrences in them."""
+def document_frequencies(documents: DataFrame, *by: str) -> DataFrame:
+    """For each term, within the groups of ``by``, the documents that hold it and its occurrences in them."""
     # A plain inline would make Spark test for empty arrays first, and tokenise each text twice.
-    by_term = documents.selectExpr("inline_outer(terms)").where("term IS NOT NULL").groupBy("term")
+    by_term = documents.selectExpr(*by, "inline_outer(terms)").where("term IS NOT NULL").groupBy(*by, "term")
     return by_term.agg(F.expr("count(*) AS doc_freq"), F.expr("sum(occurrences) AS n_occurrences"))
 
 
@@ -37,16 +38,38 @@ def fit_vocabulary(documents: DataFrame, n_documents: int | None = None) -> Look
     return Lookup.of(term_statistics(documents, n_documents).select("term", "idf"), "term")
 
 
+def _with_lengths_in_place(documents: DataFrame, vocabulary: Lookup) -> DataFrame:
+    """A broadcast join could add each term's idf, but summing per document would then take a shuffle."""
+    shared = documents.sparkSession.sparkContext.broadcast(vocabulary.table.select("term", "idf").toArrow())
+
+    @F.arrow_udf("double")
+    def vector_lengths(terms: pa.Array) -> pa.Array:
+        entries, known = terms.flatten(), shared.value
+        words = entries.field("term").dictionary_encode()
+        places = pc.index_in(known["term"], words.dictionary)
+        idf = np.zeros(len(words.dictionary))
+        idf[places.drop_null().to_numpy()] = known["idf"].filter(places.is_valid()).to_numpy()
+        weights = entries.field("occurrences").to_numpy() * idf[words.indices.to_numpy()]
+        return pa.array(np.sqrt(np.bincount(pc.list_parent_indices(terms), weights**2, len(terms))))
+
+    return documents.withColumn("_length", vector_lengths("terms"))
+
+
 def scaled_term_counts(documents: DataFrame, vocabulary: Lookup, key: str = "row_id") -> DataFrame:
     """One row per document and term, with its count divided by the length of the document's TF-IDF vector.
 
-    The lengths are summed where the documents lie and joined back, so the shuffle carries whole
-    documents, not single terms. A document without a known term has no length and gives no rows.
+    While the vocabulary can be broadcast, the documents stay where they are. Otherwise the lengths
+    are joined back, so that shuffle carries whole documents, not single terms. A document without a
+    known term has no length, and gives no counts.
     """
-    known = vocabulary.join(documents.selectExpr(key, "inline(terms)"), "inner")
-    lengths = known.groupBy(key).agg(F.expr("sqrt(sum(pow(occurrences * idf, 2))) AS _length"))
-    entries = shuffle_join(documents, lengths, key).selectExpr("* EXCEPT (terms)", "inline(terms)")
-    return entries.selectExpr("* EXCEPT (occurrences, _length)", "occurrences / _length AS scaled_count")
+    if vocabulary.is_small:
+        measured = _with_lengths_in_place(documents, vocabulary)
+    else:
+        known = vocabulary.join(documents.selectExpr(key, "inline(terms)"), "inner")
+        lengths = known.groupBy(key).agg(F.expr("sqrt(sum(pow(occurrences * idf, 2))) AS _length"))
+        measured = shuffle_join(documents, lengths, key)
+    entries = measured.selectExpr("* EXCEPT (terms)", "inline(terms)")
+    return entries.selectExpr("* EXCEPT (occurrences, _length)", "try_divide(occurrences, _length) AS scaled_count")
 
 
 def tfidf(documents: DataFrame, vocabulary: Lookup, key: str = "row_id") -> DataFrame:

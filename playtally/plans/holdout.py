@@ -10,7 +10,7 @@ from playtally.models.features import FeatureRecipe
 from playtally.operators.cleaning import usable_reviews
 from playtally.operators.quantiles import Distribution
 from playtally.operators.splits import OrderedCut
-from playtally.scratch import materialize
+from playtally.scratch import materialize, stage
 from playtally.session import in_parallel
 
 # The percentiles of the training hours above which each kind of model ignores a row.
@@ -74,7 +74,7 @@ class Corpus:
         usable = usable_reviews(raw)
         documents, holdout = in_parallel(
             raw.sparkSession,
-            lambda: materialize(recipe.extract(usable, "row_id", "hours", *columns)),
+            lambda: stage(recipe.extract(usable, "row_id", "hours", *columns)),
             lambda: Holdout.of_usable(usable),
         )
         return cls(recipe, holdout.cut.apply(documents), holdout)

@@ -1,6 +1,6 @@
 """Getting reviews in: dump files to tables, quality reports, clean snapshots and gzip archives."""
 
-import logging
+import json
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,18 +9,26 @@ from pyspark.sql import functions as F
 from playtally.functions.strings import missing_sql
 from playtally.operators.cleaning import clean_table, is_complete, missing_columns, require_columns
 from playtally.operators.joins import Lookup, shuffle_join
-from playtally.operators.profiling import quality_report, render_quality_report
+from playtally.operators.profiling import TABLE_METRICS, present_counts, quality_report, render_quality_report
 from playtally.operators.ranking import number_rows
 from playtally.operators.splits import head_rows
+from playtally.operators.tables import stacked_by
 from playtally.schema import REQUIRED_COLUMNS, REVIEW_COLUMNS, REVIEW_SCHEMA, review_fields
 from playtally.scratch import materialize
 from playtally.sources.decoding import literal_record
 from playtally.sources.files import write_text
 from playtally.sources.lines import number_lines, read_lines, write_line_files
-from playtally.sources.publication import Publication, load_published, materialize_once, publish, publish_table
-from playtally.sources.records import is_json_line, parse_records, read_literal_records
-
-_log = logging.getLogger(__name__)
+from playtally.sources.publication import (
+    Publication,
+    load_published,
+    materialize_once,
+    publish,
+    publish_files,
+    publish_table,
+    published_folder,
+    table_folder,
+)
+from playtally.sources.records import infer_schema, is_json_line, parse_records, read_literal_records, record_keys
 
 # Raw reviews: a table with a unique, ordered ``row_id``, or the location of dump files.
 ReviewSource = DataFrame | str
@@ -34,22 +42,31 @@ def _quarantined(records: DataFrame) -> DataFrame:
     return records.where("NOT good").select(*SOURCE_POSITION, "line")
 
 
-def ingest_dumps(spark: SparkSession, dumps: str, output: str) -> Mapping[str, DataFrame]:
-    """Publish dump files under ``output`` as the tables ``reviews`` and ``quarantine``, and return both.
+def publish_records(records: DataFrame, output: str) -> Mapping[str, DataFrame]:
+    """Publish parsed lines under ``output`` as the tables ``reviews`` and ``quarantine``, and return both.
+
+    Every line lands in exactly one of them, with the file name and line number that give its source order.
+    """
+    reviews = records.where("good").drop("line", "good", "absent_keys")
+    publish(records.sparkSession, output, Publication({"reviews": reviews, "quarantine": _quarantined(records)}))
+    return load_published(records.sparkSession, output).tables
+
+
+def ingest_dumps(spark: SparkSession, dumps: str, output: str, infer: bool = False) -> Mapping[str, DataFrame]:
+    """:func:`publish_records` for dump files.
 
-    Every line lands in exactly one of them, with the file name and line number that give its
-    source order. A review keeps the keys that the schema does not know in ``unknown_keys``.
+    A review keeps the keys that the review schema does not know in ``unknown_keys``. With ``infer``
+    no schema is assumed, and every key becomes a column.
     """
-    records = read_literal_records(spark, dumps, REVIEW_SCHEMA)
-    reviews = records.where("good").selectExpr(*SOURCE_POSITION, *REVIEW_COLUMNS, "unknown_keys")
-    publish(spark, output, Publication({"reviews": reviews, "quarantine": _quarantined(records)}))
-    return load_published(spark, output).tables
+    return publish_records(read_literal_records(spark, dumps, None if infer else REVIEW_SCHEMA), output)
 
 
-def _load_dumps(spark: SparkSession, dumps: str, output: str) -> DataFrame:
-    records = number_lines(parse_records(read_lines(spark, dumps), literal_record, REVIEW_SCHEMA))
+def _load_dumps(spark: SparkSession, dumps: str, output: str, all_keys: bool = False) -> DataFrame:
+    lines = read_lines(spark, dumps)
+    schema = infer_schema(lines, literal_record, REVIEW_SCHEMA) if all_keys else REVIEW_SCHEMA
+    records = number_lines(parse_records(lines, literal_record, schema))
     publish_table(_quarantined(records), f"{output}/quarantine")
-    return records.where("good").selectExpr(*SOURCE_POSITION, *REVIEW_COLUMNS)
+    return records.where("good").select(*SOURCE_POSITION, *schema.names)
 
 
 def in_source_order(dumped: DataFrame) -> DataFrame:
@@ -72,10 +89,10 @@ def write_quality_report(raw: DataFrame, output: str, required: Sequence[str] =
     return report
 
 
-def clean_and_count(raw: DataFrame, required: Sequence[str] = REQUIRED_COLUMNS) -> DataFrame:
-    """The clean table, after logging how many rows there are before and after cleaning."""
-    before, after = raw.agg(F.count("*"), F.count_if(is_complete(raw, required)).alias("after")).first()
-    _log.info("%d rows before cleaning, %d after", before, after)
+def clean_and_count(raw: DataFrame, output: str, required: Sequence[str] = REQUIRED_COLUMNS) -> DataFrame:
+    """The clean table. The numbers of rows before and after cleaning go to ``output/row_counts.json``."""
+    counts = raw.agg(F.count("*").alias("before"), F.count_if(is_complete(raw, required)).alias("after")).first()
+    write_text(raw.sparkSession, f"{output}/row_counts.json", json.dumps(counts.asDict()))
     return clean_table(raw, required)
 
 
@@ -84,8 +101,10 @@ def clean_head_slice(raw: DataFrame, n_rows: int) -> DataFrame:
     return clean_table(number_rows(head_rows(require_columns(raw), n_rows), ["row_id"], "slice_position"))
 
 
-def build_clean_snapshot(spark: SparkSession, source: ReviewSource, output: str, refresh: bool = False) -> DataFrame:
-    """The clean reviews, from the JSON Lines snapshot ``output/snapshot``.
+def build_clean_snapshot(
+    spark: SparkSession, source: ReviewSource, output: str, refresh: bool = False, file_format: str = "json"
+) -> DataFrame:
+    """The clean reviews, from the JSON Lines or Parquet snapshot ``output/snapshot``.
 
     The source is read, reported on and cleaned only if no finished snapshot exists. The snapshot is
     written last, so a finished one vouches for the quarantine and the report as well.
@@ -97,7 +116,21 @@ def build_clean_snapshot(spark: SparkSession, source: ReviewSource, output: str,
         write_quality_report(raw.drop(*SOURCE_POSITION) if from_dumps else raw, output)
         return clean_table(raw)
 
-    return materialize_once(spark, f"{output}/snapshot", build, "json", refresh)
+    return materialize_once(spark, f"{output}/snapshot", build, file_format, refresh)
+
+
+def snapshot_all_keys(spark: SparkSession, dumps: str, output: str) -> DataFrame:
+    """Report on, clean and snapshot dump files with the review columns and every further key that they hold.
+
+    Returns (stage, metric, column_name, value): the report's counts of rows, and for each key the
+    values present in all records and in ``output/snapshot`` as read back.
+    """
+    raw = _load_dumps(spark, dumps, output, all_keys=True)
+    report = write_quality_report(raw.drop(*SOURCE_POSITION), output)
+    snapshot, keys = publish_table(clean_table(raw), f"{output}/snapshot", "json"), record_keys(raw.schema)
+    of_rows = report.where(F.col("metric").isin(*TABLE_METRICS) & (F.col("metric") != "rows"))
+    of_keys = stacked_by("stage", {"before": present_counts(raw, keys), "after": present_counts(snapshot, keys)})
+    return of_rows.withColumn("value", F.col("value").cast("long")).unionByName(of_keys)
 
 
 def check_required_columns(lines: DataFrame, required: Sequence[str] = REQUIRED_COLUMNS) -> DataFrame:
@@ -122,9 +155,10 @@ def check_required_columns(lines: DataFrame, required: Sequence[str] = REQUIRED_
 
 
 def compress_json_lines(spark: SparkSession, source: str, archive: str) -> DataFrame:
-    """Archive as gzip, in a new folder, each file whose lines are all valid JSON; account for every input file.
+    """Archive as gzip each file whose lines are all valid JSON, and account for every input file.
 
-    All lines are checked before anything is written, so a refused file leaves nothing behind.
+    All lines are checked before anything is written, so a refused file leaves nothing behind. The
+    files are published under ``archive`` in place of older ones, which a stop leaves in force.
     ``n_written`` is counted by reading the archive back.
     """
     lines = number_lines(read_lines(spark, source).withColumn("valid", is_json_line("line")))
@@ -134,6 +168,16 @@ def compress_json_lines(spark: SparkSession, source: str, archive: str) -> DataF
         F.expr("min(line_no) FILTER (WHERE NOT valid) AS first_invalid_line"),
     )
     files = Lookup.of(verdicts, "file_name")
-    write_line_files(files.join(lines, "inner").where("n_invalid = 0"), archive, "line_no", compression="gzip")
-    written = read_lines(spark, archive).groupBy("file_name").agg(F.expr("count(*) AS n_written"))
+    accepted = files.join(lines, "inner").where("n_invalid = 0")
+    publish_files(spark, archive, lambda folder: write_line_files(accepted, folder, "line_no", compression="gzip"))
+    archived = read_lines(spark, published_folder(spark, archive))
+    written = archived.groupBy("file_name").agg(F.expr("count(*) AS n_written"))
     return shuffle_join(files.table, written, "file_name", "left").fillna(0, "n_written")
+
+
+def archive_table(table: DataFrame, export: str, archive: str) -> DataFrame:
+    """Publish a table as JSON Lines under ``export``, archive those files, and return the archive's rows."""
+    spark = table.sparkSession
+    publish_table(table, export, "json")
+    compress_json_lines(spark, table_folder(spark, export), archive)
+    return spark.read.json(published_folder(spark, archive), table.schema, mode="FAILFAST", recursiveFileLookup=True)

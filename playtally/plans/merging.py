@@ -1,41 +1,65 @@
 """A stored snapshot of clean reviews that takes in later deliveries without being rebuilt.
 
-Each row has an ``origin``: 'kept' rows come from the first load, with their row id as
-``source_id``; 'updated' and 'inserted' rows come from the delivery with that id.
+It is published as a large ``base`` and a small table of the ``winners`` among later deliveries,
+which are merged on reading. Each row has an ``origin``: 'kept' rows come from the first load, with
+their row id as ``source_id``; 'updated' and 'inserted' rows come from the delivery with that id.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from playtally.operators.cleaning import IS_INTERACTION, clean_table
 from playtally.operators.joins import Lookup, shuffle_join
 from playtally.operators.ranking import latest_per_key
 from playtally.schema import REVIEW_COLUMNS
-from playtally.sources.publication import load_table, publish_table
+from playtally.sources.publication import Publication, load_published, publish
 
 PAIR = ["username", "product_id"]
+_RECENCY = "struct(fetched_at, source_id)"
+
+
+def _merged(base: DataFrame, winners: DataFrame) -> DataFrame:
+    return Lookup.of(winners.select(PAIR), *PAIR).join(base, "anti").select(base.columns).unionByName(winners)
+
+
+def _publish_base(base: DataFrame, root: str) -> None:
+    publish(base.sparkSession, root, Publication({"base": base, "winners": base.limit(0)}))
 
 
 def create_snapshot(raw: DataFrame, root: str) -> DataFrame:
     """Publish the clean rows of the raw reviews as the snapshot, and return it."""
     provenance = ["'kept' AS origin", "row_id AS source_id", "NULL::timestamp AS fetched_at"]
-    return publish_table(clean_table(raw).selectExpr(*provenance, *REVIEW_COLUMNS), root)
+    _publish_base(clean_table(raw).selectExpr(*provenance, *REVIEW_COLUMNS), root)
+    return load_published(raw.sparkSession, root).tables["base"]
+
+
+def read_snapshot(spark: SparkSession, root: str) -> DataFrame:
+    """The snapshot with all the deliveries merged so far."""
+    return _merged(**load_published(spark, root).tables)
 
 
-def upsert_deliveries(feed: DataFrame, root: str) -> DataFrame:
+def upsert_deliveries(feed: DataFrame, root: str, compaction_share: float = 0.25) -> DataFrame:
     """Let the latest clean delivery of each user and product replace that pair's rows, or add it.
 
     Deliveries merged earlier compete with the new ones, so feeds may be merged twice or out of
-    order. The result is published as a new version, so a stop leaves the old snapshot or the new
-    one, and is returned as read back.
+    order. Only the base's key columns are read, and it is rewritten only once the winners exceed
+    ``compaction_share`` of its rows. A stop leaves the old snapshot or the new one, which is returned.
     """
-    snapshot = load_table(feed.sparkSession, root)
+    spark = feed.sparkSession
+    stored = load_published(spark, root).tables
+    base, earlier = stored["base"], stored["winners"].drop("origin")
     arrived = clean_table(feed).where(IS_INTERACTION).withColumnRenamed("delivery_id", "source_id")
-    earlier = snapshot.where("origin != 'kept'").drop("origin")
     deliveries = earlier.union(arrived.select(earlier.columns))
-    winners = Lookup.of(latest_per_key(deliveries, PAIR, ["fetched_at", "source_id"]), *PAIR)
-    winning_pairs = winners.with_table(winners.table.select(PAIR))
+    latest = Lookup.of(latest_per_key(deliveries, PAIR, ["fetched_at", "source_id"]), *PAIR)
 
-    kept = winning_pairs.join(snapshot.where("origin = 'kept'"), "anti")
-    replaced = winning_pairs.join(snapshot.where("origin != 'inserted'").select(PAIR), "semi").distinct()
-    merged = shuffle_join(winners.table, replaced.selectExpr("*", "'updated' AS origin"), PAIR, "left")
-    return publish_table(kept.unionByName(merged.fillna("inserted", "origin")).select(snapshot.columns), root)
+    rivals = latest.with_table(latest.table.select(PAIR)).join(base, "semi").groupBy(*PAIR).agg(
+        F.expr("bool_or(origin != 'inserted') AS was_loaded"),
+        F.expr(f"max({_RECENCY}) FILTER (WHERE origin != 'kept') AS merged"),
+    )
+    winners = shuffle_join(latest.table, rivals, PAIR, "left").where(f"merged IS NULL OR merged < {_RECENCY}")
+    winners = winners.withColumn("origin", F.expr("if(was_loaded, 'updated', 'inserted')")).select(base.columns)
+    if latest.n_rows > compaction_share * base.count():
+        _publish_base(_merged(base, winners), root)
+    else:
+        publish(spark, root, Publication({"winners": winners}), carry=["base"])
+    return read_snapshot(spark, root)

@@ -4,7 +4,7 @@ import logging
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from playtally.models.features import FeatureRecipe
@@ -14,8 +14,9 @@ from playtally.operators.metrics import classification_metrics
 from playtally.operators.quantiles import Distribution, quantile_bins
 from playtally.operators.splits import LAST_EARLY_YEAR, year_split
 from playtally.operators.tables import figures_table
+from playtally.operators.terms import document_frequencies
 from playtally.plans.ingestion import ReviewSource, load_reviews, write_quality_report
-from playtally.scratch import materialize_measured
+from playtally.scratch import stage
 from playtally.session import for_each, in_parallel
 
 _log = logging.getLogger(__name__)
@@ -41,16 +42,17 @@ class DatedCorpus:
     @classmethod
     def of(cls, raw: DataFrame, recipe: FeatureRecipe, last_early_year: int = LAST_EARLY_YEAR) -> "DatedCorpus":
         dated = year_split(usable_reviews(raw), last_early_year=last_early_year)
-        sizes = {f"n_{period}": f"count_if(period = '{period}')" for period in ("early", "late", "undated")}
-        documents = recipe.extract(dated, "row_id", "hours", "review_year", "period")
-        documents, sizes = materialize_measured(documents, **sizes)
-        return cls(documents, list(recipe.branches), last_early_year, **sizes)
+        counts = [F.expr(f"count_if(period = '{period}') AS n_{period}") for period in ("early", "late", "undated")]
+        documents, sizes = recipe.extract(dated, "row_id", "hours", "review_year", "period"), Observation()
+        return cls(stage(documents.observe(sizes, *counts)), list(recipe.branches), last_early_year, **sizes.get)
 
-    def _trial(self, hours: Distribution, n_bins: int, is_train: str, is_test: str) -> tuple:
+    def _trial(
+        self, hours: Distribution, n_bins: int, is_train: str, is_test: str, frequencies: DataFrame | None = None
+    ) -> tuple:
         """Label by the bins of ``hours``, fit everything else on the training rows alone, and test."""
         columns = ["row_id", quantile_bins(hours, n_bins).label().alias("label"), "terms", *self.branches]
         train, test = self.documents.where(is_train).select(columns), self.documents.where(is_test).select(columns)
-        model = fit_naive_bayes(train, self.branches)
+        model = fit_naive_bayes(train, self.branches, frequencies=frequencies)
         n_train = sum(totals.n_rows for totals in model.classes)
         return hours.percentile(0.5), n_train, *classification_metrics(model.transform(test)).first()
 
@@ -70,14 +72,20 @@ class DatedCorpus:
         return figures_table(spark, rows, f"direction string, {_TRIAL_COLUMNS}, n_undated long")
 
     def rolling_backtest(self, n_bins: int = 2) -> DataFrame:
-        """Test each late year with bins and a model from all the years before it."""
+        """Test each late year with bins and a model from all the years before it.
+
+        The terms are counted once per year, and each model adds up the years that it trains on. Its
+        class sums cannot be carried over, because every year brings new idf values and a new median.
+        """
         spark = self.documents.sparkSession
         years = sorted(year for (year,) in self.documents.select("review_year").dropna().distinct().collect())
+        by_year = stage(document_frequencies(self.documents, "review_year"))
 
         def backtest(year: int) -> tuple:
             earlier = f"review_year < {year}"
             hours = Distribution.of(self.documents.where(earlier), "hours")
-            return year, *self._trial(hours, n_bins, earlier, f"review_year = {year}")
+            frequencies = by_year.where(earlier).groupBy("term").agg(F.sum("doc_freq").alias("doc_freq"))
+            return year, *self._trial(hours, n_bins, earlier, f"review_year = {year}", frequencies)
 
         rows = for_each(spark, [year for year in years[1:] if year > self.last_early_year], backtest)
         return figures_table(spark, rows.values(), f"test_year int, {_TRIAL_COLUMNS}")

@@ -94,7 +94,7 @@ def train_recommender(
     A finished clean snapshot under ``output`` is reused. The dictionaries are fitted before trimming,
     so an id may have an index but no vector. All predictions come from the model as reloaded.
     """
-    snapshot = build_clean_snapshot(spark, source, output)
+    snapshot = build_clean_snapshot(spark, source, output, file_format="parquet")
     clean = in_source_order(snapshot) if isinstance(source, str) else snapshot
     rows = clean.where(f"{USABLE_HOURS} AND {IS_INTERACTION}").select("row_id", "username", "product_id", "hours")
     rows = materialize(random_split(sample_rows(rows, fraction, seed), seed=seed))

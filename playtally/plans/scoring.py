@@ -14,8 +14,9 @@ from playtally.operators.splits import sample_rows
 from playtally.schema import review_fields
 from playtally.scratch import materialize
 from playtally.sources.decoding import json_record
-from playtally.sources.lines import read_lines
-from playtally.sources.records import parse_records, write_json_lines
+from playtally.sources.lines import number_lines, read_lines
+from playtally.sources.publication import publish_table
+from playtally.sources.records import parse_records
 
 # What the text models need of a review. Hours are not among it.
 TEXT_INPUTS = ("early_access", "text")
@@ -28,13 +29,19 @@ def parse_requests(lines: DataFrame, *more_fields: str) -> DataFrame:
 
 
 def write_predictions(scored: DataFrame, output: str) -> DataFrame:
-    """Write predicted hours as JSON Lines in place of older ones, and return them as read back."""
-    return write_json_lines(scored.select("username", "product_id", "prediction"), output, overwrite=True)
+    """Publish predicted hours as JSON Lines in place of older ones, and return them as read back."""
+    return publish_table(scored.select("username", "product_id", "prediction"), output, "json")
 
 
 def score_batch(spark: SparkSession, source: str, model_root: str, output: str, fraction: float = 1.0) -> DataFrame:
-    """Predict hours for the pairs in JSON Lines files. Bad lines and ids without a vector give no row."""
-    requests = parse_requests(sample_rows(read_lines(spark, source).select("line"), fraction, key=None))
+    """Predict hours for the pairs in JSON Lines files. Bad lines and ids without a vector give no row.
+
+    A ``fraction`` below 1 scores a sample, which depends only on each line's file and number.
+    """
+    lines = read_lines(spark, source)
+    if fraction != 1:
+        lines = sample_rows(number_lines(lines).withColumn("key", F.struct("file_name", "line_no")), fraction, key="key")
+    requests = parse_requests(lines.select("line"))
     return write_predictions(load_recommender(spark, model_root).predict_pairs(requests), output)
 
 
@@ -60,7 +67,7 @@ def classify_lines(lines: DataFrame, keys: Sequence[str], model_root: str, name:
     reviews = parse_records(lines.select(*keys, "line"), json_record, review_fields(*TEXT_INPUTS))
     classifier = load_classifier(lines.sparkSession, model_root, name)
     classified = classifier.classify(clean_table(reviews, TEXT_INPUTS), *keys)
-    return write_json_lines(classified.select(*keys, "prediction"), output, overwrite=True)
+    return publish_table(classified.select(*keys, "prediction"), output, "json")
 
 
 def predict_with_fallback(

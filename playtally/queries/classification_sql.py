@@ -14,9 +14,9 @@ from playtally.queries.catalog_sql import (
 )
 
 
-def _classifier(settings: str = "VALUES (0, true, 1)", more_examples: str = "") -> str:
+def _classifier(settings: str = "VALUES (0, true, 1)", more_examples: str = "", n_bins: int = 2) -> str:
     return f"""{USABLE},
-bins AS (SELECT {bin_edges(2)} AS edges FROM train, cuts WHERE hours <= cut_80),
+bins AS (SELECT {bin_edges(n_bins)} AS edges FROM train, cuts WHERE hours <= cut_80),
 labelled AS (
     SELECT *, {LABEL} AS label, 'review ' || row_id AS id FROM usable, bins, cuts
     WHERE cut_80 IS NOT NULL AND (subset = 'dev' OR hours <= cut_80)),
@@ -49,6 +49,8 @@ MIXED_NAIVE_BAYES = statement(
     _classifier(), "SELECT row_id, label, prediction FROM labelled JOIN verdicts USING (id) WHERE subset = 'dev'"
 )
 
+QUARTILE_NAIVE_BAYES = statement(_classifier(n_bins=4), "SELECT label, prediction FROM predictions WHERE NOT learn")
+
 SELECT_NAIVE_BAYES = statement(
     _classifier("VALUES (1, false, 0.1), (2, false, 1), (3, false, 10), (4, true, 0.1), (5, true, 1), (6, true, 10)"),
     f"""SELECT model AS candidate, if(mixed, 'mixed', 'text') AS feature_set, smoothing::DOUBLE AS smoothing,

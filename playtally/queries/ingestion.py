@@ -1,7 +1,9 @@
 """Queries over raw record files."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from playtally.functions.numbers import is_finite
 from playtally.operators.cleaning import clean_table
 from playtally.operators.tables import stacked_by
 from playtally.plans import ingestion, merging
@@ -9,10 +11,17 @@ from playtally.plans.studies import METRIC_COLUMNS, run_studies
 from playtally.queries import catalog
 from playtally.queries.catalog import returns
 from playtally.schema import REVIEW_DDL, REVIEW_SCHEMA
-from playtally.scratch import scratch_folder
-from playtally.session import in_parallel
+from playtally.scratch import materialize, scratch_folder
+from playtally.session import for_each, in_parallel
 from playtally.sources.decoding import json_record, literal_record
-from playtally.sources.records import parse_records, profile_keys, write_json_lines
+from playtally.sources.records import (
+    filled_cells,
+    parse_records,
+    profile_keys,
+    read_json_lines,
+    read_literal_records,
+    write_json_lines,
+)
 
 
 @returns(f"file_name string, line_no bigint, good boolean, {REVIEW_DDL}")
@@ -68,6 +77,28 @@ def discover_record_schema(spark: SparkSession, sf_dir: str) -> DataFrame:
     return stacked_by("source", {"dump": dumps, "json": requests})
 
 
+@returns(
+    "source string, file_name string, line_no bigint, field string, data_type string, as_boolean boolean, "
+    "as_bigint bigint, as_double double, as_string string"
+)
+def read_inferred_dumps(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every value in the dumps and in the JSON files, from tables whose columns and types were inferred."""
+    sources = {"dump": (catalog.dump_files, read_literal_records), "json": (catalog.scoring_files, read_json_lines)}
+
+    def cells(source: str) -> DataFrame:
+        lay_out, read = sources[source]
+        tables = ingestion.publish_records(read(spark, lay_out(spark, sf_dir)), scratch_folder(spark, source))
+        return filled_cells(tables["reviews"])
+
+    return stacked_by("source", for_each(spark, sources, cells))
+
+
+@returns("stage string, metric string, column_name string, value bigint")
+def snapshot_all_keys(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Rows and present values before and after cleaning the dumps into a snapshot that keeps every key."""
+    return ingestion.snapshot_all_keys(spark, catalog.dump_files(spark, sf_dir), scratch_folder(spark, "all-keys"))
+
+
 @returns(
     "file_name string, column_name string, n_records bigint, n_with_key bigint, n_present bigint, "
     "absent boolean, file_accepted boolean"
@@ -85,6 +116,22 @@ def snapshot_upsert_feed(spark: SparkSession, sf_dir: str) -> DataFrame:
     return merging.upsert_deliveries(catalog.feed(spark, sf_dir), root)
 
 
+@returns("run_no int, origin string, n_rows bigint, n_users bigint, n_chars bigint, total_hours double")
+def refresh_snapshot_archive(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """What the gzip archive of the snapshot holds at first, and after the feed was merged and it was replaced."""
+    output = scratch_folder(spark, "archived-snapshot")
+
+    def archive(snapshot: DataFrame) -> DataFrame:
+        rows = ingestion.archive_table(snapshot.drop("fetched_at"), f"{output}/export", f"{output}/archive")
+        sizes = ("count(*) AS n_rows", "count(DISTINCT username) AS n_users", "sum(length(text)) AS n_chars")
+        hours = F.sum(F.when(is_finite("hours"), F.col("hours"))).alias("total_hours")
+        return materialize(rows.groupBy("origin").agg(*map(F.expr, sizes), hours))
+
+    first = archive(merging.create_snapshot(catalog.reviews(spark, sf_dir), f"{output}/snapshot"))
+    second = archive(merging.upsert_deliveries(catalog.feed(spark, sf_dir), f"{output}/snapshot"))
+    return stacked_by("run_no", {1: first, 2: second})
+
+
 @returns(METRIC_COLUMNS)
 def studies_from_dumps(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The metrics of the estimation and cross-period studies, run on the dump files."""

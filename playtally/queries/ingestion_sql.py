@@ -28,3 +28,10 @@ SNAPSHOT_UPSERT_FEED = statement(
         UNION ALL
         SELECT 'inserted', delivery_id, {REVIEW_VALUES} FROM winners ANTI JOIN clean USING (username, product_id)""",
 )
+
+REFRESH_SNAPSHOT_ARCHIVE = f"""
+SELECT run_no, origin, count(*) AS n_rows, count(DISTINCT username) AS n_users, sum(length(text))::BIGINT AS n_chars,
+       sum(hours) FILTER (isfinite(hours)) AS total_hours
+FROM (SELECT 1 AS run_no, 'kept' AS origin, * FROM ({EXPORT_CLEAN_REVIEWS})
+      UNION ALL SELECT 2, * FROM ({SNAPSHOT_UPSERT_FEED}))
+GROUP BY ALL"""

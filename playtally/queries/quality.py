@@ -19,7 +19,7 @@ TRIAL_ROWS = 1000
 @returns(f"row_id bigint, {REVIEW_DDL}")
 def clean_reviews(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The reviews with stripped strings and unified missing values, less those lacking a required value."""
-    return ingestion.clean_and_count(catalog.reviews(spark, sf_dir))
+    return ingestion.clean_and_count(catalog.reviews(spark, sf_dir), scratch_folder(spark, "cleaning"))
 
 
 @returns(f"row_id bigint, slice_position bigint, {REVIEW_DDL}")

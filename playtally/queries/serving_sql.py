@@ -57,6 +57,44 @@ TOP_PRODUCTS_PER_USER = statement(
         FROM candidates ANTI JOIN clean USING (username, product_id) QUALIFY place <= 10""",
 )
 
+SIMILAR_PRODUCTS = statement(
+    SAVED_VECTORS,
+    "pointing AS (FROM product_vectors WHERE list_dot_product(product_vector, product_vector) > 0)",
+    """pairs AS (
+        SELECT a.product_id, b.product_id AS similar_id, b.product_index,
+               list_cosine_similarity(a.product_vector, b.product_vector) AS similarity
+        FROM pointing a JOIN pointing b ON a.product_id != b.product_id)""",
+    """SELECT product_id,
+              (row_number() OVER (PARTITION BY product_id ORDER BY similarity DESC, product_index))::INTEGER AS place,
+              similar_id, similarity
+       FROM pairs QUALIFY place <= 10""",
+)
+
+EVALUATE_RECOMMENDATIONS = statement(
+    CLEAN,
+    DELIVERIES,
+    SAVED_VECTORS,
+    f"later AS (SELECT DISTINCT username, product_id, 1 AS hit FROM deliveries WHERE {IS_CLEAN})",
+    "popularity AS (SELECT product_id, count(*) AS n_reviews FROM clean GROUP BY product_id)",
+    """candidates AS (
+        SELECT username, product_index, coalesce(hit, 0) AS hit, count(hit) OVER (PARTITION BY username) AS n_relevant,
+               list_dot_product(user_vector, product_vector) AS recommender, coalesce(n_reviews, 0)::DOUBLE AS popular
+        FROM (FROM user_vectors, product_vectors) ANTI JOIN clean USING (username, product_id)
+             LEFT JOIN later USING (username, product_id) LEFT JOIN popularity USING (product_id))""",
+    """lists AS (
+        SELECT *, row_number() OVER (PARTITION BY method, username ORDER BY score DESC, product_index) AS place
+        FROM candidates UNPIVOT (score FOR method IN (recommender, popular)) WHERE n_relevant > 0 QUALIFY place <= 10)""",
+    """users AS (
+        SELECT method, username, n_relevant, sum(hit) AS n_hits, sum(hit / log2(place + 1)) AS gain
+        FROM lists GROUP BY ALL)""",
+    """SELECT method, count(*) AS n_users, sum(n_relevant)::BIGINT AS n_relevant, sum(n_hits)::BIGINT AS n_hits,
+              (SELECT count(DISTINCT product_index) FROM lists WHERE lists.method = users.method) AS n_products,
+              avg(n_hits / 10) AS precision_at_10, avg(n_hits / n_relevant) AS recall_at_10,
+              avg(gain / list_sum(list_transform(range(least(n_relevant, 10)), lambda i: 1 / log2(i + 2))))
+              AS ndcg_at_10
+       FROM users GROUP BY method""",
+)
+
 EXTEND_ID_DICTIONARIES = statement(
     DELIVERIES,
     _SAVED_IDS,

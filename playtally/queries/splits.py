@@ -4,9 +4,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from playtally.functions.numbers import log_target
-from playtally.operators import splits
+from playtally.operators import cleaning, quantiles, splits
 from playtally.operators.cleaning import IS_INTERACTION, clean_table, usable_reviews
-from playtally.operators.quantiles import approx_quantile, quantile_bins
+from playtally.operators.quantiles import quantile_bins
 from playtally.operators.ranking import number_rows
 from playtally.operators.tables import stacked_by
 from playtally.plans import exploration, recommendation
@@ -14,6 +14,7 @@ from playtally.plans.holdout import IS_TRAIN, REGRESSION_TRIM, Holdout
 from playtally.queries import catalog
 from playtally.queries.catalog import returns
 from playtally.scratch import scratch_folder
+from playtally.session import for_each
 from playtally.sources.publication import Publication, load_published, publish
 
 
@@ -24,6 +25,14 @@ def ordered_split(spark: SparkSession, sf_dir: str) -> DataFrame:
     return number_rows(Holdout.of_usable(usable, "interaction").rows.drop("hours"), ["row_id"], "row_no")
 
 
+@returns("row_id bigint, subset string, text string, early_access boolean, target double")
+def select_model_columns(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The training and the held-out reviews with nothing but the model inputs and the target."""
+    raw = catalog.reviews(spark, sf_dir)
+    split = Holdout.of(raw).cut.apply(usable_reviews(raw))
+    return cleaning.select_model_columns(split, ["text", "early_access"], "hours", keys=["row_id", "subset"])
+
+
 @returns("row_id bigint, review_year int, period string")
 def year_split(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The usable reviews by period: up to 2014, from 2015, or undated."""
@@ -46,18 +55,16 @@ def random_split(spark: SparkSession, sf_dir: str) -> DataFrame:
 @returns("pct int, row_id bigint, hours double, threshold double, log_hours double")
 def trim_outliers(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The training rows that the exact 80th and 90th percentiles keep, with their log target."""
-    holdout = Holdout.of(catalog.reviews(spark, sf_dir))
-    at_80, at_90 = holdout.train_hours.percentiles([0.8, 0.9])
-    cuts = holdout.train.selectExpr("*", f"stack(2, 80, {at_80!r}D, 90, {at_90!r}D) AS (pct, threshold)")
-    return cuts.where("hours <= threshold").withColumn("log_hours", log_target("hours"))
+    train = Holdout.of(catalog.reviews(spark, sf_dir)).train
+    trimmed = for_each(spark, (80, 90), lambda pct: quantiles.trim_outliers(train, "hours", pct / 100))
+    return stacked_by("pct", trimmed).withColumn("log_hours", log_target("hours"))
 
 
 @returns("row_id bigint, hours double, threshold double, kept boolean")
 def trim_outliers_approx(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Whether an approximate 90th percentile keeps each training row."""
     train = Holdout.of(catalog.reviews(spark, sf_dir)).train
-    (threshold,) = approx_quantile(train, "hours", [REGRESSION_TRIM])
-    return train.withColumn("threshold", F.lit(threshold)).selectExpr("*", "hours <= threshold AS kept")
+    return quantiles.trim_outliers_approx(train, "hours", REGRESSION_TRIM, mark_only=True)
 
 
 @returns("row_id bigint, subset string, hours double, bin_2 int, bin_4 int")

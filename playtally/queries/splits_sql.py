@@ -18,6 +18,8 @@ def _status(column: str) -> str:
 
 ORDERED_SPLIT = statement(USABLE, "SELECT row_id, row_no, subset, interaction FROM usable")
 
+SELECT_MODEL_COLUMNS = statement(USABLE, "SELECT row_id, subset, text, early_access, hours AS target FROM usable")
+
 YEAR_SPLIT = statement(USABLE, "SELECT row_id, review_year, period FROM usable")
 
 TRIM_OUTLIERS = statement(

@@ -1,12 +1,13 @@
 """Intermediate results, kept in the cluster's shared checkpoint folder so that they outlive executors."""
 
 import tempfile
-import uuid
 from typing import Any
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from playtally.sources.files import child_names, new_folder_name, remove_if_own
+
 
 def checkpoint_folder(spark: SparkSession) -> str:
     """This application's folder under ``spark.checkpoint.dir``.
@@ -24,7 +25,22 @@ def checkpoint_folder(spark: SparkSession) -> str:
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
     """A new location in the shared folder."""
-    return f"{checkpoint_folder(spark)}/{purpose}-{uuid.uuid4().hex}"
+    parent = checkpoint_folder(spark)
+    return f"{parent}/{new_folder_name(parent, purpose)}"
+
+
+def clear_scratch(spark: SparkSession) -> None:
+    """Remove this process's scratch folders. Results that still read from them become unusable."""
+    if parent := spark.sparkContext.getCheckpointDir():
+        for name in child_names(spark, parent):
+            remove_if_own(spark, parent, name)
+
+
+def stage(df: DataFrame) -> DataFrame:
+    """:func:`materialize` as Parquet, for a wide table whose readers each need only some columns or rows."""
+    folder = scratch_folder(df.sparkSession, "staged")
+    df.write.parquet(folder)
+    return df.sparkSession.read.schema(df.schema).parquet(folder)
 
 
 def materialize(df: DataFrame) -> DataFrame:

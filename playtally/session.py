@@ -10,6 +10,7 @@ from pyspark.sql import SparkSession
 
 BROADCAST_BYTES = "spark.playtally.broadcastBytes"
 ROWS_PER_TASK = "spark.playtally.rowsPerTask"
+KEPT_VERSIONS = "spark.playtally.keptVersions"
 
 MAX_CONCURRENT_JOBS = 4
 
@@ -46,6 +47,11 @@ def rows_per_task(spark: SparkSession) -> int:
     return int(spark.conf.get(ROWS_PER_TASK, "100000"))
 
 
+def kept_versions(spark: SparkSession) -> int:
+    """How many versions of a table or model stay after publishing. More than one spares running readers."""
+    return max(int(spark.conf.get(KEPT_VERSIONS, "1")), 1)
+
+
 def task_slots(spark: SparkSession) -> int:
     """How many tasks the cluster runs at once."""
     return spark.sparkContext.defaultParallelism

@@ -1,21 +1,24 @@
-"""Small files and output folders, on whatever file system the path names."""
+"""Small files and output folders, on whatever file system the path names.
+
+Only what this process has itself created can be removed, so neither a wrong argument nor a damaged
+manifest can cost anyone's data.
+"""
 
-import re
 import uuid
 
 from pyspark.sql import SparkSession
 
-# What Spark's JSON writer leaves in its output folder: parts, markers, unfinished work, checksums.
-_WRITER_OUTPUT = re.compile(r"part-.*\.json|_SUCCESS|_temporary|\.spark-staging-.*|\..*\.crc")
+_own_paths: set[str] = set()
 
 
-def _locate(spark: SparkSession, path: str):
+def locate(spark: SparkSession, path: str):
+    """Hadoop's file system and path objects."""
     location = spark._jvm.org.apache.hadoop.fs.Path(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
 def exists(spark: SparkSession, path: str) -> bool:
-    file_system, location = _locate(spark, path)
+    file_system, location = locate(spark, path)
     return file_system.exists(location)
 
 
@@ -26,14 +29,14 @@ def is_finished(spark: SparkSession, folder: str) -> bool:
 
 def child_names(spark: SparkSession, folder: str) -> list[str]:
     """The sorted names in a folder; none if it does not exist."""
-    file_system, location = _locate(spark, folder)
+    file_system, location = locate(spark, folder)
     if not file_system.exists(location):
         return []
     return sorted(status.getPath().getName() for status in file_system.listStatus(location))
 
 
 def read_text(spark: SparkSession, path: str) -> str:
-    file_system, location = _locate(spark, path)
+    file_system, location = locate(spark, path)
     stream = file_system.open(location)
     try:
         return bytes(stream.readAllBytes()).decode()
@@ -43,7 +46,7 @@ def read_text(spark: SparkSession, path: str) -> str:
 
 def write_text(spark: SparkSession, path: str, text: str) -> None:
     """Write a UTF-8 file, replacing the content of an older one."""
-    file_system, location = _locate(spark, path)
+    file_system, location = locate(spark, path)
     stream = file_system.create(location, True)
     try:
         stream.write(text.encode())
@@ -55,12 +58,23 @@ def commit_text(spark: SparkSession, path: str, text: str) -> None:
     """Create a new UTF-8 file that is either absent or complete, whenever the writer stops."""
     draft = f"{path}.{uuid.uuid4().hex}.draft"
     write_text(spark, draft, text)
-    file_system, location = _locate(spark, path)
-    if file_system.exists(location) or not file_system.rename(_locate(spark, draft)[1], location):
+    file_system, location = locate(spark, path)
+    if file_system.exists(location) or not file_system.rename(locate(spark, draft)[1], location):
         raise FileExistsError(f"another writer committed {path} first")
 
 
-def require_output_folder(spark: SparkSession, folder: str) -> None:
-    """Refuse a location that holds anything but JSON written by Spark, so that a typo costs no data."""
-    if foreign := [name for name in child_names(spark, folder) if not _WRITER_OUTPUT.fullmatch(name)]:
-        raise FileExistsError(f"{folder} is not an output folder: it holds {foreign[0]}")
+def new_folder_name(parent: str, prefix: str) -> str:
+    """A name that nothing under ``parent`` has yet. The folder written there belongs to this process."""
+    name = f"{prefix}-{uuid.uuid4().hex}"
+    _own_paths.add(f"{parent}/{name}")
+    return name
+
+
+def remove_if_own(spark: SparkSession, parent: str, name: str) -> bool:
+    """Remove a folder if :func:`new_folder_name` named it in this process, and say whether it did."""
+    if (path := f"{parent}/{name}") not in _own_paths:
+        return False
+    file_system, location = locate(spark, path)
+    file_system.delete(location, True)
+    _own_paths.discard(path)
+    return True

@@ -2,7 +2,8 @@
 
 A file is either a plain file or a folder ``file_name=NAME`` of consecutive parts. The second form
 is what this module writes, so that a very large file is written and read by many tasks; joining
-the parts end to end, gzip or not, gives the plain file.
+the parts end to end, gzip or not, gives the plain file. A file's name is its path from the folder
+that is read, so equal names in two subfolders stay apart.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,15 +12,22 @@ from pyspark.sql import functions as F
 from playtally.operators.joins import Lookup
 from playtally.scratch import materialize
 from playtally.session import task_slots
+from playtally.sources.listing import InputPath
 
 
 def _unescaped(sql: str) -> str:
     return f"url_decode(replace({sql}, '+', '%2B'))"
 
 
-# Spark escapes a name once to make it a folder name, and once more to make the path a URI.
-_FOLDER_NAME = _unescaped("regexp_extract(_path, '/file_name=([^/]+)/[^/]+$', 1)")
-_FILE_NAME = _unescaped(f"coalesce(nullif({_FOLDER_NAME}, ''), substring_index(_path, '/', -1))")
+def _with_file_name(lines: DataFrame) -> DataFrame:
+    """Spark escapes a name once to make it a folder name, and once more to make the path a URI."""
+    folders, name = (f"regexp_extract(_path, '^(.*/)?file_name=([^/]+)/[^/]+$', {group})" for group in (1, 2))
+    of_parts = f"{_unescaped(folders)} || {_unescaped(_unescaped(name))}"
+    return lines.selectExpr(f"if({name} = '', {_unescaped('_path')}, {of_parts}) AS file_name", "*")
+
+
+def _relative_path_sql(source: InputPath) -> str:
+    return f"regexp_extract(_metadata.file_path, '^[^/]*(?://[^/]*)?(?:/[^/]+){{{source.n_folders}}}/(.*)', 1) AS _path"
 
 
 def write_line_files(lines: DataFrame, folder: str, order_by: str, compression: str = "none") -> None:
@@ -34,16 +42,19 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
     A gzip file can only be unpacked by one task, so the lines are dealt out before anything costly
     is done with them.
     """
-    scanned = spark.read.text(path, recursiveFileLookup=True).selectExpr(
-        "value AS line",
-        "_metadata.file_path AS _path",
-        "_metadata.file_block_start AS _block",
-        "monotonically_increasing_id() AS _position",
-    )
+
+    def scan(source: InputPath) -> DataFrame:
+        lines = spark.read.text(source.path, recursiveFileLookup=True)
+        return lines.selectExpr("value AS line", _relative_path_sql(source), "_metadata.file_block_start AS _block")
+
+    source = InputPath.of(spark, path)
+    scanned = scan(source)
+    if copies := source.readable_copies():
+        scanned = scanned.union(scan(InputPath.of(spark, copies)))
     n_tasks = max(scanned.rdd.getNumPartitions(), task_slots(spark))
-    return scanned.repartition(n_tasks, "_position").selectExpr(
-        f"{_FILE_NAME} AS file_name", "line", "struct(length(_path), _path, _block) AS _segment", "_position"
-    )
+    dealt = scanned.withColumn("_position", F.monotonically_increasing_id()).repartition(n_tasks, "_position")
+    segment = "struct(length(_path), _path, _block) AS _segment"
+    return _with_file_name(dealt).selectExpr("file_name", "line", segment, "_position")
 
 
 def number_lines(lines: DataFrame) -> DataFrame:
@@ -61,7 +72,9 @@ def number_lines(lines: DataFrame) -> DataFrame:
 
 
 def stream_lines(spark: SparkSession, folder: str, files_per_batch: int) -> DataFrame:
-    """``file_name`` and ``line`` of the files in a folder, as they arrive."""
+    """``file_name`` and ``line`` of the files in a folder, as they arrive. Hidden files are reported at the start."""
+    source = InputPath.of(spark, folder)
+    source.report_skipped(sorted(source.hidden()))
     reader = spark.readStream.option("maxFilesPerTrigger", files_per_batch)
-    scanned = reader.text(folder, recursiveFileLookup=True).selectExpr("value AS line", "_metadata.file_path AS _path")
-    return scanned.repartition(task_slots(spark)).selectExpr(f"{_FILE_NAME} AS file_name", "line")
+    scanned = reader.text(folder, recursiveFileLookup=True).selectExpr("value AS line", _relative_path_sql(source))
+    return _with_file_name(scanned.repartition(task_slots(spark))).drop("_path")

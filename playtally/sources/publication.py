@@ -1,21 +1,26 @@
-"""Tables and settings that change together or not at all, such as the parts of a model.
+"""Files and settings that change together or not at all, such as the parts of a model.
 
-Every version goes to a folder of its own and counts only once its manifest exists. A writer that
-stops halfway therefore leaves the previous version in force, and readers of that version are not
-disturbed by a new one. Superseded versions are left to the retention rules of the storage.
+Every version goes to a folder of its own and counts only once its manifest exists, so a writer that
+stops halfway leaves the previous version in force. A new version then retires the older ones that
+this process wrote. Those of earlier runs are out of force too, but are only reported, not removed.
 """
 
 import json
-import uuid
-from collections.abc import Callable, Mapping
+import logging
+import re
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, field
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from playtally.session import for_each
-from playtally.sources.files import child_names, commit_text, read_text
+from playtally.session import for_each, kept_versions
+from playtally.sources.files import child_names, commit_text, new_folder_name, read_text, remove_if_own
+
+_log = logging.getLogger(__name__)
+
+_VERSION_FOLDER = re.compile(r"version-(\d+)-[0-9a-f]+")
 
 
 @dataclass(frozen=True)
@@ -24,41 +29,71 @@ class Publication:
     settings: Mapping[str, Any] = field(default_factory=dict)
 
 
+def _versions(spark: SparkSession, root: str) -> list[int]:
+    names = child_names(spark, f"{root}/manifests")
+    return sorted(int(name.removesuffix(".json")) for name in names if name.endswith(".json"))
+
+
 def current_version(spark: SparkSession, root: str) -> int:
     """The number of the version in force; 0 before the first."""
-    names = child_names(spark, f"{root}/manifests")
-    return max((int(name.removesuffix(".json")) for name in names if name.endswith(".json")), default=0)
+    return max(_versions(spark, root), default=0)
+
+
+def _manifest(spark: SparkSession, root: str, version: int | None = None) -> dict[str, Any]:
+    if not (version := version or current_version(spark, root)):
+        raise FileNotFoundError(f"nothing has been published under {root}")
+    return {"carried": {}} | json.loads(read_text(spark, f"{root}/manifests/{version}.json"))
+
 
+def superseded_folders(spark: SparkSession, root: str) -> list[str]:
+    """The names of the version folders under ``root`` that no kept version needs, unfinished older ones included."""
+    kept = _versions(spark, root)[-kept_versions(spark) :]
+    manifests = [_manifest(spark, root, version) for version in kept]
+    needed = {folder for manifest in manifests for folder in (manifest["folder"], *manifest["carried"].values())}
+    folders = filter(None, map(_VERSION_FOLDER.fullmatch, child_names(spark, root)))
+    return [folder[0] for folder in folders if folder[0] not in needed and int(folder[1]) <= max(kept, default=0)]
 
-def publish(spark: SparkSession, root: str, publication: Publication, file_format: str = "parquet") -> None:
-    """Write a new version, as Parquet or as JSON Lines, and put it in force."""
+
+def publish_files(spark: SparkSession, root: str, write: Callable[[str], None], **details: Any) -> None:
+    """Let ``write`` fill a new folder, and put that in force. ``details`` go into its manifest."""
     version = current_version(spark, root) + 1
-    folder = f"version-{version}-{uuid.uuid4().hex[:8]}"
+    folder = new_folder_name(root, f"version-{version}")
+    write(f"{root}/{folder}")
+    commit_text(spark, f"{root}/manifests/{version}.json", json.dumps({"folder": folder, **details}))
+    if left := [name for name in superseded_folders(spark, root) if not remove_if_own(spark, root, name)]:
+        _log.warning("%s holds superseded versions of earlier runs, which may be deleted: %s", root, ", ".join(left))
+
+
+def published_folder(spark: SparkSession, root: str) -> str:
+    """The folder of the version in force."""
+    return f"{root}/{_manifest(spark, root)['folder']}"
+
+
+def publish(
+    spark: SparkSession, root: str, publication: Publication, file_format: str = "parquet", carry: Sequence[str] = ()
+) -> None:
+    """Write tables as a new version, in Parquet or JSON Lines. Those named in ``carry`` stay as and where they are."""
+    schemas, carried = {name: table.schema.jsonValue() for name, table in publication.tables.items()}, {}
+    for name in carry:
+        last = _manifest(spark, root)
+        schemas[name], carried[name] = last["schemas"][name], last["carried"].get(name, last["folder"])
 
-    def write(name: str) -> None:
-        publication.tables[name].write.save(f"{root}/{folder}/{name}", file_format, ignoreNullFields=False)
+    def write_tables(folder: str) -> None:
+        def write(name: str) -> None:
+            publication.tables[name].write.save(f"{folder}/{name}", file_format, ignoreNullFields=False)
 
-    for_each(spark, publication.tables, write)
-    manifest = {
-        "folder": folder,
-        "format": file_format,
-        "schemas": {name: table.schema.jsonValue() for name, table in publication.tables.items()},
-        "settings": publication.settings,
-    }
-    commit_text(spark, f"{root}/manifests/{version}.json", json.dumps(manifest))
+        for_each(spark, publication.tables, write)
+
+    details = {"format": file_format, "schemas": schemas, "carried": carried, "settings": publication.settings}
+    publish_files(spark, root, write_tables, **details)
 
 
 def load_published(spark: SparkSession, root: str) -> Publication:
     """The version in force. An unreadable row in it is damage, and fails the job that meets it."""
-    version = current_version(spark, root)
-    if not version:
-        raise FileNotFoundError(f"nothing has been published under {root}")
-    manifest = json.loads(read_text(spark, f"{root}/manifests/{version}.json"))
-    folder = f"{root}/{manifest['folder']}"
-    tables = {
-        name: spark.read.load(f"{folder}/{name}", manifest["format"], StructType.fromJson(schema), mode="FAILFAST")
-        for name, schema in manifest["schemas"].items()
-    }
+    manifest, tables = _manifest(spark, root), {}
+    for name, schema in manifest["schemas"].items():
+        path = f"{root}/{manifest['carried'].get(name, manifest['folder'])}/{name}"
+        tables[name] = spark.read.load(path, manifest["format"], StructType.fromJson(schema), mode="FAILFAST")
     return Publication(tables, manifest["settings"])
 
 
@@ -72,6 +107,11 @@ def load_table(spark: SparkSession, root: str) -> DataFrame:
     return load_published(spark, root).tables["rows"]
 
 
+def table_folder(spark: SparkSession, root: str) -> str:
+    """Where the files of :func:`load_table` lie."""
+    return f"{published_folder(spark, root)}/rows"
+
+
 def materialize_once(
     spark: SparkSession, root: str, build: Callable[[], DataFrame], file_format: str = "parquet", refresh: bool = False
 ) -> DataFrame:

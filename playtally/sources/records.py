@@ -1,8 +1,10 @@
 """Raw record files, one Python literal or JSON object per line, as typed tables."""
 
+import re
 import warnings
 from collections import Counter
 from collections.abc import Iterator
+from itertools import chain, count
 
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -11,15 +13,18 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import ArrayType, BooleanType, MapType, StringType, StructField, StructType
 
+from playtally.functions.strings import quoted, text_literal
 from playtally.scratch import materialize_measured
 from playtally.sources import decoding
-from playtally.sources.files import require_output_folder
 from playtally.sources.lines import number_lines, read_lines
 
-# Files with more distinct keys than this hold data in their keys, and need a declared schema.
+# Files with more distinct keys than this probably hold data in their keys.
 MAX_INFERRED_COLUMNS = 1000
+# The columns that readers put beside those of the records.
+READER_COLUMNS = ("file_name", "line_no", "line", "good", "absent_keys", "unknown_keys", "row_id")
 
 KINDS = (*decoding.VALUE_KINDS.values(), "other")
+_FLAWS = ("too_wide", "too_fine")
 
 _KEY_DETAILS = [
     StructField("absent_keys", ArrayType(StringType())),
@@ -30,7 +35,17 @@ _KEY_DETAILS = [
 def _decode_all(batch: pa.RecordBatch, decode: decoding.Decoder) -> list[dict | None]:
     with warnings.catch_warnings():
         warnings.simplefilter("ignore", SyntaxWarning)
-        return [decode(line or "") for line in batch["line"].to_numpy(False)]
+        records = [decode(line or "") for line in batch["line"].to_numpy(False)]
+    return [record if not record or "".join(record).isascii() else _with_valid_keys(record) for record in records]
+
+
+def _with_valid_keys(record: dict) -> dict:
+    return {decoding.as_string(key): value for key, value in record.items()}
+
+
+def record_keys(schema: StructType) -> dict[str, str]:
+    """The key of each column that holds a record's values. It differs from the column's name only where it must."""
+    return {field.name: field.metadata.get("key", field.name) for field in schema if field.name not in READER_COLUMNS}
 
 
 def parse_records(
@@ -45,13 +60,20 @@ def parse_records(
     unsupported = [field.name for field in schema if field.dataType not in decoding.CONVERTERS]
     if unsupported:
         raise TypeError(f"columns must be string, double, bigint or boolean: {', '.join(unsupported)}")
-    converters = {field.name: decoding.CONVERTERS[field.dataType] for field in schema}
+    inferred_text = {field.name for field in schema if field.metadata.get("data_type") in ("string", "nested")}
+    converters = {
+        field.metadata.get("key", field.name): (
+            field.name,
+            decoding.as_text if field.name in inferred_text else decoding.CONVERTERS[field.dataType],
+        )
+        for field in schema
+    }
     carried = [StructField(field.name, field.dataType) for field in lines.schema]
     output = StructType([*carried, StructField("good", BooleanType()), *schema, *(_KEY_DETAILS if key_details else [])])
     arrow_output = to_arrow_schema(output)
 
     def unknown_keys(record: dict) -> dict[str, str]:
-        return {decoding.as_string(key): decoding.as_json(record[key]) for key in record if key not in converters}
+        return {key: decoding.as_json(record[key]) for key in record if key not in converters}
 
     def parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -60,8 +82,8 @@ def parse_records(
             records = [record or {} for record in decoded]
             columns = dict(zip(batch.column_names, batch.columns))
             columns.update(good=good, line=pc.if_else(good, None, batch["line"]))
-            for name, convert in converters.items():
-                columns[name] = [convert(record.get(name)) for record in records]
+            for key, (name, convert) in converters.items():
+                columns[name] = [convert(record.get(key)) for record in records]
             if key_details:
                 columns["absent_keys"] = [[name for name in converters if name not in record] for record in records]
                 columns["unknown_keys"] = [list(unknown_keys(record).items()) for record in records]
@@ -80,25 +102,35 @@ def is_json_line(column: str) -> Column:
     return validate(column)
 
 
+def _flaws(value: object) -> list[str]:
+    if type(value) is not int or abs(value) <= 2**53:
+        return []
+    return [flaw for flaw, convert in zip(_FLAWS, (decoding.as_bigint, decoding.as_double)) if convert(value) != value]
+
+
 def profile_keys(lines: DataFrame, decode: decoding.Decoder) -> DataFrame:
-    """For each top-level key (``field``), count the records by kind of value and infer a column type."""
+    """For each top-level key (``field``), count the records by kind of value and infer a column type.
+
+    ``n_too_wide`` and ``n_too_fine`` count the integers that a bigint and a double cannot hold exactly.
+    """
 
     def tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             records = [record for record in _decode_all(batch, decode) if record is not None]
             counts = Counter((key, decoding.kind_of(value)) for record in records for key, value in record.items())
+            counts.update((key, flaw) for record in records for key, value in record.items() for flaw in _flaws(value))
             counts[None, "record"] = len(records)
-            fields = pa.array([decoding.as_string(key) for key, _ in counts], pa.string())
+            fields = pa.array([key for key, _ in counts], pa.string())
             yield pa.record_batch({"field": fields, "kind": [kind for _, kind in counts], "n": list(counts.values())})
 
     tallies = lines.select("line").mapInArrow(tally, "field string, kind string, n long")
-    sums = [F.expr(f"sum(if(kind = '{kind}', n, 0)) AS n_{kind}") for kind in (*KINDS, "record")]
+    sums = [F.expr(f"sum(if(kind = '{kind}', n, 0)) AS n_{kind}") for kind in (*KINDS, *_FLAWS, "record")]
     counts, total = materialize_measured(tallies.groupBy("field").agg(*sums), records="coalesce(sum(n_record), 0)")
     n_values = " + ".join(f"n_{kind}" for kind in KINDS if kind != "null")
     return counts.where("field IS NOT NULL").selectExpr(
         "field",
         f"{total['records']} - n_null - ({n_values}) AS n_absent",
-        *(f"n_{kind}" for kind in KINDS),
+        *(f"n_{kind}" for kind in (*KINDS, *_FLAWS)),
         f"""CASE {n_values}
               WHEN 0 THEN 'string'
               WHEN n_boolean THEN 'boolean'
@@ -110,50 +142,68 @@ def profile_keys(lines: DataFrame, decode: decoding.Decoder) -> DataFrame:
     )
 
 
-def infer_schema(lines: DataFrame, decode: decoding.Decoder) -> StructType:
-    """A column for every key, of the type that fits most of its values.
+def infer_schema(
+    lines: DataFrame, decode: decoding.Decoder, declared: StructType | None = None, max_columns: int = MAX_INFERRED_COLUMNS
+) -> StructType:
+    """The ``declared`` columns, and one for every other key of any record, of a type that holds all its values.
 
-    Nested keys get none. Nor do keys whose name, ignoring case as Spark does, is taken by a more
-    common key or by the reader. They all end up in ``unknown_keys``.
+    Keys with mixed or nested values become strings, in which other values stand as JSON. A key that
+    cannot be a column's name, or that differs from another only in case, gets a name like ``ID_2``.
+    The metadata of a column give its ``key`` and its ``data_type``.
     """
-    keys = profile_keys(lines, decode).where("inferred_type != 'nested'").take(MAX_INFERRED_COLUMNS + 1)
-    if len(keys) > MAX_INFERRED_COLUMNS:
-        raise ValueError(f"the records have more than {MAX_INFERRED_COLUMNS} distinct keys; declare a schema")
-    schema = StructType()
-    taken = {"", "good", "line_no", *lines.columns, *(field.name for field in _KEY_DETAILS)}
+    fields = list(declared or [])
+    further = profile_keys(lines, decode).where(~F.col("field").isin([field.name for field in fields]))
+    keys = further.take(max_columns + 1)
+    if len(keys) > max_columns:
+        raise ValueError(f"the records have more than {max_columns} distinct keys; declare a schema or allow more")
+    taken = {name.lower() for name in (*READER_COLUMNS, *lines.columns, *(field.name for field in fields))}
     for key in sorted(keys, key=lambda key: (key.n_absent, key.field)):
-        if key.field.lower() in taken:
-            continue
-        taken.add(key.field.lower())
-        fitting = {
-            "long": key.n_integer,
-            "double": key.n_integer + key.n_float,
-            "string": key.n_integer + key.n_string,
-            "boolean": key.n_boolean,
-        }
-        schema.add(key.field, max(fitting, key=fitting.get) if any(fitting.values()) else "string")
-    return schema
-
-
-def _read_records(spark: SparkSession, path: str, decode: decoding.Decoder, schema: StructType | None) -> DataFrame:
+        plain = re.sub(r"^(?![A-Za-z])", "key_", re.sub(r"\W", "_", key.field, flags=re.ASCII))
+        name = next(name for name in chain([plain], (f"{plain}_{i}" for i in count(2))) if name.lower() not in taken)
+        taken.add(name.lower())
+        is_lossy = {"bigint": key.n_too_wide, "double": key.n_too_fine}.get(key.inferred_type)
+        data_type = "string" if is_lossy else key.inferred_type
+        column_type = {"bigint": LongType(), "double": DoubleType(), "boolean": BooleanType()}.get(data_type, StringType())
+        fields.append(StructField(name, column_type, metadata={"key": key.field, "data_type": data_type}))
+    return StructType(fields)
+
+
+def _read_records(
+    spark: SparkSession, path: str, decode: decoding.Decoder, schema: StructType | None, max_columns: int
+) -> DataFrame:
     lines = read_lines(spark, path)
-    schema = infer_schema(lines, decode) if schema is None else schema
-    return number_lines(parse_records(lines, decode, schema, key_details=True))
+    columns = infer_schema(lines, decode, max_columns=max_columns) if schema is None else schema
+    return number_lines(parse_records(lines, decode, columns, key_details=schema is not None))
+
+
+def read_literal_records(
+    spark: SparkSession, path: str, schema: StructType | None = None, max_columns: int = MAX_INFERRED_COLUMNS
+) -> DataFrame:
+    """Files of Python dict literals, gzip or plain, with file and line number. Without a schema, one is inferred."""
+    return _read_records(spark, path, decoding.literal_record, schema, max_columns)
+
+
+def read_json_lines(
+    spark: SparkSession, path: str, schema: StructType | None = None, max_columns: int = MAX_INFERRED_COLUMNS
+) -> DataFrame:
+    """JSON Lines files, gzip or plain, with file and line number. Without a schema, one is inferred."""
+    return _read_records(spark, path, decoding.json_record, schema, max_columns)
 
 
-def read_literal_records(spark: SparkSession, path: str, schema: StructType | None = None) -> DataFrame:
-    """Files of Python dict literals, gzip or plain: :func:`parse_records` with file and line number."""
-    return _read_records(spark, path, decoding.literal_record, schema)
+def filled_cells(records: DataFrame) -> DataFrame:
+    """A table with inferred columns as one row per value, which stands in the column for its type."""
 
+    def cell(key: str, data_type: str, value: str) -> str:
+        own = "string" if data_type == "nested" else data_type
+        values = (f"{value if kind == own else 'NULL'}::{kind} AS as_{kind}" for kind in ("boolean", "bigint", "double", "string"))
+        return f"if({value} IS NULL, NULL, struct({text_literal(key)} AS field, '{data_type}' AS data_type, {', '.join(values)}))"
 
-def read_json_lines(spark: SparkSession, path: str, schema: StructType | None = None) -> DataFrame:
-    """JSON Lines files, gzip or plain: :func:`parse_records` with file and line number."""
-    return _read_records(spark, path, decoding.json_record, schema)
+    cells = [cell(**field.metadata, value=quoted(field.name)) for field in records.schema if field.metadata]
+    filled = f"array_compact(array({', '.join(cells) or cell('', 'string', 'NULL')}))"
+    return records.selectExpr("file_name", "line_no", f"inline({filled})")
 
 
-def write_json_lines(df: DataFrame, folder: str, overwrite: bool = False) -> DataFrame:
-    """Write one object per row, with every key even when null, and return the rows as read back."""
-    if overwrite:
-        require_output_folder(df.sparkSession, folder)
-    df.write.json(folder, mode="overwrite" if overwrite else "error", ignoreNullFields=False)
+def write_json_lines(df: DataFrame, folder: str) -> DataFrame:
+    """Write one object per row into a new folder, with every key even when null, and return the rows as read back."""
+    df.write.json(folder, ignoreNullFields=False)
     return df.sparkSession.read.json(folder, df.schema, mode="FAILFAST")

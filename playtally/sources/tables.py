@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from playtally.session import task_slots
 
-# Stop words are a setting that every task carries; a longer list is a mistake.
+# Stop words are a setting that every task carries; a longer list is probably a mistake.
 MAX_STOP_WORDS = 100_000
 
 
@@ -20,9 +20,9 @@ def read_table(spark: SparkSession, folder: str, name: str, spread: bool = False
     return table
 
 
-def collect_stop_words(words: DataFrame) -> tuple[str, ...]:
+def collect_stop_words(words: DataFrame, max_words: int = MAX_STOP_WORDS) -> tuple[str, ...]:
     """The values of a one-column table of stop words."""
-    rows = words.take(MAX_STOP_WORDS + 1)
-    if len(rows) > MAX_STOP_WORDS:
-        raise ValueError(f"more than {MAX_STOP_WORDS} stop words")
+    rows = words.take(max_words + 1)
+    if len(rows) > max_words:
+        raise ValueError(f"more than {max_words} stop words")
     return tuple(sorted(word for (word,) in rows if word))

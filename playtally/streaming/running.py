@@ -2,7 +2,6 @@
 
 import math
 import re
-import uuid
 from collections.abc import Callable
 from dataclasses import dataclass
 
@@ -10,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
-from playtally.sources.files import child_names, is_finished
+from playtally.sources.files import child_names, is_finished, new_folder_name, remove_if_own
 
 # After this many batches of changes, a table's whole state is written out again.
 COMPACTION_INTERVAL = 16
@@ -58,11 +57,20 @@ class RunningTable:
     def _rows_in(self, folders: list[str]) -> DataFrame:
         return self.spark.read.schema(self.columns).parquet(*folders)
 
+    def _retire_before(self, folder: str) -> None:
+        oldest = int(_ATTEMPT.fullmatch(folder.rpartition("/")[2])["batch"])
+        for name in filter(None, map(_ATTEMPT.fullmatch, child_names(self.spark, self.folder))):
+            if int(name["batch"]) < oldest:
+                remove_if_own(self.spark, self.folder, name[0])
+
     def add(self, changes: DataFrame, batch_id: int) -> None:
+        """Store a batch, and retire what an earlier state supersedes; this batch's own state may yet be redone."""
         kind, rows = "changes", changes.to(StructType.fromDDL(self.columns))
-        if self.combine and len(earlier := self._live_folders(before=batch_id)) >= COMPACTION_INTERVAL:
-            kind, rows = "state", self.combine(rows.union(self._rows_in(earlier)))
-        rows.write.parquet(f"{self.folder}/{kind}-{batch_id}-{uuid.uuid4().hex[:8]}")
+        if self.combine and (earlier := self._live_folders(before=batch_id)):
+            self._retire_before(earlier[-1])
+            if len(earlier) >= COMPACTION_INTERVAL:
+                kind, rows = "state", self.combine(rows.union(self._rows_in(earlier)))
+        rows.write.parquet(f"{self.folder}/{new_folder_name(self.folder, f'{kind}-{batch_id}')}")
 
     def read(self) -> DataFrame:
         """The state after all finished batches."""

@@ -2,16 +2,19 @@ import math
 import random
 
 import numpy as np
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from playtally.models import tree_growth
+from playtally.models import boosting, tree_growth
+from playtally.models.boosting import gradient_boosting
 from playtally.models.classifier import load_classifier, save_classifier
 from playtally.models.estimator import load_estimator
 from playtally.models.features import REVIEW_BRANCHES, FeatureRecipe, FittedFeatures
+from playtally.models.forest import random_forest
 from playtally.models.naive_bayes import fit_naive_bayes
 from playtally.models.regression import linear_regression, standardize
-from playtally.models.trees import gradient_boosting, random_forest, tree_training_set
+from playtally.models.trees import tree_training_set
 from playtally.operators.cleaning import usable_reviews
 from playtally.operators.metrics import classification_metrics
 from playtally.operators.splits import ordered_split
@@ -19,10 +22,11 @@ from playtally.operators.tables import figures_table
 from playtally.plans import classification, estimation, periods
 from playtally.queries import catalog
 from playtally.queries import classification as queries
-from playtally.queries.classification_sql import MIXED_NAIVE_BAYES
+from playtally.queries.classification_sql import MIXED_NAIVE_BAYES, QUARTILE_NAIVE_BAYES
 from playtally.queries.estimation_sql import ESTIMATION_SWITCH_GRID
+from tests import odd_tables
 from tests.odd_tables import STOP_WORDS
-from tests.support import assert_same_rows, run_sql, run_together, usable_rows
+from tests.support import AS_IF_HUGE, assert_same_rows, configured, review, run_sql, run_together, usable_rows
 
 RECIPE = FeatureRecipe(STOP_WORDS)
 
@@ -79,23 +83,22 @@ class TestRegression:
         assert vars(standardize(table, "constant")) == {"center": 5, "scale": 1}
 
 
-def binned(features):
-    """A dense matrix of the values' bins, where an absent feature is lowest."""
-    table = features.toPandas().pivot(index="row_id", columns="feature", values="value")
-    return np.rint(np.log2(table) * tree_growth.BINS_PER_DOUBLING).fillna(-1000).to_numpy()
+def dense(features):
+    """The feature values as a matrix, in the single precision that trees compare them in."""
+    return features.toPandas().pivot(index="row_id", columns="feature", values="value").fillna(0).to_numpy(np.float32)
 
 
-def exhaustive_leaves(bins, rows, targets, depth):
+def exhaustive_leaves(values, rows, targets, depth):
     """The leaves of the regression tree that tries every threshold of every feature."""
 
     def error(part):
         return np.var(targets[part]) * len(part)
 
-    splits = [(rows[column < edge], rows[column >= edge]) for column in bins[rows].T for edge in np.unique(column)[1:]]
+    splits = [(rows[column < edge], rows[column >= edge]) for column in values[rows].T for edge in np.unique(column)[1:]]
     best = min(splits, key=lambda sides: sum(map(error, sides)), default=None)
     if not depth or best is None or sum(map(error, best)) > error(rows) - 1e-9:
         return [rows]
-    return [leaf for side in best for leaf in exhaustive_leaves(bins, side, targets, depth - 1)]
+    return [leaf for side in best for leaf in exhaustive_leaves(values, side, targets, depth - 1)]
 
 
 def noisy_texts(n_rows, n_classes):
@@ -106,33 +109,43 @@ def noisy_texts(n_rows, n_classes):
 
 
 @pytest.fixture(scope="module")
-def tree_results(spark, crawl, odd):
+def tree_results(spark, crawl, tmp_path_factory):
+    texts = [f"{'marathon' if i % 2 else f'filler{i % 50:02}'} other{i % 7}" for i in range(600)]
+    planted = [review(i, text=text, hours=50.0 * (i % 2) + i / 100) for i, text in enumerate(texts)]
     return run_together(
         spark,
+        comparison=(queries.compare_classifiers, crawl),
+        quartiles=(queries.compare_quartile_classifiers, crawl),
         forest=(queries.random_forest_classes, crawl),
         boosting=(queries.gradient_boosting_classes, crawl),
-        curve=(queries.boosting_round_curve, odd),
-        importances=(queries.tree_feature_importance, odd),
+        curve=(queries.boosting_round_curve, crawl),
+        importances=(queries.tree_feature_importance, odd_tables.write(tmp_path_factory.mktemp("word"), {"reviews": planted})),
     )
 
 
+def verdict(rows) -> list:
+    """Rows, accuracy, and the predictions that are too low and too high."""
+    return [len(rows), (rows.prediction == rows.label).mean(), sum(rows.prediction < rows.label), sum(rows.prediction > rows.label)]
+
+
 class TestTrees:
     @pytest.mark.parametrize("n_classes", [2, 3])
     def test_boosting_equals_an_exhaustive_search(self, spark, monkeypatch, n_classes):
         monkeypatch.setattr(tree_growth, "FEATURES_PER_LANE", 3)
+        monkeypatch.setattr(boosting, "MARGIN_INTERVAL", 2)
         texts = noisy_texts(400, n_classes)
         train = documents(spark, texts)
-        with tree_training_set(train, list(REVIEW_BRANCHES)) as training:
+        with tree_training_set(train, list(REVIEW_BRANCHES), max_bins=4000) as training:
             model = gradient_boosting(training, n_rounds=3, max_depth=2)
 
-        bins = binned(FittedFeatures.fit(train, list(REVIEW_BRANCHES)).transform(train))
+        values = dense(FittedFeatures.fit(train, list(REVIEW_BRANCHES)).transform(train))
         truth = np.eye(n_classes)[[label for label, _ in texts]]
         odds = np.tile(truth.sum(axis=0), (len(texts), 1))
         classes, damping = ([1], 1) if n_classes == 2 else (range(3), 2 / 3)
         for _ in range(3):
             p = odds / odds.sum(axis=1, keepdims=True)
             for k in classes:
-                for leaf in exhaustive_leaves(bins, np.arange(len(texts)), (truth - p)[:, k], depth=2):
+                for leaf in exhaustive_leaves(values, np.arange(len(texts)), (truth - p)[:, k], depth=2):
                     odds[leaf, k] *= math.exp(0.5 * damping * (truth - p)[leaf, k].sum() / (p * (1 - p))[leaf, k].sum())
         expected = odds / odds.sum(axis=1, keepdims=True)
         np.testing.assert_allclose(in_order(model.transform(train), "probabilities"), expected)
@@ -147,9 +160,28 @@ class TestTrees:
         assert probabilities[0] == probabilities[1]
         assert np.argmax(probabilities[0], axis=1).tolist() == [i % 3 for i in range(210)]
 
-        sample_sizes = model.ensemble.stages[0].sums[:5, 0]
+        sample_sizes = np.array([root.sums[0] for root in model.splits.table.where("node < 10").collect()])
         assert len(set(sample_sizes)) > 1 and sample_sizes == pytest.approx(210, abs=5 * math.sqrt(210))
 
+    def test_a_forest_is_the_same_whether_its_nodes_fit_a_task_or_not(self, spark):
+        train = documents(spark, noisy_texts(200, 3))
+        with tree_training_set(train, list(REVIEW_BRANCHES)) as training:
+            in_tasks = random_forest(training, n_trees=3, max_depth=6)
+            with configured(spark, AS_IF_HUGE):
+                by_levels = random_forest(training, n_trees=3, max_depth=6)
+                by_joins = in_order(by_levels.transform(train), "probabilities")
+        assert in_tasks.splits.n_rows > 40
+        assert_same_rows(by_levels.splits.table, in_tasks.splits.table)
+        np.testing.assert_allclose(by_joins, in_order(in_tasks.transform(train), "probabilities"), atol=1e-11)
+
+    @pytest.mark.parametrize("low, high", [(100, 115), (100_000, 100_001), (-3.5, -3.4), (-1, 0)])
+    def test_thresholds_come_from_the_data(self, spark, low, high):
+        train = documents(spark, [(i % 2, "same") for i in range(40)]).selectExpr("*", f"if(label = 1, {high}D, {low}D) AS x")
+        with tree_training_set(train, ["x"]) as training:
+            models = [random_forest(training), gradient_boosting(training, n_rounds=1)]
+        for model in models:
+            assert in_order(model.transform(train), "prediction") == [0, 1] * 20
+
     def test_a_word_of_one_review_is_a_feature_too(self, spark):
         train = documents(spark, [(1, "needle"), *((0, f"hay{i}") for i in range(3000))])
         with tree_training_set(train, []) as training:
@@ -175,6 +207,25 @@ class TestTrees:
         curve = tree_results["curve"].sort_values("n_rounds")
         assert curve.n_rounds.tolist() == list(range(1, 11))
         assert curve.train_loss.is_monotonic_decreasing
+        assert curve.dev_accuracy.iloc[-1] == pytest.approx(verdict(tree_results["boosting"])[1])
+
+    def test_the_comparison_reports_each_model_as_its_own_query_does(self, tree_results, crawl):
+        columns, rows = run_sql(crawl, MIXED_NAIVE_BAYES)
+        reported = tree_results["comparison"].set_index("model")
+        own = {"NaiveBayes": pd.DataFrame(rows, columns=columns), "RandomForest": tree_results["forest"]}
+        for model, predictions in (own | {"GradientBoosting": tree_results["boosting"]}).items():
+            assert reported.loc[model, "n_dev":"n_over"].tolist() == pytest.approx(verdict(predictions))
+        assert set(reported.n_fit) == {len(usable_rows(crawl, "subset = 'train' AND hours <= cut_80"))}
+        assert reported.query("selected").index.tolist() == [reported.drop("RandomGuess").accuracy.idxmax()]
+
+    def test_the_comparison_on_quartiles(self, tree_results, crawl):
+        columns, rows = run_sql(crawl, QUARTILE_NAIVE_BAYES)
+        exact, reported = pd.DataFrame(rows, columns=columns), tree_results["quartiles"].set_index("model")
+        recall = (exact.prediction == exact.label).groupby(exact.label).mean().mean()
+        figures = ["n_dev", "accuracy", "n_under", "n_over", "mean_recall"]
+        assert reported.loc["NaiveBayes", figures].tolist() == pytest.approx([*verdict(exact), recall])
+        assert reported.accuracy.RandomGuess == pytest.approx(0.25, abs=2.2 / math.sqrt(len(exact)))
+        assert reported.mean_recall.GradientBoosting >= 0.32 and reported.mean_recall.RandomForest >= 0.28
 
     def test_importances_are_ranked_shares(self, tree_results):
         table = tree_results["importances"].sort_values("place")
@@ -182,6 +233,7 @@ class TestTrees:
         for _, rows in table.groupby("model"):
             assert rows.place.tolist() == list(range(1, len(rows) + 1))
             assert rows.importance.is_monotonic_decreasing and rows.importance.sum() == pytest.approx(1)
+            assert rows.feature.iloc[0] == "term:marathon"
 
 
 class TestJobs:

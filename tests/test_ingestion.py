@@ -3,13 +3,13 @@
 import ast
 import gzip
 import json
-import logging
 from collections import Counter
 from itertools import groupby
 from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.errors import PySparkException
 
 from playtally.errors import MissingColumnsError
 from playtally.plans import estimation, ingestion, merging, studies
@@ -17,11 +17,12 @@ from playtally.queries import catalog, streams
 from playtally.queries import ingestion as queries
 from playtally.queries.classification_sql import CROSS_PERIOD_EVALUATION
 from playtally.queries.estimation_sql import ESTIMATE_HOURS
+from playtally.queries.ingestion_sql import SNAPSHOT_UPSERT_FEED
 from playtally.schema import REQUIRED_COLUMNS, REVIEW_SCHEMA
-from playtally.sources.publication import load_table
+from playtally.sources.publication import load_table, published_folder
 from tests import odd_tables
 from tests.odd_tables import STOP_WORDS
-from tests.support import assert_same_rows, review, reviews_table, rows_of, run_sql
+from tests.support import assert_matches_sql, assert_same_rows, review, reviews_table, rows_of, run_sql
 
 
 @pytest.fixture(params=["crawl", "odd"])
@@ -114,6 +115,52 @@ def test_discovered_schema(spark, folder):
     assert_same_rows(queries.discover_record_schema(spark, folder), expected)
 
 
+def inferred_type(values) -> str:
+    kinds = frozenset(type(value) for value in values if value is not None)
+    named = {(bool,): "boolean", (int,): "bigint", (float,): "double", (int, float): "double", (list,): "nested"}
+    return {frozenset(key): name for key, name in named.items()}.get(kinds, "string")
+
+
+def test_inferred_tables_hold_every_value(spark, folder):
+    sources = {
+        "dump": decoded_lines(folder),
+        "json": decoded_lines(folder, "scoring_lines", lambda line: json.loads(line, parse_constant=int)),
+    }
+    expected = []
+    for source, lines in sources.items():
+        cells = [(name, line_no, *cell) for name, line_no, record in lines for cell in (record or {}).items()]
+        types = {key: inferred_type(cell[3] for cell in cells if cell[2] == key) for key in {cell[2] for cell in cells}}
+        for name, line_no, key, value in (cell for cell in cells if cell[3] is not None):
+            text = value if isinstance(value, str) else json.dumps(value, separators=(",", ":"), ensure_ascii=False)
+            slots = [value if types[key] == kind else None for kind in ("boolean", "bigint", "double")]
+            expected.append((source, name, line_no, key, types[key], *slots, text if slots == [None] * 3 else None))
+    assert sorted(rows_of(queries.read_inferred_dumps(spark, folder))) == sorted(expected)
+
+
+def test_the_snapshot_of_all_keys_is_profiled_over_all_of_them(spark, folder):
+    records = [record for _, _, record in decoded_lines(folder) if record is not None]
+    further = sorted(set().union(*records) - set(REVIEW_SCHEMA.names))
+    raw = [typed(record) | {key: record.get(key) for key in further} for record in records]
+
+    def is_present(value) -> bool:
+        return bool(value.strip()) if isinstance(value, str) else value is not None
+
+    stages = {"before": raw, "after": [row for row in raw if all(is_present(row[name]) for name in REQUIRED_COLUMNS)]}
+    whole = {
+        "duplicate_rows": sum(n for n in Counter(map(repr, raw)).values() if n > 1),
+        "repeated_user_rows": len(raw) - len({row["username"] for row in raw}),
+        "rows_with_missing": sum(not all(map(is_present, row.values())) for row in raw),
+        "columns_with_missing": sum(not all(is_present(row[key]) for row in raw) for key in raw[0]),
+        "rows_dropped": len(raw) - len(stages["after"]),
+    }
+    expected = [("before", metric, "*", value) for metric, value in whole.items()]
+    for stage, rows in stages.items():
+        expected += [(stage, "present", key, sum(is_present(row[key]) for row in rows)) for key in raw[0]]
+        expected.append((stage, "rows", "*", len(rows)))
+    assert "badges" in further
+    assert_same_rows(queries.snapshot_all_keys(spark, folder), expected)
+
+
 def test_studies_equal_those_of_a_table_with_the_same_reviews(spark, folder, tmp_path):
     tables = {
         "reviews": [{"row_id": i, **record} for i, (_, _, record) in enumerate(clean_records(folder))],
@@ -149,10 +196,33 @@ def test_a_refused_file_leaves_nothing_in_the_archive(spark, tmp_path):
     (source / "bad.json").write_text('{}\n\n{"a": 1,}\n')
     totals = ingestion.compress_json_lines(spark, str(source), str(archive))
     assert_same_rows(totals, [("good.json", 3, 0, None, 3), ("bad.json", 3, 2, 2, 0)])
-    (part,) = archive.glob("*/part-*")
+    (part,) = archive.rglob("part-*")
     assert gzip.decompress(part.read_bytes()) == (source / "good.json").read_bytes()
 
 
+def test_archiving_again_after_a_stop_leaves_one_copy(spark, tmp_path, monkeypatch):
+    archive = str(tmp_path / "archive")
+    for name, text in {"old/gone.json": "1", "new/d1/r.json": "2", "new/d2/r.json": "{"}.items():
+        (tmp_path / name).parent.mkdir(parents=True, exist_ok=True)
+        (tmp_path / name).write_text(text)
+
+    def archived(folder: str) -> list[bytes]:
+        return [gzip.decompress(part.read_bytes()) for part in Path(folder).rglob("part-*")]
+
+    def write_and_stop(*arguments, write=ingestion.write_line_files, **options):
+        write(*arguments, **options)
+        raise InterruptedError
+
+    ingestion.compress_json_lines(spark, f"{tmp_path}/old", archive)
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(ingestion, "write_line_files", write_and_stop)
+        ingestion.compress_json_lines(spark, f"{tmp_path}/new", archive)
+    assert archived(published_folder(spark, archive)) == [b"1\n"]
+    totals = ingestion.compress_json_lines(spark, f"{tmp_path}/new", archive)
+    assert_same_rows(totals, [("d1/r.json", 1, 0, None, 1), ("d2/r.json", 1, 1, 1, 0)])
+    assert archived(archive) == [b"2\n"]
+
+
 def test_the_report_names_absent_columns_before_the_job_fails(spark, tmp_path):
     report = Path(tmp_path, "quality_report.txt")
     raw = reviews_table(spark, [review(1, hours=1234.5)])
@@ -164,15 +234,20 @@ def test_the_report_names_absent_columns_before_the_job_fails(spark, tmp_path):
     assert "1,234.5" not in report.read_text()
 
 
-def test_cleaning_logs_its_row_counts(spark, caplog):
-    with caplog.at_level(logging.INFO, "playtally"):
-        ingestion.clean_and_count(reviews_table(spark, [review(1), review(2, text=" ")]))
-    assert "2 rows before cleaning, 1 after" in caplog.text
+def test_cleaning_reports_its_row_counts(spark, tmp_path):
+    ingestion.clean_and_count(reviews_table(spark, [review(1), review(2, text=" ")]), str(tmp_path))
+    assert json.loads((tmp_path / "row_counts.json").read_text()) == {"before": 2, "after": 1}
 
 
-def test_feeds_may_be_merged_twice_and_in_any_order(spark, odd, tmp_path):
+@pytest.mark.parametrize("compaction_share", [0, 1])
+def test_feeds_may_be_merged_twice_in_any_order_and_after_a_stop(spark, odd, tmp_path, compaction_share):
     feed, root = catalog.feed(spark, odd), str(tmp_path)
-    merging.create_snapshot(catalog.reviews(spark, odd), root)
+    first = rows_of(merging.create_snapshot(catalog.reviews(spark, odd), root))
+    base_files = set(tmp_path.glob("*/base/part-*"))
+    with pytest.raises(PySparkException, match="stopped"):
+        merging.upsert_deliveries(feed.where("delivery_id < 100 OR boolean(raise_error('stopped'))"), root)
+    assert_same_rows(merging.read_snapshot(spark, root), first)
     for part in (feed.where("delivery_id >= 200"), feed.where("delivery_id < 200"), feed):
-        merged = merging.upsert_deliveries(part, root)
-    assert_same_rows(merged.drop("fetched_at"), queries.snapshot_upsert_feed(spark, odd))
+        merged = merging.upsert_deliveries(part, root, compaction_share)
+    assert_matches_sql(merged.drop("fetched_at"), odd, SNAPSHOT_UPSERT_FEED)
+    assert (set(tmp_path.glob("*/base/part-*")) == base_files) == bool(compaction_share)

@@ -76,10 +76,10 @@ class TestQuantiles:
     def test_exact_and_approximate_cuts(self, spark):
         table = column(spark, [1.0, 2.0, 3.0, 10.0, None, math.nan])
         assert quantiles.exact_percentile(table, "x", [0.5, 0.9]) == pytest.approx([2.5, 7.9])
-        assert values_of(quantiles.trim_outliers(table, "x")) == [1, 2, 3]
+        assert values_of(quantiles.trim_outliers(table, "x").drop("threshold")) == [1, 2, 3]
         assert quantiles.approx_quantile(table, "x", [0.9]) == [10]
         assert quantiles.approx_quantile(table, "x", [0, 0.5, 0.9], error=0) == [1, 2, 10]
-        assert values_of(quantiles.trim_outliers_approx(table, "x")) == [1, 2, 3, 10]
+        assert values_of(quantiles.trim_outliers_approx(table, "x").drop("threshold")) == [1, 2, 3, 10]
 
     def test_approximate_quantiles_keep_their_error_and_ignore_storage(self, spark):
         values = spark.range(10**6, 10**6 + 50_000)

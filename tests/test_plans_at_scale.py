@@ -6,9 +6,13 @@ import pytest
 from pyspark.sql import functions as F
 
 from playtally.models.als import RatingBlocks
+from playtally.models.features import FeatureRecipe
 from playtally.operators.joins import Lookup
 from playtally.operators.ranking import running_totals
-from playtally.queries import splits, text
+from playtally.operators.terms import fit_vocabulary, scaled_term_counts
+from playtally.plans.holdout import Corpus
+from playtally.plans.periods import DatedCorpus
+from playtally.queries import catalog, splits, text
 from playtally.session import BROADCAST_BYTES, ROWS_PER_TASK
 from tests.support import configured, plan_of
 
@@ -57,6 +61,14 @@ def test_only_the_measured_vocabulary_is_broadcast_never_the_documents(spark, cr
     assert broadcasts and not any("row_id" in columns for columns in broadcasts)
 
 
+@pytest.mark.parametrize("kind", [Corpus, DatedCorpus])
+def test_passes_over_hours_skip_the_terms_and_a_fit_shuffles_no_documents(spark, crawl, kind):
+    documents = kind.of(catalog.reviews(spark, crawl), FeatureRecipe(())).documents
+    assert "ReadSchema: struct<hours:double>" in plan_of(documents.groupBy("hours").count())
+    plan = plan_of(scaled_term_counts(documents, fit_vocabulary(documents)))
+    assert "Exchange" not in plan and len(re.findall(r"^\(\d+\) Scan", plan, re.MULTILINE)) == 1
+
+
 def test_a_table_is_broadcast_only_while_its_measured_size_allows(spark):
     rows = spark.range(100)
     lookup = Lookup.of(rows.selectExpr("id", "repeat('x', 1000) AS wide"), "id")

@@ -4,26 +4,39 @@ import json
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 import pytest
 from pyspark.ml.feature import StringIndexer
 from pyspark.ml.recommendation import ALS
 
 from playtally.functions.numbers import log_target, unlog_target
-from playtally.models import shortlists
-from playtally.models.als import fit_als
+from playtally.functions.vectors import from_matrix
+from playtally.models.als import RatingBlocks, fit_als
 from playtally.models.als_tuning import cross_validate, score_pairs
 from playtally.models.mllib_import import load_mllib_recommender
-from playtally.models.recommender import load_recommender, save_recommender
+from playtally.models.product_cells import probed_scores
+from playtally.models.recommender import Embedding, Recommender, load_recommender, save_recommender
+from playtally.models.top_products import ProductSearch
 from playtally.operators.cleaning import interactions
 from playtally.operators.splits import random_fold
-from playtally.plans import recommendation, refreshing, scoring
+from playtally.plans import promotion, recommendation, refreshing, scoring
 from playtally.queries import recommendation as queries
 from playtally.queries import catalog, serving
-from playtally.queries.catalog_sql import SAVED_VECTORS, statement
+from playtally.queries.catalog_sql import DELIVERIES, IS_USABLE, SAVED_VECTORS, statement
 from playtally.queries.estimation_sql import regression, text_model
 from playtally.queries.serving_sql import SCORE_BATCH, TOP_PRODUCTS_PER_USER
+from playtally.session import ROWS_PER_TASK
 from playtally.sources.publication import current_version, load_published
-from tests.support import assert_matches_sql, assert_same_rows, clean_rows, run_sql, run_together, usable_rows
+from tests.support import (
+    assert_matches_sql,
+    assert_same_rows,
+    clean_rows,
+    configured,
+    rows_of,
+    run_sql,
+    run_together,
+    usable_rows,
+)
 
 
 def saved_vectors(folder, kind):
@@ -70,6 +83,7 @@ def trainings(spark, crawl, odd):
         odd_recommender=(queries.train_recommender, odd),
         odd_dev_error=(queries.recommender_dev_error, odd),
         odd_warm_start=(queries.als_warm_start, odd),
+        promotion=(serving.promote_recommender, crawl),
         predictors=(queries.compare_hours_predictors, crawl),
     )
 
@@ -85,6 +99,19 @@ def test_factors_fit_the_ratings_and_the_last_side_is_optimal(spark, folder):
     assert rms(residuals(ratings, users, products)) < ratings.log_hours.std() / 2
 
 
+def test_many_blocks_in_few_tasks_give_the_same_factors(spark, crawl):
+    ratings = recommendation.log_ratings(interactions(catalog.reviews(spark, crawl)))
+
+    def product_vectors() -> list:
+        return [row.features for row in fit_als(ratings, rank=3, sweeps=2).products.orderBy("id").collect()]
+
+    with configured(spark, {ROWS_PER_TASK: "100"}):
+        users = RatingBlocks.of(ratings).users
+        assert users.blocks.count() > 5 * users.blocks.rdd.getNumPartitions()
+        in_many_blocks = product_vectors()
+    np.testing.assert_allclose(in_many_blocks, product_vectors(), atol=1e-4)
+
+
 def test_warm_start_resumes_where_it_stopped(spark, folder, tmp_path):
     products = saved_vectors(folder, "product")
     ratings = usable_rows(folder, "interaction")
@@ -209,7 +236,7 @@ def test_predictors_are_compared_on_the_same_rows(trainings, crawl):
     assert result["factorisation"][0] == len(dev) and result["factorisation"][1] < figures(0)[1]
 
 
-def test_shortlists_find_nearly_all_top_products(spark, folder):
+def test_probed_cells_hold_nearly_all_top_products(spark, folder):
     columns, rows = run_sql(folder, TOP_PRODUCTS_PER_USER)
     exact = pd.DataFrame(rows, columns=columns)
     found = serving.approx_top_products(spark, folder).toPandas().sort_values(["username", "place"])
@@ -225,9 +252,23 @@ def test_shortlists_find_nearly_all_top_products(spark, folder):
     assert (found.prediction >= found.username.map(exact.groupby("username").prediction.min()) - 1e-9).mean() >= 0.95
 
 
-def test_the_search_is_exact_when_shortlists_would_be_too_long(spark, odd, monkeypatch):
-    monkeypatch.setattr(shortlists, "MAX_SHORTLIST", 3)
-    assert_matches_sql(serving.approx_top_products(spark, odd), odd, TOP_PRODUCTS_PER_USER)
+@pytest.mark.parametrize("n_genres, most_scored", [(0, 0.75), (60, 0.15)])
+def test_a_large_catalogue_is_searched_only_in_part(spark, n_genres, most_scored):
+    random = np.random.default_rng(0)
+    users, products = random.normal(size=(8_000, 50)), random.normal(size=(20_000, 50))
+    if n_genres:
+        products += random.choice(random.normal(0, 3, (n_genres, 50)), len(products))
+
+    def embedding(vectors: np.ndarray) -> Embedding:
+        table = spark.createDataFrame(pa.table({"id_index": np.arange(len(vectors)), "features": from_matrix(vectors)}))
+        return Embedding(table.selectExpr("string(id_index) AS id", "id_index"), table)
+
+    no_reviews = spark.createDataFrame([], "username string, product_id string")
+    search = ProductSearch.of(Recommender(embedding(users), embedding(products)), no_reviews)
+    found = probed_scores(search, k=10, recall=0.97).toPandas().astype({"username": int})
+    assert len(found) == 10 * len(users) and found.n_scored.mean() < most_scored * len(products)
+    checked, tenth_best = found.query("username < 500"), np.sort(users[:500] @ products.T)[:, -10]
+    assert (checked.score >= tenth_best[checked.username] - 1e-9).mean() >= 0.95
 
 
 def test_publishing_and_scoring_twice_leave_one_result(spark, odd, tmp_path):
@@ -238,6 +279,48 @@ def test_publishing_and_scoring_twice_leave_one_result(spark, odd, tmp_path):
     expected = [(kind, reason, n) for kind in ("user", "product") for reason, n in (("invalid", 5), ("unlisted", 1))]
     assert_same_rows(left_out.groupBy("kind", "reason").count(), expected)
     assert_matches_sql(predictions, odd, SCORE_BATCH)
+    assert sorted(path.parent.name for path in tmp_path.glob("*/version-*")) == ["model", "predictions"]
+
+
+def test_a_sample_of_requests_does_not_depend_on_how_the_files_are_split(spark, odd, tmp_path):
+    inputs = spark, catalog.scoring_files(spark, odd), f"{tmp_path}/model", f"{tmp_path}/predictions"
+    save_recommender(spark, catalog.saved_recommender(spark, odd), f"{tmp_path}/model")
+    first = rows_of(scoring.score_batch(*inputs, fraction=0.5))
+    assert 0 < len(first) < len(run_sql(odd, SCORE_BATCH)[1])
+    with configured(spark, {"spark.sql.files.maxPartitionBytes": "3000"}):
+        assert_same_rows(scoring.score_batch(*inputs, fraction=0.5), first)
+
+
+def test_the_better_model_is_promoted(trainings, crawl):
+    saved = users, products = saved_vectors(crawl, "user"), saved_vectors(crawl, "product")
+    known = usable_rows(crawl, "interaction")
+    ratings, seen = known[known.product_id.isin(products)], set(zip(known.username, known.product_id))
+    for _ in range(5):
+        users = ridge(ratings, "username", "product_id", products)
+        products = ridge(ratings, "product_id", "username", users)
+    _, later = run_sql(crawl, statement(DELIVERIES, f"SELECT username, product_id, hours FROM deliveries WHERE {IS_USABLE}"))
+    tests = [row for row in later if None not in row and row[:2] not in seen]
+
+    def scores(users, products):
+        return [users[user] @ products[item] if user in users and item in products else np.nan for user, item, _ in tests]
+
+    table = pd.DataFrame({"saved": scores(*saved), "retrained": scores(users, products)}).clip(lower=0)
+    common = table.assign(hours=[hours for _, _, hours in tests]).dropna()
+    errors = {name: (rms(common[name] - np.log2(common.hours + 1)), rms(2 ** common[name] - 1 - common.hours)) for name in table}
+    expected = [(name, len(tests), int(table[name].count()), len(common), *errors[name], name == min(errors, key=errors.get)) for name in table]
+    assert_same_rows(trainings["promotion"].values.tolist(), expected)
+
+
+@pytest.mark.parametrize("winner", ["saved", "retrained"])
+def test_promotion_leaves_one_published_model(spark, odd, tmp_path, winner):
+    saved, root = catalog.saved_recommender(spark, odd), f"{tmp_path}/model"
+    save_recommender(spark, saved, root)
+    hours = saved.predict_pairs(catalog.feed(spark, odd)).selectExpr("* EXCEPT (hours, prediction)", "prediction AS hours")
+    feed = hours if winner == "saved" else hours.selectExpr("* EXCEPT (hours)", "0D AS hours")
+    raw = catalog.reviews(spark, odd).selectExpr("* EXCEPT (hours)", "0D AS hours")
+    rows = promotion.promote_recommender(raw, feed, root, f"{tmp_path}/work", sweeps=1).collect()
+    assert [row.model for row in rows if row.published] == [winner]
+    assert current_version(spark, root) == 1 + (winner == "retrained") and len(list(tmp_path.glob("model/version-*"))) == 1
 
 
 def test_a_model_saved_by_mllib_predicts_the_same_here(spark, odd, tmp_path):

@@ -7,15 +7,22 @@ from functools import partial
 
 import pytest
 from pyspark.errors import PySparkException
-from pyspark.sql import functions as F
 
 from playtally import scratch
 from playtally.operators.tables import figures_table
 from playtally.schema import REVIEW_SCHEMA
+from playtally.session import KEPT_VERSIONS
 from playtally.sources import files
 from playtally.sources.lines import number_lines, read_lines, write_line_files
-from playtally.sources.publication import Publication, load_published, materialize_once, publish, publish_table
-from playtally.sources.records import read_json_lines, read_literal_records, write_json_lines
+from playtally.sources.publication import (
+    Publication,
+    load_published,
+    materialize_once,
+    publish,
+    publish_table,
+    superseded_folders,
+)
+from playtally.sources.records import read_json_lines, read_literal_records, record_keys, write_json_lines
 from tests.support import assert_same_rows, configured, review, reviews_table
 
 
@@ -32,6 +39,17 @@ def test_lines_are_numbered_across_the_blocks_of_a_file(spark, tmp_path):
     assert_same_rows(result, [(path.name, *line) for path in tmp_path.iterdir() for line in enumerate(lines, 1)])
 
 
+def test_files_are_named_by_their_paths_and_hidden_ones_are_read_or_reported(spark, tmp_path, caplog):
+    names = ["d1/r.json", "d 2/r.json", "d1/deep/_late+1.json", "_late.json.gz"]
+    for name in [*names, "_SUCCESS", "d1/.upload", "_temporary/part-0", "_old/r.json"]:
+        (tmp_path / name).parent.mkdir(parents=True, exist_ok=True)
+        (tmp_path / name).write_bytes(gzip.compress(name.encode()) if name.endswith(".gz") else name.encode())
+    assert_same_rows(numbered(spark, tmp_path), [(name, 1, name) for name in names])
+    assert "not read: _old, d1/.upload" in caplog.text
+    assert_same_rows(numbered(spark, tmp_path / "d*" / "r.json"), [(name, 1, name) for name in names[:2]])
+    assert_same_rows(numbered(spark, tmp_path / "d1" / "r.json"), [("r.json", 1, "d1/r.json")])
+
+
 def test_a_large_file_is_written_as_parts_that_join_up(spark, tmp_path):
     expected = [(name, i + 1, str(i)) for name, n_lines in (("big.gz", 800), ("a=b+c%2F", 100)) for i in range(n_lines)]
     lines = figures_table(spark, expected, "file_name string, line_id long, line string").repartition(5)
@@ -48,20 +66,23 @@ def test_literal_records_keep_unknown_keys_and_bad_lines(spark, tmp_path):
     (tmp_path / "dump.json.gz").write_bytes(gzip.compress("\n".join(lines).encode()))
     good, bad = read_literal_records(spark, str(tmp_path), REVIEW_SCHEMA).orderBy("line_no").collect()
     assert (good.text, good.hours, good.early_access, good.found_funny) == (" Café ", 2.0, False, None)
-    assert (good.good, good.line, good.unknown_keys) == (True, None, {"badges": '[1, "x"]'})
+    assert (good.good, good.line, good.unknown_keys) == (True, None, {"badges": '[1,"x"]'})
     assert (bad.good, bad.line, bad.hours) == (False, lines[1], None)
 
 
-def test_an_inferred_schema_is_the_union_of_the_keys(spark, tmp_path):
+def test_an_inferred_schema_loses_no_value(spark, tmp_path):
     records = [
-        ({"hours": 1, "id": "07"}, (1.0, "07", None, [])),
-        ({"hours": 2.5, "id": 8, "line": "x"}, (2.5, "8", None, ["line"])),
-        ({"hours": 0.5, "ID": 3}, (0.5, None, None, ["ID"])),
-        ({"hours": "many", "new": True, "tags": []}, (None, None, True, ["tags"])),
+        {"hours": 1.5, "id": 7, "share": 1, "fine": 0.5, "wide": 1, "tags": [1, {"é": None}]},
+        {"hours": "many", "id": 8, "share": 2.5, "fine": 2**53 + 1, "wide": 2**63, "ID": True, "line": " ", "a.`b": 2, "": 3},
     ]
-    (tmp_path / "new.json").write_text("\n".join(json.dumps(record) for record, _ in records))
-    table = read_json_lines(spark, str(tmp_path)).select("hours", "id", "new", F.map_keys("unknown_keys"))
-    assert_same_rows(table, [row for _, row in records])
+    (tmp_path / "new.json").write_text("\n".join(map(json.dumps, records)))
+    table = read_json_lines(spark, str(tmp_path)).orderBy("line_no")
+    keys = record_keys(table.schema)
+    first, second = ({key: row[name] for name, key in keys.items() if row[name] is not None} for row in table.collect())
+    assert first == {"hours": "1.5", "id": 7, "share": 1.0, "fine": "0.5", "wide": "1", "tags": '[1,{"é":null}]'}
+    assert second == records[1] | {"fine": str(2**53 + 1), "wide": str(2**63)}
+    with pytest.raises(ValueError, match="more than 9 distinct keys"):
+        read_json_lines(spark, str(tmp_path), max_columns=9)
 
 
 @pytest.mark.parametrize("write", [write_json_lines, partial(publish_table, file_format="json")])
@@ -84,10 +105,13 @@ def test_a_table_is_rebuilt_only_if_unfinished_or_on_request(spark, tmp_path):
     assert size_after_offering(spark.range(3), refresh=True) == 3
 
 
-def test_output_never_replaces_a_folder_with_other_content(spark, tmp_path):
+def test_publishing_retires_its_own_older_versions_and_nothing_else(spark, tmp_path):
     (tmp_path / "thesis.txt").write_text("only copy")
-    with pytest.raises(FileExistsError, match="thesis.txt"):
-        write_json_lines(spark.range(1), str(tmp_path), overwrite=True)
+    (tmp_path / "version-1-abc").mkdir()
+    for size in (1, 2):
+        assert publish_table(spark.range(size), str(tmp_path)).count() == size
+    assert sorted(path.name[:10] for path in tmp_path.iterdir()) == ["manifests", "thesis.txt", "version-1-", "version-2-"]
+    assert superseded_folders(spark, str(tmp_path)) == ["version-1-abc"]
     assert (tmp_path / "thesis.txt").read_text() == "only copy"
 
 
@@ -100,7 +124,9 @@ def test_a_failed_publication_leaves_the_previous_one_in_force(spark, tmp_path):
     with pytest.raises(PySparkException, match="stopped"):
         publish(spark, root, Publication({"a": spark.range(2), "b": broken}, {"edition": 2}))
     first = load_published(spark, root)
-    publish(spark, root, Publication({"a": spark.range(3)}, {"edition": 3}))
+    with configured(spark, {KEPT_VERSIONS: "2"}):
+        publish(spark, root, Publication({"a": spark.range(3)}, {"edition": 3}))
+    assert len(list(tmp_path.glob("version-*"))) == 2
     third = load_published(spark, root)
     assert (first.settings, first.tables["a"].count()) == ({"edition": 1}, 1)
     assert (third.settings, third.tables["a"].count()) == ({"edition": 3}, 3)

@@ -107,3 +107,4 @@ def test_a_running_table_ignores_replays_and_unfinished_batches(spark, tmp_path,
         marker.unlink()
     assert table.read().first().n == 127
     assert all("/state-6-" in path for path in table.read().inputFiles())
+    assert {path.name.rpartition("-")[0] for path in tmp_path.iterdir()} == {"state-6", "changes-7"}
