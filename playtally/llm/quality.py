@@ -5,7 +5,7 @@ of the labels 0 and 1 (Joulin et al., "Bag of Tricks for Efficient Text Classifi
 """
 
 import math
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -15,22 +15,16 @@ from pyspark.sql import functions as F
 
 from playtally.llm.corpus import text_of
 from playtally.llm.labels import labelled_sample
-from playtally.llm.words import (
-    Words,
-    bounds_of,
-    byte_lengths,
-    chain,
-    chunks,
-    list_values,
-    mix,
-    ranges,
-    segment_sums,
-)
-from playtally.scratch import materialize
+from playtally.llm.words import Words, bounds_of, byte_lengths, chain, chunks, mix, ranges, segment_sums
+from playtally.operators.joins import cogroup_blocks
+from playtally.operators.tables import figures_table
 
 NGRAM_LENGTHS = (3, 4)
-# Examples that one task holds in memory while it trains its copy of the model.
-SHARD_EXAMPLES = 2_000
+# The examples, and the bytes of their texts, that one task holds while it trains its copy of the model.
+SHARD_EXAMPLES, SHARD_BYTES = 2_000, 32 * 2**20
+N_SLICES = 64
+
+_MODEL = "slice long, values binary"
 
 
 @dataclass(frozen=True)
@@ -110,54 +104,56 @@ class QualityClassifier:
         return quality(text_of(text))
 
 
-def _bags(examples: DataFrame, n_buckets: int) -> DataFrame:
-    def featurize(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for rows in chunks(byte_lengths(batch["text"])):
-                buckets, shares = zip(*_Features.of(batch["text"][rows], n_buckets).bags())
-                yield pa.record_batch(
-                    {
-                        "doc_id": batch["doc_id"][rows].cast(pa.int64()),
-                        "label": batch["label"][rows],
-                        "buckets": pa.array(buckets, pa.list_(pa.int32())),
-                        "shares": pa.array(shares, pa.list_(pa.float32())),
-                    }
-                )
-
-    return examples.mapInArrow(featurize, "doc_id long, label int, buckets array<int>, shares array<float>")
-
-
-def _descend(vectors: np.ndarray, bags: pa.Table, rates: np.ndarray, seed: int) -> None:
-    """One step of stochastic gradient descent on the log loss per rate, going through the bags in random order."""
-    buckets, bounds = list_values(bags["buckets"].combine_chunks())
-    shares, _ = list_values(bags["shares"].combine_chunks())
-    labels, by_id = bags["label"].to_numpy(), np.argsort(bags["doc_id"].to_numpy())
+def _descend(vectors: np.ndarray, examples: pa.Table, rates: np.ndarray, seed: int) -> None:
+    """One step of stochastic gradient descent on the log loss per rate, going through the examples in random order."""
+    examples = examples.sort_by("doc_id")
+    texts, labels, output = examples["text"].combine_chunks(), examples["label"].to_numpy(), vectors[-2:]
+    bags = [bag for rows in chunks(byte_lengths(texts)) for bag in _Features.of(texts[rows], len(vectors) - 2).bags()]
     random = np.random.default_rng(seed)
-    order = np.concatenate([random.permutation(by_id) for _ in range(math.ceil(len(rates) / len(by_id)))])
-    output = vectors[-2:]
+    order = np.concatenate([random.permutation(len(bags)) for _ in range(math.ceil(len(rates) / len(bags)))])
     for example, rate in zip(order.tolist(), rates.tolist()):
-        own = slice(bounds[example], bounds[example + 1])
-        features = vectors.take(buckets[own], axis=0)
-        hidden = shares[own] @ features
+        buckets, shares = bags[example]
+        features = vectors.take(buckets, axis=0)
+        hidden = shares @ features
         logits = output @ hidden
         error = np.exp(logits - np.logaddexp(*logits))
         error[labels[example]] -= 1
-        vectors[buckets[own]] = features - np.outer(shares[own], rate * error @ output)
+        vectors[buckets] = features - np.outer(shares, rate * error @ output)
         output -= np.outer(rate * error, hidden)
 
 
-def _training_round(bags: DataFrame, vectors: np.ndarray, rates: np.ndarray, seed: int) -> np.ndarray:
-    """Train a copy of the vectors on each shard, and average the copies."""
-    shared = bags.sparkSession.sparkContext.broadcast(vectors)
+@dataclass(frozen=True)
+class _Trainer:
+    """Trains copies of the model inside tasks. Between tasks a model travels as rows of (slice, values)."""
+
+    n_buckets: int
+    dimension: int
+    seed: int
+
+    def assemble(self, slices: Iterable[tuple[int, bytes]]) -> np.ndarray:
+        """The vectors that the slices hold; without any, those that training starts from."""
+        if data := bytearray().join(values for _, values in sorted(slices)):
+            return np.frombuffer(data, np.float32).reshape(-1, self.dimension)
+        start = np.random.default_rng(self.seed).uniform(-1, 1, (self.n_buckets, self.dimension)) / self.dimension
+        return np.pad(start, [(0, 2), (0, 0)]).astype(np.float32)
+
+    def round(self, shards: DataFrame, n_shards: int, model: DataFrame, number: int, rates: np.ndarray) -> DataFrame:
+        """Train a copy of the model on each shard, and average the copies slice by slice."""
+
+        def train(examples: pa.Table, slices: pa.Table) -> pa.Table:
+            vectors = self.assemble(zip(slices["slice"].to_pylist(), slices["values"].to_pylist()))
+            if len(examples):
+                _descend(vectors, examples, rates, self.seed + number)
+            values = [part.tobytes() for part in np.array_split(vectors, N_SLICES)]
+            return pa.table({"slice": np.arange(N_SLICES), "values": values})
 
-    def train(shard: pa.Table) -> pa.Table:
-        own = shared.value.copy()
-        _descend(own, shard, rates, seed)
-        return pa.table({"shard": shard["shard"][:1], "vectors": [own.tobytes()]})
+        def average(copies: pa.Table) -> pa.Table:
+            values = [np.frombuffer(copy, np.float32) for copy in sorted(copies["values"].to_pylist())]
+            return pa.table({"slice": copies["slice"][:1], "values": [np.mean(values, axis=0).tobytes()]})
 
-    copies = sorted(bags.groupBy("shard").applyInArrow(train, "shard int, vectors binary").collect())
-    shared.destroy()
-    return sum(np.frombuffer(copy.vectors, np.float32) for copy in copies).reshape(vectors.shape) / len(copies)
+        dealt = model.withColumn("shard", F.expr(f"explode(sequence(0, {n_shards - 1}))"))
+        trained = cogroup_blocks(shards, dealt, n_shards, "shard").applyInArrow(train, _MODEL)
+        return trained.groupBy("slice").applyInArrow(average, _MODEL)
 
 
 def train_quality_classifier(
@@ -172,17 +168,17 @@ def train_quality_classifier(
     learning_rate: float = 2.0,
     seed: int = 0,
 ) -> QualityClassifier:
-    """Train on at most ``max_examples`` labelled documents.
+    """Train on at most ``max_examples`` labelled documents, chosen by :func:`labelled_sample`.
 
     Each round takes ``steps`` steps on every shard of the examples side by side, at a rate that
-    falls linearly to zero over all rounds. Without examples every score is 0.5.
+    falls linearly to zero over all rounds. Only the finished model is collected. Without examples
+    every score is 0.5.
     """
-    vectors = np.random.default_rng(seed).uniform(-1, 1, (n_buckets + 2, dimension)).astype(np.float32) / dimension
-    vectors[-2:] = 0
-    examples = labelled_sample(docs, labels, label, max_examples)
-    if n_shards := math.ceil(examples.count() / SHARD_EXAMPLES):
-        bags = _bags(examples, n_buckets).withColumn("shard", F.pmod(F.hash("doc_id"), n_shards))
-        bags = materialize(bags).repartitionById(n_shards, "shard")
+    trainer, examples = _Trainer(n_buckets, dimension, seed), labelled_sample(docs, labels, label, max_examples)
+    needed = f"greatest(count(*) / {SHARD_EXAMPLES}, sum(octet_length(text)) / {SHARD_BYTES})"
+    model = figures_table(docs.sparkSession, [], _MODEL)
+    if n_shards := math.ceil(examples.selectExpr(needed).first()[0]):
+        shards = examples.withColumn("shard", F.pmod(F.hash("doc_id"), n_shards))
         for number, rates in enumerate(np.linspace(learning_rate, 0, rounds * steps).reshape(rounds, steps)):
-            vectors = _training_round(bags, vectors, rates, seed + number)
-    return QualityClassifier(vectors)
+            model = trainer.round(shards, n_shards, model, number, rates)
+    return QualityClassifier(trainer.assemble(model.collect()))
