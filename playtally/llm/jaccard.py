@@ -3,7 +3,8 @@
 Sets of very different sizes cannot link, so documents meet in bands of size. There a bitmap per set,
 in which each shingle flips the bit it hashes to, rules out most pairs: two sets differ in at least as
 many shingles as their bitmaps do in bits (Sandes et al., "Bitmap Filter", 2017). The pairs that
-remain are intersected as sorted arrays. Shingles are compared by 64-bit hashes.
+remain are intersected as sorted arrays, from which the shingles that most of a tile shares are
+factored out first. Shingles are compared by 64-bit hashes.
 """
 
 import math
@@ -93,19 +94,32 @@ class _Rule:
             first = firsts[row]
             differing = np.bitwise_count(bitmaps[:, first:row] ^ bitmaps[:, row, None]).sum(axis=0, dtype=np.int32)
             if len(close := np.flatnonzero(differing <= loosest[row])):
-                close = order[first + close[differing[close] <= self.allowed_difference(sizes[first + close] + sizes[row])]]
+                allowed = self.allowed_difference(sizes[first + close] + sizes[row])
+                close = order[first + close[differing[close] <= allowed]]
                 if len(close := close[sides[close] != sides[order[row]]]):
                     yield order[row], close
 
     def verify(self, meeting: pa.RecordBatch) -> Iterator[tuple[int, np.ndarray]]:
         """Those pairs of :meth:`screen` whose sorted arrays overlap enough."""
-        hashes, bounds = self.sets(meeting["content"])
-        sets, sizes = np.split(hashes, bounds[1:-1]), np.diff(bounds)
+        values, bounds = _departures(*self.sets(meeting["content"]))
+        sizes, lengths = meeting["size"].to_numpy(), np.diff(bounds)
         for row, close in self.screen(meeting):
-            own, theirs = sets[row], np.concatenate([sets[other] for other in close.tolist()])
-            shared = own.take(np.searchsorted(own, theirs), mode="clip") == theirs
-            overlap, both_sizes = segment_sums(shared, bounds_of(sizes[close]), np.int64), sizes[close] + sizes[row]
-            yield row, close[both_sizes - 2 * overlap <= self.allowed_difference(both_sizes)]
+            own, theirs = values[bounds[row] : bounds[row + 1]], values[ranges(bounds[close], lengths[close])]
+            shared = np.append(own, -1)[np.searchsorted(own, theirs)] == theirs
+            differing = lengths[close] + len(own) - 2 * segment_sums(shared, bounds_of(lengths[close]), np.int64)
+            yield row, close[differing <= self.allowed_difference(sizes[close] + sizes[row])]
+
+
+def _departures(hashes: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Each set as the sorted numbers of the shingles in which it departs from what most of the sets hold.
+
+    Two sets differ exactly where their departures do, and those of near copies are very short.
+    """
+    shingles, numbers, counts = np.unique(hashes, return_inverse=True, return_counts=True)
+    firsts = np.arange(len(bounds)) * len(shingles)
+    usual = firsts[:-1, None] + np.flatnonzero(2 * counts >= len(bounds))
+    departures = np.setxor1d(np.repeat(firsts[:-1], np.diff(bounds)) + numbers, usual.ravel(), assume_unique=True)
+    return departures % len(shingles), np.searchsorted(departures, firsts)
 
 
 def _folded(bitmaps: pa.ListArray) -> np.ndarray:
@@ -124,7 +138,8 @@ def _chunked_sets(batches: Iterator[pa.RecordBatch], rule: _Rule) -> Iterator[tu
 def _summaries(texts: DataFrame, rule: _Rule) -> DataFrame:
     def summarise(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows, hashes, bounds in _chunked_sets(batches, rule):
-            sums, sizes = np.column_stack([segment_sums(part, bounds) for part in (hashes, mix(hashes))]), np.diff(bounds)
+            sizes = np.diff(bounds)
+            sums = np.column_stack([segment_sums(part, bounds) for part in (hashes, mix(hashes))])
             digests = [pair.tobytes() if size else b"" for pair, size in zip(sums, sizes)]
             columns = [rows["id"], byte_lengths(rows["content"]), digests, sizes, rule.bitmaps(hashes, bounds)]
             yield pa.record_batch(columns, ["id", "n_bytes", "digest", "size", "bitmap"])
