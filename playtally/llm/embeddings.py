@@ -108,7 +108,9 @@ def _bucket_tiles(threshold: float, recall: float, n_probes: int, seed: int, vec
     vectors = vectors.select("id", "copies", "code", "error").repartition(shuffle_width(spark), "id")
     hashed = vectors.mapInArrow(add_buckets, "id long, copies long, code binary, error float, buckets array<long>")
     members = materialize(hashed).select("*", F.posexplode("buckets").alias("place", "bucket")).selectExpr(
-        f"xxhash64(length(code), place DIV {n_probes}, bucket) AS group", *vectors.columns, f"place % {n_probes} = 0 AS home"
+        f"xxhash64(length(code), place DIV {n_probes}, bucket) AS group",
+        *vectors.columns,
+        f"place % {n_probes} = 0 AS home",
     )
     return assign_tiles(members, F.lit(1 / min(TILE_ROWS, rows_per_task(spark))))
 

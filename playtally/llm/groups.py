@@ -17,7 +17,8 @@ def with_group_totals(rows: DataFrame, key: str, varied: str, **totals: tuple[st
     tasks. ``key`` must not be null, and the rows are read twice.
     """
     salted = rows.withColumn("_salt", F.pmod(F.xxhash64(varied), shuffle_width(rows.sparkSession)))
-    parts = salted.groupBy(key, "_salt").agg(*(F.expr(f"{fold}({of}) AS {name}") for name, (fold, of) in totals.items()))
+    partial = (F.expr(f"{fold}({of}) AS {name}") for name, (fold, of) in totals.items())
+    parts = salted.groupBy(key, "_salt").agg(*partial)
     overall = (f"{fold}({name}) OVER (PARTITION BY {key}) AS {name}" for name, (fold, _) in totals.items())
     return shuffle_join(salted.drop(*totals), parts.selectExpr(key, "_salt", *overall), [key, "_salt"]).drop("_salt")
 

@@ -34,8 +34,9 @@ class StyleSheet:
             if brace == "{":
                 depth, selectors = depth + 1, "" if depth else text.rpartition(";")[2]
                 continue
+            declared = _DECLARATION.findall(text.lower())
             for selector in filter(None, map(str.strip, selectors.split(","))):
-                if (simple := _SIMPLE_SELECTOR.fullmatch(selector)) and (declared := _DECLARATION.findall(text.lower())):
+                if declared and (simple := _SIMPLE_SELECTOR.fullmatch(selector)):
                     tag, name = simple.groups("")
                     specificity = name.startswith("#"), name.startswith("."), bool(tag), number
                     self._rules[tag.lower() + name].append((specificity, declared))

@@ -44,7 +44,8 @@ class _Lines:
         if not text:
             return
         if self._breaks or not self._parts:
-            self._parts.append("\n" * self._breaks * bool(self._parts) + self.marker.rjust(min(self.indent, MAX_INDENT)))
+            margin = self.marker.rjust(min(self.indent, MAX_INDENT))
+            self._parts.append("\n" * self._breaks + margin if self._parts else margin)
         elif self._space:
             self._parts.append(" ")
         self._parts.append(text)
@@ -181,7 +182,7 @@ class _Layout:
 
 def render(html: str) -> str:
     """The text of one page. The tree is walked without recursion, so it may be of any depth."""
-    root, css = parse(html.removeprefix("﻿").replace("\r\n", "\n").replace("\r", "\n").replace("\0", ""))
+    root, css = parse(html.removeprefix("\ufeff").replace("\r\n", "\n").replace("\r", "\n").replace("\0", ""))
     sheet, layout = StyleSheet(css), _Layout()
     path = [(iter(root.children), {})]
     while path:

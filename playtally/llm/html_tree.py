@@ -109,7 +109,8 @@ class _Builder:
         elif tag == "br":
             self.start("br", {})
         elif tag in BLOCKS or tag in _SCOPES:
-            if not self._close(HEADINGS if tag in HEADINGS else [tag], () if tag == "template" else _SCOPES) and tag == "p":
+            was_open = self._close(HEADINGS if tag in HEADINGS else [tag], () if tag == "template" else _SCOPES)
+            if tag == "p" and not was_open:
                 self.open[-1].children.append(Element("p", {}))
         elif not self._close([tag], BLOCKS) and (depth := self._innermost([tag])) > self._innermost(_SCOPES):
             # An inline element that ends inside a block of its own lasts until that block ends.

@@ -93,6 +93,7 @@ def link_items(
 
     found = shuffle_join(links.groupBy("id").agg(F.sum("n_links").alias("n_links")), connected_components(links), "id")
     known = shuffle_join(classes, found, "id", "left")
-    return with_group_totals(known, "first", "id", n_links=("max", "n_links"), component=("max", "component")).selectExpr(
+    spread = with_group_totals(known, "first", "id", n_links=("max", "n_links"), component=("max", "component"))
+    return spread.selectExpr(
         *summaries.columns, "coalesce(n_links, 0) + copies - 1 AS n_links", "coalesce(component, first) AS component_id"
     )

@@ -69,7 +69,8 @@ class Mixture:
     def amounts(self) -> DataFrame:
         """Per input row: its size, its source's size and target, and the words taken from it, repeats counted."""
         rows = self.units.withColumn("copy", F.explode(F.sequence(F.lit(1), "copies")))
-        return rows.selectExpr("doc_id", "size", "source_size", "target", "epochs * size + last_words AS taken", "source")
+        taken = "epochs * size + last_words AS taken"
+        return rows.selectExpr("doc_id", "size", "source_size", "target", taken, "source")
 
     def documents(self) -> DataFrame:
         """The mix itself: the input's columns and ``epoch``, with a row for each time that a document is taken.
@@ -92,7 +93,9 @@ class Mixture:
         return rows.select(changed.alias("row")).select("row.*")
 
 
-def mix_sources(docs: DataFrame, weights: DataFrame, share: float = 1.0, max_epochs: float = 3, seed: int = 0) -> Mixture:
+def mix_sources(
+    docs: DataFrame, weights: DataFrame, share: float = 1.0, max_epochs: float = 3, seed: int = 0
+) -> Mixture:
     """Share out ``share`` times all words among the sources by ``weights``, a table of (source, weight).
 
     No target exceeds ``max_epochs`` times its source's size; the excess goes to the other sources by

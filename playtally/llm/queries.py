@@ -77,7 +77,8 @@ def packed_sequences(spark: SparkSession, sf_dir: str) -> DataFrame:
 def page_texts(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Extract the visible text of every web page, keeping its layout."""
     pages = read_table(spark, sf_dir, "pages", spread=True)
-    return pages.select("page_id", "url", visible_text().alias("text")).withColumn("n_chars", F.length("text").cast("long"))
+    texts = pages.select("page_id", "url", visible_text().alias("text"))
+    return texts.withColumn("n_chars", F.length("text").cast("long"))
 
 
 def similar_embeddings(spark: SparkSession, sf_dir: str) -> DataFrame:

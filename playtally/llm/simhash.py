@@ -4,7 +4,7 @@ See Manku et al., "Detecting Near-Duplicates for Web Crawling", 2007.
 """
 
 import math
-from itertools import combinations
+from itertools import combinations, count
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -43,7 +43,8 @@ def fingerprint_texts(texts: DataFrame, *keys: str) -> DataFrame:
     # One sum counts the votes for two bits, in its lower and its upper half.
     lanes = [F.expr(f"sum((shiftright(_hash, {bit}) & {2**32 + 1}) * _weight) AS _lane{bit}") for bit in range(32)]
     tallies = votes.groupBy(*keys or ["doc_id"]).agg(F.sum("_weight").alias("_weight"), *lanes)
-    in_favour = [f"_lane{bit} & {2**32 - 1}" for bit in range(32)] + [f"shiftright(_lane{bit}, 32)" for bit in range(32)]
+    in_favour = [f"_lane{bit} & {2**32 - 1}" for bit in range(32)]
+    in_favour += [f"shiftright(_lane{bit}, 32)" for bit in range(32)]
     shift_in = "(bits, votes) -> shiftleft(bits, 1) | bigint(2 * votes > _weight)"
     fingerprint = F.expr(f"aggregate(array({', '.join(reversed(in_favour))}), 0L, {shift_in})")
     return tallies.select(*keys or ["doc_id"], fingerprint.alias("fingerprint"))
@@ -64,9 +65,10 @@ def table_masks(radius: int, n_fingerprints: int) -> list[int]:
     The bits are cut into ``radius + k`` blocks, so two fingerprints within the radius agree in ``k``
     whole blocks, and there is a table for every choice of ``k``. More fingerprints take a larger ``k``.
     """
-    k = 1
-    while n_fingerprints > BUCKET_ROWS << N_BITS * k // (radius + k) and math.comb(radius + k + 1, radius) <= MAX_TABLES:
-        k += 1
+    for k in count(1):
+        n_buckets, n_tables_next = 2 ** (N_BITS * k // (radius + k)), math.comb(radius + k + 1, radius)
+        if n_fingerprints <= BUCKET_ROWS * n_buckets or n_tables_next > MAX_TABLES:
+            break
     edges = [N_BITS * block // (radius + k) for block in range(radius + k + 1)]
     blocks = [2**end - 2**start for start, end in zip(edges, edges[1:])]
     return [(sum(chosen) + 2**63) % 2**64 - 2**63 for chosen in combinations(blocks, k)]

@@ -20,6 +20,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from playtally.functions.strings import quoted
 from playtally.llm.corpus import has_repeats, task_count, text_bytes
@@ -31,6 +32,7 @@ from playtally.session import shuffle_width
 SKETCH_DEPTH, COUNTERS_PER_ENTRY = 3, 4
 
 _MESSAGE = "block int, shard int"
+_FOUND = "text string, n_words long, n_removed long, removed_spans array<struct<start: long, end: long>>"
 _IS_WORD_BYTE = ~np.isin(np.arange(256), list(b" \t\n\v\f\r"))
 
 
@@ -88,7 +90,7 @@ def _group_exactly(suspects: pa.Table) -> pa.Table:
 
 
 class _Block:
-    """The windows of one block's texts. Its entries are its distinct windows by ascending hash, whatever the row order."""
+    """The windows of one block's texts. Its entries are the distinct ones by ascending hash, in any row order."""
 
     def __init__(self, rows: pa.Table, width: int, n_shards: int):
         self.number, self.width, self.n_shards = rows["block"][0], width, n_shards
@@ -228,10 +230,11 @@ def remove_repeated_passages(docs: DataFrame, width: int = 35, block_bytes: int
     )
     verdicts = by("shard", suspects).applyInArrow(_group_exactly, f"{_MESSAGE}, suspected binary, repeated binary")
 
-    found = {"text": "string", "n_words": "long", "n_removed": "long", "removed_spans": "array<struct<start: long, end: long>>"}
-    shape = rows.select("others", "copies", *(F.lit(None).cast(kind).alias(name) for name, kind in found.items())).schema
-    cut = cogroup_blocks(rows, verdicts, n_tasks, "block").applyInArrow(lambda block, answers: passes.cut(block, answers), shape)
+    found = StructType.fromDDL(_FOUND)
+    cut = cogroup_blocks(rows, verdicts, n_tasks, "block").applyInArrow(
+        lambda block, answers: passes.cut(block, answers), StructType([*rows.select("others", "copies").schema, *found])
+    )
     row = F.col("others")
-    for name in found:
+    for name in found.names:
         row = row.withField(name, F.col(name))
     return cut.select(row.alias("row"), F.explode(F.sequence(F.lit(1), "copies"))).select("row.*")

@@ -57,7 +57,11 @@ def write_token_store(
     ordered = texts.withColumns({"tie": F.xxhash64("text"), "origin": F.spark_partition_id()})
     ordered = ordered.repartitionByRange(n_shards, "doc_id", "tie", "origin").sortWithinPartitions("doc_id", "tie")
     encoded = ordered.select("doc_id", text_of("text").alias("text")).mapInArrow(encode, _DOCUMENT)
-    layout = {"orc.stripe.size": stripe_bytes, "orc.row.index.stride": index_stride, "orc.bloom.filter.columns": "doc_id"}
+    layout = {
+        "orc.stripe.size": stripe_bytes,
+        "orc.row.index.stride": index_stride,
+        "orc.bloom.filter.columns": "doc_id",
+    }
     encoded.withColumn("shard", F.spark_partition_id()).write.options(**layout).orc(f"{path}/ids", compression="zstd")
 
     sizes = _documents(spark, path).groupBy("shard").agg(F.sum("n_tokens").alias("n_tokens"))

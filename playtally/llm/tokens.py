@@ -42,7 +42,8 @@ def _plainly_spelled(words: pa.Array) -> pa.Array:
     data[starts[(data[starts] - ord("A") < 26) & is_small[starts + 1]]] += ord("a") - ord("A")
     stops = 1 + np.flatnonzero(((data[1:] == ord(",")) | (data[1:] == ord("."))) & is_small[:-1])
     offsets = (bounds + np.searchsorted(stops, bounds)).astype(np.int32)
-    return pa.StringArray.from_buffers(len(words), pa.py_buffer(offsets), pa.py_buffer(np.insert(data, stops, ord(" "))))
+    spaced = np.insert(data, stops, ord(" "))
+    return pa.StringArray.from_buffers(len(words), pa.py_buffer(offsets), pa.py_buffer(spaced))
 
 
 def _ids(tokenizer: Tokenizer, text: str) -> list[int]:
@@ -91,7 +92,8 @@ class Encoder:
             and len(_ids(self._full, _SEPARATOR)) == 1
             and probed == _one_by_one(self._full, _PROBE.split()).values.to_pylist()
         )
-        self._ignores_spelling = probed == _ids(self._full, " ".join(_plainly_spelled(pa.array(_PROBE.split())).tolist()))
+        respelled = " ".join(_plainly_spelled(pa.array(_PROBE.split())).tolist())
+        self._ignores_spelling = probed == _ids(self._full, respelled)
         bare = Tokenizer(self._full.model)
         bare.pre_tokenizer = WhitespaceSplit()
         self._bare = bare if _ids(bare, _SIMPLE_PROBE) == _ids(self._full, _SIMPLE_PROBE) else self._full
