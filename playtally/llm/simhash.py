@@ -4,7 +4,7 @@ See Manku et al., "Detecting Near-Duplicates for Web Crawling", 2007.
 """
 
 import math
-from itertools import combinations, count
+from itertools import combinations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -65,7 +65,7 @@ def table_masks(radius: int, n_fingerprints: int) -> list[int]:
     The bits are cut into ``radius + k`` blocks, so two fingerprints within the radius agree in ``k``
     whole blocks, and there is a table for every choice of ``k``. More fingerprints take a larger ``k``.
     """
-    for k in count(1):
+    for k in range(1, N_BITS - radius + 1):
         n_buckets, n_tables_next = 2 ** (N_BITS * k // (radius + k)), math.comb(radius + k + 1, radius)
         if n_fingerprints <= BUCKET_ROWS * n_buckets or n_tables_next > MAX_TABLES:
             break
