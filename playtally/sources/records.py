@@ -25,6 +25,7 @@ READER_COLUMNS = ("file_name", "line_no", "line", "good", "absent_keys", "unknow
 
 KINDS = (*decoding.VALUE_KINDS.values(), "other")
 _FLAWS = ("too_wide", "too_fine")
+_COLUMN_TYPES = {column_type.simpleString(): column_type for column_type in decoding.CONVERTERS}
 
 _KEY_DETAILS = [
     StructField("absent_keys", ArrayType(StringType())),
@@ -32,10 +33,19 @@ _KEY_DETAILS = [
 ]
 
 
+def _texts(lines: pa.Array) -> Iterator[str]:
+    """A line that is null or not UTF-8 counts as blank, which no format accepts."""
+    for data in lines.cast(pa.binary()).fill_null(b"").to_numpy(False):
+        try:
+            yield data.decode()
+        except UnicodeDecodeError:
+            yield ""
+
+
 def _decode_all(batch: pa.RecordBatch, decode: decoding.Decoder) -> list[dict | None]:
     with warnings.catch_warnings():
         warnings.simplefilter("ignore", SyntaxWarning)
-        records = [decode(line or "") for line in batch["line"].to_numpy(False)]
+        records = list(map(decode, _texts(batch["line"])))
     return [record if not record or "".join(record).isascii() else _with_valid_keys(record) for record in records]
 
 
@@ -89,7 +99,7 @@ def parse_records(
                 columns["unknown_keys"] = [list(unknown_keys(record).items()) for record in records]
             yield pa.RecordBatch.from_pydict(columns, arrow_output)
 
-    return lines.mapInArrow(parse, output)
+    return lines.mapInArrow(parse, output).withColumn("line", F.make_valid_utf8("line"))
 
 
 def is_json_line(column: str) -> Column:
@@ -97,7 +107,7 @@ def is_json_line(column: str) -> Column:
 
     @F.arrow_udf("boolean")
     def validate(lines: pa.Array) -> pa.Array:
-        return pa.array(map(decoding.is_json, lines.to_numpy(False)), pa.bool_())
+        return pa.array(map(decoding.is_json, _texts(lines)), pa.bool_())
 
     return validate(column)
 
@@ -143,7 +153,10 @@ def profile_keys(lines: DataFrame, decode: decoding.Decoder) -> DataFrame:
 
 
 def infer_schema(
-    lines: DataFrame, decode: decoding.Decoder, declared: StructType | None = None, max_columns: int = MAX_INFERRED_COLUMNS
+    lines: DataFrame,
+    decode: decoding.Decoder,
+    declared: StructType | None = None,
+    max_columns: int = MAX_INFERRED_COLUMNS,
 ) -> StructType:
     """The ``declared`` columns, and one for every other key of any record, of a type that holds all its values.
 
@@ -163,7 +176,7 @@ def infer_schema(
         taken.add(name.lower())
         is_lossy = {"bigint": key.n_too_wide, "double": key.n_too_fine}.get(key.inferred_type)
         data_type = "string" if is_lossy else key.inferred_type
-        column_type = {"bigint": LongType(), "double": DoubleType(), "boolean": BooleanType()}.get(data_type, StringType())
+        column_type = _COLUMN_TYPES.get(data_type, StringType())
         fields.append(StructField(name, column_type, metadata={"key": key.field, "data_type": data_type}))
     return StructType(fields)
 
@@ -195,8 +208,9 @@ def filled_cells(records: DataFrame) -> DataFrame:
 
     def cell(key: str, data_type: str, value: str) -> str:
         own = "string" if data_type == "nested" else data_type
-        values = (f"{value if kind == own else 'NULL'}::{kind} AS as_{kind}" for kind in ("boolean", "bigint", "double", "string"))
-        return f"if({value} IS NULL, NULL, struct({text_literal(key)} AS field, '{data_type}' AS data_type, {', '.join(values)}))"
+        kinds = ("boolean", "bigint", "double", "string")
+        values = ", ".join(f"{value if kind == own else 'NULL'}::{kind} AS as_{kind}" for kind in kinds)
+        return f"if({value} IS NULL, NULL, struct({text_literal(key)} AS field, '{data_type}' AS data_type, {values}))"
 
     cells = [cell(**field.metadata, value=quoted(field.name)) for field in records.schema if field.metadata]
     filled = f"array_compact(array({', '.join(cells) or cell('', 'string', 'NULL')}))"

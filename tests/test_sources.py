@@ -22,7 +22,13 @@ from playtally.sources.publication import (
     publish_table,
     superseded_folders,
 )
-from playtally.sources.records import read_json_lines, read_literal_records, record_keys, write_json_lines
+from playtally.sources.records import (
+    is_json_line,
+    read_json_lines,
+    read_literal_records,
+    record_keys,
+    write_json_lines,
+)
 from tests.support import assert_same_rows, configured, review, reviews_table
 
 
@@ -58,7 +64,14 @@ def test_a_large_file_is_written_as_parts_that_join_up(spark, tmp_path):
     parts = [part.read_bytes() for part in sorted(tmp_path.glob("files/file_name=big.gz/part-*"))]
     assert len(parts) > 4
     assert gzip.decompress(b"".join(parts)).split() == [b"%d" % i for i in range(800)]
-    assert_same_rows(numbered(spark, tmp_path), expected)
+    assert_same_rows(numbered(spark, tmp_path / "files"), expected)
+
+
+def test_a_line_that_is_not_utf8_is_just_a_bad_line(spark, tmp_path):
+    (tmp_path / "r.json").write_bytes(b'{"text": "caf\xe9"}\n{"text": "caf\xc3\xa9"}')
+    records = read_json_lines(spark, str(tmp_path), REVIEW_SCHEMA).select("good", "line", "text")
+    assert_same_rows(records, [(False, '{"text": "caf\ufffd"}', None), (True, None, "café")])
+    assert_same_rows(read_lines(spark, str(tmp_path)).select(is_json_line("line")), [(False,), (True,)])
 
 
 def test_literal_records_keep_unknown_keys_and_bad_lines(spark, tmp_path):
