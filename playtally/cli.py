@@ -11,6 +11,7 @@ from playtally.models.mllib_import import load_mllib_recommender
 from playtally.models.recommender import save_recommender
 from playtally.operators.splits import LAST_EARLY_YEAR, head_rows
 from playtally.plans import classification, estimation, ingestion, periods, recommendation, scoring, studies
+from playtally.scratch import clear_scratch
 from playtally.session import build_session
 from playtally.sources.tables import collect_stop_words
 
@@ -62,7 +63,7 @@ def _recommend(spark: SparkSession, args: Namespace) -> DataFrame:
 
 def _ingest(spark: SparkSession, args: Namespace) -> DataFrame:
     """load dump files into a review table and a quarantine"""
-    return ingestion.ingest_dumps(spark, args.input, args.output)["reviews"]
+    return ingestion.ingest_dumps(spark, args.input, args.output, args.infer)["reviews"]
 
 
 def _studies(spark: SparkSession, args: Namespace) -> DataFrame:
@@ -95,12 +96,13 @@ _OPTIONS = {
     "--fraction": {"type": float, "default": 1.0, "help": "share of the rows to sample"},
     "--last-early-year": {"type": int, "default": LAST_EARLY_YEAR, "help": "where the early period ends"},
     "--head": {"type": int, "default": 0, "help": "use only this many of the first rows"},
+    "--infer": {"action": "store_true", "help": "make every key a column, instead of the review columns"},
     "--refresh": {"action": "store_true", "help": "rebuild even if a finished snapshot exists"},
 }
 
 # Each job with its options. One without --input reads raw reviews from --table or --dumps.
 _JOBS = {
-    "ingest": (_ingest, ["--input"]),
+    "ingest": (_ingest, ["--input", "--infer"]),
     "report": (_report, ["--head"]),
     "clean": (_clean, ["--refresh"]),
     "compress": (_compress, ["--input"]),
@@ -134,4 +136,7 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
     args = _parser().parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("playtally").setLevel(logging.INFO)
-    args.job(spark or build_session(), args).show(SHOWN_ROWS, truncate=40)
+    session = spark or build_session()
+    args.job(session, args).show(SHOWN_ROWS, truncate=40)
+    if spark is None:
+        clear_scratch(session)

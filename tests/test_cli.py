@@ -23,9 +23,10 @@ def test_estimating_from_dumps_with_the_default_stop_words(run, spark, odd, tmp_
     assert {"estimator", "quality_report.txt", "quarantine"} <= {path.name for path in tmp_path.iterdir()}
 
 
-def test_training_a_recommender_and_scoring_its_own_snapshot(run, odd, tmp_path):
+def test_training_a_recommender_and_scoring_the_clean_reviews(run, odd, tmp_path):
     assert "coverage" in run("recommend", "--table", f"{odd}/reviews.parquet", "--output", tmp_path)
-    snapshot, model = tmp_path / "snapshot" / "version-*", tmp_path / "recommender"
+    run("clean", "--table", f"{odd}/reviews.parquet", "--output", tmp_path / "clean")
+    snapshot, model = tmp_path / "clean" / "snapshot" / "version-*", tmp_path / "recommender"
     printed = run("score", "--input", snapshot, "--model", model, "--output", tmp_path / "hours")
     assert "|ana|10|" in printed.replace(" ", "")
 
