@@ -18,8 +18,10 @@ from playtally.models.recommender import Recommender
 from playtally.models.top_products import FOUND_COLUMNS, ProductSearch
 
 CLUSTERING_STEPS = 4
-# The users of a tile that are searched exactly, and the scores held in memory at a time.
-TRIAL_USERS, SCORES_PER_STEP = 128, 2**23
+# A tile searches this many times the square root of its users exactly.
+TRIAL_FACTOR = 2
+# Scores held in memory at a time.
+SCORES_PER_STEP = 2**23
 
 
 def _cluster(products: pa.Table) -> pa.Table:
@@ -63,7 +65,8 @@ class _Cells:
         reach = np.sqrt(2 * np.log(sizes) * [matrix.var(axis=0).mean() for matrix in matrices])
         products = pa.table({name: pc.list_flatten(rows[name]) for name in ("product_id", "product_index")})
         centres = np.array([matrix.mean(axis=0) for matrix in matrices])
-        return cls(products, np.repeat(np.arange(len(sizes)), sizes), np.append(0, sizes.cumsum()), matrices, centres, reach)
+        cell_of = np.repeat(np.arange(len(sizes)), sizes)
+        return cls(products, cell_of, np.append(0, sizes.cumsum()), matrices, centres, reach)
 
     def depths(self, users: pa.Table) -> np.ndarray:
         """For each user and cell, how many cells look more promising."""
@@ -125,7 +128,7 @@ def _probe_tile(users: pa.Table, rows: pa.Table, k: int, recall: float) -> pa.Ta
             search(chosen[is_short], 2 * n_probes)
         return depths[owners, cells.cell_of[products]]
 
-    trial, others = np.split(np.random.default_rng(0).permutation(len(users)), [TRIAL_USERS])
+    trial, others = np.split(np.random.default_rng(0).permutation(len(users)), [TRIAL_FACTOR * math.isqrt(len(users))])
     n_probes = 1 + math.ceil(np.quantile(np.append(search(trial, n_cells), 0), recall))
     step = max(SCORES_PER_STEP // (n_probes * int(sizes.max()) + n_cells), 16)
     for start in range(0, len(others), step):
