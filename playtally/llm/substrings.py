@@ -95,7 +95,9 @@ class _Block:
     def __init__(self, rows: pa.Table, width: int, n_shards: int):
         self.number, self.width, self.n_shards = rows["block"][0], width, n_shards
         self.words = Words.of(rows["text"].combine_chunks())
-        self.starts = ranges(self.words.bounds[:-1], np.maximum(self.words.counts - width + 1, 0))
+        # A row that stands for several has its windows listed twice.
+        listed = np.repeat(np.arange(len(rows)), _at_most_two(rows["copies"].to_numpy()))
+        self.starts = ranges(self.words.bounds[listed], np.maximum(self.words.counts[listed] - width + 1, 0))
         self.hashes = self._hashes(seed=0)
 
     def _hashes(self, seed: int) -> np.ndarray:
