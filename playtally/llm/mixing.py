@@ -14,7 +14,7 @@ from playtally.functions.strings import quoted
 from playtally.llm.corpus import SPACE, words_of
 from playtally.operators.joins import Lookup, shuffle_join
 from playtally.scratch import materialize
-from playtally.session import rows_per_task
+from playtally.session import rows_per_task, shuffle_width
 
 
 def _group(source: str = "source") -> Column:
@@ -43,12 +43,15 @@ def _water_level(sources: DataFrame, share: float, max_epochs: float) -> float:
         n_open = totals.n_open
 
 
-def _with_prefix_sums(units: DataFrame) -> DataFrame:
+def _with_prefix_sums(units: DataFrame, n_rows: int) -> DataFrame:
     """Add ``before``, the words of the source's documents with smaller keys.
 
-    The keys are uniform, so equal ranges of them are equally full however large a source is.
+    The keys are uniform, so equal ranges of them are equally full however large a source is. A range
+    holds a bounded number of rows, and no more than half of one task's fair share of all ``n_rows``.
     """
-    n_ranges = f"ceil(n_units / {rows_per_task(units.sparkSession)})"
+    spark = units.sparkSession
+    range_rows = min(rows_per_task(spark), n_rows // (2 * shuffle_width(spark)) + 1)
+    n_ranges = f"ceil(n_units / {range_rows})"
     ranged = units.withColumn("range", F.expr(f"floor((key / pow(2, 64) + 0.5) * {n_ranges})"))
     words = F.col("size") * F.col("copies")
     totals = ranged.groupBy("group", "range").agg(F.sum(words).alias("words"))
@@ -109,7 +112,8 @@ def mix_sources(
 
     sizes = units.groupBy("group").agg(F.expr("sum(size * copies) AS source_size"), F.expr("count(*) AS n_units"))
     weighed = weights.groupBy(_group().alias("group")).agg(F.sum("weight").cast("double").alias("weight"))
-    sources = Lookup.of(shuffle_join(sizes, weighed.where("weight > 0"), "group", "left").fillna({"weight": 0}), "group")
+    weighed = shuffle_join(sizes, weighed.where("weight > 0"), "group", "left").fillna({"weight": 0})
+    sources = Lookup.of(weighed, "group", all_units="coalesce(sum(n_units), 0)")
     ceiling = F.col("source_size") * float(max_epochs)
     target = F.least(F.col("weight") * _water_level(sources.table, share, max_epochs), ceiling)
 
@@ -117,4 +121,5 @@ def mix_sources(
     budgeted = budgeted.withColumn("budget", F.least(F.round("target").cast("long"), F.floor(ceiling)))
     epochs = ("budget DIV greatest(source_size, 1) AS epochs", "budget % greatest(source_size, 1) AS rest")
     last_words = F.expr("least(greatest(rest - before, 0) DIV copies, size)")
-    return Mixture(docs, _with_prefix_sums(budgeted.selectExpr("*", *epochs)).withColumn("last_words", last_words), seed)
+    summed = _with_prefix_sums(budgeted.selectExpr("*", *epochs), sources.totals["all_units"])
+    return Mixture(docs, summed.withColumn("last_words", last_words), seed)
