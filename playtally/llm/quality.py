@@ -17,7 +17,6 @@ from playtally.llm.corpus import text_of
 from playtally.llm.labels import labelled_sample
 from playtally.llm.words import Words, bounds_of, byte_lengths, chain, chunks, mix, ranges, segment_sums
 from playtally.operators.joins import cogroup_blocks
-from playtally.operators.tables import figures_table
 
 NGRAM_LENGTHS = (3, 4)
 # The examples, and the bytes of their texts, that one task holds while it trains its copy of the model.
@@ -126,6 +125,7 @@ def _descend(vectors: np.ndarray, examples: pa.Table, rates: np.ndarray, seed: i
 class _Trainer:
     """Trains copies of the model inside tasks. Between tasks a model travels as rows of (slice, values)."""
 
+    n_shards: int
     n_buckets: int
     dimension: int
     seed: int
@@ -137,11 +137,11 @@ class _Trainer:
         start = np.random.default_rng(self.seed).uniform(-1, 1, (self.n_buckets, self.dimension)) / self.dimension
         return np.pad(start, [(0, 2), (0, 0)]).astype(np.float32)
 
-    def round(self, shards: DataFrame, n_shards: int, model: DataFrame, number: int, rates: np.ndarray) -> DataFrame:
-        """Train a copy of the model on each shard, and average the copies slice by slice."""
+    def round(self, examples: DataFrame, model: DataFrame | None, number: int, rates: np.ndarray) -> DataFrame:
+        """Train a copy of the model on each shard of the examples, and average the copies slice by slice."""
 
-        def train(examples: pa.Table, slices: pa.Table) -> pa.Table:
-            vectors = self.assemble(zip(slices["slice"].to_pylist(), slices["values"].to_pylist()))
+        def train(examples: pa.Table, slices: pa.Table | None) -> pa.Table:
+            vectors = self.assemble(zip(slices["slice"].to_pylist(), slices["values"].to_pylist()) if slices else [])
             if len(examples):
                 _descend(vectors, examples, rates, self.seed + number)
             values = [part.tobytes() for part in np.array_split(vectors, N_SLICES)]
@@ -151,8 +151,13 @@ class _Trainer:
             values = [np.frombuffer(copy, np.float32) for copy in sorted(copies["values"].to_pylist())]
             return pa.table({"slice": copies["slice"][:1], "values": [np.mean(values, axis=0).tobytes()]})
 
-        dealt = model.withColumn("shard", F.expr(f"explode(sequence(0, {n_shards - 1}))"))
-        trained = cogroup_blocks(shards, dealt, n_shards, "shard").applyInArrow(train, _MODEL)
+        shards = examples.withColumn("shard", F.pmod(F.hash("doc_id"), self.n_shards))
+        if model is None:
+            by_shard = shards.repartitionById(self.n_shards, "shard").groupBy("shard")
+            trained = by_shard.applyInArrow(lambda shard: train(shard, None), _MODEL)
+        else:
+            dealt = model.withColumn("shard", F.expr(f"explode(sequence(0, {self.n_shards - 1}))"))
+            trained = cogroup_blocks(shards, dealt, self.n_shards, "shard").applyInArrow(train, _MODEL)
         return trained.groupBy("slice").applyInArrow(average, _MODEL)
 
 
@@ -174,11 +179,10 @@ def train_quality_classifier(
     falls linearly to zero over all rounds. Only the finished model is collected. Without examples
     every score is 0.5.
     """
-    trainer, examples = _Trainer(n_buckets, dimension, seed), labelled_sample(docs, labels, label, max_examples)
+    examples = labelled_sample(docs, labels, label, max_examples)
     needed = f"greatest(count(*) / {SHARD_EXAMPLES}, sum(octet_length(text)) / {SHARD_BYTES})"
-    model = figures_table(docs.sparkSession, [], _MODEL)
-    if n_shards := math.ceil(examples.selectExpr(needed).first()[0]):
-        shards = examples.withColumn("shard", F.pmod(F.hash("doc_id"), n_shards))
+    trainer, model = _Trainer(math.ceil(examples.selectExpr(needed).first()[0]), n_buckets, dimension, seed), None
+    if trainer.n_shards:
         for number, rates in enumerate(np.linspace(learning_rate, 0, rounds * steps).reshape(rounds, steps)):
-            model = trainer.round(shards, n_shards, model, number, rates)
-    return QualityClassifier(trainer.assemble(model.collect()))
+            model = trainer.round(examples, model, number, rates)
+    return QualityClassifier(trainer.assemble([] if model is None else model.collect()))
