@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from playtally.llm.corpus import task_count, text_of
 from playtally.llm.tokens import ENCODE_BYTES, MAX_TASK_BYTES, MIN_TASK_BYTES, Encoder, read_tokenizer, with_end_id
-from playtally.llm.words import bounds_of, byte_lengths, chunks, list_values, segment_sums
+from playtally.llm.words import binary_array, bounds_of, byte_lengths, chunks, list_values, segment_sums
 
 _PIECE = "doc_id long, start long, length long, n_loss_tokens long, doc_tokens long, token_ids binary, loss_mask binary"
 # A sequence that has used less than this share of every limit is opened again for the next pool.
@@ -84,11 +84,6 @@ def _cuts(bounds: np.ndarray, mask: np.ndarray, limits: Limits) -> np.ndarray:
     return np.union1d(bounds, np.array(further, np.int64))
 
 
-def _binary(values: np.ndarray, bounds: np.ndarray) -> pa.Array:
-    offsets = pa.array(bounds * values.itemsize, pa.int32()).buffers()[1]
-    return pa.Array.from_buffers(pa.binary(), len(bounds) - 1, [None, offsets, pa.py_buffer(values)])
-
-
 def _pieces(examples: pa.RecordBatch, encoder: Encoder, end_id: int, limits: Limits) -> pa.RecordBatch:
     ids, part_bounds = with_end_id(*encoder.encode(examples["parts"].flatten()), end_id)
     bears_loss, first_parts = list_values(examples["bears_loss"])
@@ -102,8 +97,8 @@ def _pieces(examples: pa.RecordBatch, encoder: Encoder, end_id: int, limits: Lim
             "length": np.diff(cuts),
             "n_loss_tokens": segment_sums(mask, cuts, np.int64),
             "doc_tokens": np.diff(bounds)[owners],
-            "token_ids": _binary(ids.astype("<u4"), cuts),
-            "loss_mask": _binary(mask, cuts),
+            "token_ids": binary_array(ids.astype("<u4"), cuts),
+            "loss_mask": binary_array(mask, cuts),
         }
     )
 

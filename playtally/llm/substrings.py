@@ -13,18 +13,29 @@ positions nor a frequent passage's occurrences are ever shuffled.
 """
 
 import math
-from collections.abc import Iterable
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from playtally.functions.strings import quoted
 from playtally.llm.corpus import has_repeats, task_count, text_bytes
-from playtally.llm.words import Words, bounds_of, list_array, ranges, segment_sums, window_hashes
+from playtally.llm.routes import choose_route
+from playtally.llm.words import (
+    Words,
+    binary_array,
+    bounds_of,
+    byte_lengths,
+    list_array,
+    ranges,
+    segment_sums,
+    window_hashes,
+)
 from playtally.operators.joins import cogroup_blocks
 from playtally.session import shuffle_width
 
@@ -37,21 +48,16 @@ _IS_WORD_BYTE = ~np.isin(np.arange(256), list(b" \t\n\v\f\r"))
 
 
 def _joined(messages: pa.Table, column: str, dtype: type) -> np.ndarray:
-    return np.frombuffer(b"".join(messages[column].to_pylist()), dtype)
-
-
-def _bits(bitmap: bytes, count: int) -> np.ndarray:
-    return np.unpackbits(np.frombuffer(bitmap, np.uint8), count=count).view(bool)
-
-
-def _binary(parts: Iterable[np.ndarray]) -> pa.Array:
-    return pa.array([part.tobytes() for part in parts], pa.binary())
+    return np.frombuffer(b"".join(messages[column].to_numpy()), dtype)
 
 
 def _answers(messages: pa.Table, flags: np.ndarray) -> pa.Array:
     """A bitmap per message, from a flag for each of all their entries."""
-    bounds = bounds_of([len(counts) for counts in messages["counts"].to_pylist()])
-    return _binary(map(np.packbits, np.split(flags, bounds[1:-1])))
+    sizes = byte_lengths(messages["counts"])
+    bounds = bounds_of((sizes + 7) // 8)
+    padded = np.zeros(8 * bounds[-1], bool)
+    padded[ranges(8 * bounds[:-1], sizes)] = flags
+    return binary_array(np.packbits(padded), bounds)
 
 
 def _group(first: np.ndarray, second: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -105,20 +111,21 @@ class _Block:
 
     def _per_shard(self, ascending: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The shards that the hashes fall into, and how many fall into each."""
-        return np.unique((ascending >> 32) * self.n_shards >> 32, return_counts=True)
+        return np.unique(((ascending >> 32) * self.n_shards >> 32).astype(np.int32), return_counts=True)
 
     def _messages(self, ascending: np.ndarray, **payloads: np.ndarray) -> pa.Table:
         shards, sizes = self._per_shard(ascending)
-        address = {"block": pa.repeat(self.number, len(shards)), "shard": shards.astype(np.int32)}
-        cut = {name: _binary(np.split(values, np.cumsum(sizes))[:-1]) for name, values in payloads.items()}
-        return pa.table(address | cut)
+        address = {"block": pa.repeat(self.number, len(shards)), "shard": shards}
+        return pa.table(address | {name: binary_array(values, bounds_of(sizes)) for name, values in payloads.items()})
 
     def _flags(self, ascending: np.ndarray, answers: pa.Table, column: str) -> np.ndarray:
         """The shards' answers for these hashes. A shard that does not answer flags nothing."""
-        bitmaps = dict(zip(answers["shard"].to_pylist(), answers[column].to_pylist()))
-        shards, sizes = (values.tolist() for values in self._per_shard(ascending))
-        flags = [_bits(bitmaps.get(shard, b"\0"), size) for shard, size in zip(shards, sizes)]
-        return np.concatenate([np.zeros(0, bool), *flags])
+        answers, (shards, sizes) = answers.sort_by("shard"), self._per_shard(ascending)
+        answered = np.isin(shards, answers["shard"].to_numpy())
+        bits, starts = np.unpackbits(_joined(answers, column, np.uint8)), 8 * bounds_of(byte_lengths(answers[column]))
+        flags = np.zeros(len(ascending), bool)
+        flags[np.repeat(answered, sizes)] = bits[ranges(starts[:-1], sizes[answered])]
+        return flags
 
     def _suspects(self, answers: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """The distinct 128-bit hashes of the suspected windows; and each such window's start and place among them."""
@@ -135,8 +142,7 @@ class _Block:
     def suspects(self, answers: pa.Table) -> pa.Table:
         keys, _, places = self._suspects(answers)
         messages = self._messages(keys[:, 0], keys=keys, counts=_at_most_two(np.bincount(places)))
-        bitmaps = dict(zip(answers["shard"].to_pylist(), answers["suspected"].to_pylist()))
-        echoed = pa.array([bitmaps[shard] for shard in messages["shard"].to_pylist()], pa.binary())
+        echoed = answers["suspected"].take(pc.index_in(messages["shard"], answers["shard"].combine_chunks()))
         return messages.append_column("suspected", echoed)
 
     def covered(self, answers: pa.Table) -> np.ndarray:
@@ -195,7 +201,9 @@ class _Passes:
         return pa.table({"others": rows["others"], "copies": rows["copies"]} | found)
 
 
-def remove_repeated_passages(docs: DataFrame, width: int = 35, block_bytes: int = 6 * 2**20) -> DataFrame:
+def remove_repeated_passages(
+    docs: DataFrame, width: int = 35, block_bytes: int = 6 * 2**20, max_direct_blocks: int = 2**15
+) -> DataFrame:
     """Remove every word that lies in a window of ``width`` words which also starts anywhere else.
 
     All occurrences go, also those within one document, and windows are judged on the input. Words lie
@@ -204,8 +212,9 @@ def remove_repeated_passages(docs: DataFrame, width: int = 35, block_bytes: int
     which replace columns of those names. A text that loses nothing, null included, stays as it is.
     Repeated rows repeat each other's windows, and ``doc_id`` plays no part in the result.
 
-    A block holds about ``block_bytes`` of text and takes some twenty times that in memory. Larger
-    blocks mean fewer and larger messages, so give a very large corpus as much as its executors allow.
+    A block holds about ``block_bytes`` of text and takes some twenty times that in memory. With more
+    than ``max_direct_blocks`` blocks a message holds only a few dozen windows, so the messages go
+    through the relays of :mod:`routes`. The result is the same either way.
     """
     if width < 1:
         raise ValueError("a window needs at least one word")
@@ -224,17 +233,27 @@ def remove_repeated_passages(docs: DataFrame, width: int = 35, block_bytes: int
     def by(key: str, table: DataFrame):
         return table.repartitionById(n_tasks, key).groupBy(key)
 
-    entries = f"{_MESSAGE}, keys binary, counts binary"
-    slices = by("block", rows).applyInArrow(lambda block: passes.sketch(block), entries)
-    estimates = by("shard", slices).applyInArrow(_merge_sketches, f"{_MESSAGE}, suspected binary")
-    suspects = cogroup_blocks(rows, estimates, n_tasks, "block").applyInArrow(
-        lambda block, answers: passes.suspects(block, answers), f"{entries}, suspected binary"
+    route = partial(choose_route, n_groups=n_blocks, n_tasks=n_tasks, max_direct=max_direct_blocks)
+    slices = route(f"{_MESSAGE}, keys binary, counts binary", "block", "shard")
+    estimates = route(f"{_MESSAGE}, suspected binary", "shard", "block")
+    suspects = route(f"{_MESSAGE}, keys binary, counts binary, suspected binary", "block", "shard")
+    verdicts = route(f"{_MESSAGE}, suspected binary, repeated binary", "shard", "block")
+
+    sent = by("block", rows).applyInArrow(lambda block: slices.packed(passes.sketch(block)), slices.row_type)
+    sent = by("shard", slices.delivered(sent)).applyInArrow(
+        lambda received: estimates.packed(_merge_sketches(slices.unpacked(received))), estimates.row_type
+    )
+    sent = cogroup_blocks(rows, estimates.delivered(sent), n_tasks, "block").applyInArrow(
+        lambda block, received: suspects.packed(passes.suspects(block, estimates.unpacked(received))), suspects.row_type
+    )
+    sent = by("shard", suspects.delivered(sent)).applyInArrow(
+        lambda received: verdicts.packed(_group_exactly(suspects.unpacked(received))), verdicts.row_type
     )
-    verdicts = by("shard", suspects).applyInArrow(_group_exactly, f"{_MESSAGE}, suspected binary, repeated binary")
 
     found = StructType.fromDDL(_FOUND)
-    cut = cogroup_blocks(rows, verdicts, n_tasks, "block").applyInArrow(
-        lambda block, answers: passes.cut(block, answers), StructType([*rows.select("others", "copies").schema, *found])
+    cut = cogroup_blocks(rows, verdicts.delivered(sent), n_tasks, "block").applyInArrow(
+        lambda block, received: passes.cut(block, verdicts.unpacked(received)),
+        StructType([*rows.select("others", "copies").schema, *found]),
     )
     row = F.col("others")
     for name in found.names:

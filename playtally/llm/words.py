@@ -76,6 +76,12 @@ def list_array(values: np.ndarray, bounds: np.ndarray) -> pa.ListArray:
     return pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), values)
 
 
+def binary_array(values: np.ndarray, bounds: np.ndarray) -> pa.BinaryArray:
+    """The bytes of each segment of the values, or of the rows of a matrix."""
+    offsets = pa.array(bounds * values[:1].nbytes, pa.int32()).buffers()[1]
+    return pa.Array.from_buffers(pa.binary(), len(bounds) - 1, [None, offsets, pa.py_buffer(values.ravel())])
+
+
 def list_values(lists: pa.ListArray) -> tuple[np.ndarray, np.ndarray]:
     """The values of all lists in a row, and the bounds of each list. A null list is empty."""
     lengths = pc.list_value_length(lists).fill_null(0).to_numpy()

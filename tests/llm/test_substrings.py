@@ -18,13 +18,17 @@ def brute_force(texts: list, width: int) -> list[list[bool]]:
     return [[not own.isdisjoint(range(i - width + 1, i + 1)) for i in range(len(words(text)))] for text, own in zip(texts, starts)]
 
 
-@pytest.mark.parametrize("width, block_bytes", [(35, 2**22), (35, 20_000), (4, 20_000), (1, 50_000)])
-def test_removed_words_are_those_of_brute_force(spark, width, block_bytes):
+@pytest.mark.parametrize(
+    "width, block_bytes, max_direct_blocks",
+    [(35, 2**22, 100), (35, 20_000, 100), (4, 20_000, 100), (1, 50_000, 100), (35, 10_000, 1)],
+)
+def test_removed_words_are_those_of_brute_force(spark, width, block_bytes, max_direct_blocks):
     passage = prose(0, 35)
     texts = [*ODD_TEXTS, passage, passage.upper(), passage.rpartition(" ")[0], "a " * 36, "b " * 35, prose(9, 40) * 2]
     texts += [f"{prose(i, i)}\n{passage.replace(' ', '  ')}\t{prose(-i - 500, i % 7)}" for i in range(1, 60)]
     texts += [edited(prose(77, 300), seed, 5) for seed in range(5)] + [f"{prose(88, 60_000)} {passage}"]
-    cut = remove_repeated_passages(documents(spark, texts), width, block_bytes).orderBy("doc_id").collect()
+    docs = documents(spark, texts)
+    cut = remove_repeated_passages(docs, width, block_bytes, max_direct_blocks).orderBy("doc_id").collect()
 
     for row, text, goes in zip(cut, texts, brute_force(texts, width), strict=True):
         assert (row.n_words, row.n_removed) == (len(goes), sum(goes))
