@@ -30,10 +30,31 @@ def assign_tiles(members: DataFrame, load: Column) -> DataFrame:
     return tiled.withColumn("tile", F.expr("int(pmod(xxhash64(id), n_tiles))"))
 
 
+def assign_tiles_around_cores(members: DataFrame, load: Column) -> DataFrame:
+    """:func:`assign_tiles` for rows that need not meet those of their own ``core``, which is null without one.
+
+    In a group of several tiles the largest core gets the last tiles to itself, and meets only those before them.
+    """
+    loads = members.groupBy("group", "core").agg(F.sum(load).alias("load"))
+    largest = F.expr("max(struct(load, core)) FILTER (WHERE core IS NOT NULL) AS largest")
+    crowded = loads.groupBy("group").agg(F.sum("load").alias("load"), largest).where("load > 1").selectExpr(
+        "group",
+        "largest.core AS largest",
+        "int(ceil(coalesce(largest.load, 0))) AS n_inner",
+        "int(ceil(load - coalesce(largest.load, 0))) AS n_outer",
+    )
+    tiled = Lookup.of(crowded, "group").join(members).fillna({"n_inner": 0, "n_outer": 1}).selectExpr(
+        *members.columns,
+        "if(core = largest, n_outer, n_outer + n_inner) AS n_tiles",
+        "int(if(core = largest, n_outer + pmod(xxhash64(id), n_inner), pmod(xxhash64(id), n_outer))) AS tile",
+    )
+    return tiled.where("n_tiles > 0")
+
+
 def to_meetings(tiled: DataFrame) -> DataFrame:
-    """Copy each row to a meeting with every tile of its group, its own included.
+    """Copy each row to a meeting with each of the first ``n_tiles`` tiles of its group.
 
-    Two rows of a group come together with different values of ``side`` in exactly one meeting.
+    Two rows whose tiles meet come together with different values of ``side`` in exactly one meeting.
     """
     return tiled.withColumn("other", F.expr("explode(sequence(0, n_tiles - 1))")).selectExpr(
         "* EXCEPT (tile, n_tiles, other)",

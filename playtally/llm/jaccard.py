@@ -11,6 +11,7 @@ import math
 from collections.abc import Iterator
 from dataclasses import dataclass
 from fractions import Fraction
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -20,12 +21,13 @@ from pyspark.sql import functions as F
 
 from playtally.functions.strings import quoted
 from playtally.llm.corpus import one_row_per_id
-from playtally.llm.groups import assign_tiles
-from playtally.llm.linking import link_items
+from playtally.llm.groups import assign_tiles, assign_tiles_around_cores
+from playtally.llm.linking import Tiling, group_items, link_items
 from playtally.llm.words import (
     Words,
     bounds_of,
     byte_lengths,
+    chain,
     chunks,
     list_array,
     list_values,
@@ -42,6 +44,8 @@ from playtally.session import rows_per_task
 TILE_ROWS = 65_536
 # The counters that rank shingles by rarity, and how many of them travel in one row.
 N_COUNTERS, COUNTERS_PER_ROW = 2**20, 2**12
+# With these, all but 3 in 100,000 pairs of sets at a similarity of 0.9 share an anchor.
+N_ANCHORS, MINIMA_PER_ANCHOR = 8, 3
 
 
 @dataclass(frozen=True)
@@ -135,16 +139,28 @@ def _chunked_sets(batches: Iterator[pa.RecordBatch], rule: _Rule) -> Iterator[tu
             yield batch[rows], *rule.sets(batch["content"][rows])
 
 
-def _summaries(texts: DataFrame, rule: _Rule) -> DataFrame:
+def _anchors(hashes: np.ndarray, bounds: np.ndarray) -> pa.ListArray:
+    """For each set, hashes of its first shingles under several orders."""
+    anchors, filled = np.zeros((len(bounds) - 1, N_ANCHORS), np.uint64), np.diff(bounds) > 0
+    orders = np.random.default_rng(0).integers(2**64, size=(N_ANCHORS, MINIMA_PER_ANCHOR), dtype=np.uint64) | 1
+    for (anchor, _), multiplier in np.ndenumerate(orders):
+        minima = np.minimum.reduceat(hashes * multiplier, bounds[:-1][filled])
+        anchors[filled, anchor] = chain(anchors[filled, anchor], minima)
+    return list_array(anchors.ravel().view(np.int64), N_ANCHORS * np.arange(len(bounds)))
+
+
+def _summaries(texts: DataFrame, rule: _Rule, with_anchors: bool = False) -> DataFrame:
     def summarise(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows, hashes, bounds in _chunked_sets(batches, rule):
             sizes = np.diff(bounds)
             sums = np.column_stack([segment_sums(part, bounds) for part in (hashes, mix(hashes))])
             digests = [pair.tobytes() if size else b"" for pair, size in zip(sums, sizes)]
             columns = [rows["id"], byte_lengths(rows["content"]), digests, sizes, rule.bitmaps(hashes, bounds)]
-            yield pa.record_batch(columns, ["id", "n_bytes", "digest", "size", "bitmap"])
+            summary = pa.record_batch(columns, ["id", "n_bytes", "digest", "size", "bitmap"])
+            yield summary.append_column("anchors", _anchors(hashes, bounds)) if with_anchors else summary
 
-    summaries = texts.mapInArrow(summarise, "id long, n_bytes int, digest binary, size long, bitmap array<long>")
+    shape = "id long, n_bytes int, digest binary, size long, bitmap array<long>"
+    summaries = texts.mapInArrow(summarise, f"{shape}, anchors array<long>" if with_anchors else shape)
     return summaries.withColumn("home", F.lit(True))
 
 
@@ -184,7 +200,7 @@ def _with_rarest_shingles(members: DataFrame, rule: _Rule, commonness: np.ndarra
     return members.mapInArrow(choose, shape)
 
 
-def _banded_tiles(sets: DataFrame, texts: DataFrame, rule: _Rule) -> DataFrame:
+def _banded_tiles(sets: DataFrame, texts: DataFrame, rule: _Rule, tiling: Tiling) -> DataFrame:
     """Deal each set into its own band of sizes, and as a guest into the next.
 
     A band too crowded for one tile would cost the square of its sets. It is divided further by rare
@@ -192,13 +208,14 @@ def _banded_tiles(sets: DataFrame, texts: DataFrame, rule: _Rule) -> DataFrame:
     """
     tile_rows = min(TILE_ROWS, rows_per_task(sets.sparkSession))
     band_width = max(-math.log(rule.threshold) * (1 + 1e-9), 0.05)
-    sets = sets.select("id", "copies", "size", "bitmap", F.floor(F.log("size") / band_width).alias("own_band"))
+    carried = sets.drop("n_bytes", "home").columns
+    sets = sets.select(*carried, F.floor(F.log("size") / band_width).alias("own_band"))
 
     def banded(members: DataFrame) -> DataFrame:
         return members.withColumn("band", F.expr("explode(array(own_band, own_band + 1))"))
 
     def grouped(members: DataFrame, group: str) -> DataFrame:
-        return members.selectExpr(f"{group} AS group", "id", "copies", "size", "bitmap", "band = own_band AS home")
+        return members.selectExpr(f"{group} AS group", *carried, "band = own_band AS home")
 
     crowded = [row.band for row in banded(sets).groupBy("band").count().where(f"count > {tile_rows}").collect()]
     members = grouped(banded(sets).where(~F.col("band").isin(crowded)), "band")
@@ -207,7 +224,14 @@ def _banded_tiles(sets: DataFrame, texts: DataFrame, rule: _Rule) -> DataFrame:
         keyed = _with_rarest_shingles(Lookup.of(affected, "id").join(texts, "inner"), rule, _commonness(texts, rule))
         keyed = banded(materialize(keyed)).where(F.col("band").isin(crowded)).withColumn("key", F.explode("keys"))
         members = members.union(grouped(keyed, "xxhash64(band, key)"))
-    return assign_tiles(members, F.lit(1 / tile_rows))
+    return tiling(members, F.lit(1 / tile_rows))
+
+
+def _texts_and_rule(docs: DataFrame, width: int, threshold: float) -> tuple[DataFrame, _Rule]:
+    if width < 1 or not 0 < threshold <= 1:
+        raise ValueError("a shingle needs at least one word, and the threshold must lie in (0, 1]")
+    texts = one_row_per_id(docs.selectExpr("bigint(doc_id) AS id", "string(text) AS content"), "id", "content")
+    return texts, _Rule(width, Fraction(threshold).limit_denominator(10**6))
 
 
 def jaccard_join(docs: DataFrame, width: int = 5, threshold: float = 0.8) -> DataFrame:
@@ -218,18 +242,23 @@ def jaccard_join(docs: DataFrame, width: int = 5, threshold: float = 0.8) -> Dat
     A text with fewer words than ``width`` is one shingle; one without words links with nothing.
     Rows without an id are left out, and of rows that share an id one takes part.
     """
-    if width < 1 or not 0 < threshold <= 1:
-        raise ValueError("a shingle needs at least one word, and the threshold must lie in (0, 1]")
-    rule = _Rule(width, Fraction(threshold).limit_denominator(10**6))
-    texts = one_row_per_id(docs.selectExpr("bigint(doc_id) AS id", "string(text) AS content"), "id", "content")
-    summaries = _summaries(texts, rule)
-    linked = link_items(texts, summaries, lambda sets: _banded_tiles(sets, texts, rule), rule.screen, rule.verify)
+    texts, rule = _texts_and_rule(docs, width, threshold)
+    to_buckets = partial(_banded_tiles, texts=texts, rule=rule, tiling=assign_tiles)
+    linked = link_items(texts, _summaries(texts, rule), to_buckets, rule.screen, rule.verify)
     return linked.selectExpr("id AS doc_id", "size AS n_shingles", "component_id", "n_links")
 
 
+def jaccard_groups(docs: DataFrame, width: int = 5, threshold: float = 0.8) -> DataFrame:
+    """Exactly the (doc_id, component_id) of :func:`jaccard_join`, at far less cost for a crowd of near copies."""
+    texts, rule = _texts_and_rule(docs, width, threshold)
+    to_buckets = partial(_banded_tiles, texts=texts, rule=rule, tiling=assign_tiles_around_cores)
+    grouped = group_items(texts, _summaries(texts, rule, with_anchors=True), to_buckets, rule.screen, rule.verify)
+    return grouped.withColumnRenamed("id", "doc_id")
+
+
 def drop_near_duplicates(docs: DataFrame, width: int = 5, threshold: float = 0.8) -> DataFrame:
     """Keep the first document of each group of :func:`jaccard_join`, once. Rows without an id stay."""
     named = one_row_per_id(docs, "doc_id", "text")
-    later = jaccard_join(named, width, threshold).where("doc_id != component_id").selectExpr("doc_id AS id")
+    later = jaccard_groups(named, width, threshold).where("doc_id != component_id").selectExpr("doc_id AS id")
     rows = named.select(F.col("doc_id").cast("long").alias("id"), F.struct(*map(quoted, docs.columns)).alias("row"))
     return Lookup.of(later, "id").join(rows, "anti").select("row.*").union(docs.where("doc_id IS NULL"))

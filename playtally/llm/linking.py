@@ -6,6 +6,9 @@
 3. Only the members of families fetch their content, and each pair in a family is checked exactly once.
 
 A task reports a spanning forest of what it found, and large buckets and families are cut into tiles.
+
+Counting links takes a look at every linked pair. Where only the groups are wanted, a crowd of near
+copies is first linked to a few of its members. That makes it a *core*, whose pairs need no further look.
 """
 
 from collections.abc import Callable, Iterator
@@ -14,10 +17,17 @@ from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from playtally.llm.groups import MEETING, assign_tiles, connected_components, to_meetings, with_group_totals
+from playtally.llm.groups import (
+    MEETING,
+    assign_tiles,
+    assign_tiles_around_cores,
+    connected_components,
+    to_meetings,
+    with_group_totals,
+)
 from playtally.operators.joins import Lookup, shuffle_join
 from playtally.scratch import materialize
 from playtally.session import rows_per_task, shuffle_width
@@ -27,6 +37,7 @@ FAMILY_TILE_ROWS, FAMILY_TILE_BYTES = 512, 4 * 2**20
 
 # Gives (row, the rows that it matches) for the rows of one meeting, each pair once, and only across sides.
 Matching = Callable[[pa.RecordBatch], Iterator[tuple[int, np.ndarray]]]
+Tiling = Callable[[DataFrame, Column], DataFrame]
 
 
 def _meetings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -66,6 +77,43 @@ def _match_in_tiles(tiled: DataFrame, matching: Matching) -> DataFrame:
     return met.mapInArrow(match, "id long, other long, n_links long")
 
 
+def _classes(summaries: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The summaries with the ``first`` id and the ``copies`` of their equals, and the representatives among them."""
+    classes = with_group_totals(materialize(summaries), "digest", "id", first=("min", "id"), copies=("sum", "1"))
+    alone = {"first": F.expr("if(digest = X'', id, first)"), "copies": F.expr("if(digest = X'', 1, copies)")}
+    classes = materialize(classes.withColumns(alone))
+    return classes, classes.where("id = first AND digest != X''").drop("digest", "first")
+
+
+def _family_members(representatives: DataFrame, buckets: DataFrame, screen: Matching) -> DataFrame:
+    families = connected_components(_match_in_tiles(buckets, screen))
+    return materialize(shuffle_join(representatives, families.withColumnRenamed("component", "group"), "id"))
+
+
+def _family_tile_rows(items: DataFrame) -> int:
+    return min(FAMILY_TILE_ROWS, rows_per_task(items.sparkSession))
+
+
+def _verified(members: DataFrame, items: DataFrame, verify: Matching, tiling: Tiling) -> DataFrame:
+    """Fetch the content of the members of each ``group``, and check the pairs that the tiling brings together."""
+    tiled = tiling(members, F.greatest(F.lit(1 / _family_tile_rows(items)), F.col("n_bytes") / FAMILY_TILE_BYTES))
+    return materialize(_match_in_tiles(Lookup.of(tiled, "id").join(items, "inner"), verify))
+
+
+def _with_cores(representatives: DataFrame, items: DataFrame, verify: Matching) -> DataFrame:
+    """Swap ``anchors`` for ``core``. Where more than a tile of items share an anchor, each is checked against the first."""
+    anchored = representatives.withColumn("anchor", F.explode("anchors")).drop("anchors")
+    shared = anchored.groupBy("anchor").agg(F.min("id").alias("group"), F.count("*").alias("n_items"))
+    crowds = Lookup.of(shared.where(F.col("n_items") > _family_tile_rows(items)).drop("n_items"), "anchor")
+    if not crowds.n_rows:
+        return representatives.drop("anchors").withColumn("core", F.lit(None).cast("long"))
+    members = crowds.join(anchored, "inner").drop("anchor").dropDuplicates(["group", "id"])
+    members = materialize(members.withColumn("core", F.expr("nullif(group, id)")))
+    cores = connected_components(_verified(members, items, verify, assign_tiles_around_cores))
+    cores = cores.withColumnRenamed("component", "core")
+    return materialize(shuffle_join(representatives.drop("anchors"), cores, "id", "left"))
+
+
 def link_items(
     items: DataFrame,
     summaries: DataFrame,
@@ -80,16 +128,9 @@ def link_items(
     nothing. ``to_buckets`` deals representatives into the tiles of buckets, where ``screen`` looks at
     their summaries; ``verify`` also sees their content.
     """
-    classes = with_group_totals(materialize(summaries), "digest", "id", first=("min", "id"), copies=("sum", "1"))
-    alone = {"first": F.expr("if(digest = X'', id, first)"), "copies": F.expr("if(digest = X'', 1, copies)")}
-    classes = materialize(classes.withColumns(alone))
-    representatives = classes.where("id = first AND digest != X''").drop("digest", "first")
-
-    families = connected_components(_match_in_tiles(to_buckets(representatives), screen))
-    members = materialize(shuffle_join(representatives, families.withColumnRenamed("component", "group"), "id"))
-    tile_rows = min(FAMILY_TILE_ROWS, rows_per_task(items.sparkSession))
-    members = assign_tiles(members, F.greatest(F.lit(1 / tile_rows), F.col("n_bytes") / FAMILY_TILE_BYTES))
-    links = materialize(_match_in_tiles(Lookup.of(members, "id").join(items, "inner"), verify))
+    classes, representatives = _classes(summaries)
+    members = _family_members(representatives, to_buckets(representatives), screen)
+    links = _verified(members, items, verify, assign_tiles)
 
     found = shuffle_join(links.groupBy("id").agg(F.sum("n_links").alias("n_links")), connected_components(links), "id")
     known = shuffle_join(classes, found, "id", "left")
@@ -97,3 +138,27 @@ def link_items(
     return spread.selectExpr(
         *summaries.columns, "coalesce(n_links, 0) + copies - 1 AS n_links", "coalesce(component, first) AS component_id"
     )
+
+
+def group_items(
+    items: DataFrame,
+    summaries: DataFrame,
+    to_buckets: Callable[[DataFrame], DataFrame],
+    screen: Matching,
+    verify: Matching,
+) -> DataFrame:
+    """The (id, component_id) of :func:`link_items`, without looking at every pair of a crowd of near copies.
+
+    The summaries also have ``anchors``, a few hashes that similar items are likely to share. They
+    only save work: a pair is skipped just if verified links already connect it. The representatives
+    reach ``to_buckets`` with their ``core``.
+    """
+    classes, representatives = _classes(summaries)
+    representatives = _with_cores(representatives, items, verify)
+    members = _family_members(representatives, to_buckets(representatives), screen)
+    links = _verified(members, items, verify, assign_tiles_around_cores).select("id", "other")
+
+    components = connected_components(links.union(representatives.select("id", "core").dropna()))
+    known = shuffle_join(classes.select("id", "first"), components, "id", "left")
+    spread = with_group_totals(known, "first", "id", component=("max", "component"))
+    return spread.selectExpr("id", "coalesce(component, first) AS component_id")

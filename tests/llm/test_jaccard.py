@@ -5,7 +5,7 @@ from itertools import combinations
 import pytest
 
 from playtally.llm import queries, queries_sql
-from playtally.llm.jaccard import drop_near_duplicates, jaccard_join
+from playtally.llm.jaccard import drop_near_duplicates, jaccard_groups, jaccard_join
 from tests.llm.corpora import ODD_TEXTS, components, documents, edited, prose, with_clashing_columns, words
 from tests.support import AS_IF_HUGE, assert_matches_sql, assert_same_rows, configured, rows_of
 
@@ -39,6 +39,18 @@ def test_links_are_those_of_brute_force(spark, width, percent, settings):
         assert_same_rows(joined, brute_force(texts, width, percent))
 
 
+@pytest.mark.parametrize("width, percent", [(5, 80), (3, 90)])
+def test_groups_around_cores_are_those_of_brute_force(spark, width, percent):
+    # A crowd whose first member is a stray, with a fringe that links only to single later members.
+    crowd = [edited(prose(7, 150), 0, 9), *(edited(prose(7, 150), seed, seed % 3 + 1) for seed in range(70))]
+    fringe = [edited(text, seed, 2) for seed, text in enumerate(crowd[40:], 500)]
+    unrelated = [f"{prose(8, 80)} {prose(seed, 30)}" for seed in range(600, 660)]
+    texts = [*awkward_corpus(), *crowd, *fringe, *unrelated]
+    with configured(spark, AS_IF_HUGE):
+        grouped = jaccard_groups(with_clashing_columns(documents(spark, texts)), width, percent / 100)
+        assert_same_rows(grouped, [(doc_id, least) for doc_id, _, least, _ in brute_force(texts, width, percent)])
+
+
 def test_very_long_texts_are_compared_to_their_ends(spark):
     start = prose(1, 150_000)
     texts = [start, f"{start} {prose(2, 10_000)}", f"{start} {prose(3, 60_000)}"]
@@ -56,6 +68,7 @@ def test_one_document_of_each_group_stays(spark):
 
 def test_an_empty_table(spark):
     assert jaccard_join(documents(spark, [])).collect() == []
+    assert jaccard_groups(documents(spark, [])).collect() == []
 
 
 def test_the_query_matches_its_sql(spark, crawl):

@@ -9,7 +9,14 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from playtally.llm.groups import MEETING, assign_tiles, connected_components, to_meetings, with_group_totals
+from playtally.llm.groups import (
+    MEETING,
+    assign_tiles,
+    assign_tiles_around_cores,
+    connected_components,
+    to_meetings,
+    with_group_totals,
+)
 from playtally.llm.words import Words, chunks, window_hashes
 from playtally.operators.tables import figures_table
 from tests.llm.corpora import components, words
@@ -63,3 +70,15 @@ def test_each_pair_of_a_group_meets_once_and_no_meeting_is_large(spark):
     pairs = Counter((one.id, other.id) for rows in met for one, other in combinations(rows, 2) if one.side != other.side)
     assert pairs == Counter(pair for ids in (range(5), range(5, 10), range(10, 130)) for pair in combinations(ids, 2))
     assert max(map(len, met)) <= 40
+
+
+def test_the_largest_core_meets_every_other_row_but_not_itself(spark):
+    cores = [1] * 200 + [2] * 6 + [None] * 9
+    rows = [(0, i, core) for i, core in enumerate(cores)] + [(1, i, 1) for i in range(200)]
+    members = spark.createDataFrame(rows, "group long, id long, core long")
+    met = to_meetings(assign_tiles_around_cores(members, F.lit(1 / 8))).collect()
+    assert Counter(row.id for row in met if row.core == 1) == dict.fromkeys(range(200), 2)
+
+    places = [(row.id, row.side, [row[name] for name in MEETING]) for row in sorted(met, key=lambda row: row.id)]
+    pairs = [(a[0], b[0]) for a, b in combinations(places, 2) if a[1] != b[1] and a[2] == b[2]]
+    assert sorted(pairs) == [(one, other) for one, other in combinations(range(len(cores)), 2) if other >= 200]
