@@ -48,7 +48,7 @@ def solve_sums(sums: np.ndarray, penalties: np.ndarray) -> tuple[np.ndarray, np.
     return vectors, np.maximum(errors, 0)
 
 
-def _solve_rows(rows: np.ndarray, penalty: float) -> tuple[np.ndarray, np.ndarray]:
+def solve_rows(rows: np.ndarray, penalty: float) -> tuple[np.ndarray, np.ndarray]:
     """The same for ids with equally many (partner vector, rating) rows.
 
     Most ids have fewer ratings than the rank. For them the dual problem, with one unknown per
@@ -101,7 +101,7 @@ class Block:
         errors = np.empty(len(self._counts))
         for n_ratings in np.unique(self._counts):
             members = np.flatnonzero(self._counts == n_ratings)
-            vectors[members], errors[members] = _solve_rows(self._rows(members, n_ratings), reg * n_ratings)
+            vectors[members], errors[members] = solve_rows(self._rows(members, n_ratings), reg * n_ratings)
         solution = {"features": from_matrix(vectors), "squared_error": errors, "readers": self._readers()}
         return pa.record_batch(self._identity | solution)
 

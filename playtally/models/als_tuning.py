@@ -9,7 +9,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from playtally.functions.vectors import dot_product
-from playtally.models.als import RANK, REGULARIZATION, Factors, RatingBlocks
+from playtally.models.als import RANK, REGULARIZATION, Factors, lay_out
+from playtally.models.als_resident import ResidentUsers
 from playtally.operators.joins import Lookup
 from playtally.operators.metrics import regression_error
 from playtally.operators.splits import N_FOLDS
@@ -62,22 +63,23 @@ def cross_validate(
     """
     grid = sorted(set(grid))
     training = ratings.withColumn("model", F.expr(f"explode(sequence(0, {n_folds:d}))")).where("model != fold")
-    blocks = RatingBlocks.of(training, reg)
-    products = blocks.products.random_vectors(rank, seed)
+    blocks = lay_out(training, rank, reg)
+    products = blocks.random_products(rank, seed)
     kept = {}
     for done, sweeps in pairwise([0, *grid]):
         kept[sweeps] = blocks.sweep(products, sweeps - done)
         products = kept[sweeps].products
 
-    def models(sweeps: int, condition: str) -> Factors:
-        return Factors(kept[sweeps].users.where(condition), kept[sweeps].products.where(condition))
+    held_out = ratings.withColumn("model", F.col("fold"))
 
     def held_out_scores(sweeps: int) -> DataFrame:
-        scored = score_pairs(ratings.withColumn("model", F.col("fold")), models(sweeps, f"model < {n_folds}"))
-        return materialize(scored.drop("model"))
+        return materialize(score_pairs(held_out, kept[sweeps].of_models(f"model < {n_folds}")).drop("model"))
 
-    scores = stacked_by("sweeps", for_each(ratings.sparkSession, grid, held_out_scores))
+    if isinstance(blocks, ResidentUsers):
+        scores = blocks.scores(held_out, "sweeps", kept).drop("model")
+    else:
+        scores = stacked_by("sweeps", for_each(ratings.sparkSession, grid, held_out_scores))
     folds = scores.groupBy("sweeps", "fold").agg(*regression_error("rating", "score"))
     mean_rmse = dict.fromkeys(grid) | dict(folds.groupBy("sweeps").avg("rmse").collect())
     best = min(grid, key=lambda sweeps: math.inf if mean_rmse[sweeps] is None else mean_rmse[sweeps])
-    return CrossValidation(scores, mean_rmse, best, models(best, f"model = {n_folds}"))
+    return CrossValidation(scores, mean_rmse, best, kept[best].of_models(f"model = {n_folds}"))

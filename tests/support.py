@@ -2,8 +2,8 @@
 
 import io
 import math
-from collections.abc import Iterable, Iterator, Mapping, Sequence
-from contextlib import contextmanager, redirect_stdout
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
+from contextlib import contextmanager, redirect_stdout, suppress
 from datetime import datetime
 from pathlib import Path
 
@@ -53,6 +53,22 @@ def run_together(spark: SparkSession, **runs: tuple[Query, str]) -> dict[str, pd
     return for_each(spark, runs, run)
 
 
+def shuffled_bytes(spark: SparkSession, work: Callable[[], object]) -> int:
+    """The bytes that the jobs of ``work`` write to shuffles."""
+    folders = list(spark._jvm.org.apache.spark.SparkEnv.get().blockManager().getLocalDiskDirs())
+
+    def shuffle_files() -> dict[Path, int]:
+        sizes = {}
+        for path in (path for folder in folders for path in Path(folder).glob("*/shuffle_*.data")):
+            with suppress(FileNotFoundError):
+                sizes[path] = path.stat().st_size
+        return sizes
+
+    before = shuffle_files()
+    work()
+    return sum(size for path, size in shuffle_files().items() if path not in before)
+
+
 def plan_of(df: DataFrame) -> str:
     with redirect_stdout(io.StringIO()) as printed:
         df.explain("formatted")
