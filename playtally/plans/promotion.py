@@ -25,7 +25,7 @@ from playtally.sources.publication import current_version, load_published
 def _retrained(raw: DataFrame, saved: Recommender, workspace: str, sweeps: int) -> Recommender:
     """The vectors that a warm start from the saved products solves, with dictionaries of their own."""
     spark = raw.sparkSession
-    warm_start(raw, saved.vectors("product"), workspace, sweeps)
+    warm_start(raw, saved.vectors("product"), workspace, sweeps, interim_users=False)
     solved = load_published(spark, workspace).tables if current_version(spark, workspace) else {}
 
     def embedding(kind: str) -> Embedding:
@@ -47,10 +47,11 @@ def promote_recommender(raw: DataFrame, feed: DataFrame, root: str, workspace: s
     models = {"saved": saved, "retrained": _retrained(raw, saved, workspace, sweeps)}
 
     deliveries = interactions(feed).select("delivery_id", *PAIR, "hours").distinct()
-    tests = materialize(shuffle_join(deliveries, interactions(raw).select(PAIR).distinct(), PAIR, "anti"))
+    scored = tests = materialize(shuffle_join(deliveries, interactions(raw).select(PAIR).distinct(), PAIR, "anti"))
     for name, model in models.items():
-        tests = model.transform(tests).withColumnRenamed("prediction", name).drop("user_known", "product_known")
-    tests, counts = materialize_measured(tests, n_test="count(*)", **{name: f"count({name})" for name in models})
+        scored = model.for_users_of(tests).transform(scored)
+        scored = scored.withColumnRenamed("prediction", name).drop("user_known", "product_known")
+    tests, counts = materialize_measured(scored, n_test="count(*)", **{name: f"count({name})" for name in models})
 
     common = valid_predictions(valid_predictions(tests, prediction="saved"), prediction="retrained")
     misses = {name: (log_target(name) - log_target("hours"), F.col(name) - F.col("hours")) for name in models}
@@ -60,7 +61,7 @@ def promote_recommender(raw: DataFrame, feed: DataFrame, root: str, workspace: s
     winner = "retrained" if n_common and errors[1][0] < errors[0][0] else "saved"
     if winner == "retrained":
         save_recommender(spark, models[winner], root)
-    counts[winner] = load_recommender(spark, root).predict_pairs(tests).count()
+    counts[winner] = load_recommender(spark, root).for_users_of(tests).predict_pairs(tests).count()
 
     rows = [(name, counts["n_test"], counts[name], n_common, *own, name == winner) for name, own in zip(models, errors)]
     columns = "model string, n_test long, n_scored long, n_common long, rmse_log double, rmse_hours double"

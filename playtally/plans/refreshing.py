@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from playtally.functions.vectors import dot_product
-from playtally.models.als import REGULARIZATION, SWEEPS, Factors, Inbox, RatingBlocks
+from playtally.models.als import REGULARIZATION, SWEEPS, Factors, Inbox, RatingBlocks, lay_out
 from playtally.models.recommender import Recommender
 from playtally.operators.cleaning import clean_table, usable_reviews
 from playtally.operators.dictionaries import extend_dictionary
@@ -37,28 +37,37 @@ def _measure_fit(factors: Factors, reg: float) -> tuple[int, float, float]:
 
 
 def warm_start(
-    raw: DataFrame, product_vectors: DataFrame, output: str, sweeps: int = SWEEPS, reg: float = REGULARIZATION
+    raw: DataFrame,
+    product_vectors: DataFrame,
+    output: str,
+    sweeps: int = SWEEPS,
+    reg: float = REGULARIZATION,
+    interim_users: bool = True,
 ) -> DataFrame:
     """Retrain from saved (``id``, ``features``) product vectors, and return the fit after each sweep.
 
     Every sweep publishes ``user_factors`` and ``product_factors`` under ``output``, with the figures
-    so far. A new run goes on from the last sweep that was published.
+    so far. A new run goes on from the last sweep that was published. That takes only the products,
+    so without ``interim_users`` the far larger ``user_factors`` are published with the last sweep alone.
     """
     spark = raw.sparkSession
     start, history = _in_double_precision(product_vectors), []
     if current_version(spark, output):
         finished = load_published(spark, output)
         start, history = finished.tables["product_factors"], finished.settings["history"]
+        if len(history) >= sweeps and "user_factors" not in finished.tables:
+            start, history, sweeps = finished.tables["earlier_product_factors"], history[:-1], len(history)
 
     if len(history) < sweeps:
         ratings = _ids_with_vectors(start, "product").join(log_ratings(usable_reviews(raw)), "semi")
-        blocks = RatingBlocks.of(ratings, reg)
-        products = blocks.products.given_vectors(start)
+        blocks = lay_out(ratings, start.selectExpr("coalesce(max(size(features)), 0)").first()[0], reg)
+        products = blocks.given_products(start)
         while blocks.n_ratings and len(history) < sweeps:
             factors = blocks.sweep(products)
-            products = factors.products
             history.append((len(history) + 1, *_measure_fit(factors, reg)))
-            tables = {"user_factors": factors.users, "product_factors": products}
+            with_users = interim_users or len(history) == sweeps
+            tables = {"user_factors": factors.users} if with_users else {"earlier_product_factors": products}
+            tables["product_factors"] = products = factors.products
             tables = {name: table.select("id", "features") for name, table in tables.items()}
             publish(spark, output, Publication(tables, {"history": history}))
     return figures_table(spark, history, "sweep int, n_ratings long, rmse double, objective double")
