@@ -169,7 +169,11 @@ class ResidentUsers:
 
         def of_users(condition: str) -> DataFrame:
             columns = f"model int, id {self.user_type}, n_ratings long, features {dict(products.dtypes)['features']}"
-            table = self.blocks.where(condition).mapInArrow(users, f"{columns}, squared_error double")
+            blocks = self.blocks.where(condition)
+            if len(self.block_counts) > 1:
+                # One of several models lies in a few tasks, and its ratings are far smaller than its vectors.
+                blocks = blocks.repartitionById(self.n_tasks, F.expr(f"int(_block % {self.n_tasks})"))
+            table = blocks.mapInArrow(users, f"{columns}, squared_error double")
             if self.hot_ratings is None:
                 return table
             hot = self.hot_users.value.vector_table(fixed.value.hot_users, hot_errors)
