@@ -66,7 +66,8 @@ def als_cross_validation(spark: SparkSession, sf_dir: str) -> DataFrame:
 def als_warm_start(spark: SparkSession, sf_dir: str) -> DataFrame:
     """How the fit improves, sweep by sweep, when training starts from the saved product vectors."""
     products = catalog.saved_embedding(spark, sf_dir, "product").vectors()
-    return refreshing.warm_start(catalog.reviews(spark, sf_dir), products, scratch_folder(spark, "warm-start"))
+    output = scratch_folder(spark, "warm-start")
+    return refreshing.warm_start(catalog.reviews(spark, sf_dir), products, output, interim_users=False)
 
 
 @returns("row_id bigint, user_offset double, product_offset double, prediction double")
