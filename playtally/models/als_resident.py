@@ -28,6 +28,7 @@ from playtally.session import rows_per_task, task_slots
 BLOCK_SHARES = 3
 TASK_SHARES = 200
 _BATCH_ROWS = 10_000
+_BUCKETS_PER_SHARE = 8
 
 Parcels = Callable[[Iterable[pa.RecordBatch], int], Iterator[pa.RecordBatch]]
 
@@ -44,6 +45,18 @@ class ResidentFactors(Factors):
         return Factors(self.users_where(condition), self.products.where(condition))
 
 
+def _hot_users(ratings: DataFrame, n_ratings: int, share: int) -> Roster:
+    """The users with more than ``share`` ratings.
+
+    Such a user's hash bucket has that many too. Counting the buckets first keeps most users out of the shuffle.
+    """
+    bucket = f"pmod(xxhash64(model, user), {math.ceil(_BUCKETS_PER_SHARE * n_ratings / share)})"
+    rows = ratings.select("model", F.col("user").alias("id"), F.expr(f"{bucket} AS bucket"))
+    crowded = rows.groupBy("bucket").count().where(f"count > {share}")
+    suspects = rows.join(F.broadcast(crowded), "bucket", "semi").groupBy("model", "id")
+    return Roster.of(suspects.agg(F.expr("count(*) AS n_ratings")).where(f"n_ratings > {share}").toArrow())
+
+
 def _marked(rows: DataFrame, hot_users: Roster) -> DataFrame:
     if not len(hot_users):
         return rows.withColumn("_is_hot", F.lit(False))
@@ -90,9 +103,7 @@ class ResidentUsers:
         block_rows = min(BLOCK_SHARES * share, n_ratings / n_tasks / min(len(products.spans), 3))
         sizes = {model: math.ceil(products.counts[own].sum() / block_rows) for model, own in products.spans.items()}
 
-        counted = ratings.groupBy("model", F.col("user").alias("id")).agg(F.expr("count(*) AS n_ratings"))
-        hot = counted.where(f"n_ratings > {share}")
-        known, hot_users = map(spark.sparkContext.broadcast, (products, Roster.of(hot.toArrow())))
+        known, hot_users = map(spark.sparkContext.broadcast, (products, _hot_users(ratings, n_ratings, share)))
         marked, hot_ratings = _marked(ratings, hot_users.value), None
         if len(hot_users.value):
             hot_ratings = materialize(marked.where("_is_hot").select(ratings.columns))
