@@ -40,6 +40,7 @@ class ResidentFactors(Factors):
     fixed: Broadcast
     solved: Broadcast
     users_where: Callable[[str], DataFrame]
+    layout: "ResidentUsers"
 
     def of_models(self, condition: str) -> Factors:
         return Factors(self.users_where(condition), self.products.where(condition))
@@ -191,15 +192,36 @@ class ResidentUsers:
             return table.union(spark.createDataFrame(hot).where(condition))
 
         of_products = spark.createDataFrame(roster.vector_table(vectors, errors))
-        return ResidentFactors(of_users("true"), of_products, fixed, spark.sparkContext.broadcast(vectors), of_users)
+        solved = spark.sparkContext.broadcast(vectors)
+        return ResidentFactors(of_users("true"), of_products, fixed, solved, of_users, self)
 
     def scores(self, pairs: DataFrame, name: str, fits: Mapping[int, ResidentFactors]) -> DataFrame:
         """Each (``model``, ``user``, ``product``, ``rating``) row with its ``score`` by each fit, named in ``name``.
 
         The pairs go to their users' blocks, which is far less to move than a vector for each.
         """
+        scored = materialize(self._scored(pairs, fits.values()))
+        of_fits = {key: F.expr(f"if(_known, _scores[{i}], NULL) AS score") for i, key in enumerate(fits)}
+        return stacked_by(name, {key: scored.select(*pairs.columns, own) for key, own in of_fits.items()})
+
+    def can_place(self, pairs: DataFrame) -> bool:
+        """Whether the ids alone lead to a block. That takes a single model, and ids that hash as the ratings' did."""
+        id_types = {("user", self.user_type), ("product", dict(self.catalogue.dtypes)["id"])}
+        return len(self.block_counts) == 1 and id_types <= set(pairs.dtypes)
+
+    def known_pairs(self, pairs: DataFrame, fit: ResidentFactors) -> DataFrame:
+        """The ``score`` of each distinct (``user``, ``product``) with two vectors, for pairs that it can place.
+
+        However often a user is asked for, their block gets at most one pair for each product of the catalogue.
+        """
+        catalogue = self.catalogue.selectExpr("model", "id AS product")
+        rated = pairs.select("user", "product").join(F.broadcast(catalogue), "product")
+        asked = rated.where(F.col("user").isNotNull()).distinct().withColumn("rating", F.lit(0.0))
+        return self._scored(asked, [fit]).where("_known").select("user", "product", F.expr("_scores[0] AS score"))
+
+    def _scored(self, pairs: DataFrame, fits: Iterable[ResidentFactors]) -> DataFrame:
         products, hot_users = self.products, self.hot_users
-        states = [(fit.fixed, fit.solved) for fit in fits.values()]
+        states = [(fit.fixed, fit.solved) for fit in fits]
 
         def score(asked: pa.Table, packed: pa.Table) -> pa.Table:
             block = next(UserBlock.each(packed.to_batches()), None)
@@ -213,10 +235,7 @@ class ResidentUsers:
 
         dealt = _with_blocks(_marked(pairs, hot_users.value), self.block_counts, self.n_tasks)
         schema = dealt.selectExpr("*", "NULL::boolean AS _known", "NULL::array<double> AS _scores").schema
-        met = cogroup_blocks(dealt, self.blocks, self.n_tasks, "_task", "_block")
-        scored = materialize(met.applyInArrow(score, schema))
-        of_fits = {key: F.expr(f"if(_known, _scores[{i}], NULL) AS score") for i, key in enumerate(fits)}
-        return stacked_by(name, {key: scored.select(*pairs.columns, own) for key, own in of_fits.items()})
+        return cogroup_blocks(dealt, self.blocks, self.n_tasks, "_task", "_block").applyInArrow(score, schema)
 
 
 def _matrix(vectors: pa.ChunkedArray) -> np.ndarray:

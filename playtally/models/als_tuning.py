@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from playtally.functions.vectors import dot_product
 from playtally.models.als import RANK, REGULARIZATION, Factors, lay_out
-from playtally.models.als_resident import ResidentUsers
+from playtally.models.als_resident import ResidentFactors, ResidentUsers
 from playtally.operators.joins import Lookup
 from playtally.operators.metrics import regression_error
 from playtally.operators.splits import N_FOLDS
@@ -37,6 +37,9 @@ def score_pairs(pairs: DataFrame, factors: Factors) -> DataFrame:
     A ``model`` column chooses among several models.
     """
     model = ["model"] if "model" in pairs.columns else []
+    if not model and isinstance(factors, ResidentFactors) and factors.layout.can_place(pairs):
+        scores = factors.layout.known_pairs(pairs, factors).withColumnRenamed("score", "_score")
+        return Lookup.of(scores, "user", "product").join(pairs).select(*pairs.columns, F.col("_score").alias("score"))
 
     def vectors(side: str) -> Lookup:
         table = factors.users if side == "user" else factors.products
